@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from prodrome.defaults import AGE, OTHERS, SEX, VALUE_MARK
-from prodrome.functions.basics import among, let
+from prodrome.functions.basics import among, let, strings
 from prodrome.models.catalogs import EvidenceCatalog
 from prodrome.models.design import Design
 

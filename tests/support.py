@@ -1,18 +1,21 @@
-"""Helpers for comparing results and for looking into output folders."""
+"""Helpers for comparing results, looking into output folders and stopping jobs."""
 
 from __future__ import annotations
 
 import csv
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from prodrome.sources.store import MANIFEST
+from prodrome.sources.store import MANIFEST, Store
 from prodrome.sources.tables import SCHEMAS
 
 
@@ -95,3 +98,34 @@ def csv_report(output_dir: str | Path, name: str) -> list[dict]:
 def all_versions(output_dir: str | Path) -> set[str]:
     """Every finished version under a folder, as a relative path."""
     return {str(manifest.parent.relative_to(output_dir)) for manifest in Path(output_dir).rglob(MANIFEST)}
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a run early."""
+
+
+@contextmanager
+def stop_at(ending: str) -> Iterator[None]:
+    """Stop the job in the block when it is about to write an output whose name ends so."""
+    add = Store.add
+
+    def add_or_stop(store, name, *more, **layout):
+        if name.endswith(ending):
+            raise Stopped
+        return add(store, name, *more, **layout)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Store, "add", add_or_stop)
+        yield
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from prodrome.defaults import UNLISTED_SCORE
-from prodrome.functions.basics import let, literal, strings
-from prodrome.functions.scores import at_least, is_scored, or_empty, rank_balance, score
+from prodrome.functions.basics import element_named, let, literal, strings
+from prodrome.functions.scores import at_least, is_scored, or_empty, score
 from prodrome.models.catalogs import ConditionCatalog
 
 # A complete pair: a name in either quote mark and an unsigned score. The group leaves out the brackets.
@@ -31,62 +31,44 @@ def entries(differential: Column) -> Column:
     return let(F.transform(pairs, entry), first_per_name)
 
 
-def element_named(items: Column, names: Column, name: Column) -> Column:
-    """The element of ``items`` at the place where ``names`` first holds ``name``; null if it doesn't."""
-    return F.get(items, F.array_position(names, name).cast("int") - 1)
-
-
-def scores_by_condition(listed: Column, conditions: ConditionCatalog) -> Column:
-    """The scores of a list in the order of the catalog's names, null where a condition isn't listed."""
-    return let(
-        listed["disease"],
-        lambda names: F.transform(
-            strings(conditions.names), lambda name: element_named(listed, names, name)["probability"]
-        ),
-    )
-
-
-def _divisor(total: Column) -> Column:
-    return let(total, lambda value: F.when((value > 0) & (value < float("inf")), value))
-
-
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def closed(scores: Column) -> Column:
-    """Scores by condition as shares that add up to 1; null if there is nothing to divide.
+def closure(listed: Column, conditions: ConditionCatalog) -> Column:
+    """A score list as shares of all catalog conditions that add up to 1.
 
-    Unlisted conditions get a tiny score first, so that an empty differential gives equal shares.
+    Conditions that the list leaves out get a tiny score first, so an empty list gives equal shares. Since
+    they all end up with the same share, the result is ``struct<listed: score list, unlisted: double>``.
+    Unknown names are dropped, and all shares are null if the scores add up to 0.
     """
 
-    def shares(raw: Column) -> Column:
-        return let(
-            _divisor(_sum(raw)),
-            lambda total: F.when(total.isNotNull(), F.transform(raw, lambda value: value / total)),
-        )
+    def divided(known: Column, total: Column) -> Column:
+        shares = F.transform(known, lambda item: score(item.disease, F.try_divide(item.probability, total)))
+        return F.struct(shares.alias("listed"), F.try_divide(F.lit(UNLISTED_SCORE), total).alias("unlisted"))
 
-    return let(F.transform(scores, lambda value: F.coalesce(value, F.lit(UNLISTED_SCORE))), shares)
+    def closed(known: Column) -> Column:
+        total = _sum(known["probability"]) + (len(conditions.names) - F.size(known)) * UNLISTED_SCORE
+        finite = let(total, lambda value: F.when(value < float("inf"), value))
+        return let(finite, lambda divisor: divided(known, divisor))
 
+    return let(F.filter(listed, lambda item: item.disease.isin(list(conditions.names))), closed)
 
-def actual_differential(listed: Column, conditions: ConditionCatalog, threshold: float) -> Column:
-    """The conditions whose closed share reaches ``threshold``, as a score list.
 
-    Equal to cutting the result of ``closed``, but unlisted conditions all have the same share and are only
-    spelled out in the rare rows where it passes.
-    """
+def recorded_shares(conditions: ConditionCatalog) -> Column:
+    """The ``closure`` of the packed ``differential_diagnosis`` of a record."""
+    return closure(entries(F.col("differential_diagnosis")), conditions)
 
-    def passing(known: Column, total: Column) -> Column:
-        shares = F.transform(known, lambda item: score(item.disease, item.probability / total))
-        unlisted = F.array_except(strings(conditions.names), known["disease"])
-        filled = F.concat(shares, F.transform(unlisted, lambda name: score(name, UNLISTED_SCORE / total)))
-        return at_least(F.when(UNLISTED_SCORE / total >= threshold, filled).otherwise(shares), threshold)
 
-    def cut(known: Column) -> Column:
-        total = _sum(known["probability"]) + (len(conditions.names) - F.size(known)) * UNLISTED_SCORE
-        return let(_divisor(total), lambda divisor: passing(known, divisor))
+def shares_at_least(shares: Column, conditions: ConditionCatalog, threshold: float) -> Column:
+    """The conditions whose share in a ``closure`` reaches ``threshold``, as a score list."""
 
-    return let(F.filter(listed, lambda item: item.disease.isin(list(conditions.names))), cut)
+    def candidates(closed: Column) -> Column:
+        others = F.array_except(strings(conditions.names), closed.listed["disease"])
+        filled = F.concat(closed.listed, F.transform(others, lambda name: score(name, closed.unlisted)))
+        return F.when(closed.unlisted >= threshold, filled).otherwise(closed.listed)
+
+    return at_least(let(shares, candidates), threshold)
 
 
 def with_severe_override(
@@ -113,7 +95,14 @@ def spearman(left: Column, right: Column) -> Column:
     """
 
     def centred_ranks(numbers: Column) -> Column:
-        return let(numbers, lambda bound: F.transform(bound, lambda x: rank_balance(x, bound).cast("double")))
+        """Per number, how many are larger minus how many are smaller: twice its offset from the middle rank."""
+        orders = F.array(F.sort_array(numbers, asc=False), F.sort_array(numbers))
+        return let(
+            orders,
+            lambda both: F.transform(
+                numbers, lambda x: (F.array_position(both[0], x) - F.array_position(both[1], x)).cast("double")
+            ),
+        )
 
     def dot(first: Column, second: Column) -> Column:
         return _sum(F.zip_with(first, second, lambda x, y: x * y))
@@ -122,4 +111,4 @@ def spearman(left: Column, right: Column) -> Column:
         pearson = F.try_divide(dot(x, y), F.sqrt(dot(x, x) * dot(y, y)))
         return F.when(F.size(x) == 1, 1.0).otherwise(pearson)
 
-    return let(centred_ranks(left), lambda x: let(centred_ranks(right), lambda y: correlation(x, y)))
+    return let(F.transform(F.array(left, right), centred_ranks), lambda ranks: correlation(ranks[0], ranks[1]))

@@ -34,8 +34,9 @@ def round_half_even(number: Column, decimals: int) -> Column:
 
 
 def is_scored(item: Column) -> Column:
-    """Whether an element has a disease and a number. Spark sorts NaN above everything, so it is ruled out."""
-    return item.disease.isNotNull() & item.probability.isNotNull() & ~F.isnan(item.probability)
+    """True if an element has a disease and a number."""
+    # Spark sorts NaN above everything, so this comparison rules out NaN as well as null.
+    return (item.probability <= float("inf")) & item.disease.isNotNull()
 
 
 def or_empty(scores: Column) -> Column:
@@ -58,9 +59,9 @@ def best(scores: Column) -> Column:
     """The element of highest probability, null without any; ties go to the smaller name."""
 
     def better(leader: Column, item: Column) -> Column:
-        tied = (item.probability == leader.probability) & (item.disease < leader.disease)
-        wins = leader.isNull() | (item.probability > leader.probability) | tied
-        return F.when(wins & is_scored(item), score(item.disease, item.probability)).otherwise(leader)
+        beats = (item.probability > leader.probability) | (item.disease < leader.disease)
+        wins = leader.isNull() | ((item.probability >= leader.probability) & beats)
+        return F.when(wins & is_scored(item), item).otherwise(leader)
 
     return F.aggregate(scores, F.lit(None).cast(SCORE), better)
 
@@ -70,23 +71,11 @@ def scope_label(pathology: Column, scope: Iterable[str], otherwise: str = NONE)
     return F.when(pathology.isin(list(scope)), pathology).otherwise(otherwise)
 
 
-def rank_balance(value: Column, values: Column) -> Column:
-    """How many of ``values`` lie above ``value``, minus how many lie below.
+def min_rank(value: Column, falling: Column) -> Column:
+    """The rank of ``value`` from 1 in an array sorted downwards; equal values share their best rank."""
+    return F.array_position(falling, value).cast("int")
 
-    This is twice the distance of the value's falling rank, ties averaged, from the middle rank.
-    """
-    return F.aggregate(
-        values,
-        F.lit(0),
-        lambda balance, other: balance + F.when(other > value, 1).when(other < value, -1).otherwise(0),
-    )
 
-
-def average_rank(value: Column, values: Column) -> Column:
-    """The rank of ``value`` among ``values`` from 1, highest first; equal values share their mean rank."""
-    return (rank_balance(value, values) + F.size(values) + 1) / 2
-
-
-def min_rank(value: Column, values: Column) -> Column:
-    """The rank of ``value`` among ``values`` from 1, highest first; equal values share their best rank."""
-    return F.size(F.filter(values, lambda other: other > value)) + 1
+def average_rank(value: Column, falling: Column, rising: Column) -> Column:
+    """The same with equal values sharing their mean rank, given the array in both orders."""
+    return (F.array_position(falling, value) + F.size(rising) + 1 - F.array_position(rising, value)) / 2

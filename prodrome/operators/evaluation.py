@@ -12,16 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.defaults import OVERALL, SEVERE_SHARE_THRESHOLD, SEVERITY_LIMIT, SHARE_THRESHOLD
-from prodrome.functions.basics import equals, let, literal
+from prodrome.functions.basics import element_named, equals, let, literal
 from prodrome.functions.differentials import (
-    actual_differential,
-    element_named,
-    entries,
+    recorded_shares,
     severity_of,
+    shares_at_least,
     spearman,
     with_severe_override,
 )
-from prodrome.functions.scores import best
 from prodrome.models.catalogs import ConditionCatalog
 from prodrome.operators.relational import unnest
 
@@ -42,7 +40,7 @@ def predicted_differential(
 
 def recorded_differential(conditions: ConditionCatalog, threshold: float = SHARE_THRESHOLD) -> Column:
     """The conditions of the packed ``differential_diagnosis`` whose closed share reaches ``threshold``."""
-    return actual_differential(entries(F.col("differential_diagnosis")), conditions, threshold)
+    return shares_at_least(recorded_shares(conditions), conditions, threshold)
 
 
 def compare_saved(saved: DataFrame, patients: DataFrame, actual: Column, predicted: Column) -> DataFrame:
@@ -66,16 +64,24 @@ def _probabilities_of(names: Column, scores: str) -> Column:
 
 def patient_metrics(comparisons: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns and the five metrics of each comparison row; an undefined metric is null."""
-    shared = F.col("shared")
-    rows = comparisons.withColumn("shared", F.array_intersect("actual.disease", "predicted.disease"))
-    is_listed = F.array_contains("predicted.disease", F.col("pathology"))
+    sides = comparisons.withColumns({"names": F.col("predicted.disease"), "shares": F.col("predicted.probability")})
+
+    def predicted_share(name: Column) -> Column:
+        return element_named(F.col("shares"), F.col("names"), name)
+
+    both = F.arrays_zip(F.col("actual.probability").alias("x"), F.transform("actual.disease", predicted_share).alias("y"))
+    rows = sides.withColumns(
+        {"shared": F.filter(both, lambda pair: pair.y.isNotNull()), "own_share": predicted_share(F.col("pathology"))}
+    )
+    own, n_shared = F.col("own_share"), F.size("shared")
+    loses_tie = F.exists("predicted", lambda item: (item.probability == own) & (item.disease < F.col("pathology")))
     return rows.select(
         *keep,
-        equals(best(F.col("predicted")).disease, F.col("pathology")).cast("int").alias("gtpa1"),
-        F.coalesce(is_listed.cast("int"), F.lit(0)).alias("gtpa"),
-        F.try_divide(F.size(shared), F.size("actual")).alias("ddr"),
-        F.try_divide(F.size(shared), F.size("predicted")).alias("ddp"),
-        spearman(_probabilities_of(shared, "actual"), _probabilities_of(shared, "predicted")).alias("spearman"),
+        (equals(own, F.array_max("shares")) & ~loses_tie).cast("int").alias("gtpa1"),
+        own.isNotNull().cast("int").alias("gtpa"),
+        F.try_divide(n_shared, F.size("actual")).alias("ddr"),
+        F.try_divide(n_shared, F.size("predicted")).alias("ddp"),
+        spearman(F.col("shared.x"), F.col("shared.y")).alias("spearman"),
     )
 
 

@@ -6,24 +6,24 @@ matrix, and since the sums of two tables add up, a refit only has to read the ne
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.functions.basics import strings
-from prodrome.functions.differentials import entries
+from prodrome.functions.basics import element_named, strings
+from prodrome.functions.differentials import recorded_shares
 from prodrome.functions.evidences import predictor_values
-from prodrome.models.batches import owners, positions, to_matrix
-from prodrome.models.catalogs import ConditionCatalog
+from prodrome.models.batches import owners, positions
+from prodrome.models.catalogs import ConditionCatalog, EvidenceCatalog
 from prodrome.models.design import Design
 from prodrome.models.linear import LinearModel
 from prodrome.operators.cases import full_cases
 from prodrome.operators.matrices import partial_sums, sum_matrices
-from prodrome.operators.reshape import closed_outcome
-from prodrome.operators.scoring import predictions
+from prodrome.operators.relational import unnest
+from prodrome.operators.scoring import scores
 from prodrome.runtime import small_frame
 from prodrome.sources.tables import SCHEMAS
 
@@ -31,11 +31,17 @@ from prodrome.sources.tables import SCHEMAS
 _ALIAS_TOLERANCE = 1e-10
 
 
-def model_inputs(records: DataFrame, design: Design, conditions: ConditionCatalog) -> DataFrame:
-    """Packed records as their sparse ``predictors`` and their closed ``outcome``."""
-    outcome = closed_outcome(entries(F.col("differential_diagnosis")), conditions).alias("outcome")
-    cases = full_cases(records, design.catalog, outcome)
-    return cases.select(predictor_values(design).alias("predictors"), "outcome")
+def cases_with_outcome(records: DataFrame, evidences: EvidenceCatalog, conditions: ConditionCatalog) -> DataFrame:
+    """Packed records as cases with their closed ``outcome``."""
+    return full_cases(records, evidences, recorded_shares(conditions).alias("outcome"))
+
+
+def _outcome_matrix(outcomes: pa.StructArray, names: Sequence[str]) -> np.ndarray:
+    listed, unlisted = outcomes.flatten()
+    diseases, shares = listed.flatten().flatten()
+    matrix = np.repeat(unlisted.to_numpy()[:, None], len(names), axis=1)
+    matrix[owners(listed), positions(diseases, names)] = shares.to_numpy()
+    return matrix
 
 
 def _design_matrix(predictors: pa.ListArray, inputs: list[str]) -> np.ndarray:
@@ -73,14 +79,14 @@ def cross_products(cases: DataFrame, design: Design) -> DataFrame:
 
 def normal_equations(rows: DataFrame, design: Design, conditions: ConditionCatalog) -> np.ndarray:
     """``X'[X Y]`` over the rows that have an outcome. Its first cell is their number."""
-    inputs, outcomes = design.inputs, len(conditions.names)
+    inputs, names = design.inputs, conditions.names
 
     def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        usable = batch.filter(batch["outcome"].is_valid())
+        usable = batch.filter(batch["outcome"].field("unlisted").is_valid())
         values = _design_matrix(usable["predictors"], inputs)
-        yield 0, np.hstack([values.T @ values, values.T @ to_matrix(usable["outcome"], outcomes)])
+        yield 0, np.hstack([values.T @ values, values.T @ _outcome_matrix(usable["outcome"], names)])
 
-    return sum_matrices(rows.select("predictors", "outcome"), terms, (1, len(inputs), len(inputs) + outcomes))[0]
+    return sum_matrices(rows.select("predictors", "outcome"), terms, (1, len(inputs), len(inputs) + len(names)))[0]
 
 
 def _independent_columns(gram: np.ndarray) -> np.ndarray:
@@ -114,12 +120,16 @@ def solve(
     return small_frame(spark, rows, f"{SCHEMAS['model_weights']}, is_aliased boolean")
 
 
-def prediction_errors(cases: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """The ``rmse`` of several models against the cases' ``outcome``, in one pass.
-
-    ``place`` counts from 0 through the first model's conditions, then through those of the next.
-    """
-    residuals = [F.zip_with(predictions(model), "outcome", lambda ours, true: ours - true) for model in models]
-    listed = cases.select(F.concat(*residuals).alias("residuals"))
-    cells = listed.select(F.posexplode_outer("residuals").alias("place", "residual"))
-    return cells.groupBy("place").agg(F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"))
+def prediction_errors(cases: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
+    """The ``rmse`` against the cases' ``outcome`` per model_version and diagnosis, all in one pass."""
+    versions = [
+        F.struct(F.lit(number).alias("model_version"), scores(model).alias("scores"))
+        for number, model in models.items()
+    ]
+    actual = [F.col("outcome.listed.disease").alias("names"), F.col("outcome.listed.probability").alias("shares")]
+    scored = unnest(cases, F.array(*versions), *actual, "outcome.unlisted")
+    cells = unnest(scored, "scores", "model_version", "names", "shares", "unlisted")
+    share = F.coalesce(element_named(F.col("shares"), F.col("names"), F.col("disease")), "unlisted")
+    return cells.groupBy("model_version", F.col("disease").alias("diagnosis")).agg(
+        F.sqrt(F.avg((F.col("probability") - share) ** 2)).alias("rmse")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prodrome.defaults import KEPT_VALUES, NONE, OTHERS
 from prodrome.functions.basics import among, column_names, let, sql_string, strings
-from prodrome.functions.differentials import closed, entries, scores_by_condition, severity_of
+from prodrome.functions.differentials import entries, severity_of
 from prodrome.functions.evidences import findings, token_code, token_value, tokens, tokens_among
 from prodrome.functions.scores import average_rank, score
 from prodrome.models.catalogs import ConditionCatalog, EvidenceCatalog, tokens_of
@@ -40,13 +40,15 @@ def explode_evidences(patients: DataFrame, catalog: EvidenceCatalog) -> DataFram
 def explode_differential(patients: DataFrame, conditions: ConditionCatalog) -> DataFrame:
     """One row per entry of each differential, with its severity and its rank, ties averaged."""
     listed = patients.select("patient_id", entries(F.col("differential_diagnosis")).alias("entries"))
-    rows = unnest(listed, "entries", "patient_id", F.col("entries.probability").alias("scores"))
+    scores = F.col("entries.probability")
+    orders = F.sort_array(scores, asc=False).alias("falling"), F.sort_array(scores).alias("rising")
+    rows = unnest(listed, "entries", "patient_id", *orders)
     return rows.select(
         "patient_id",
         F.col("disease").alias("diagnosis"),
         F.col("probability").alias("score"),
         severity_of(F.col("disease"), conditions).alias("severity"),
-        average_rank(F.col("probability"), F.col("scores")).alias("avg_rank"),
+        average_rank(F.col("probability"), F.col("falling"), F.col("rising")).alias("avg_rank"),
     )
 
 
@@ -81,11 +83,11 @@ def pivot_evidences(patients: DataFrame, design: Design) -> DataFrame:
     kept = [name for name in patients.columns if name != "evidences"]
     catalog = design.catalog
     found = patients.select(*kept, findings("evidences", catalog).alias("_found"))
-    # Each of the hundreds of cells searches only the short list of its own kind.
+    # Hundreds of cells search the findings, which is much faster on 64-bit hashes than on text. Only the
+    # catalog's own few tokens are ever hashed, so no two of them will collide.
     lists = found.select(
         *kept,
-        among("_found", catalog.binary_codes).alias("_binary"),
-        among("_found", set(design.flags).difference(catalog.binary_codes)).alias("_multi"),
+        F.transform("_found", lambda token: F.xxhash64(token)).alias("_hashes"),
         F.map_from_entries(
             F.transform(
                 among("_found", catalog.single_value_tokens),
@@ -94,9 +96,8 @@ def pivot_evidences(patients: DataFrame, design: Design) -> DataFrame:
         ).alias("_values"),
         F.transform(among("_found", design.folded_tokens), token_code).alias("_rare"),
     )
-    binary = set(catalog.binary_codes)
     cells = [
-        *(f"int(array_contains({'_binary' if t in binary else '_multi'}, {sql_string(t)}))" for t in design.flags),
+        *(f"int(array_contains(_hashes, xxhash64({sql_string(token)})))" for token in design.flags),
         *(f"nvl(bigint(_values[{sql_string(scale.code)}]), 0)" for scale in design.scales),
         *(f"size(_rare) - size(array_remove(_rare, {sql_string(folded.code)}))" for folded in design.folded),
         *(f"nvl(_values[{sql_string(choice.code)}], '{NONE}')" for choice in design.choices),
@@ -134,9 +135,11 @@ def _score_columns(conditions: ConditionCatalog) -> list[str]:
 
 
 def _spread_scores(rows: DataFrame, listed: Column, conditions: ConditionCatalog, keep: list[str]) -> DataFrame:
-    scores = rows.select(*keep, let(listed, lambda bound: scores_by_condition(bound, conditions)).alias("_scores"))
+    names = strings(conditions.names)
+    in_order = let(F.map_from_entries(listed), lambda scores: F.transform(names, lambda name: scores[name]))
     cells = [f"_scores[{place}]" for place in range(len(conditions.names))]
-    return scores.selectExpr(*keep, *cells).toDF(*column_names([*keep, *_score_columns(conditions)]))
+    wide = rows.select(*keep, in_order.alias("_scores")).selectExpr(*keep, *cells)
+    return wide.toDF(*column_names([*keep, *_score_columns(conditions)]))
 
 
 def pivot_differential(patients: DataFrame, conditions: ConditionCatalog, *keep: str) -> DataFrame:
@@ -161,6 +164,11 @@ def unpivot_differential(wide: DataFrame, conditions: ConditionCatalog, *keep: s
     return long.withColumnRenamed("cell", "score")
 
 
-def closed_outcome(listed: Column, conditions: ConditionCatalog) -> Column:
-    """A score list as shares of all conditions in the catalog's order; null if its total is 0."""
-    return closed(let(listed, lambda bound: scores_by_condition(bound, conditions)))
+def explode_outcome(outcomes: DataFrame, conditions: ConditionCatalog) -> DataFrame:
+    """Closures in the column ``outcome`` as one row per patient and condition, with is_listed and actual_share."""
+    parts = outcomes.select("patient_id", "outcome.listed.disease", "outcome.listed.probability", "outcome.unlisted")
+    rows = parts.withColumn("diagnosis", F.explode(strings(conditions.names)))
+    placed = rows.withColumn("place", F.array_position("disease", F.col("diagnosis")).cast("int"))
+    is_listed = F.col("place") > 0
+    share = F.when(is_listed, F.get("probability", F.col("place") - 1)).otherwise(F.col("unlisted"))
+    return placed.select("patient_id", "diagnosis", is_listed.alias("is_listed"), share.alias("actual_share"))

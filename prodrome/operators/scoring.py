@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.defaults import NONE, POSITIVE_THRESHOLD, PROBABILITY_DECIMALS
-from prodrome.functions.basics import batch_function, column_names, equals, evaluate_once, let, strings
-from prodrome.functions.differentials import element_named
+from prodrome.functions.basics import (
+    batch_function,
+    column_names,
+    element_named,
+    equals,
+    evaluate_once,
+    let,
+    strings,
+)
 from prodrome.functions.scores import (
     SCORE_LIST,
     at_least,

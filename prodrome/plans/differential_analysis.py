@@ -17,7 +17,7 @@ from prodrome.functions.scores import is_scored, ranked
 from prodrome.operators import evaluation
 from prodrome.operators.numbering import number_rows
 from prodrome.operators.relational import unnest
-from prodrome.runtime import materialize, spread
+from prodrome.runtime import materialize
 from prodrome.sources.dataset import Dataset
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -25,13 +25,9 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
 
-def _saved(data: Dataset) -> DataFrame:
-    return spread(data.table("saved_differentials"), "patient_id")
-
-
 def _comparisons(data: Dataset, predicted: Column, threshold: float) -> DataFrame:
     actual = evaluation.recorded_differential(data.conditions, threshold)
-    return evaluation.compare_saved(_saved(data), data.records(), actual, predicted)
+    return evaluation.compare_saved(data.saved("saved_differentials"), data.records(), actual, predicted)
 
 
 def threshold_differentials(
@@ -45,7 +41,7 @@ def threshold_differentials(
     """List the diagnoses that count in each saved differential, ranked, and which owe that to their severity."""
     data = Dataset(spark, data_dir)
     kept = evaluation.predicted_differential(data.conditions, threshold, severity_limit, severe_threshold)
-    return unnest(_saved(data), ranked(kept), "patient_id", "run_name", number="place").select(
+    return unnest(data.saved("saved_differentials"), ranked(kept), "patient_id", "run_name", number="place").select(
         "patient_id",
         "run_name",
         F.col("disease").alias("diagnosis"),
@@ -154,7 +150,7 @@ def rank_patients_by_recall(
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of the predicted shares per run and disease, to guide the choice of thresholds."""
-    scores = _saved(Dataset(spark, data_dir)).select("run_name", F.explode("scores").alias("score"))
+    scores = Dataset(spark, data_dir).saved("saved_differentials").select("run_name", F.explode("scores").alias("score"))
     usable = scores.where(is_scored(F.col("score"))).select("run_name", "score.*")
     estimates = F.percentile_approx("probability", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return usable.groupBy("run_name", "disease").agg(

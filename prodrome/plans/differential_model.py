@@ -15,14 +15,13 @@ from prodrome.defaults import (
     TRAIN,
     VALIDATE,
 )
-from prodrome.functions.differentials import entries
+from prodrome.functions.evidences import predictor_values
 from prodrome.functions.scores import at_least
 from prodrome.models.design import Design
 from prodrome.operators import evaluation, ingest, regression, scoring
 from prodrome.operators.cases import full_cases
 from prodrome.operators.interviews import replay
 from prodrome.operators.relational import unnest
-from prodrome.operators.reshape import closed_outcome
 from prodrome.plans.steps import classifier_cases, trained_questionnaire, training_design
 from prodrome.runtime import in_parallel, small_frame
 from prodrome.sources.csv_files import INTERVIEW_LOG, read_csv
@@ -49,7 +48,8 @@ def store_fit(
 
 
 def _equations(data: Dataset, records: DataFrame, design: Design) -> np.ndarray:
-    rows = regression.model_inputs(records, design, data.conditions)
+    cases = regression.cases_with_outcome(records, data.evidences, data.conditions)
+    rows = cases.withColumn("predictors", predictor_values(design))
     return regression.normal_equations(rows, design, data.conditions)
 
 
@@ -91,16 +91,11 @@ def refit_differential_model(
     sources = [*first.metadata["training_source"], f"{data.folder}: accepted {TRAIN} lines"]
     versions = [first, store_fit(data, store, design, old + new, model_name, training_source=sources)]
 
-    models = [linear_model(store.load(version), data.evidences, logistic=False) for version in versions]
-    outcome = closed_outcome(entries(F.col("differential_diagnosis")), data.conditions).alias("outcome")
-    errors = regression.prediction_errors(full_cases(data.records(VALIDATE), data.evidences, outcome), models)
+    models = {fit.number: linear_model(store.load(fit), data.evidences, logistic=False) for fit in versions}
+    validate = regression.cases_with_outcome(data.records(VALIDATE), data.evidences, data.conditions)
     cells = [(version.number, name, version.metadata["n_patients"]) for version in versions for name in names]
-    grid = small_frame(
-        spark,
-        ((place, *cell) for place, cell in enumerate(cells)),
-        "place int, model_version int, diagnosis string, n_train bigint",
-    )
-    return grid.join(errors, "place", "left").drop("place")
+    grid = small_frame(spark, cells, "model_version int, diagnosis string, n_train bigint")
+    return grid.join(regression.prediction_errors(validate, models), ["model_version", "diagnosis"], "left")
 
 
 def predict_differential(

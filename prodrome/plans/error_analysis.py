@@ -28,7 +28,7 @@ RUN_KEYS = ("model_name", "run_name")
 
 
 def _verdicts(data: Dataset, threshold: float) -> DataFrame:
-    return with_verdict(data.table("saved_scores"), data.scope, threshold)
+    return with_verdict(data.saved("saved_scores"), data.scope, threshold)
 
 
 def _tallies(data: Dataset, threshold: float) -> DataFrame:
@@ -57,7 +57,7 @@ def diagnoses_over_threshold(
     spark: SparkSession, data_dir: str, *, threshold: float = POSITIVE_THRESHOLD
 ) -> DataFrame:
     """List every disease that passes the threshold in a saved row, ranked with ties, and mark the chosen one."""
-    saved = Dataset(spark, data_dir).table("saved_scores")
+    saved = Dataset(spark, data_dir).saved("saved_scores")
     rows = unnest(saved, positives_ranked(threshold), "patient_id", *RUN_KEYS, number="place")
     return rows.withColumn("is_chosen", F.col("place") == 1).drop("place")
 
@@ -77,7 +77,7 @@ def positive_threshold_sweep(
 ) -> DataFrame:
     """Show how overlooked diseases, false alarms and confusions move with the positive threshold."""
     data = Dataset(spark, data_dir)
-    labelled = data.table("saved_scores").withColumn("label", scope_label(F.col("pathology"), data.scope))
+    labelled = data.saved("saved_scores").withColumn("label", scope_label(F.col("pathology"), data.scope))
     return errors.threshold_sweep(labelled, sorted(set(percents)), *RUN_KEYS)
 
 

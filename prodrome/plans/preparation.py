@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.defaults import KEPT_VALUES, TRAIN
-from prodrome.functions.basics import let, strings
-from prodrome.functions.differentials import closed, entries, scores_by_condition
+from prodrome.functions.basics import strings
+from prodrome.functions.differentials import recorded_shares
 from prodrome.functions.evidences import binary_findings, predictor_values, token_value
 from prodrome.functions.scores import scope_label
 from prodrome.functions.text import json_members
@@ -97,23 +97,14 @@ def engineer_predictors(spark: SparkSession, data_dir: str, output_dir: str | No
 def close_differential_outcome(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every differential as shares of all conditions that add up to 1, the model's outcome.
 
-    Each patient is one row of arrays, in the order of the stored ``outcome_conditions``.
+    Each patient is one stored row, with a share per listed condition and one for each of the other
+    ``outcome_conditions``. Returns the shares spelled out.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    names = data.conditions.names
-    listed = let(entries(F.col("differential_diagnosis")), lambda own: scores_by_condition(own, data.conditions))
-    scores = data.records().select("patient_id", listed.alias("scores"))
-    outcome = scores.select(
-        "patient_id",
-        F.transform("scores", lambda score: score.isNotNull()).alias("is_listed"),
-        closed(F.col("scores")).alias("actual_share"),
-    )
-    conditions = small_frame(spark, enumerate(names, 1), "place int, diagnosis string")
-    store.write_all({"outcome": outcome, "outcome_conditions": conditions})
-    # Zipping pads with nulls, which are the shares of a patient whose scores add up to 0.
-    shares = F.coalesce("actual_share", F.array().cast("array<double>")).alias("actual_share")
-    cells = F.arrays_zip(strings(names).alias("diagnosis"), "is_listed", shares)
-    return unnest(store.read("outcome"), cells, "patient_id")
+    outcomes = data.records().select("patient_id", recorded_shares(data.conditions).alias("outcome"))
+    conditions = small_frame(spark, enumerate(data.conditions.names, 1), "place int, diagnosis string")
+    store.write_all({"outcome": outcomes, "outcome_conditions": conditions})
+    return reshape.explode_outcome(store.read("outcome"), data.conditions)
 
 
 def binary_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

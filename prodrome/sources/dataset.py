@@ -49,6 +49,10 @@ class Dataset:
         """The same rows as ``patients``, laid out for jobs that unpack their lists."""
         return spread(self.patients(split), "patient_id")
 
+    def saved(self, name: str) -> DataFrame:
+        """A table of saved predictions, laid out for jobs that go through their score lists."""
+        return spread(self.table(name), "patient_id")
+
     def visits(self) -> DataFrame:
         """The consultations, laid out for jobs that interview or encode them."""
         return spread(self.table("consultations"), "consultation_id")

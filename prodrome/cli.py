@@ -12,30 +12,50 @@ from collections.abc import Sequence
 
 from prodrome.jobs import Job, all_jobs
 from prodrome.session import build_session
+from prodrome.sources.dataset import Inputs
+
+
+def _table_and_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH, not {text}")
+    return name, path
+
+
+def _add_inputs(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("source", help="the data folder")
+    parser.add_argument("--models-dir", help="the models folder of a training job, instead of the released models")
+    parser.add_argument("--scope", nargs="+", metavar="DISEASE", help="instead of the catalog's scope diseases")
+    parser.add_argument(
+        "--table", action="append", type=_table_and_path, metavar="NAME=PATH", help="read a table from elsewhere"
+    )
+
+
+def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter, hint: object) -> None:
+    # Of a union such as ``int | None``, the command line offers the first type.
+    kind = hint if typing.get_origin(hint) in (None, Sequence) else typing.get_args(hint)[0]
+    if kind is bool:
+        options = {"action": "store_true"}
+    elif typing.get_origin(kind) is Sequence:
+        options = {"nargs": "+", "type": typing.get_args(kind)[0]}
+    else:
+        is_plain = isinstance(setting.default, str | int | float)
+        options = {"type": kind, "help": f"default: {setting.default}" if is_plain else None}
+    is_required = setting.default is inspect.Parameter.empty
+    flag = "--" + setting.name.replace("_", "-")
+    parser.add_argument(flag, required=is_required, default=argparse.SUPPRESS, **options)
 
 
 def _add_parameters(parser: argparse.ArgumentParser, job: Job) -> None:
     hints = typing.get_type_hints(job)
-    _, source, *settings = inspect.signature(job).parameters.values()
-    parser.add_argument(source.name)
+    _, first, *settings = inspect.signature(job).parameters.values()
+    if first.name == "source":
+        _add_inputs(parser)
+        settings = [setting for setting in settings if setting.name != "scope"]
+    else:
+        parser.add_argument(first.name)
     for setting in settings:
-        # Of a union such as ``int | None``, the command line offers the first type.
-        hint = hints[setting.name]
-        kind = hint if typing.get_origin(hint) in (None, Sequence) else typing.get_args(hint)[0]
-        if kind is bool:
-            options = {"action": "store_true"}
-        elif typing.get_origin(kind) is Sequence:
-            options = {"nargs": "+", "type": typing.get_args(kind)[0]}
-        else:
-            options = {"type": kind}
-        is_shown = kind is not bool and isinstance(setting.default, str | int | float)
-        parser.add_argument(
-            "--" + setting.name.replace("_", "-"),
-            required=setting.default is inspect.Parameter.empty,
-            default=argparse.SUPPRESS,
-            help=f"default: {setting.default}" if is_shown else None,
-            **options,
-        )
+        _add_setting(parser, setting, hints[setting.name])
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -51,9 +71,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def parse(arguments: Sequence[str] | None) -> dict:
+    """The ``job``, where to ``save`` its result, and its keyword arguments."""
+    settings = vars(build_parser().parse_args(arguments))
+    if "source" in settings:
+        tables = dict(settings.pop("table") or [])
+        settings["source"] = Inputs(settings["source"], settings.pop("models_dir"), settings.pop("scope"), tables)
+    return settings
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then show the first rows of its result or save all of them."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = parse(arguments)
     job, save = settings.pop("job"), settings.pop("save")
     result = job(build_session(), **settings)
     if save:

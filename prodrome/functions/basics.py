@@ -61,7 +61,12 @@ def sql_string(text: str) -> str:
     return f"CAST(X'{text.encode().hex()}' AS STRING)"
 
 
-def column_names(names: Iterable[str]) -> list[str]:
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it holds full stops or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def distinct_names(names: Iterable[str]) -> list[str]:
     """Column names for ``names``. Spark ignores case, so a name that differs only by case gets a suffix."""
     seen: Counter[str] = Counter()
     columns = []

@@ -23,9 +23,11 @@ def entries(differential: Column) -> Column:
         return score(name, number.cast("double"))
 
     def first_per_name(listed: Column) -> Column:
-        names = listed["disease"]
-        firsts = F.transform(F.array_distinct(names), lambda name: element_named(listed, names, name))
-        return F.when(F.size(F.array_distinct(names)) < F.size(listed), firsts).otherwise(listed)
+        def firsts(names: Column) -> Column:
+            return F.transform(F.array_distinct(names), lambda name: element_named(listed, names, name))
+
+        repeats = F.size(F.array_distinct(listed["disease"])) < F.size(listed)
+        return F.when(repeats, let(listed["disease"], firsts)).otherwise(listed)
 
     pairs = F.regexp_extract_all(F.coalesce(differential, F.lit("")), F.lit(_PAIR), 1)
     return let(F.transform(pairs, entry), first_per_name)

@@ -3,3 +3,9 @@
 Their size depends on the catalogs, not on the number of patients. Spark sends them to its tasks, where they
 do the matrix arithmetic for one Arrow batch at a time.
 """
+
+from prodrome.models.linear import LinearModel
+from prodrome.models.trees import TreeModel
+
+# Both kinds have ``diseases`` and ``predict``.
+Model = LinearModel | TreeModel

@@ -20,6 +20,7 @@ class Evidence:
     values: tuple[str, ...] = ()
     numeric: bool = False
     default: str | None = None
+    question: str | None = None
 
     @property
     def is_scale(self) -> bool:

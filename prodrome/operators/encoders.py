@@ -15,7 +15,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from prodrome.functions.basics import batch_function
 from prodrome.models.batches import in_slices, to_lists

@@ -69,7 +69,8 @@ def patient_metrics(comparisons: DataFrame, *keep: str) -> DataFrame:
     def predicted_share(name: Column) -> Column:
         return element_named(F.col("shares"), F.col("names"), name)
 
-    both = F.arrays_zip(F.col("actual.probability").alias("x"), F.transform("actual.disease", predicted_share).alias("y"))
+    matched = F.transform("actual.disease", predicted_share)
+    both = F.arrays_zip(F.col("actual.probability").alias("x"), matched.alias("y"))
     rows = sides.withColumns(
         {"shared": F.filter(both, lambda pair: pair.y.isNotNull()), "own_share": predicted_share(F.col("pathology"))}
     )

@@ -1,6 +1,6 @@
 """Validating the lines of delivered patient CSV files.
 
-Lines have the columns ``file_name``, ``line_no`` and ``line_text``. Each is judged by itself against its
+Lines have the columns ``file_name``, ``line_no`` and ``line_text``. Each is checked by itself against its
 file's header, so one huge file is spread over the cluster like any other.
 """
 
@@ -35,6 +35,20 @@ def of_split(lines: DataFrame, split: str) -> DataFrame:
     return lines.where(F.col("file_name").startswith(split) & (_split() == split))
 
 
+def _marked(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return lookup(lines, files.select("file_name", F.lit(True).alias("_listed")), "file_name", spread_by="line_no")
+
+
+def within_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the files that have a row, one each, in ``files``."""
+    return _marked(lines, files).where("_listed").drop("_listed")
+
+
+def outside_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of all other files."""
+    return _marked(lines, files).where(F.col("_listed").isNull()).drop("_listed")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file with a first line: ``header_ok``, and the ``positions`` of the record fields in its lines."""
     first = lines.where(F.col("line_no") == HEADER_LINE).select("file_name", "line_text").distinct()
@@ -46,7 +60,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Parse distinct lines, other than headers, into the record fields, and give a ``reason`` if they fail."""
     data = lookup(lines.where(F.col("line_no") != HEADER_LINE), headers, "file_name", spread_by="line_no")
     parsed = data.withColumn("fields", evaluate_once(F.when(F.col("header_ok"), csv_fields(F.col("line_text")))))
@@ -70,16 +84,16 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ).withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
-def judge_deliveries(lines: DataFrame) -> DataFrame:
-    """``judge_lines`` for whole files, in which a line may have been delivered more than once."""
-    return judge_lines(lines.select(*LINE_COLUMNS).distinct(), file_headers(lines))
+def check_deliveries(lines: DataFrame) -> DataFrame:
+    """``check_lines`` for whole files, in which a line may have been delivered more than once."""
+    return check_lines(lines.select(*LINE_COLUMNS).distinct(), file_headers(lines))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The typed records of the lines that passed."""
-    return judged.where(F.col("reason").isNull()).select("file_name", "line_no", "data_split", *RECORD_FIELDS)
+    return checked.where(F.col("reason").isNull()).select("file_name", "line_no", "data_split", *RECORD_FIELDS)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """The lines that failed, as delivered, with the reason."""
-    return judged.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
+    return checked.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from prodrome.defaults import TOP_N
 from prodrome.functions.basics import batch_function, let, literal, strings, symmetric_difference
 from prodrome.functions.evidences import binary_findings, packed
+from prodrome.models import Model
 from prodrome.models.batches import in_slices, to_matrix
 from prodrome.models.catalogs import EvidenceCatalog
 from prodrome.models.questions import ROWS_AT_ONCE, QuestionIndex
 from prodrome.operators.relational import unnest
-from prodrome.operators.scoring import Model, score_families, with_verdict
+from prodrome.operators.scoring import score_families, with_verdict
 from prodrome.operators.search import MATCHES
 
 _INTERVIEW = "struct<asked: array<string>, yes_turns: array<int>>"

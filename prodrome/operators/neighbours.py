@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prodrome.functions.basics import batch_function
-from prodrome.models.batches import grouped, in_slices, to_lists, to_matrix
+from prodrome.functions.basics import batch_function, let
+from prodrome.models.batches import grouped, in_slices, owners, to_lists, to_matrix
 from prodrome.models.questions import as_distance, unit_rows
 from prodrome.operators.matrices import sum_matrices
 from prodrome.operators.relational import unnest, with_place
@@ -46,9 +47,9 @@ def nearest_neighbours(
     ``points`` has a distinct ``id`` and a non-zero ``vector`` of ``width`` finite numbers.
     """
     points = materialize(points.select("id", "vector"))
-    # Copies of a vector tie, so only the smallest ids among them can be anyone's neighbours. Spark applies
-    # this limit before the shuffle, which keeps a much-copied vector from piling up in one task.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    # Vectors that point the same way tie, so only the smallest ids among them can be anyone's neighbours. Spark
+    # applies this limit before the shuffle, which keeps a much-copied vector from piling up in one task.
+    copy_no = F.row_number().over(Window.partitionBy(_direction_key(F.col("vector"))).orderBy("id"))
     firsts = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
     members = materialize(firsts.drop("copy_no"))
 
@@ -59,12 +60,14 @@ def nearest_neighbours(
     return unnest(candidates, F.slice(F.sort_array("found"), 1, count), "id", number="place")
 
 
-def _directions(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    return unit_rows(to_matrix(rows["vector"], width))
+def _direction_key(vector: Column) -> Column:
+    """Equal for vectors that are positive multiples of each other, within the precision of their floats."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return let(largest, lambda scale: F.transform(vector, lambda number: F.rint(number / scale * 2**20).cast("int")))
 
 
-def _lowest_draws(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("id")).limit(size).toArrow()
+def _directions(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    return unit_rows(to_matrix(rows["vector"], width))
 
 
 def _nearest_cells(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.ListArray:
@@ -84,7 +87,7 @@ def _cluster(members: DataFrame, width: int, rows_per_cell: int) -> np.ndarray:
         return np.zeros((1, width))
     share = min(cells * _TRAINING_ROWS_PER_CELL / size, 1.0)
     sample = members.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share)
-    centres = _directions(_lowest_draws(sample, cells), width)
+    centres = _directions(sample.orderBy(F.xxhash64("id")).limit(cells).toArrow(), width)
 
     def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         sums = np.zeros_like(centres)
@@ -124,20 +127,19 @@ def _cells_needed(points: DataFrame, members: DataFrame, centres: np.ndarray, co
     # A second hash, so that these aren't the rows that the centres started from.
     probes = points.orderBy(F.xxhash64("id", F.lit(1))).limit(_CALIBRATION_ROWS).toArrow().sort_by("id")
 
-    def cell_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        affinity = (_directions(probes, width) @ centres.T).astype(np.float32)
-        ranks = (-affinity).argsort(axis=1, kind="stable").argsort(axis=1).astype(np.int32) + 1
+    def closest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by("id")
             found = _closest(probes, pa.Table.from_batches([batch]), width, count)["found"].combine_chunks()
-            probe, (distance, neighbour) = found.value_parent_indices(), found.flatten().flatten()
-            vectors = batch["vector"].take(np.searchsorted(batch["id"], neighbour))
-            rank = ranks[probe, _nearest_cells(vectors, centres, 1).flatten()]
-            yield pa.record_batch([probe, distance, neighbour, rank], ["probe", "distance", "neighbour_id", "rank"])
-
-    candidates = members.mapInArrow(cell_ranks, "probe bigint, distance double, neighbour_id bigint, rank int")
-    truth = with_place(candidates, ["probe"], ["distance", "neighbour_id"], top=count)
-    return int(np.quantile(truth.select("rank").toArrow()["rank"], recall, method="higher"))
+            distance, neighbour = found.flatten().flatten()
+            vector = batch["vector"].take(pc.index_in(neighbour, batch["id"]))
+            yield pa.record_batch({"probe": owners(found), "distance": distance, "id": neighbour, "vector": vector})
+
+    candidates = members.mapInArrow(closest_per_batch, "probe bigint, distance double, id bigint, vector array<float>")
+    truth = with_place(candidates, ["probe"], ["distance", "id"], top=count).toArrow()
+    cosines = _directions(probes, width) @ centres.T
+    homes = _nearest_cells(truth["vector"], centres, 1).flatten().to_numpy()
+    ranks = [(cosines[probe] > cosines[probe, home]).sum() + 1 for probe, home in zip(truth["probe"].to_numpy(), homes)]
+    return int(np.quantile(ranks, recall, method="higher"))
 
 
 def _assign(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:

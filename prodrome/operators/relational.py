@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prodrome.models.catalogs import EvidenceCatalog
+from prodrome.runtime import small_frame
+
 MAX_BROADCAST_ROWS = 500_000
 _SALTS = 64
 
@@ -25,6 +29,11 @@ def unnest(rows: DataFrame, items: Column | str, *keep: Column | str, number: st
     return exploded.where(F.col("_index").isNotNull()).select(*kept, *place, "_item.*")
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def with_place(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], top: int | None = None
 ) -> DataFrame:
@@ -47,10 +56,16 @@ def count_elements(rows: DataFrame, by: str, distinct_items: Column, name: str)
     return exploded.groupBy(by, name).agg(F.count("*").alias("n_with"))
 
 
-def with_question(rows: DataFrame, evidence_catalog: DataFrame, code: str) -> DataFrame:
+def with_catalog_text(rows: DataFrame, texts: Mapping[str, str | None], code: str, name: str) -> DataFrame:
+    """Add the column ``name``: the text that a mapping over the catalog has for the column ``code``."""
+    table = small_frame(rows.sparkSession, texts.items(), f"{code} string, {name} string")
+    return rows.join(F.broadcast(table), code, "left")
+
+
+def with_question(rows: DataFrame, catalog: EvidenceCatalog, code: str) -> DataFrame:
     """Add ``question``: the text of the evidence in column ``code``, or the code itself without one."""
-    texts = evidence_catalog.select(F.col("evidence").alias(code), F.col("question_en").alias("question"))
-    return rows.join(texts, code, "left").withColumn("question", F.coalesce("question", code))
+    questions = {evidence.code: evidence.question for evidence in catalog.evidences}
+    return with_catalog_text(rows, questions, code, "question").withColumn("question", F.coalesce("question", code))
 
 
 def lookup(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.defaults import KEPT_VALUES, NONE, OTHERS
-from prodrome.functions.basics import among, column_names, let, sql_string, strings
+from prodrome.functions.basics import among, distinct_names, let, sql_string, strings
 from prodrome.functions.differentials import entries, severity_of
 from prodrome.functions.evidences import findings, token_code, token_value, tokens, tokens_among
 from prodrome.functions.scores import average_rank, score
@@ -22,10 +22,10 @@ def explode_evidences(patients: DataFrame, catalog: EvidenceCatalog) -> DataFram
 
     def with_first_places(listed: Column) -> Column:
         places = F.transform(findings("evidences", catalog), lambda found: F.array_position(listed, found))
-        return F.struct(listed.alias("tokens"), places.alias("finding_places"))
+        return F.struct(listed.alias("tokens"), places.alias("places"))
 
     lists = patients.select("patient_id", let(tokens("evidences"), with_first_places).alias("list"))
-    exploded = lists.select("patient_id", "list", F.posexplode_outer("list.tokens").alias("index", "token"))
+    exploded = lists.select("patient_id", "list.places", F.posexplode_outer("list.tokens").alias("index", "token"))
     token_no = F.coalesce(F.col("index") + 1, F.lit(0))
     return exploded.select(
         "patient_id",
@@ -33,7 +33,7 @@ def explode_evidences(patients: DataFrame, catalog: EvidenceCatalog) -> DataFram
         "token",
         token_code(F.col("token")).alias("evidence"),
         token_value(F.col("token")).alias("evidence_value"),
-        F.array_contains("list.finding_places", token_no.cast("bigint")).alias("is_finding"),
+        F.array_contains("places", token_no.cast("bigint")).alias("is_finding"),
     )
 
 
@@ -102,7 +102,7 @@ def pivot_evidences(patients: DataFrame, design: Design) -> DataFrame:
         *(f"size(_rare) - size(array_remove(_rare, {sql_string(folded.code)}))" for folded in design.folded),
         *(f"nvl(_values[{sql_string(choice.code)}], '{NONE}')" for choice in design.choices),
     ]
-    return lists.selectExpr(*kept, *cells).toDF(*column_names([*kept, *_evidence_columns(design)]))
+    return lists.selectExpr(*kept, *cells).toDF(*distinct_names([*kept, *_evidence_columns(design)]))
 
 
 def _last_columns(wide: DataFrame, count: int) -> tuple[DataFrame, list[str]]:
@@ -139,7 +139,7 @@ def _spread_scores(rows: DataFrame, listed: Column, conditions: ConditionCatalog
     in_order = let(F.map_from_entries(listed), lambda scores: F.transform(names, lambda name: scores[name]))
     cells = [f"_scores[{place}]" for place in range(len(conditions.names))]
     wide = rows.select(*keep, in_order.alias("_scores")).selectExpr(*keep, *cells)
-    return wide.toDF(*column_names([*keep, *_score_columns(conditions)]))
+    return wide.toDF(*distinct_names([*keep, *_score_columns(conditions)]))
 
 
 def pivot_differential(patients: DataFrame, conditions: ConditionCatalog, *keep: str) -> DataFrame:

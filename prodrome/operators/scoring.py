@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from prodrome.defaults import NONE, POSITIVE_THRESHOLD, PROBABILITY_DECIMALS
 from prodrome.functions.basics import (
     batch_function,
-    column_names,
+    distinct_names,
     element_named,
     equals,
     evaluate_once,
@@ -31,13 +31,10 @@ from prodrome.functions.scores import (
     scope_label,
     score_list,
 )
-from prodrome.models.linear import LinearModel
-from prodrome.models.trees import TreeModel
+from prodrome.models import Model
 from prodrome.operators.cases import CASE_COLUMNS
 from prodrome.operators.relational import unnest
 
-Model = LinearModel | TreeModel
-
 
 def predictions(model: Model) -> Column:
     """A case's share or probability for each of the model's diseases, as an array in their order."""
@@ -121,4 +118,4 @@ def prediction_sheet(verdicts: DataFrame, diseases: Sequence[str], *keep: str) -
     fixed = [*keep, "patient_id", "label", "diagnosis", "is_matched"]
     lists = verdicts.select(*fixed, "scores.disease", "scores.probability")
     cells = [element_named(F.col("probability"), F.col("disease"), F.lit(disease)) for disease in diseases]
-    return lists.select(*fixed, *cells).toDF(*column_names([*fixed, *(f"p_{name}" for name in diseases)]))
+    return lists.select(*fixed, *cells).toDF(*distinct_names([*fixed, *(f"p_{name}" for name in diseases)]))

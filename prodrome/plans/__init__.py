@@ -1,6 +1,5 @@
-"""Batch jobs. Each takes a session and a data folder and returns a DataFrame.
+"""Batch jobs. Each takes a session and a source, a data folder or ``Inputs``, and returns a DataFrame.
 
 A job that stores results takes an ``output_dir``; without one it writes to a new folder under
-``spark.checkpoint.dir``. A job that applies stored models takes a ``models_dir`` to use the ``models`` folder
-of a training job instead of the data folder's released models.
+``spark.checkpoint.dir``.
 """

@@ -13,13 +13,13 @@ from prodrome.operators.interviews import replay
 from prodrome.operators.relational import unnest
 from prodrome.plans.steps import classifier_cases, trained_questionnaire
 from prodrome.runtime import small_frame
-from prodrome.sources.dataset import Dataset
+from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store, as_csv, as_json
 
 
-def disease_probabilities(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
+def disease_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     """Score every validation patient with every stored classifier of the scope diseases, to two decimals."""
-    data = Dataset(spark, data_dir, models_dir)
+    data = Dataset(spark, source)
     scored = scoring.score_families(classifier_cases(data), data.classifiers())
     return unnest(scored, "scores", "patient_id", "model_name")
 
@@ -51,56 +51,45 @@ def _diagnose(
 
 
 def evaluate_single_diagnosis(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    models_dir: str | None = None,
-    threshold: float = POSITIVE_THRESHOLD,
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, threshold: float = POSITIVE_THRESHOLD
 ) -> DataFrame:
     """Diagnose every validation patient with each family and mark whether the single diagnosis is right.
 
     A patient whose pathology is outside the scope has an empty label and is matched by no diagnosis.
     """
-    data = Dataset(spark, data_dir, models_dir)
+    data = Dataset(spark, source)
     return _diagnose(data, output_dir, FULL_RUN, classifier_cases(data), threshold)
 
 
 def questionnaire_diagnoses(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
-    models_dir: str | None = None,
     budget: int = QUESTION_BUDGET,
     threshold: float = POSITIVE_THRESHOLD,
 ) -> DataFrame:
     """Do the same from only what an adaptive interview of ``budget`` questions confirms."""
-    data = Dataset(spark, data_dir, models_dir)
+    data = Dataset(spark, source)
     interviews = replay(classifier_cases(data, keep=["initial_evidence"]), trained_questionnaire(data), budget)
     cases = interviews.withColumns({"findings": F.col("confirmed"), "n_confirmed": F.size("confirmed")})
     return _diagnose(data, output_dir, QUESTIONNAIRE_RUN, cases, threshold, "n_confirmed")
 
 
 def top_three_diagnoses(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    models_dir: str | None = None,
-    threshold: float = POSITIVE_THRESHOLD,
-    top: int = 3,
+    spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD, top: int = 3
 ) -> DataFrame:
     """Screen all patients against every stored logistic model and keep each one's likeliest positives."""
-    data = Dataset(spark, data_dir, models_dir)
+    data = Dataset(spark, source)
     model = data.models.classifiers(data.evidences, diseases=None, families=[LOGISTIC])[LOGISTIC]
     leaders = F.slice(ranked(at_least(scoring.scores(model), threshold)), 1, top)
     rows = unnest(classifier_cases(data, split=None), leaders, "patient_id", "pathology", number="place")
     return rows.withColumn("is_pathology", equals(F.col("disease"), F.col("pathology"))).drop("pathology")
 
 
-def classifier_test_metrics(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
+def classifier_test_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each stored classifier on the test patients: confusion matrix, accuracy, recall and F1."""
-    data = Dataset(spark, data_dir, models_dir)
+    data = Dataset(spark, source)
     classifiers = data.classifiers()
     scored = scoring.score_families(classifier_cases(data, TEST), classifiers, rounded=False)
     matrices = errors.confusion_matrix(scoring.one_against_rest(scored, "model_name"), "model_name", "disease")

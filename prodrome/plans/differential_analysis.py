@@ -1,4 +1,4 @@
-"""Judging the predicted differentials in ``saved_differentials`` against the patients' recorded ones.
+"""Assessing the predicted differentials in ``saved_differentials`` against the patients' recorded ones.
 
 A predicted disease counts from ``threshold``. So that a dangerous one isn't dismissed too early, a disease
 whose severity is at most ``severity_limit`` counts from the lower ``severe_threshold``.
@@ -18,7 +18,7 @@ from prodrome.operators import evaluation
 from prodrome.operators.numbering import number_rows
 from prodrome.operators.relational import unnest
 from prodrome.runtime import materialize
-from prodrome.sources.dataset import Dataset
+from prodrome.sources.dataset import Dataset, Source
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an estimate is off by one part in this many at most.
@@ -27,21 +27,21 @@ _QUANTILE_ACCURACY = 1000
 
 def _comparisons(data: Dataset, predicted: Column, threshold: float) -> DataFrame:
     actual = evaluation.recorded_differential(data.conditions, threshold)
-    return evaluation.compare_saved(data.saved("saved_differentials"), data.records(), actual, predicted)
+    return evaluation.compare_saved(data.spread("saved_differentials"), data.records(), actual, predicted)
 
 
 def threshold_differentials(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     threshold: float = SHARE_THRESHOLD,
     severity_limit: int = SEVERITY_LIMIT,
     severe_threshold: float = SEVERE_SHARE_THRESHOLD,
 ) -> DataFrame:
     """List the diagnoses that count in each saved differential, ranked, and which owe that to their severity."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     kept = evaluation.predicted_differential(data.conditions, threshold, severity_limit, severe_threshold)
-    return unnest(data.saved("saved_differentials"), ranked(kept), "patient_id", "run_name", number="place").select(
+    return unnest(data.spread("saved_differentials"), ranked(kept), "patient_id", "run_name", number="place").select(
         "patient_id",
         "run_name",
         F.col("disease").alias("diagnosis"),
@@ -54,7 +54,7 @@ def threshold_differentials(
 
 def compare_differentials(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     patient_id: int | None = None,
     run_name: str = FULL_RUN,
@@ -63,7 +63,7 @@ def compare_differentials(
     severe_threshold: float = SEVERE_SHARE_THRESHOLD,
 ) -> DataFrame:
     """Lay the actual and the predicted differential side by side, for all patients or for one."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     kept = evaluation.predicted_differential(data.conditions, threshold, severity_limit, severe_threshold)
     comparisons = _comparisons(data, kept, threshold).where(F.col("run_name") == run_name)
     if patient_id is not None:
@@ -78,7 +78,7 @@ def _metrics(data: Dataset, threshold: float, severity_limit: int, severe_thresh
 
 def differential_metrics(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     threshold: float = SHARE_THRESHOLD,
     severity_limit: int = SEVERITY_LIMIT,
@@ -89,40 +89,40 @@ def differential_metrics(
     gtpa1 and gtpa tell whether the true pathology is on top of the prediction, and in it. ddr and ddp are
     the recall and precision of the predicted set. spearman compares the order of the shared diagnoses.
     """
-    return _metrics(Dataset(spark, data_dir), threshold, severity_limit, severe_threshold).drop("pathology")
+    return _metrics(Dataset(spark, source), threshold, severity_limit, severe_threshold).drop("pathology")
 
 
 def differential_metrics_by_pathology(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     threshold: float = SHARE_THRESHOLD,
     severity_limit: int = SEVERITY_LIMIT,
     severe_threshold: float = SEVERE_SHARE_THRESHOLD,
 ) -> DataFrame:
     """Average the five metrics per run, for each true pathology and for "(all)"."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     metrics = evaluation.with_overall(_metrics(data, threshold, severity_limit, severe_threshold), data.conditions)
     return evaluation.mean_metrics(metrics, "run_name", "pathology")
 
 
 def severity_override_sweep(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     limits: Sequence[int] = (0, 1, 2, 3, 4, 5),
     threshold: float = SHARE_THRESHOLD,
     severe_threshold: float = SEVERE_SHARE_THRESHOLD,
 ) -> DataFrame:
     """Show what each severity limit gains in recall and costs in precision, all in one pass."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     widest = evaluation.predicted_differential(data.conditions, threshold, max(limits), severe_threshold)
     return evaluation.override_sweep(_comparisons(data, widest, threshold), data.conditions, limits, threshold)
 
 
 def rank_patients_by_recall(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_name: str = FULL_RUN,
     threshold: float = SHARE_THRESHOLD,
@@ -132,7 +132,7 @@ def rank_patients_by_recall(
 
     Severity keeps nothing here; ``severity_limit`` only says which omissions count as severe.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     kept = evaluation.predicted_differential(data.conditions, threshold, severity_limit=None)
     comparisons = _comparisons(data, kept, threshold).where(F.col("run_name") == run_name)
     gaps = comparisons.withColumn("left_out", F.sort_array(F.array_except("actual.disease", "predicted.disease")))
@@ -148,9 +148,10 @@ def rank_patients_by_recall(
     return placed.select("patient_id", "place", "ddr", "left_out", "n_severe_left_out")
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the spread of the predicted shares per run and disease, to guide the choice of thresholds."""
-    scores = Dataset(spark, data_dir).saved("saved_differentials").select("run_name", F.explode("scores").alias("score"))
+    saved = Dataset(spark, source).spread("saved_differentials")
+    scores = saved.select("run_name", F.explode("scores").alias("score"))
     usable = scores.where(is_scored(F.col("score"))).select("run_name", "score.*")
     estimates = F.percentile_approx("probability", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return usable.groupBy("run_name", "disease").agg(

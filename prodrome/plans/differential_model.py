@@ -25,7 +25,7 @@ from prodrome.operators.relational import unnest
 from prodrome.plans.steps import classifier_cases, trained_questionnaire, training_design
 from prodrome.runtime import in_parallel, small_frame
 from prodrome.sources.csv_files import INTERVIEW_LOG, read_csv
-from prodrome.sources.dataset import Dataset
+from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.model_store import MODELS_FOLDER, linear_model
 from prodrome.sources.store import Store, Version, as_json
 
@@ -38,7 +38,7 @@ def store_fit(
     """Solve the normal equations and keep the model as a new version, with what it was fitted on."""
     weights = regression.solve(data.spark, equations, design, data.conditions, model_name)
     described = {
-        "training_source": [f"{data.folder}: {TRAIN} patients"],
+        "training_source": [data.path("patients")],
         "n_patients": int(equations[0, 0]),
         "scaled_predictors": False,
         "predictors": design.inputs,
@@ -53,22 +53,22 @@ def _equations(data: Dataset, records: DataFrame, design: Design) -> np.ndarray:
     return regression.normal_equations(rows, design, data.conditions)
 
 
-def design_cross_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def design_cross_products(spark: SparkSession, source: Source) -> DataFrame:
     """Compute the cross products of the regression's inputs, which show co-occurring and collinear ones."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     design = training_design(data)
     return regression.cross_products(full_cases(data.records(TRAIN), data.evidences), design)
 
 
 def fit_differential_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_name: str = COMPOSITION
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, model_name: str = COMPOSITION
 ) -> DataFrame:
     """Fit the least-squares model from predictors to the closed differential, and store it as a new version.
 
     An input that is constant or collinear on the training patients is marked as aliased and gets 0. Returns
     the coefficients as reloaded from the model store.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     design = training_design(data)
     store_fit(data, store, design, _equations(data, data.records(TRAIN), design), model_name)
     stored = store.child(MODELS_FOLDER).read(model_name).select("disease", "feature", "weight", "is_aliased")
@@ -76,19 +76,19 @@ def fit_differential_model(
 
 
 def refit_differential_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_name: str = COMPOSITION
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, model_name: str = COMPOSITION
 ) -> DataFrame:
     """Store the model without and with the delivered training files, and compare both on validation.
 
     Both versions have the same predictors, so the second only adds the deliveries' cross products to those
     of the first. Returns each version's root mean square error per condition.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     design, names = training_design(data), data.conditions.names
-    delivered = ingest.accepted(ingest.judge_deliveries(ingest.of_split(data.table("patient_lines"), TRAIN)))
+    delivered = ingest.accepted(ingest.check_deliveries(ingest.of_split(data.table("patient_lines"), TRAIN)))
     old, new = in_parallel(spark, lambda rows: _equations(data, rows, design), [data.records(TRAIN), delivered])
     first = store_fit(data, store, design, old, model_name)
-    sources = [*first.metadata["training_source"], f"{data.folder}: accepted {TRAIN} lines"]
+    sources = [*first.metadata["training_source"], data.path("patient_lines")]
     versions = [first, store_fit(data, store, design, old + new, model_name, training_source=sources)]
 
     models = {fit.number: linear_model(store.load(fit), data.evidences, logistic=False) for fit in versions}
@@ -100,10 +100,9 @@ def refit_differential_model(
 
 def predict_differential(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
-    models_dir: str | None = None,
     model_name: str = COMPOSITION,
     split: str = VALIDATE,
 ) -> DataFrame:
@@ -111,7 +110,7 @@ def predict_differential(
 
     The predictions are stored with the columns of ``saved_differentials``.
     """
-    data = Dataset(spark, data_dir, models_dir)
+    data = Dataset(spark, source)
     cases = full_cases(data.records(split), data.evidences, "patient_id")
     scores = scoring.scores(data.composition(model_name)).alias("scores")
     predicted = cases.select("patient_id", F.lit(FULL_RUN).alias("run_name"), scores)
@@ -140,27 +139,25 @@ def _predicted(data: Dataset, cases: DataFrame, model_name: str, pathology: str
 
 def evaluate_differential_model(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
-    models_dir: str | None = None,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
     pathology: str | None = None,
 ) -> DataFrame:
     """Score a stored model on the validation patients, or those of one ``pathology``, with the five metrics."""
-    data, store = Dataset(spark, data_dir, models_dir), Store(spark, output_dir).child(FULL_RUN)
+    data, store = Dataset(spark, source), Store(spark, output_dir).child(FULL_RUN)
     cases = full_cases(data.records(VALIDATE), data.evidences, *_TRUTH)
     return _evaluate(data, store, _predicted(data, cases, model_name, pathology), threshold)
 
 
 def evaluate_adaptive_differential(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     log_csv: str | None = None,
-    models_dir: str | None = None,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
     pathology: str | None = None,
@@ -170,7 +167,7 @@ def evaluate_adaptive_differential(
     The log is ``log_csv``, such as the one that ``replay_questionnaire`` writes, or else the table
     ``questionnaire_log``. Results are stored apart from those of the full run.
     """
-    data, store = Dataset(spark, data_dir, models_dir), Store(spark, output_dir).child(QUESTIONNAIRE_RUN)
+    data, store = Dataset(spark, source), Store(spark, output_dir).child(QUESTIONNAIRE_RUN)
     log = read_csv(spark, log_csv, INTERVIEW_LOG) if log_csv else data.table("questionnaire_log")
     confirmed = log.select("patient_id", F.col("binary_evidences").alias("evidences"))
     cases = full_cases(data.records().drop("evidences").join(confirmed, "patient_id"), data.evidences, *_TRUTH)
@@ -180,17 +177,16 @@ def evaluate_adaptive_differential(
 
 def evaluate_replayed_differential(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     budget: int = QUESTION_BUDGET,
-    models_dir: str | None = None,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
     pathology: str | None = None,
 ) -> DataFrame:
     """Repeat the evaluation with what a fresh interview of ``budget`` questions confirms, instead of a log."""
-    data, store = Dataset(spark, data_dir, models_dir), Store(spark, output_dir).child(QUESTIONNAIRE_RUN)
+    data, store = Dataset(spark, source), Store(spark, output_dir).child(QUESTIONNAIRE_RUN)
     patients = classifier_cases(data, keep=["initial_evidence", "differential_diagnosis"])
     cases = replay(patients, trained_questionnaire(data), budget).withColumn("findings", F.col("confirmed"))
     return _evaluate(data, store, _predicted(data, cases, model_name, pathology), threshold)

@@ -16,19 +16,18 @@ from prodrome.functions.basics import equals
 from prodrome.functions.scores import scope_label
 from prodrome.operators import errors
 from prodrome.operators.interviews import logged_interviews
-from prodrome.operators.relational import unnest, with_place
+from prodrome.operators.relational import unnest, with_place, with_question
 from prodrome.operators.scoring import positives_ranked, with_verdict
-from prodrome.plans.steps import worded
 from prodrome.runtime import materialize
 from prodrome.sources.csv_files import PREDICTIONS, read_csv
-from prodrome.sources.dataset import Dataset
+from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Output, Store, as_csv, as_json
 
 RUN_KEYS = ("model_name", "run_name")
 
 
 def _verdicts(data: Dataset, threshold: float) -> DataFrame:
-    return with_verdict(data.saved("saved_scores"), data.scope, threshold)
+    return with_verdict(data.spread("saved_scores"), data.scope, threshold)
 
 
 def _tallies(data: Dataset, threshold: float) -> DataFrame:
@@ -54,36 +53,36 @@ def graph_reports(tallies: DataFrame, run_name: str) -> dict[str, Output]:
 
 
 def diagnoses_over_threshold(
-    spark: SparkSession, data_dir: str, *, threshold: float = POSITIVE_THRESHOLD
+    spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD
 ) -> DataFrame:
     """List every disease that passes the threshold in a saved row, ranked with ties, and mark the chosen one."""
-    saved = Dataset(spark, data_dir).saved("saved_scores")
+    saved = Dataset(spark, source).spread("saved_scores")
     rows = unnest(saved, positives_ranked(threshold), "patient_id", *RUN_KEYS, number="place")
     return rows.withColumn("is_chosen", F.col("place") == 1).drop("place")
 
 
-def match_summary(spark: SparkSession, data_dir: str, *, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
+def match_summary(spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
     """Summarise the saved predictions as match counts and an error rate per family and run."""
-    return errors.match_counts(_tallies(Dataset(spark, data_dir), threshold), *RUN_KEYS)
+    return errors.match_counts(_tallies(Dataset(spark, source), threshold), *RUN_KEYS)
 
 
-def error_frequency(spark: SparkSession, data_dir: str, *, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
+def error_frequency(spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
     """Count the misdiagnoses by true label for each family and run."""
-    return errors.errors_by_label(_tallies(Dataset(spark, data_dir), threshold), *RUN_KEYS)
+    return errors.errors_by_label(_tallies(Dataset(spark, source), threshold), *RUN_KEYS)
 
 
 def positive_threshold_sweep(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = tuple(range(5, 100, 5))
+    spark: SparkSession, source: Source, *, percents: Sequence[int] = tuple(range(5, 100, 5))
 ) -> DataFrame:
     """Show how overlooked diseases, false alarms and confusions move with the positive threshold."""
-    data = Dataset(spark, data_dir)
-    labelled = data.saved("saved_scores").withColumn("label", scope_label(F.col("pathology"), data.scope))
+    data = Dataset(spark, source)
+    labelled = data.spread("saved_scores").withColumn("label", scope_label(F.col("pathology"), data.scope))
     return errors.threshold_sweep(labelled, sorted(set(percents)), *RUN_KEYS)
 
 
 def confusion_edges(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     predictions_csv: str | None = None,
@@ -97,17 +96,17 @@ def confusion_edges(
     if predictions_csv:
         verdicts = read_csv(spark, predictions_csv, PREDICTIONS).withColumn("run_name", F.lit(FULL_RUN))
     else:
-        verdicts = _verdicts(Dataset(spark, data_dir), threshold).where(F.col("run_name") == FULL_RUN)
+        verdicts = _verdicts(Dataset(spark, source), threshold).where(F.col("run_name") == FULL_RUN)
     tallies = materialize(errors.tally(verdicts, *RUN_KEYS))
     Store(spark, output_dir).write_all(graph_reports(tallies, FULL_RUN))
     return errors.misdiagnosis_graph(tallies).drop("run_name")
 
 
 def questionnaire_confusion_edges(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = POSITIVE_THRESHOLD
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, threshold: float = POSITIVE_THRESHOLD
 ) -> DataFrame:
     """Build the misdiagnosis graph of the questionnaire run, with each edge's full-evidence count beside it."""
-    tallies = materialize(_tallies(Dataset(spark, data_dir), threshold))
+    tallies = materialize(_tallies(Dataset(spark, source), threshold))
     Store(spark, output_dir).write_all(graph_reports(tallies, QUESTIONNAIRE_RUN))
     edge = ["model_name", "actual", "predicted"]
     graph = errors.misdiagnosis_graph(tallies.where(F.col("run_name") == QUESTIONNAIRE_RUN))
@@ -118,34 +117,34 @@ def questionnaire_confusion_edges(
 
 
 def confusion_neighbourhoods(
-    spark: SparkSession, data_dir: str, *, threshold: float = POSITIVE_THRESHOLD
+    spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD
 ) -> DataFrame:
     """Cut each disease's own neighbourhood, incoming and outgoing, out of the misdiagnosis graphs."""
-    edges = errors.neighbourhoods(materialize(_tallies(Dataset(spark, data_dir), threshold)))
+    edges = errors.neighbourhoods(materialize(_tallies(Dataset(spark, source), threshold)))
     return edges.select(*RUN_KEYS, "focus", "actual", "predicted", "direction", "weight")
 
 
-def degraded_cases(spark: SparkSession, data_dir: str, *, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
+def degraded_cases(spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
     """List the patients diagnosed rightly with full evidence but wrongly with the questionnaire."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     degraded = errors.pair_runs(_verdicts(data, threshold)).where(errors.is_degraded())
     cases = degraded.select("patient_id", "model_name", "label", "questionnaire_diagnosis")
     return cases.join(data.table("questionnaire_log"), "patient_id", "left")
 
 
 def degraded_pathology_counts(
-    spark: SparkSession, data_dir: str, *, threshold: float = POSITIVE_THRESHOLD
+    spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD
 ) -> DataFrame:
     """Count per family and true label how many diagnoses the questionnaire spoils, and how many it mends."""
-    counts = errors.shift_counts(errors.pair_runs(_verdicts(Dataset(spark, data_dir), threshold)))
+    counts = errors.shift_counts(errors.pair_runs(_verdicts(Dataset(spark, source), threshold)))
     return with_place(counts, ["model_name"], [F.desc("n_degraded"), "label"])
 
 
 def degraded_initial_evidences(
-    spark: SparkSession, data_dir: str, *, threshold: float = POSITIVE_THRESHOLD, top: int = TOP_N
+    spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD, top: int = TOP_N
 ) -> DataFrame:
     """Find the opening symptoms after which the questionnaire most often spoils a right diagnosis."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     openings = data.table("questionnaire_log").where(F.col("initial_evidence").isNotNull())
     pairs = errors.pair_runs(_verdicts(data, threshold)).join(openings, "patient_id")
     counts = pairs.groupBy("model_name", "initial_evidence").agg(
@@ -153,14 +152,14 @@ def degraded_initial_evidences(
     )
     order = [F.desc("n_degraded"), "initial_evidence"]
     leading = with_place(counts.where(F.col("n_degraded") > 0), ["model_name"], order, top)
-    return worded(data, leading, "initial_evidence").select(
+    return with_question(leading, data.evidences, "initial_evidence").select(
         "model_name", "place", "initial_evidence", "question", "n_degraded", "n_pairs"
     )
 
 
 def error_shift_report(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     threshold: float = POSITIVE_THRESHOLD,
@@ -168,25 +167,23 @@ def error_shift_report(
 ) -> DataFrame:
     """Report per disease the missed and initial evidences behind diagnoses that the questionnaire spoiled.
 
-    Each row is judged by its own pathology. The report is also written as one nested JSON per family.
+    Each row is held against its own pathology. The report is also written as one nested JSON per family.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     verdicts, keys = _verdicts(data, threshold), ["patient_id", "model_name"]
     run, is_right = F.col("run_name"), equals(F.col("diagnosis"), F.col("pathology"))
     right_before = verdicts.where((run == FULL_RUN) & is_right & F.col("pathology").isin(list(data.scope)))
     degraded = right_before.join(verdicts.where((run == QUESTIONNAIRE_RUN) & ~is_right), keys, "left_semi")
     leading = errors.evidences_behind(degraded.select(*keys, "pathology"), _interviews(data), top)
-    report = store.publish("error_shift", worded(data, leading, "evidence"))
+    report = store.publish("error_shift", with_question(leading, data.evidences, "evidence"))
     nested = errors.nested_shift_report(report, verdicts.select("model_name"), data.conditions)
     store.write("error_shift_report", as_json(nested, "model_name"))
     return report.select("model_name", "pathology", "kind", "evidence", "place", "n_patients", "question")
 
 
-def hit_rate_by_outcome(
-    spark: SparkSession, data_dir: str, *, threshold: float = POSITIVE_THRESHOLD
-) -> DataFrame:
+def hit_rate_by_outcome(spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
     """Show whether the patients misdiagnosed after the questionnaire are those whose interviews found less."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     verdicts = _verdicts(data, threshold).where(F.col("run_name") == QUESTIONNAIRE_RUN)
     wrong = ~F.col("is_matched")
     return (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +10,22 @@ from pyspark.sql import functions as F
 from prodrome.defaults import TEST, TRAIN, VALIDATE
 from prodrome.operators import ingest
 from prodrome.operators.numbering import number_rows
+from prodrome.operators.relational import stacked
 from prodrome.runtime import materialize
 from prodrome.sources import catalogs
+from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.patient_files import read_lines
 from prodrome.sources.store import Output, Store, as_table
-from prodrome.sources.tables import RECORD_FIELDS, read_table, table_path
+from prodrome.sources.tables import RECORD_FIELDS, table_path
 
 _LINE_KEY = ["file_name", "line_no"]
 
 
 def _accept(lines: DataFrame, store: Store) -> DataFrame:
     """Quarantine the bad lines and return the records of the others."""
-    judged = materialize(ingest.judge_deliveries(lines))
-    store.write("quarantine", ingest.rejected(judged))
-    return ingest.accepted(judged)
+    checked = materialize(ingest.check_deliveries(lines))
+    store.write("quarantine", ingest.rejected(checked))
+    return ingest.accepted(checked)
 
 
 def _publish_patients(lines: Callable[[], DataFrame], store: Store, refresh: bool) -> DataFrame:
@@ -36,7 +37,7 @@ def _publish_patients(lines: Callable[[], DataFrame], store: Store, refresh: boo
 
 
 def ingest_patient_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, refresh: bool = False
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, refresh: bool = False
 ) -> DataFrame:
     """Validate the delivered lines in ``patient_lines``, number the patients and publish them per split.
 
@@ -44,9 +45,7 @@ def ingest_patient_files(
     with a wrong header, and any line with broken quoting, a wrong field count or an unreadable age, goes to
     ``quarantine`` with its reason. An already published table is reused unless ``refresh`` is set.
     """
-    return _publish_patients(
-        lambda: read_table(spark, data_dir, "patient_lines"), Store(spark, output_dir), refresh
-    )
+    return _publish_patients(lambda: Dataset(spark, source).table("patient_lines"), Store(spark, output_dir), refresh)
 
 
 def ingest_patient_folder(
@@ -109,7 +108,7 @@ def import_release(
         read_lines(spark, path).withColumn("file_name", F.concat(F.lit(f"{split}_"), "file_name"))
         for split, path in {TRAIN: train_csv, VALIDATE: validate_csv, TEST: test_csv}.items()
     ]
-    records = _accept(reduce(lambda left, right: left.unionByName(right), deliveries), Store(spark, data_dir))
+    records = _accept(stacked(deliveries), Store(spark, data_dir))
     no_vector = F.lit(None).cast("array<float>")
     tables = {
         "evidence_catalog": catalogs.read_evidence_json(spark, evidences_json).withColumn(
@@ -122,4 +121,4 @@ def import_release(
     }
     for name, table in tables.items():
         table.write.parquet(table_path(data_dir, name))
-    return read_table(spark, data_dir, "patients")
+    return Dataset(spark, data_dir).patients()

@@ -14,57 +14,57 @@ from prodrome.functions.text import json_members
 from prodrome.operators import reshape
 from prodrome.operators.cases import full_cases
 from prodrome.operators.numbering import number_rows
-from prodrome.operators.relational import unnest
+from prodrome.operators.relational import unnest, with_catalog_text
 from prodrome.plans.steps import training_design
 from prodrome.runtime import small_frame
 from prodrome.sources.catalogs import english_meaning
-from prodrome.sources.dataset import Dataset
+from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store, as_table
 
 
-def evidence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def evidence_tokens(spark: SparkSession, source: Source) -> DataFrame:
     """List every patient's evidence tokens with their code, value and type, and whether they are findings."""
-    data = Dataset(spark, data_dir)
-    types = data.table("evidence_catalog").select("evidence", "data_type")
-    typed = reshape.explode_evidences(data.records(), data.evidences).join(types, "evidence", "left")
+    data = Dataset(spark, source)
+    types = {evidence.code: evidence.data_type for evidence in data.evidences.evidences}
+    typed = with_catalog_text(reshape.explode_evidences(data.records(), data.evidences), types, "evidence", "data_type")
     return typed.select("patient_id", "token_no", "token", "evidence", "evidence_value", "data_type", "is_finding")
 
 
-def differential_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def differential_entries(spark: SparkSession, source: Source) -> DataFrame:
     """List the diagnoses of every patient's differential with their score, severity and rank."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return reshape.explode_differential(data.records(), data.conditions)
 
 
-def top_multichoice_values(spark: SparkSession, data_dir: str, *, top: int = KEPT_VALUES) -> DataFrame:
+def top_multichoice_values(spark: SparkSession, source: Source, *, top: int = KEPT_VALUES) -> DataFrame:
     """Find the most frequent training values of the large multi-choice evidences, which keep a column."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     meanings = data.table("evidence_catalog").select("evidence", "value_meaning")
     values = reshape.frequent_values(data.records(TRAIN), data.evidences, top).join(meanings, "evidence")
     meaning = english_meaning(json_members(F.col("value_meaning")), token_value(F.col("token")))
     return values.withColumn("meaning", meaning).drop("value_meaning")
 
 
-def unnest_evidences_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def unnest_evidences_wide(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store all patients with one column per evidence, and return the filled cells of that table.
 
     The columns come from the catalog and the frequent training values, never from the rows at hand, so they
     are the same for every split and batch.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     design = training_design(data, store)
     wide = store.publish("evidences_wide", reshape.pivot_evidences(data.records(), design))
     return reshape.unpivot_evidences(wide, design)
 
 
 def unnest_differential_wide(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_size: int = 100_000
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, batch_size: int = 100_000
 ) -> DataFrame:
     """Store all patients with one score column per condition, and return the filled cells of that table.
 
     Each split is written in batches of ``batch_size`` patients by id, which read back as one data set.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     profile = ["patient_id", "data_split", "age", "sex", "pathology"]
     patients = data.patients().select(*profile, "differential_diagnosis")
     numbered = number_rows(patients, "patient_no", ["patient_id"], within=["data_split"])
@@ -75,13 +75,13 @@ def unnest_differential_wide(
     return cells.select("patient_id", "column_name", "data_split", "batch_no", "score")
 
 
-def engineer_predictors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def engineer_predictors(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the numeric predictors of the differential model, and return those that aren't 0.
 
     Choices are dummy-coded against their default. Each patient is one sparse row; the full list of
     predictors is stored beside them.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     design = training_design(data)
     keys = ["patient_id", "data_split", "pathology"]
     cases = full_cases(data.records(), data.evidences, *keys)
@@ -94,25 +94,25 @@ def engineer_predictors(spark: SparkSession, data_dir: str, output_dir: str | No
     return unnest(store.read("predictors"), "predictors", "patient_id")
 
 
-def close_differential_outcome(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def close_differential_outcome(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store every differential as shares of all conditions that add up to 1, the model's outcome.
 
     Each patient is one stored row, with a share per listed condition and one for each of the other
     ``outcome_conditions``. Returns the shares spelled out.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     outcomes = data.records().select("patient_id", recorded_shares(data.conditions).alias("outcome"))
     conditions = small_frame(spark, enumerate(data.conditions.names, 1), "place int, diagnosis string")
     store.write_all({"outcome": outcomes, "outcome_conditions": conditions})
     return reshape.explode_outcome(store.read("outcome"), data.conditions)
 
 
-def binary_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def binary_feature_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """Encode every patient as the classifiers' input: age, sex, the numbers of the present codes, and label.
 
     Codes are numbered from 0 in sorted order. The label is empty for a pathology outside the scope.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     codes = data.evidences.binary_codes
     numbers = F.transform(
         binary_findings("evidences", data.evidences),

@@ -14,15 +14,15 @@ from prodrome.operators.evaluation import with_overall
 from prodrome.operators.relational import count_elements, unnest, with_place
 from prodrome.runtime import small_frame
 from prodrome.sources.catalogs import flat_conditions
-from prodrome.sources.dataset import Dataset
+from prodrome.sources.dataset import Dataset, Source
 
 # 2^15 registers per sketch give a standard error of about 0.6%.
 _SKETCH_BITS = 15
 
 
-def audit_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_patient_records(spark: SparkSession, source: Source) -> DataFrame:
     """Check all records against the catalogs and count, per split, the patients with each kind of fault."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     conditions = list(data.conditions.names)
     parsed = data.records().withColumns(
         {
@@ -58,9 +58,9 @@ def audit_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest(faults.groupBy("data_split").agg(F.array(*issues).alias("issues")), "issues", "data_split")
 
 
-def pathology_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def pathology_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Report how often each pathology, as written, occurs in each split."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     labelled = data.patients().where(F.col("pathology").isNotNull())
     counts = labelled.groupBy("data_split", "pathology").agg(F.count("*").alias("n_patients"))
     described = counts.withColumns(
@@ -72,9 +72,9 @@ def pathology_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_place(described, ["data_split"], [F.desc("n_patients"), "pathology"])
 
 
-def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Count both classes of every one-against-the-rest task per split, and its size once balanced."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     names = data.conditions.names
     known = F.when(F.col("pathology").isin(list(names)), F.col("pathology")).alias("disease")
     counts = data.patients().groupBy("data_split", known).count()
@@ -94,9 +94,9 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def evidence_level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def evidence_level_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """List every token that the catalog allows with its use per split, to reveal those unseen in training."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     allowed = [(code, code, None, False) for code in data.evidences.binary_codes] + [
         (item.token(value), item.code, value, item.data_type == SINGLE_VALUE and value == item.default)
         for item in data.evidences.evidences
@@ -112,9 +112,9 @@ def evidence_level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.join(counts, "token", "left").fillna(0, list(splits)).withColumn("unseen_in_train", unseen)
 
 
-def catalog_evidence_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_evidence_check(spark: SparkSession, source: Source) -> DataFrame:
     """Set the evidences that the catalog lists for each condition against those of its training patients."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     train = data.records(TRAIN).withColumnRenamed("pathology", "condition_name")
     known = train.where(F.col("condition_name").isin(list(data.conditions.names)))
     codes = F.array_distinct(F.transform(findings("evidences", data.evidences), token_code))
@@ -132,12 +132,12 @@ def catalog_evidence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.withColumn("rate", F.col("n_with") / size).where(~is_size)
 
 
-def approx_distinct_presentations(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_presentations(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many different sets of yes-or-no findings each pathology has, and all patients together.
 
     Each task passes on one HyperLogLog sketch per pathology, so the sets themselves are never shuffled.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     presentation = F.xxhash64(F.sort_array(binary_findings("evidences", data.evidences)))
     known = F.when(F.col("pathology").isin(list(data.conditions.names)), F.col("pathology"))
     hashed = data.records().select(known.alias("pathology"), presentation.alias("presentation"))
@@ -154,12 +154,12 @@ def approx_distinct_presentations(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def approx_frequent_tokens(spark: SparkSession, data_dir: str, *, min_share: float = 0.02) -> DataFrame:
+def approx_frequent_tokens(spark: SparkSession, source: Source, *, min_share: float = 0.02) -> DataFrame:
     """Find the raw tokens that at least ``min_share`` of a split's patients have, without the catalog.
 
     The counts are exact: combined within each task, they cost no more to shuffle than a sketch would.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     counts = count_elements(data.records(), "data_split", F.array_distinct(tokens("evidences")), "token")
     # A frequent token is frequent relative to its split, and the splits are few: Spark broadcasts their sizes.
     sizes = data.patients().groupBy("data_split").agg(F.count("*").alias("n_split"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,35 +12,34 @@ from prodrome.functions.scores import at_least, ranked
 from prodrome.operators import edits, explain, scoring
 from prodrome.operators.cases import full_cases
 from prodrome.operators.numbering import number_rows
-from prodrome.operators.relational import unnest
-from prodrome.plans.steps import worded
+from prodrome.operators.relational import stacked, unnest, with_question
 from prodrome.runtime import materialize
-from prodrome.sources.csv_files import PROTOTYPES, read_csv
-from prodrome.sources.dataset import Dataset
+from prodrome.sources.csv_files import read_prototypes
+from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store
 from prodrome.sources.tables import RECORD_FIELDS
 
 
 def _prototype_cases(data: Dataset, prototypes_csv: str | None) -> DataFrame:
-    rows = read_csv(data.spark, prototypes_csv, PROTOTYPES) if prototypes_csv else data.table("prototype_edits")
+    rows = read_prototypes(data.spark, prototypes_csv) if prototypes_csv else data.table("prototype_edits")
     distinct = rows.select("edit_id", "patient_id", "age", "sex", "evidences").distinct()
     return full_cases(distinct, data.evidences, "edit_id", "patient_id")
 
 
 def score_prototypes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     prototypes_csv: str | None = None,
-    models_dir: str | None = None,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
 ) -> DataFrame:
     """Predict the ranked differential of each prototype from its age, sex and evidences alone.
 
-    Prototypes come from ``prototypes_csv``, or else from the table ``prototype_edits``.
+    Prototypes come from the table ``prototype_edits``, or from ``prototypes_csv``, a file with the same columns.
+    A file without ``edit_id`` holds one prototype per patient id.
     """
-    data = Dataset(spark, data_dir, models_dir)
+    data = Dataset(spark, source)
     differential = ranked(at_least(scoring.scores(data.composition(model_name)), threshold))
     rows = unnest(_prototype_cases(data, prototypes_csv), differential, "edit_id", "patient_id", number="place")
     renamed = rows.withColumnsRenamed({"disease": "diagnosis", "probability": "predicted_share"})
@@ -47,43 +48,45 @@ def score_prototypes(
 
 def explain_prototypes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     prototypes_csv: str | None = None,
-    models_dir: str | None = None,
+    evidences: Sequence[str] | None = None,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
 ) -> DataFrame:
-    """Show how age, sex and each yes-or-no finding support every diagnosis predicted for a prototype."""
-    data = Dataset(spark, data_dir, models_dir)
-    codes = data.evidences.binary_codes
+    """Show how age, sex and each yes-or-no finding support every diagnosis predicted for a prototype.
+
+    ``evidences`` narrows the findings that are shown to some codes; the prediction still uses all.
+    """
+    data = Dataset(spark, source)
+    codes = data.evidences.binary_codes if evidences is None else evidences
     cases = explain.with_feature_slots(_prototype_cases(data, prototypes_csv), codes)
     differential = at_least(scoring.scores(data.composition(model_name)), threshold)
     diagnoses = unnest(cases, differential, "edit_id", "present")
     weights = data.models.weights(model_name)
     support = explain.linear_support(diagnoses, weights, codes, ["edit_id", "disease"], top=None)
-    named = worded(data, support, "feature").withColumnRenamed("disease", "diagnosis")
+    named = with_question(support, data.evidences, "feature").withColumnRenamed("disease", "diagnosis")
     return named.select("edit_id", "diagnosis", "feature", "place", "question", "feature_value", "contribution")
 
 
-def assemble_prototype_set(spark: SparkSession, data_dir: str, *, n_patients: int = 99) -> DataFrame:
+def assemble_prototype_set(spark: SparkSession, source: Source, *, n_patients: int = 99) -> DataFrame:
     """Stack the prototypes on the first validation patients and number all rows, to pick records by position."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     prototypes = data.table("prototype_edits").select("edit_id", "patient_id", *RECORD_FIELDS).distinct()
     patients = data.patients(VALIDATE).orderBy("patient_id").limit(n_patients)
-    stacked = prototypes.unionByName(patients, allowMissingColumns=True)
-    keyed = materialize(stacked.withColumn("is_patient", F.col("edit_id").isNull()))
+    keyed = materialize(stacked([prototypes, patients]).withColumn("is_patient", F.col("edit_id").isNull()))
     numbered = number_rows(keyed, "row_no", ["is_patient", "edit_id", "patient_id"])
     return numbered.select("row_no", "edit_id", "patient_id", "data_split", *RECORD_FIELDS)
 
 
-def upsert_prototype_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_prototype_edits(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge the edits into the stored patient table: replace known patients and append new ones.
 
     The first run stores the patients. Each merge makes a new version, so a stopped one leaves the last
     intact. ``merge_action`` tells how a row relates to the original table.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     table = store.stored_or_built("edited_patients", lambda: edits.editable(data.patients()), refresh=False)
     merged = store.publish("edited_patients", edits.merge_edits(table, data.table("prototype_edits")))
     action = (

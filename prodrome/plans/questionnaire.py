@@ -1,4 +1,4 @@
-"""The adaptive questionnaire: training it, replaying it on known patients, and judging its logs.
+"""The adaptive questionnaire: training it, replaying it on known patients, and assessing its logs.
 
 Each yes-or-no evidence has a vector of its rates under the conditions. The next question is always the
 unasked one whose vector is nearest, by cosine, to the mean of those confirmed so far.
@@ -16,10 +16,10 @@ from prodrome.functions.basics import evaluate_once
 from prodrome.functions.evidences import binary_findings
 from prodrome.models.questions import QuestionIndex
 from prodrome.operators import ingest, interviews, rates
-from prodrome.operators.relational import unnest
-from prodrome.plans.steps import classifier_cases, trained_questionnaire, training_rates, worded
-from prodrome.runtime import materialize, spread
-from prodrome.sources.dataset import Dataset
+from prodrome.operators.relational import unnest, with_question
+from prodrome.plans.steps import classifier_cases, trained_questionnaire, training_rates
+from prodrome.runtime import materialize
+from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.stages import Stages
 from prodrome.sources.store import Output, Store, as_csv, as_json
 
@@ -37,25 +37,25 @@ def interview_reports(data: Dataset, replayed: DataFrame) -> dict[str, Output]:
     left_out = data.patients(VALIDATE).where(~interviews.can_be_replayed(data.evidences.binary_codes))
     return {
         "interview_log": as_csv(interviews.log_sheet(replayed)),
-        "most_missed": as_json(worded(data, interviews.most_missed(replayed), "evidence")),
+        "most_missed": as_json(with_question(interviews.most_missed(replayed), data.evidences, "evidence")),
         "set_aside": as_csv(left_out.select("patient_id", "initial_evidence")),
     }
 
 
-def build_evidence_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_evidence_rates(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Train the questionnaire: store how often each yes-or-no evidence occurs under each condition."""
-    vectors = rates.rate_vectors(training_rates(Dataset(spark, data_dir)))
+    vectors = rates.rate_vectors(training_rates(Dataset(spark, source)))
     return rates.rate_rows(Store(spark, output_dir).publish(RATES, vectors))
 
 
-def refresh_evidence_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_evidence_rates(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge newly delivered training files into the stored rates, and show each rate before and after.
 
     "Before" is the last build from the patients; one is made if ``output_dir`` has none. The new rates name
     the list of files that they include and are written after it, so no file is counted twice or lost,
     wherever a run stops.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     current = store.find(RATES) or store.write(RATES, rates.rate_vectors(training_rates(data)))
     built = current.metadata.get("built", current.number)
 
@@ -63,8 +63,8 @@ def refresh_evidence_rates(spark: SparkSession, data_dir: str, output_dir: str |
     merged = lines.select("file_name").limit(0)
     if _MERGED_FILES in current.metadata:
         merged = store.read(_MERGED_FILES, current.metadata[_MERGED_FILES])
-    judged = ingest.judge_deliveries(lines.join(merged, "file_name", "left_anti"))
-    records = materialize(ingest.accepted(judged).select("file_name", "pathology", "evidences"))
+        lines = ingest.outside_files(lines, merged)
+    records = materialize(ingest.accepted(ingest.check_deliveries(lines)).select("file_name", "pathology", "evidences"))
 
     files = store.write(_MERGED_FILES, merged.unionByName(records.select("file_name").distinct()))
     counts = rates.add_counts(
@@ -82,9 +82,9 @@ def refresh_evidence_rates(spark: SparkSession, data_dir: str, output_dir: str |
     return after.join(before, keys, "left").select(*keys, "n_patients", n_new, "n_with", "rate_before", "rate")
 
 
-def evidence_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def evidence_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     """Rank, for every yes-or-no evidence, all others by how alike their rates across conditions are."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     questionnaire, itself = trained_questionnaire(data), F.array("code")
     others = interviews.suggestions(questionnaire, itself, itself, len(questionnaire.codes))
     ranked = unnest(data.questions().select(F.col("evidence").alias("code")), others, "code", number="place")
@@ -92,14 +92,14 @@ def evidence_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_questionnaire(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, budget: int = QUESTION_BUDGET
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, budget: int = QUESTION_BUDGET
 ) -> DataFrame:
     """Replay the interview of every validation patient, and log what it confirms and what it misses.
 
     An interview opens with the patient's initial evidence; one whose initial evidence is no yes-or-no code
     is set aside.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     replayed = store.publish("interviews", replayed_patients(data, trained_questionnaire(data), budget))
     store.write_all(interview_reports(data, replayed))
     return replayed.select("patient_id", "asked", "confirmed", "missed", "hit_rate")
@@ -107,10 +107,9 @@ def replay_questionnaire(
 
 def question_budget_sweep(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
-    models_dir: str | None = None,
     budgets: Sequence[int] = SWEEP_BUDGETS,
     threshold: float = POSITIVE_THRESHOLD,
     refresh: bool = False,
@@ -120,9 +119,9 @@ def question_budget_sweep(
     Patients are interviewed once, with the largest budget. Those interviews are stored, and a rerun, with
     other models for instance, reuses them unless ``refresh`` is set.
     """
-    data, store = Dataset(spark, data_dir, models_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     longest = max(budgets)
-    replayed = Stages(store, refresh, source=data.folder, budget=longest).table(
+    replayed = Stages(store, refresh, source=data.origin("patients"), budget=longest).table(
         "sweep_interviews",
         lambda: replayed_patients(data, trained_questionnaire(data), longest).drop("asked", "missed", "hit_rate"),
     )
@@ -136,37 +135,36 @@ def _logged(data: Dataset) -> DataFrame:
     return interviews.logged_interviews(data.table("questionnaire_log"), data.patients(), data.evidences)
 
 
-def questionnaire_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def questionnaire_hit_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each logged interview with the patient's full record: hit rate and missed evidences."""
     sizes = F.size("findings").alias("n_true"), F.size("confirmed").alias("n_confirmed")
-    return _logged(Dataset(spark, data_dir)).select("patient_id", *sizes, "hit_rate", "missed")
+    return _logged(Dataset(spark, source)).select("patient_id", *sizes, "hit_rate", "missed")
 
 
-def top_missed_evidences(spark: SparkSession, data_dir: str, *, top: int = TOP_N) -> DataFrame:
+def top_missed_evidences(spark: SparkSession, source: Source, *, top: int = TOP_N) -> DataFrame:
     """Find the evidences that logged interviews most often overlook or wrongly confirm."""
-    data = Dataset(spark, data_dir)
-    leading = worded(data, interviews.most_missed(_logged(data), top), "evidence")
+    data = Dataset(spark, source)
+    leading = with_question(interviews.most_missed(_logged(data), top), data.evidences, "evidence")
     return leading.select("place", "evidence", "question", "n_patients", "n_unconfirmed")
 
 
 def _confirmed_sets(data: Dataset) -> DataFrame:
     """The logged interviews that have confirmed anything, with those codes."""
     confirmed = evaluate_once(binary_findings("binary_evidences", data.evidences)).alias("confirmed")
-    log = spread(data.table("questionnaire_log"), "patient_id")
-    return log.select("patient_id", confirmed).where(F.size("confirmed") > 0)
+    return data.spread("questionnaire_log").select("patient_id", confirmed).where(F.size("confirmed") > 0)
 
 
-def next_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_questions(spark: SparkSession, source: Source) -> DataFrame:
     """Recommend the next question for every logged interview from the evidences confirmed so far."""
-    data, confirmed = Dataset(spark, data_dir), F.col("confirmed")
+    data, confirmed = Dataset(spark, source), F.col("confirmed")
     nearest = interviews.suggestions(trained_questionnaire(data), confirmed, confirmed, count=1)
-    chosen = worded(data, unnest(_confirmed_sets(data), nearest, "patient_id"), "evidence")
+    chosen = with_question(unnest(_confirmed_sets(data), nearest, "patient_id"), data.evidences, "evidence")
     return chosen.select("patient_id", F.col("evidence").alias("next_evidence"), "question", "distance")
 
 
-def question_chains(spark: SparkSession, data_dir: str, *, budget: int = QUESTION_BUDGET) -> DataFrame:
+def question_chains(spark: SparkSession, source: Source, *, budget: int = QUESTION_BUDGET) -> DataFrame:
     """Follow the questionnaire from every logged set of evidences as if each further answer were yes."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     always_yes = F.lit(None).cast("array<string>")
     chain = interviews.interview(trained_questionnaire(data), F.col("confirmed"), always_yes, budget)
     start = F.size("confirmed").alias("start")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from prodrome.defaults import TRAIN, TRAINING_SEED, VALIDATE
 from prodrome.operators import sampling
 from prodrome.operators.relational import unnest
-from prodrome.sources.dataset import Dataset
+from prodrome.sources.dataset import Dataset, Source
 
 
-def balanced_undersample(spark: SparkSession, data_dir: str, *, seed: int = TRAINING_SEED) -> DataFrame:
+def balanced_undersample(spark: SparkSession, source: Source, *, seed: int = TRAINING_SEED) -> DataFrame:
     """Draw each scope disease's balanced training set by cutting its larger class down to the smaller."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     train = data.patients(TRAIN)
     memberships = sampling.balanced_memberships(train, sampling.class_counts(train, data.scope), seed)
     return unnest(train, memberships, "patient_id").select("disease", "patient_id", "label")
@@ -21,7 +21,7 @@ def balanced_undersample(spark: SparkSession, data_dir: str, *, seed: int = TRAI
 
 def sample_patients_exact(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     evaluation_size: int = 132_448,
     evaluation_seed: int = 31,
@@ -29,7 +29,7 @@ def sample_patients_exact(
     explanation_seed: int = 0,
 ) -> DataFrame:
     """Draw the validation samples for evaluation and for explanation, and count their saved predictions."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     validate = data.patients(VALIDATE).select("patient_id", "pathology")
 
     def sample(name: str, size: int, seed: int) -> DataFrame:
@@ -44,8 +44,8 @@ def sample_patients_exact(
 
 
 def sample_patients_fraction(
-    spark: SparkSession, data_dir: str, *, fraction: float = 0.01, seed: int = 1
+    spark: SparkSession, source: Source, *, fraction: float = 0.01, seed: int = 1
 ) -> DataFrame:
     """Keep each validation patient with chance ``fraction``, for quick evaluations."""
-    kept = sampling.sample_fraction(Dataset(spark, data_dir).patients(VALIDATE), fraction, seed)
+    kept = sampling.sample_fraction(Dataset(spark, source).patients(VALIDATE), fraction, seed)
     return kept.select("patient_id", "age", "sex", "pathology", "evidences")

@@ -18,6 +18,7 @@ seen AS (
     FROM findings JOIN train ON source = 'patient' AND id = patient_id
     GROUP BY condition_name, evidence
 )
-SELECT condition_name, evidence, coalesce(kind, 'unlisted') AS listed_as, coalesce(n, 0) AS n_with, n_with / size AS rate
+SELECT condition_name, evidence, coalesce(kind, 'unlisted') AS listed_as, coalesce(n, 0) AS n_with,
+       n_with / size AS rate
 FROM listed FULL JOIN seen USING (condition_name, evidence)
 LEFT JOIN (SELECT condition_name, count(*) AS size FROM train GROUP BY condition_name) USING (condition_name)

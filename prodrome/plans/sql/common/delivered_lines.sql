@@ -14,8 +14,10 @@ headers AS (
 )
 SELECT file_name, line_no, split_part(file_name, '_', 1) AS data_split, heading IS NOT NULL AS header_ok,
        fields[list_position(heading, 'AGE')] AS age, fields[list_position(heading, 'SEX')] AS sex,
-       fields[list_position(heading, 'PATHOLOGY')] AS pathology, fields[list_position(heading, 'EVIDENCES')] AS evidences,
+       fields[list_position(heading, 'PATHOLOGY')] AS pathology,
+       fields[list_position(heading, 'EVIDENCES')] AS evidences,
        fields[list_position(heading, 'INITIAL_EVIDENCE')] AS initial_evidence,
        fields[list_position(heading, 'DIFFERENTIAL_DIAGNOSIS')] AS differential_diagnosis,
-       line_no <> 1 AND header_ok AND fields IS NOT NULL AND regexp_full_match(coalesce(age, ''), '[0-9]{0,3}') AS is_accepted
+       line_no <> 1 AND header_ok AND fields IS NOT NULL
+           AND regexp_full_match(coalesce(age, ''), '[0-9]{0,3}') AS is_accepted
 FROM parsed LEFT JOIN headers USING (file_name)

@@ -15,7 +15,8 @@ counts AS (
     GROUP BY ALL
 )
 SELECT model_name, pathology, kind, evidence,
-       CAST(row_number() OVER (PARTITION BY model_name, pathology, kind ORDER BY n_patients DESC, evidence) AS INT) AS place,
+       CAST(row_number() OVER (PARTITION BY model_name, pathology, kind ORDER BY n_patients DESC, evidence) AS INT)
+           AS place,
        n_patients, coalesce(question_en, evidence) AS question
 FROM counts LEFT JOIN evidence_catalog USING (evidence)
 QUALIFY place <= 10

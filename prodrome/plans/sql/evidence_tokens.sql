@@ -1,7 +1,8 @@
 -- uses: tokens, findings
 SELECT patient_id, CAST(coalesce(t.token_no, 0) AS INT) AS token_no, t.token,
        string_split(t.token, '_@_')[1] AS evidence,
-       CASE WHEN contains(t.token, '_@_') THEN t.token[strpos(t.token, '_@_') + 3:] WHEN t.token IS NOT NULL THEN '1' END
+       CASE WHEN contains(t.token, '_@_') THEN t.token[strpos(t.token, '_@_') + 3:]
+           WHEN t.token IS NOT NULL THEN '1' END
            AS evidence_value,
        c.data_type, f.id IS NOT NULL AS is_finding
 FROM patients

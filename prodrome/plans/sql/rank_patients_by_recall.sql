@@ -4,7 +4,8 @@ WITH recalls AS (
            list(diagnosis ORDER BY diagnosis) FILTER (predicted_share IS NULL) AS left_out,
            count(*) FILTER (predicted_share IS NULL AND c.severity <= 2) AS n_severe
     FROM actual
-    LEFT JOIN (SELECT * FROM saved_shares WHERE run_name = 'full' AND predicted_share >= 0.01) USING (patient_id, diagnosis)
+    LEFT JOIN (SELECT * FROM saved_shares WHERE run_name = 'full' AND predicted_share >= 0.01)
+        USING (patient_id, diagnosis)
     JOIN condition_catalog c ON condition_name = diagnosis
     GROUP BY patient_id
 )

@@ -13,7 +13,8 @@ shares AS (
     GROUP BY model_name, disease, feature
 )
 SELECT model_name, disease,
-       CAST(row_number() OVER (PARTITION BY model_name, disease ORDER BY round(importance, 9) DESC, feature) AS INT) AS place,
+       CAST(row_number() OVER (PARTITION BY model_name, disease ORDER BY round(importance, 9) DESC, feature) AS INT)
+           AS place,
        feature, coalesce(question_en, feature) AS question, importance
 FROM shares LEFT JOIN evidence_catalog ON evidence = feature
 WHERE importance > 0

@@ -12,7 +12,6 @@ from prodrome.models.questions import QuestionIndex
 from prodrome.operators import rates
 from prodrome.operators.cases import binary_cases
 from prodrome.operators.explain import standardized_weights
-from prodrome.operators.relational import with_question
 from prodrome.operators.reshape import design_of, frequent_values
 from prodrome.operators.sampling import class_counts
 from prodrome.sources.dataset import Dataset
@@ -46,8 +45,3 @@ def logistic_importance(data: Dataset) -> DataFrame:
 def classifier_cases(data: Dataset, split: str | None = VALIDATE, keep: Sequence[str] = ()) -> DataFrame:
     """The patients of a split as the classifiers' cases, with patient_id and pathology."""
     return binary_cases(data.records(split), data.evidences, "patient_id", "pathology", *keep)
-
-
-def worded(data: Dataset, rows: DataFrame, code: str) -> DataFrame:
-    """Add the ``question`` that the evidence in column ``code`` stands for."""
-    return with_question(rows, data.table("evidence_catalog"), code)

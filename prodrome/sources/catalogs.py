@@ -93,7 +93,8 @@ def flat_conditions(conditions: DataFrame) -> DataFrame:
 
 def collect_evidences(evidences: DataFrame) -> EvidenceCatalog:
     """The catalog object for the rows of ``evidence_catalog``."""
-    needed = with_levels(evidences).select("evidence", "data_type", "possible_values", "numeric", "default_value")
+    fields = ["evidence", "data_type", "possible_values", "numeric", "default_value", "question_en"]
+    needed = with_levels(evidences).select(fields)
     table = collect_bounded(needed, MAX_CATALOG_ROWS, "the evidence catalog").sort_by("evidence")
     rows = zip(*table.to_pydict().values())
     return EvidenceCatalog(

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from prodrome.functions.basics import column_named
 from prodrome.runtime import small_frame
 
-PROTOTYPES = (
-    "edit_id bigint, patient_id bigint, age double, differential_diagnosis string, sex string, "
-    "pathology string, evidences string, initial_evidence string"
-)
+PROTOTYPES = "edit_id bigint, patient_id bigint, age double, sex string, evidences string"
 INTERVIEW_LOG = "patient_id bigint, initial_evidence string, binary_evidences string"
 PREDICTIONS = "model_name string, patient_id bigint, label string, diagnosis string, is_matched boolean"
 
@@ -20,12 +20,17 @@ _RFC_4180 = {"header": "true", "escape": '"'}
 WRITE_OPTIONS = {**_RFC_4180, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _spelling(name: str) -> str:
+    return name.replace("_", "").lower()
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, optional: Collection[str] = ()) -> DataFrame:
     """Read the columns of ``schema`` from a CSV file or folder by header name, with the declared types.
 
-    Other columns, such as a row index, are dropped. A value that doesn't fit its type, or a file with
-    another header, fails the job. Quoted fields may hold line breaks, so each file is read by one task:
-    deliver a large table as a folder of files.
+    Case and underscores in the header don't matter, and other columns, such as a row index, are dropped. A
+    missing column that isn't ``optional``, a value that doesn't fit its type, or a file with another header
+    fails the job. Quoted fields may hold line breaks, so each file is read by one task: deliver a large
+    table as a folder of files.
     """
     try:
         text = spark.read.options(**_RFC_4180, multiLine="true", enforceSchema="false").csv(path)
@@ -33,4 +38,15 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return small_frame(spark, [], schema)
-    return text.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
+    found = {_spelling(name): F.lit(None) for name in optional}
+    found |= {_spelling(name): column_named(name) for name in text.columns}
+    fields = StructType.fromDDL(schema)
+    if missing := [name for name in fields.names if _spelling(name) not in found]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return text.select([found[_spelling(field.name)].cast(field.dataType).alias(field.name) for field in fields])
+
+
+def read_prototypes(spark: SparkSession, path: str) -> DataFrame:
+    """The predictors of hand-made patients. Without an ``edit_id``, the patient id identifies each."""
+    rows = read_csv(spark, path, PROTOTYPES, optional=["edit_id"])
+    return rows.withColumn("edit_id", F.coalesce("edit_id", "patient_id"))

@@ -1,44 +1,82 @@
-"""Everything that one job reads."""
+"""Everything that a job reads."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.defaults import COMPOSITION, FAMILIES
+from prodrome.models import Model
 from prodrome.models.catalogs import BINARY, ConditionCatalog, EvidenceCatalog
 from prodrome.models.linear import LinearModel
 from prodrome.runtime import spread
 from prodrome.sources.catalogs import collect_conditions, collect_evidences
-from prodrome.sources.model_store import Model, Models, ModelStore, ReleasedModels
+from prodrome.sources.files import Files
+from prodrome.sources.model_store import Models, ModelStore, ReleasedModels
 from prodrome.sources.store import Store
-from prodrome.sources.tables import read_table
+from prodrome.sources.tables import SCHEMAS, read_table, stream_table, table_path
 
 
-class Dataset:
-    """The tables of a data folder, with its catalogs fetched on first use.
+@dataclass(frozen=True)
+class Inputs:
+    """A data folder, and what to use in place of some of its contents.
 
-    ``models_dir`` names a model store to use instead of the folder's released models, and ``scope``
-    replaces the catalog's choice of the diseases that get a classifier.
+    ``models_dir`` is the ``models`` folder of a training job, instead of the released models. ``scope``
+    replaces the catalog's choice of the diseases that get a classifier. ``tables`` maps table names to other
+    Parquet paths or to tables that a job stored, which is how one job's output becomes another's input.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        models_dir: str | None = None,
-        scope: Sequence[str] | None = None,
-    ):
+    data_dir: str
+    models_dir: str | None = None
+    scope: Sequence[str] | None = None
+    tables: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.tables).difference(SCHEMAS):
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+
+    @classmethod
+    def of(cls, source: Source) -> Inputs:
+        return source if isinstance(source, Inputs) else cls(str(source))
+
+
+# What every job takes after the session: the path of a data folder, or ``Inputs``.
+Source = str | Inputs
+
+
+class Dataset:
+    """The tables, catalogs and stored models of a source. Catalogs are fetched, and their size checked, once."""
+
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self.folder = str(data_dir).rstrip("/")
-        self._models_dir = models_dir
-        self._scope = scope
+        self.inputs = Inputs.of(source)
+
+    def path(self, name: str) -> str:
+        """Where a table is read from; of a stored table, that is the newest version."""
+        if name not in self.inputs.tables:
+            return table_path(self.inputs.data_dir, name)
+        path = self.inputs.tables[name].rstrip("/")
+        root, _, stored_name = path.rpartition("/")
+        version = Store(self.spark, root or ".").find(stored_name)
+        return version.path if version else path
+
+    def origin(self, *names: str) -> list[str]:
+        """The paths of the catalogs and of some other tables, to record what a result was made from."""
+        return [self.path(name) for name in ("evidence_catalog", "condition_catalog", *names)]
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, name, self.path(name))
+
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        return stream_table(self.spark, name, self.path(name), files_per_batch)
+
+    def spread(self, name: str, key: str = "patient_id") -> DataFrame:
+        """A table laid out for costly work on each row."""
+        return spread(self.table(name), key)
 
     def patients(self, split: str | None = None) -> DataFrame:
         """The patients of one split, or all."""
@@ -49,13 +87,9 @@ class Dataset:
         """The same rows as ``patients``, laid out for jobs that unpack their lists."""
         return spread(self.patients(split), "patient_id")
 
-    def saved(self, name: str) -> DataFrame:
-        """A table of saved predictions, laid out for jobs that go through their score lists."""
-        return spread(self.table(name), "patient_id")
-
     def visits(self) -> DataFrame:
         """The consultations, laid out for jobs that interview or encode them."""
-        return spread(self.table("consultations"), "consultation_id")
+        return self.spread("consultations", "consultation_id")
 
     def questions(self) -> DataFrame:
         """The catalog rows of the yes-or-no questions."""
@@ -68,7 +102,7 @@ class Dataset:
     @cached_property
     def conditions(self) -> ConditionCatalog:
         catalog = collect_conditions(self.table("condition_catalog"))
-        return catalog if self._scope is None else catalog.with_scope(self._scope)
+        return catalog if self.inputs.scope is None else catalog.with_scope(self.inputs.scope)
 
     @property
     def scope(self) -> tuple[str, ...]:
@@ -76,9 +110,12 @@ class Dataset:
 
     @cached_property
     def models(self) -> Models:
-        if self._models_dir is None:
-            return ReleasedModels(self.spark, self.folder)
-        return ModelStore(Store(self.spark, self._models_dir), self.conditions)
+        folder = self.inputs.models_dir
+        if folder is None:
+            return ReleasedModels(self.table)
+        if not Files(self.spark, folder).exists(folder):
+            raise FileNotFoundError(f"there is no model store at {folder}")
+        return ModelStore(Store(self.spark, folder), self.conditions)
 
     def composition(self, model_name: str = COMPOSITION) -> LinearModel:
         """The stored differential model of that name."""

@@ -10,16 +10,21 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The names in a folder; none if it doesn't exist."""
+    def is_file(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isFile()
+
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The names in a folder that match a glob pattern; none if the folder doesn't exist."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+        entries = self._system.listStatus(self._path(folder), self._glob_filter(pattern))
+        return [entry.getPath().getName() for entry in entries]
 
     def read(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))

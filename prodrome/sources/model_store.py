@@ -7,19 +7,20 @@ trained ones share that form, so each job that scores or explains works with eit
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.defaults import COMPOSITION, FAMILIES, GRADIENT_BOOST, LOGISTIC
+from prodrome.models import Model
 from prodrome.models.catalogs import ConditionCatalog, EvidenceCatalog
 from prodrome.models.linear import LinearModel
 from prodrome.models.trees import TreeModel
 from prodrome.runtime import collect_bounded, small_frame
 from prodrome.sources.store import Store, Version
-from prodrome.sources.tables import SCHEMAS, read_table
+from prodrome.sources.tables import SCHEMAS
 
 # The sub-folder of an output folder in which training jobs keep their models.
 MODELS_FOLDER = "models"
@@ -27,8 +28,6 @@ MODELS_FOLDER = "models"
 # Every task gets a copy of a model, at about 40 bytes per node.
 MAX_MODEL_ROWS = 20_000_000
 
-Model = LinearModel | TreeModel
-
 
 class Models(ABC):
     """A source of fitted models. ``diseases=None`` always means all that it has."""
@@ -76,8 +75,8 @@ def _of_diseases(rows: DataFrame, diseases: Sequence[str] | None) -> DataFrame:
 class ReleasedModels(Models):
     """The models in the tables ``model_weights`` and ``model_trees`` of a data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark, self._data_dir = spark, data_dir
+    def __init__(self, read_table: Callable[[str], DataFrame]):
+        self._read_table = read_table
 
     def weights(self, model_name: str, diseases: Sequence[str] | None = None) -> DataFrame:
         return self._rows("model_weights", [model_name], diseases)
@@ -86,7 +85,7 @@ class ReleasedModels(Models):
         return self._rows("model_trees", families, diseases)
 
     def _rows(self, table: str, model_names: Sequence[str], diseases: Sequence[str] | None) -> DataFrame:
-        rows = read_table(self._spark, self._data_dir, table)
+        rows = self._read_table(table)
         return _of_diseases(rows.where(F.col("model_name").isin(list(model_names))), diseases)
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from prodrome.functions.basics import column_named
 from prodrome.runtime import in_parallel, scratch_path
 from prodrome.sources.csv_files import WRITE_OPTIONS
 from prodrome.sources.files import Files
@@ -99,7 +100,7 @@ class Store:
         rows = self.spark.read.schema(schema).parquet(version.path, *(other.path for other in more))
         if partition_by := version.manifest["partition_by"]:
             # Spark moves partition columns to the end, and reads the folder of an empty text as null.
-            rows = rows.fillna("", partition_by).select([f"`{n.replace('`', '``')}`" for n in schema.names])
+            rows = rows.fillna("", partition_by).select(*map(column_named, schema.names))
         return rows
 
     def add(self, name: str, save: Callable[[str], object], metadata: Mapping, **layout: object) -> Version:
@@ -121,9 +122,9 @@ class Store:
         schema = output.rows.schema.jsonValue()
         return self.add(name, writer.save, metadata, schema=schema, partition_by=output.partition_by)
 
-    def write_all(self, outputs: Mapping[str, Output | DataFrame], **metadata: object) -> None:
+    def write_all(self, outputs: Mapping[str, Output | DataFrame]) -> None:
         """Write several outputs that don't depend on each other, side by side."""
-        in_parallel(self.spark, lambda name: self.write(name, outputs[name], **metadata), outputs)
+        in_parallel(self.spark, lambda name: self.write(name, outputs[name]), outputs)
 
     def publish(self, name: str, table: Output | DataFrame, **metadata: object) -> DataFrame:
         """Write a new version of a table and return it as read back."""
@@ -138,5 +139,5 @@ class Store:
         return f"{self.root}/{name}/v{number:06d}"
 
     def _numbers(self, name: str) -> list[int]:
-        folders = self._files.names(f"{self.root}/{name}")
+        folders = self._files.names(f"{self.root}/{name}", "v*")
         return [int(folder[1:]) for folder in folders if re.fullmatch(r"v[0-9]+", folder)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.functions.scores import SCORE_LIST
+from prodrome.sources.files import Files
 
 # The text fields of a patient record; with age they make up a whole record.
 TEXT_FIELDS = ("sex", "pathology", "evidences", "initial_evidence", "differential_diagnosis")
@@ -50,13 +51,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """A table with its declared schema, which also spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int) -> DataFrame:
     """A table as a stream of its files, in micro-batches of bounded size."""
-    # The file source insists on a folder unless the path is a pattern; this one matches a single file too.
-    pattern = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # The file source insists on a folder unless the path is a pattern, so a single file is given as one.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Files(spark, path).is_file(path) else path)

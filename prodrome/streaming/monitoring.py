@@ -11,9 +11,8 @@ from prodrome.operators import interviews
 from prodrome.operators.scoring import with_verdict
 from prodrome.plans.steps import trained_questionnaire
 from prodrome.runtime import cached
-from prodrome.sources.dataset import Dataset
+from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store
-from prodrome.sources.tables import stream_table
 from prodrome.streaming.batch_log import BatchLog, add_up, upsert
 from prodrome.streaming.runner import FILES_PER_BATCH, for_each_batch
 
@@ -28,7 +27,7 @@ def _with_batch_time(stream: DataFrame) -> DataFrame:
 
 def stream_consultation_state(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     budget: int = QUESTION_BUDGET,
@@ -39,7 +38,7 @@ def stream_consultation_state(
     The state is the standing answer per consultation and code, so a visit that never ends stays small. Each
     batch lays its changed answers over the stored rows of just those consultations.
     """
-    data, store, key = Dataset(spark, data_dir), Store(spark, output_dir), "consultation_id"
+    data, store, key = Dataset(spark, source), Store(spark, output_dir), "consultation_id"
     questionnaire = trained_questionnaire(data)
     schema = f"{key} bigint, asked array<string>, confirmed array<string>, next_evidence string"
     table = BatchLog(store, "consultation_state", schema, upsert(key))
@@ -60,7 +59,7 @@ def stream_consultation_state(
             goes_on = (F.size(confirmed) > 0) & (F.size(asked) < budget)
             table.write(merged.withColumn("next_evidence", F.when(goes_on, nearest.evidence)), batch_id)
 
-    answers = stream_table(spark, data_dir, "consultation_answers", files_per_batch)
+    answers = data.stream("consultation_answers", files_per_batch)
     standing = interviews.standing_answers(answers, data.evidences)
     for_each_batch(standing, "update", update, store, "consultation_state")
     return table.read().select(key, F.size(asked).alias("n_asked"), confirmed, "next_evidence")
@@ -68,7 +67,7 @@ def stream_consultation_state(
 
 def stream_daily_answer_counts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     late_after_seconds: int = 3600,
@@ -78,7 +77,7 @@ def stream_daily_answer_counts(
 
     An answer counts in the batch that first brings it, under the day on which it was given.
     """
-    store, keys = Store(spark, output_dir), ["answer_date", "evidence"]
+    data, store, keys = Dataset(spark, source), Store(spark, output_dir), ["answer_date", "evidence"]
     schema = "answer_date date, evidence string, n_answers bigint, n_yes bigint, n_malformed bigint, n_late bigint"
     table = BatchLog(store, "daily_answer_counts", schema, add_up(*keys))
     delay = F.unix_micros("received_at") - F.unix_micros("answered_at")
@@ -92,7 +91,7 @@ def stream_daily_answer_counts(
         days = touched.where("is_new").groupBy(*keys)
         table.write(days.agg(F.count("*").alias("n_answers"), *(F.count_if(m).alias(m) for m in marks)), batch_id)
 
-    answers = stream_table(spark, data_dir, "consultation_answers", files_per_batch)
+    answers = data.stream("consultation_answers", files_per_batch)
     marked = _with_batch_time(answers).withColumns({"answer_date": utc_date(F.col("answered_at")), **marks})
     # Unlike dropDuplicates, an aggregate combines the copies of an answer before they are shuffled.
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
@@ -113,7 +112,7 @@ def _shift(full: Column, asked: Column) -> Column:
 
 def stream_error_shift(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     threshold: float = POSITIVE_THRESHOLD,
@@ -124,7 +123,7 @@ def stream_error_shift(
     A pair that changes is taken off the count that it was in and put on its new one, so a batch never has to
     look at other patients.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     schema = "model_name string, shift string, n_patients bigint"
     table = BatchLog(store, "error_shift_counts", schema, add_up("model_name", "shift"))
     runs = (FULL_RUN, QUESTIONNAIRE_RUN)
@@ -140,7 +139,7 @@ def stream_error_shift(
     now = [of_run(run, F.col("is_matched")) for run in runs]
     came_earlier = [of_run(run, F.col("batch_time")) < F.max("batch_time") for run in runs]
     earlier = [F.when(*known) for known in zip(came_earlier, now)]
-    saved = stream_table(spark, data_dir, "saved_scores", files_per_batch).where(F.col("run_name").isin(*runs))
+    saved = data.stream("saved_scores", files_per_batch).where(F.col("run_name").isin(*runs))
     pairs = with_verdict(_with_batch_time(saved), data.scope, threshold).groupBy("patient_id", "model_name")
     shifts = pairs.agg(_shift(*earlier).alias("before"), _shift(*now).alias("after"))
     for_each_batch(shifts, "update", move, store, "error_shift_counts")

@@ -11,11 +11,11 @@ from prodrome.functions.scores import at_least, ranked
 from prodrome.operators import ingest, rates, scoring
 from prodrome.operators.cases import binary_cases, full_cases
 from prodrome.operators.edits import EDIT_ORDER, winning_edits
-from prodrome.operators.relational import lookup
+from prodrome.operators.relational import stacked
 from prodrome.runtime import cached, spread
-from prodrome.sources.dataset import Dataset
+from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store
-from prodrome.sources.tables import TEXT_FIELDS, stream_table
+from prodrome.sources.tables import TEXT_FIELDS
 from prodrome.streaming.batch_log import BatchLog, upsert
 from prodrome.streaming.runner import FILES_PER_BATCH, catch_up, for_each_batch
 
@@ -43,9 +43,8 @@ class Deliveries:
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their reason, including those whose header hasn't come."""
-        held = lookup(self._held.read(), self._headers.read(), "file_name", spread_by="line_no")
-        waiting = held.where(F.col("header_ok").isNull()).withColumn("reason", F.lit(ingest.MISSING_HEADER))
-        return self._rejected.read().unionByName(ingest.rejected(waiting))
+        waiting = ingest.outside_files(self._held.read(), self._headers.read())
+        return self._rejected.read().unionByName(waiting.withColumn("reason", F.lit(ingest.MISSING_HEADER)))
 
     def summary(self) -> DataFrame:
         """Per file: whether its header is right, and its accepted, rejected and labelled lines."""
@@ -54,7 +53,7 @@ class Deliveries:
             self.accepted().select("file_name", "pathology", F.lit(True).alias("is_accepted")),
             self.quarantine().select("file_name", "reason"),
         )
-        rows = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
+        rows = stacked(parts)
         return rows.groupBy("file_name").agg(
             (F.count_if("header_ok") > 0).alias("header_ok"),
             F.count("is_accepted").alias("n_accepted"),
@@ -63,53 +62,55 @@ class Deliveries:
         )
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge a micro-batch of lines never seen before, with the held lines whose header it brings."""
+        """Check a micro-batch of lines never seen before, with the held lines whose header it brings."""
         with cached(batch) as lines:
             self._headers.write(ingest.file_headers(lines), batch_id)
             opened = lines.where(F.col("line_no") == ingest.HEADER_LINE)
-            released = self._held.read(before=batch_id).join(opened, "file_name", "left_semi")
-            with cached(ingest.judge_lines(lines.unionByName(released), self._headers.read())) as judged:
-                failed, must_wait = ingest.rejected(judged), F.col("reason") == ingest.MISSING_HEADER
-                self._accepted.write(ingest.accepted(judged), batch_id)
+            released = ingest.within_files(self._held.read(before=batch_id), opened)
+            with cached(ingest.check_lines(lines.unionByName(released), self._headers.read())) as checked:
+                failed, must_wait = ingest.rejected(checked), F.col("reason") == ingest.MISSING_HEADER
+                self._accepted.write(ingest.accepted(checked), batch_id)
                 self._rejected.write(failed.where(~must_wait), batch_id)
                 self._held.write(failed.where(must_wait), batch_id)
 
 
 def stream_ingest_patient_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Ingest ``patient_lines`` as they arrive, appending accepted records and quarantining the rest.
 
     The rules are those of ``ingest_patient_files``. Returns a summary per file; ``Deliveries`` reads the rows.
     """
-    store = Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     deliveries = Deliveries(store)
-    lines = stream_table(spark, data_dir, "patient_lines", files_per_batch).select(*ingest.LINE_COLUMNS)
+    lines = data.stream("patient_lines", files_per_batch).select(*ingest.LINE_COLUMNS)
     for_each_batch(lines.dropDuplicates(["file_name", "line_no"]), "append", deliveries.take, store, "deliveries")
     return deliveries.summary()
 
 
 def _arriving_patients(data: Dataset, files_per_batch: int) -> DataFrame:
-    stream = stream_table(data.spark, data.folder, "patients", files_per_batch)
-    return spread(stream, "patient_id", sized_like=data.patients())
+    return spread(data.stream("patients", files_per_batch), "patient_id", sized_like=data.patients())
 
 
 def stream_single_diagnosis(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
-    models_dir: str | None = None,
     family: str = RANDOM_FOREST,
     threshold: float = POSITIVE_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Diagnose patients with one family's stored classifiers as their records arrive."""
-    data, store = Dataset(spark, data_dir, models_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     cases = binary_cases(_arriving_patients(data, files_per_batch), data.evidences, "patient_id")
     scored = cases.withColumn("scores", scoring.scores(data.classifier(family), rounded=True))
-    severity = severity_of(F.col("diagnosis"), data.conditions).alias("severity")
-    diagnosed = scoring.with_diagnosis(scored, threshold).select("patient_id", "diagnosis", "best_probability", severity)
+    diagnosed = scoring.with_diagnosis(scored, threshold).select(
+        "patient_id",
+        "diagnosis",
+        "best_probability",
+        severity_of(F.col("diagnosis"), data.conditions).alias("severity"),
+    )
     # Spark's file sink keeps its own log of finished batches, which readers of the folder follow.
     path = f"{store.root}/streamed_diagnoses"
     catch_up(diagnosed.writeStream.format("parquet").option("path", path), store, "streamed_diagnoses")
@@ -117,14 +118,14 @@ def stream_single_diagnosis(
 
 
 def stream_evidence_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the questionnaire's non-zero evidence rates current as training records arrive.
 
     The state is one count per condition and code. Every new patient changes all of a condition's rates, so
     each batch replaces the table, which is no larger than the catalogs make it.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     schema = "evidence string, pathology string, n_patients bigint, n_with bigint, rate double"
     table = BatchLog(store, "current_rates", schema)
 
@@ -139,10 +140,9 @@ def stream_evidence_rates(
 
 def stream_prototype_differentials(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
-    models_dir: str | None = None,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
@@ -151,10 +151,10 @@ def stream_prototype_differentials(
 
     The state is each patient's winning edit, so an older or repeated one changes nothing, however late.
     """
-    data, store = Dataset(spark, data_dir, models_dir), Store(spark, output_dir)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
     schema = "patient_id bigint, edit_id bigint, differential array<string>, top_share double"
     table = BatchLog(store, "prototype_differentials", schema, upsert("patient_id"))
-    edits = stream_table(spark, data_dir, "prototype_edits", files_per_batch)
+    edits = data.stream("prototype_edits", files_per_batch)
     winners = winning_edits(edits.select("patient_id", *EDIT_ORDER, "age", "sex", "evidences"))
     cases = full_cases(winners, data.evidences, "patient_id", "edit_id")
     kept = cases.withColumn("kept", ranked(at_least(scoring.scores(data.composition(model_name)), threshold)))

@@ -5,16 +5,16 @@ import pytest
 from prodrome import cli
 from prodrome.jobs import all_jobs
 from prodrome.plans.studies import classifiers_end_to_end
+from prodrome.sources.dataset import Inputs
 
 
 def test_a_jobs_parameters_become_typed_options():
-    arguments = "classifiers_end_to_end data --output-dir out --scope Gout Flu --threshold 0.6 --seed 3 --refresh"
-    assert vars(cli.build_parser().parse_args(arguments.split())) == {
+    arguments = "data --output-dir out --scope Gout Flu --table patients=other --threshold 0.6 --seed 3 --refresh"
+    assert cli.parse(["classifiers_end_to_end", *arguments.split()]) == {
         "job": classifiers_end_to_end,
         "save": None,
-        "data_dir": "data",
+        "source": Inputs("data", scope=["Gout", "Flu"], tables={"patients": "other"}),
         "output_dir": "out",
-        "scope": ["Gout", "Flu"],
         "threshold": 0.6,
         "seed": 3,
         "refresh": True,

@@ -69,12 +69,15 @@ def test_entries_are_the_first_complete_pair_of_each_name(evaluate):
     ]
 
 
-def test_closure_gives_shares_that_add_up_to_one(evaluate):
-    raw = [[3.0, 1.0, None], [None, None, None], [0.0, 0.0, 0.0], [float("inf"), 1.0, 1.0]]
-    scaled, empty, zero, infinite = evaluate(differentials.closed(F.col("x")), raw, "array<double>")
-    assert scaled == pytest.approx([0.75, 0.25, 2.5e-8]) and sum(scaled) == pytest.approx(1, abs=1e-15)
-    assert empty == pytest.approx([1 / 3] * 3)
-    assert zero is None and infinite is None
+def test_closure_gives_shares_that_add_up_to_one(evaluate, clinic_data):
+    lists = [listed(Gout=3.0, gout=1.0, New=9.0), [], listed(**dict.fromkeys(clinic.CONDITIONS, 0.0))]
+    closure = differentials.closure(F.col("x"), clinic_data.conditions)
+    scaled, empty, zero, infinite = evaluate(closure, [*lists, listed(Gout=float("inf"))], scores.SCORE_LIST)
+    shares = [item["probability"] for item in scaled["listed"]] + [scaled["unlisted"]] * 4
+    assert shares == pytest.approx([0.75, 0.25, *[2.5e-8] * 4]) and sum(shares) == pytest.approx(1, abs=1e-15)
+    assert empty == {"listed": [], "unlisted": pytest.approx(1 / 6)}
+    for undefined in (zero, infinite):
+        assert {undefined["unlisted"], *(item["probability"] for item in undefined["listed"])} == {None}
 
 
 def test_only_a_known_severity_lowers_the_threshold(spark, clinic_data):
@@ -150,7 +153,8 @@ def test_csv_fields_read_a_very_long_line(evaluate):
 
 def test_only_distinct_strings_or_whole_numbers_are_levels(evaluate):
     good = ['["b", "a\\u00e9"]', " [0, 1.0, 1e1, -2] "]
-    bad = ["[]", '["a", 1]', '["a", "a"]', "[1, 1.0]", "[1.5]", '["a", null]', "[[1]]", "[true]", "['a']", "[1] x", "{}"]
+    bad = ["[]", '["a", 1]', '["a", "a"]', "[1, 1.0]", "[1.5]", '["a", null]', "[[1]]", "[true]"]
+    bad += ["['a']", "[1] x", "{}"]
     assert evaluate(text.json_levels(F.col("x")), good + bad) == [
         {"values": ["b", "aé"], "numeric": False},
         {"values": ["0", "1", "10", "-2"], "numeric": True},

@@ -51,7 +51,8 @@ def test_long_entries_pivot_to_the_same_cells_as_packed_lists(clinic_data):
     from_long = reshape.pivot_entries(reshape.explode_differential(patients, conditions), conditions)
     from_packed = reshape.pivot_differential(patients, conditions, "patient_id")
     assert from_long.columns == from_packed.columns
-    assert_same_rows(*(reshape.unpivot_differential(wide, conditions, "patient_id") for wide in (from_long, from_packed)))
+    cells = [reshape.unpivot_differential(wide, conditions, "patient_id") for wide in (from_long, from_packed)]
+    assert_same_rows(*cells)
 
 
 def test_predictors_and_outcome_are_stored_with_their_lists(spark, clinic_dir, output_dir):

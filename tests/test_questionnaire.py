@@ -112,5 +112,6 @@ def test_the_study_goes_on_from_the_last_finished_stage(spark, clinic_dir, outpu
     assert all(version.endswith("v000001") for version in all_versions(output_dir))
     assert_same_rows(summary, run_sql(clinic_dir, job_sql(questionnaire_end_to_end)))
     for run_name in ("full", "questionnaire"):
-        assert csv_report(output_dir, f"{run_name}/predictions") and csv_report(output_dir, f"{run_name}/confusion_edges")
+        assert csv_report(output_dir, f"{run_name}/predictions")
+        assert csv_report(output_dir, f"{run_name}/confusion_edges")
     assert len(json_report(output_dir, "error_shift_report")) == 4

@@ -7,14 +7,21 @@ import pytest
 
 from prodrome.jobs import job_sql
 from prodrome.operators.errors import misdiagnosis_graph
-from prodrome.plans import consultations, diagnosis, error_analysis, explanation, prototypes
-from prodrome.plans.differential_analysis import compare_differentials
+from prodrome.plans import consultations, diagnosis, differential_model, error_analysis, explanation, prototypes
+from prodrome.plans.differential_analysis import compare_differentials, differential_metrics
 from prodrome.runtime import small_frame
+from prodrome.sources.dataset import Inputs
 from prodrome.sources.store import Store
 from tests import clinic
 from tests.support import assert_same_rows, csv_report, json_report, rows_of, run_sql, stop_at
 
 
+def write_csv(path, header, rows):
+    with path.open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([header, *rows])
+    return str(path)
+
+
 def test_saved_prediction_sheets_give_the_misdiagnosis_graph(spark, clinic_dir, output_dir):
     verdicts = diagnosis.evaluate_single_diagnosis(spark, clinic_dir, output_dir).collect()
     sheet = {(int(row["patient_id"]), row["model_name"]): row for row in csv_report(output_dir, "full/predictions")}
@@ -36,6 +43,22 @@ def test_saved_prediction_sheets_give_the_misdiagnosis_graph(spark, clinic_dir,
     assert sum(int(row["n_misses"]) for row in csv_report(output_dir, "full/miss_counts")) == len(wrong)
 
 
+def test_stored_predictions_feed_the_analysis_jobs(spark, clinic_dir, tmp_path):
+    diagnosis.evaluate_single_diagnosis(spark, clinic_dir, f"{tmp_path}/single")
+    differential_model.predict_differential(spark, clinic_dir, f"{tmp_path}/whole")
+    stored = {"saved_scores": "single/full/verdicts", "saved_differentials": "whole/full/predictions"}
+    source = Inputs(clinic_dir, tables={name: f"{tmp_path}/{path}" for name, path in stored.items()})
+    summary = error_analysis.match_summary(spark, source).drop("run_name")
+    assert_same_rows(summary, json_report(tmp_path / "single", "full/match_summary"))
+    metrics = differential_metrics(spark, source, severity_limit=0).drop("run_name")
+    assert_same_rows(metrics, run_sql(clinic_dir, job_sql(differential_model.evaluate_differential_model)))
+
+
+def test_a_missing_model_store_is_an_error_rather_than_an_empty_result(spark, clinic_dir, output_dir):
+    with pytest.raises(FileNotFoundError, match="no model store"):
+        diagnosis.disease_probabilities(spark, Inputs(clinic_dir, models_dir=output_dir))
+
+
 @pytest.mark.parametrize(
     ("run_name", "weights"),
     [("full", {"c": 0.002, "d": 0.002, "e": 0.996}), ("pilot", {"b": 0.0005, "c": 0.0015, "d": 0.0025, "e": 0.9955})],
@@ -63,7 +86,10 @@ def test_the_error_shift_report_has_an_entry_for_every_condition(spark, clinic_d
 
 @pytest.mark.parametrize(
     ("job", "name"),
-    [(explanation.explain_tree_diagnoses, "tree_diagnoses"), (explanation.explain_logistic_diagnoses, "logistic_diagnoses")],
+    [
+        (explanation.explain_tree_diagnoses, "tree_diagnoses"),
+        (explanation.explain_logistic_diagnoses, "logistic_diagnoses"),
+    ],
 )
 def test_the_explained_disease_heads_the_patients_json_record(spark, clinic_dir, output_dir, job, name):
     explained = rows_of(job(spark, clinic_dir, output_dir))
@@ -76,7 +102,8 @@ def test_the_explained_disease_heads_the_patients_json_record(spark, clinic_dir,
 
 def test_consultations_set_unreadable_ages_aside(spark, clinic_dir, output_dir):
     diagnosed = consultations.consultation_diagnoses(spark, clinic_dir, output_dir).collect()
-    unreadable = {row["consultation_id"] for row in clinic.tables()["consultations"] if not (row["age"] or "").strip().isdigit()}
+    visits = clinic.tables()["consultations"]
+    unreadable = {row["consultation_id"] for row in visits if not (row["age"] or "").strip().isdigit()}
     assert {int(row["consultation_id"]) for row in csv_report(output_dir, "set_aside")} == unreadable
     assert sum(len(row["diagnoses"]) for row in json_report(output_dir, "consultation_diagnoses")) == len(diagnosed)
 
@@ -91,13 +118,22 @@ def test_one_patients_differentials_can_be_compared_alone(spark, clinic_dir):
 def test_prototypes_are_read_from_csv_by_header_name(spark, clinic_dir, tmp_path):
     edits = clinic.tables()["prototype_edits"]
     columns = sorted(edits[0].keys() - {"edited_at"})
-    path = tmp_path / "prototypes.csv"
-    with path.open("w", encoding="utf-8", newline="") as file:
-        csv.writer(file).writerows([columns, *([row[name] for name in columns] for row in edits)])
-    scored = prototypes.score_prototypes(spark, clinic_dir, prototypes_csv=str(path))
+    path = write_csv(tmp_path / "prototypes.csv", columns, [[row[name] for name in columns] for row in edits])
+    scored = prototypes.score_prototypes(spark, clinic_dir, prototypes_csv=path)
     assert_same_rows(scored, run_sql(clinic_dir, job_sql(prototypes.score_prototypes)))
 
 
+def test_hand_made_prototypes_are_explained_by_chosen_evidences(spark, clinic_dir, tmp_path):
+    edits = clinic.tables()["prototype_edits"]
+    rows = [[row[name] for name in ("edit_id", "age", "sex", "evidences")] for row in edits]
+    path = write_csv(tmp_path / "prototypes.csv", ["patientId", "AGE", "SEX", "EVIDENCES"], rows)
+    chosen = prototypes.explain_prototypes(spark, clinic_dir, prototypes_csv=path, evidences=["E_1", "E_2"])
+    everything = rows_of(run_sql(clinic_dir, job_sql(prototypes.explain_prototypes)).drop_columns("place"))
+    expected = [row for row in everything if row["feature"] in ("AGE", "SEX", "E_1", "E_2")]
+    assert 0 < len(expected) < len(everything)
+    assert_same_rows(chosen.drop("place"), expected)
+
+
 def test_edits_can_be_merged_in_any_order_repeatedly_and_across_a_stop(spark, tmp_path, output_dir):
     edits = sorted(clinic.tables()["prototype_edits"], key=lambda row: row["edited_at"], reverse=True)
     expected = run_sql(clinic.write_folder(tmp_path), job_sql(prototypes.upsert_prototype_edits))

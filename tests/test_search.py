@@ -73,11 +73,9 @@ def test_consulting_from_text_equals_consulting_with_that_encoders_vectors(spark
         return [float(word in (text or "").lower()) for word in WORDS] + [0.0] * (32 - len(WORDS))
 
     tables = clinic.tables()
-    encoded_dir = clinic.write_folder(
-        tmp_path,
-        evidence_catalog=[{**row, "question_vector": vector(row.get("question_en"))} for row in tables["evidence_catalog"]],
-        consultations=[{**row, "complaint_vector": vector(row["complaint"])} for row in tables["consultations"]],
-    )
+    questions = [{**row, "question_vector": vector(row.get("question_en"))} for row in tables["evidence_catalog"]]
+    visits = [{**row, "complaint_vector": vector(row["complaint"])} for row in tables["consultations"]]
+    encoded_dir = clinic.write_folder(tmp_path, evidence_catalog=questions, consultations=visits)
     assert_same_rows(
         consultations.consult_from_text(spark, clinic_dir, encoder=word_encoder),
         run_sql(encoded_dir, job_sql(consultations.consultation_diagnoses)),
@@ -125,7 +123,7 @@ def test_a_pretrained_encoder_averages_all_tokens_of_a_long_text(spark, tmp_path
     embeddings = np.random.default_rng(0).normal(size=(len(WORDS) + 1, 6)).astype(np.float32)
     model_dir = write_sentence_model(tmp_path / "model", embeddings)
     data_dir = with_complaints(tmp_path, ["pain", " ".join(WORDS * 30)])
-    vectors = {row.text_id: row.vector for row in search.encode_question_texts(spark, data_dir, encoder=model_dir).collect()}
+    vectors = dict(search.encode_question_texts(spark, data_dir, encoder=model_dir).drop("kind").collect())
     np.testing.assert_allclose([vectors["0"], vectors["1"]], [embeddings[1], embeddings[1:].mean(axis=0)], atol=1e-5)
 
 
@@ -150,7 +148,8 @@ def neighbour_recall(found, vectors, count=10):
 @pytest.mark.parametrize("folder", ["clinic_dir", "large_dir"])
 def test_most_true_neighbours_of_the_complaints_are_found(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    vectors = {row["consultation_id"]: np.array(row["complaint_vector"], float) for row in table_rows(data_dir, "consultations")}
+    visits = table_rows(data_dir, "consultations")
+    vectors = {row["consultation_id"]: np.array(row["complaint_vector"], float) for row in visits}
     usable = {key: v for key, v in vectors.items() if v.shape == (32,) and np.isfinite(v).all() and v.any()}
     found = search.approx_similar_complaints(spark, data_dir).withColumnRenamed("consultation_id", "id").toPandas()
     assert set(found.id) == set(usable) and neighbour_recall(found, usable) >= 0.85
@@ -158,7 +157,7 @@ def test_most_true_neighbours_of_the_complaints_are_found(spark, request, folder
 
 def test_neighbours_survive_shapeless_data_a_much_copied_vector_and_tiny_blocks(spark):
     scattered = np.random.default_rng(1).normal(size=(1000, 16)).tolist()
-    vectors = dict(enumerate(scattered + [scattered[0]] * 500))
+    vectors = dict(enumerate(scattered + [[x * 2 ** (copy % 9) for x in scattered[0]] for copy in range(500)]))
     points = small_frame(spark, vectors.items(), "id bigint, vector array<float>")
     split = nearest_neighbours(points, 16, 10, recall=0.9, rows_per_cell=50, block_rows=40)
     found = split.toPandas()

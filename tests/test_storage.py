@@ -9,7 +9,7 @@ from prodrome.runtime import collect_bounded, materialize, shared_folder, small_
 from prodrome.sources.csv_files import read_csv
 from prodrome.sources.stages import Stages
 from prodrome.sources.store import Store, as_csv, as_json, as_table
-from tests.support import all_versions, assert_same_rows
+from tests.support import assert_same_rows, finished_versions
 
 
 def failing(spark):
@@ -59,10 +59,10 @@ def test_stages_are_rebuilt_from_the_first_change_on(spark, output_dir):
         stages.table("first", lambda: spark.range(3))
         stages.depend_on(size=size)
         stages.table("second", lambda: spark.range(size))
-        stages.reports({"report": as_json(spark.range(size))})
-        return len(all_versions(output_dir))
+        stages.reports("reports", lambda: {"report": as_json(spark.range(size))})
+        return tuple(len(finished_versions(output_dir, name)) for name in ("first", "second", "report"))
 
-    assert [run(1), run(1), run(2), run(2, refresh=True)] == [3, 3, 5, 8]
+    assert [run(1), run(1), run(2), run(2, refresh=True)] == [(1, 1, 1), (1, 1, 1), (1, 2, 2), (2, 3, 3)]
 
 
 def test_a_stopped_refresh_leaves_no_stale_later_stage(spark, output_dir):

@@ -49,7 +49,9 @@ def lose_last_commit(output_dir):
         (monitoring.stream_error_shift, "saved_scores", 50),
     ],
 )
-def test_a_shuffled_and_restarted_stream_gives_the_batch_answer(spark, clinic_dir, tmp_path, output_dir, job, table, repeats):
+def test_a_shuffled_and_restarted_stream_gives_the_batch_answer(
+    spark, clinic_dir, tmp_path, output_dir, job, table, repeats
+):
     rows = clinic.tables()[table]
     random.Random(3).shuffle(rows)
     arrivals = Arrivals(tmp_path / "data", table)
@@ -78,7 +80,10 @@ def test_lines_wait_in_quarantine_until_their_header_comes(spark, clinic_dir, tm
 
 @pytest.mark.parametrize(
     ("merge", "before_last", "final"),
-    [(add_up("key"), {"even": 2, "odd": 4}, {"even": 6, "odd": 4}), (upsert("key"), {"even": 2, "odd": 3}, {"even": 4, "odd": 3})],
+    [
+        (add_up("key"), {"even": 2, "odd": 4}, {"even": 6, "odd": 4}),
+        (upsert("key"), {"even": 2, "odd": 3}, {"even": 4, "odd": 3}),
+    ],
 )
 def test_a_log_counts_each_batch_once_across_snapshots(spark, output_dir, merge, before_last, final):
     schema = "key string, n bigint"

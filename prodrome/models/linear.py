@@ -20,13 +20,11 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Per disease, an intercept, weights for age and sex, and what each possible finding adds."""
+    """A row per disease of ``person_weights``, for intercept, age and sex, and of what each token adds."""
 
     diseases: list[str]
     tokens: list[str]
-    intercepts: np.ndarray
-    age_weights: np.ndarray
-    sex_weights: np.ndarray
+    person_weights: np.ndarray
     token_effects: np.ndarray
     logistic: bool
 
@@ -57,7 +55,13 @@ class LinearModel:
                     effects[evidence.token(value)] += float(value) * weight(evidence.code)
         tokens = [token for token, effect in effects.items() if effect.any()]
         matrix = np.array([effects[token] for token in tokens]).reshape(len(tokens), len(diseases))
-        return cls(diseases, tokens, weight(INTERCEPT), weight(AGE), weight(SEX), matrix.T.copy(), logistic)
+        person = np.column_stack([weight(INTERCEPT), weight(AGE), weight(SEX)])
+        return cls(diseases, tokens, person, matrix.T.copy(), logistic)
+
+    def only(self, disease: str) -> LinearModel:
+        """The model of one of the diseases."""
+        row = [self.diseases.index(disease)]
+        return LinearModel([disease], self.tokens, self.person_weights[row], self.token_effects[row], self.logistic)
 
     def predict(self, age: pa.Array, sex: pa.Array, findings: pa.ListArray) -> pa.ListArray:
         """One share or probability per case and disease.
@@ -66,7 +70,8 @@ class LinearModel:
         a case's place in the batch. Equal cases thus get exactly equal numbers.
         """
         cases, found = np.nonzero(multi_hot(findings, self.tokens))
-        sums = self.intercepts + np.outer(age, self.age_weights) + np.outer(sex, self.sex_weights)
+        intercepts, age_weights, sex_weights = self.person_weights.T
+        sums = intercepts + np.outer(age, age_weights) + np.outer(sex, sex_weights)
         for disease, effects in enumerate(self.token_effects):
             sums[:, disease] += np.bincount(cases, effects[found], minlength=len(findings))
         return to_lists(sigmoid(sums) if self.logistic else sums)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -52,6 +52,10 @@ class TreeModel:
         thresholds, values = nodes["threshold"].to_numpy(), nodes["node_value"].to_numpy()
         return cls(diseases, codes, roots, features, thresholds, children, values, boosted)
 
+    def only(self, disease: str) -> TreeModel:
+        """The model of one of the diseases."""
+        return replace(self, diseases=[disease], roots=[self.roots[self.diseases.index(disease)]])
+
     def predict(self, age: pa.Array, sex: pa.Array, findings: pa.ListArray) -> pa.ListArray:
         """One probability per case and disease."""
         return in_slices(self._predict, self._cases_at_once, age, sex, findings)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from prodrome.functions.basics import batch_function
 from prodrome.models.batches import in_slices, to_lists
+from prodrome.runtime import small_frame
 
 Encoder = Callable[[DataFrame], DataFrame]
 EncoderFactory = Callable[[DataFrame], Encoder]
@@ -30,6 +31,8 @@ def tfidf_encoder(questions: DataFrame) -> Encoder:
 
     Words that no question uses cannot tell questions apart and get no dimension.
     """
+    # One blank text among them leaves some weight even to a word that every question has.
+    texts = questions.select("text").union(small_frame(questions.sparkSession, [[""]], "text string"))
     model = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[\p{L}\p{N}]+", gaps=False),
@@ -37,7 +40,7 @@ def tfidf_encoder(questions: DataFrame) -> Encoder:
             CountVectorizer(inputCol="_terms", outputCol="_counts", binary=True),
             IDF(inputCol="_counts", outputCol="_weights"),
         ]
-    ).fit(questions.select("text"))
+    ).fit(texts)
 
     def encode(rows: DataFrame) -> DataFrame:
         return model.transform(rows).select(*rows.columns, vector_to_array("_weights", "float32").alias("vector"))

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from prodrome.functions.basics import literal
 
-_RANGES_PER_TASK = 4
+_RANGES_PER_TASK = 16
 _MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 16
 
@@ -35,8 +35,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], within: Sequen
         return same
 
     # Only the group that straddles a cut carries rows over into the next range.
-    straddling = ranged.where(in_group_of(F.get(bounds, "_range")))
-    tails = dict(straddling.groupBy("_range").count().collect())
+    tails = dict(ranged.groupBy("_range").agg(F.count_if(in_group_of(F.get(bounds, "_range")))).collect())
     carried = [0]
     for place, cut in enumerate(cuts):
         continues = place > 0 and all(cut[column] == cuts[place - 1][column] for column in within)

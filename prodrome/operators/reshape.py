@@ -9,7 +9,7 @@ from prodrome.defaults import KEPT_VALUES, NONE, OTHERS
 from prodrome.functions.basics import among, distinct_names, let, sql_string, strings
 from prodrome.functions.differentials import entries, severity_of
 from prodrome.functions.evidences import findings, token_code, token_value, tokens, tokens_among
-from prodrome.functions.scores import average_rank, score
+from prodrome.functions.scores import average_rank
 from prodrome.models.catalogs import ConditionCatalog, EvidenceCatalog, tokens_of
 from prodrome.models.design import Design, folded_evidences
 from prodrome.operators.relational import unnest, with_place
@@ -134,27 +134,21 @@ def _score_columns(conditions: ConditionCatalog) -> list[str]:
     return [SCORE_PREFIX + name for name in conditions.names]
 
 
-def _spread_scores(rows: DataFrame, listed: Column, conditions: ConditionCatalog, keep: list[str]) -> DataFrame:
-    names = strings(conditions.names)
-    in_order = let(F.map_from_entries(listed), lambda scores: F.transform(names, lambda name: scores[name]))
-    cells = [f"_scores[{place}]" for place in range(len(conditions.names))]
-    wide = rows.select(*keep, in_order.alias("_scores")).selectExpr(*keep, *cells)
-    return wide.toDF(*distinct_names([*keep, *_score_columns(conditions)]))
-
-
 def pivot_differential(patients: DataFrame, conditions: ConditionCatalog, *keep: str) -> DataFrame:
     """The ``keep`` columns and one ``diag_`` score per condition, null where the differential lacks it."""
-    return _spread_scores(patients, entries(F.col("differential_diagnosis")), conditions, list(keep))
+    by_name = F.map_from_entries(entries(F.col("differential_diagnosis")))
+    in_order = let(by_name, lambda scores: F.transform(strings(conditions.names), lambda name: scores[name]))
+    cells = [f"_scores[{place}]" for place in range(len(conditions.names))]
+    wide = patients.select(*keep, in_order.alias("_scores")).selectExpr(*keep, *cells)
+    return wide.toDF(*distinct_names([*keep, *_score_columns(conditions)]))
 
 
 def pivot_entries(long_entries: DataFrame, conditions: ConditionCatalog) -> DataFrame:
     """``pivot_differential`` for rows of patient_id, diagnosis and score; of repeats the highest counts."""
-    known = long_entries.where(F.col("diagnosis").isin(list(conditions.names)))
-    single = known.groupBy("patient_id", "diagnosis").agg(F.max("score").alias("score"))
-    listed = single.groupBy("patient_id").agg(
-        F.collect_list(score(F.col("diagnosis"), F.col("score"))).alias("entries")
-    )
-    return _spread_scores(listed, F.col("entries"), conditions, ["patient_id"])
+    # A pivot aggregates twice. With each patient's rows together, the second time needs no shuffle.
+    patients = long_entries.repartition("patient_id").groupBy("patient_id")
+    wide = patients.pivot("diagnosis", list(conditions.names)).max("score")
+    return wide.toDF(*distinct_names(["patient_id", *_score_columns(conditions)]))
 
 
 def unpivot_differential(wide: DataFrame, conditions: ConditionCatalog, *keep: str) -> DataFrame:

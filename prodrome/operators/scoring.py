@@ -7,20 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.defaults import NONE, POSITIVE_THRESHOLD, PROBABILITY_DECIMALS
-from prodrome.functions.basics import (
-    batch_function,
-    distinct_names,
-    element_named,
-    equals,
-    evaluate_once,
-    let,
-    strings,
-)
+from prodrome.functions.basics import batch_function, distinct_names, element_named, equals, evaluate_once, let
 from prodrome.functions.scores import (
     SCORE_LIST,
     at_least,
@@ -110,7 +104,15 @@ def one_against_rest(scored: DataFrame, *keep: str) -> DataFrame:
 
 def own_probability(model: Model) -> Column:
     """A case's probability of the disease that its own ``disease`` column names."""
-    return element_named(predictions(model), strings(model.diseases), F.col("disease"))
+
+    def predict(disease: pa.Array, age: pa.Array, sex: pa.Array, findings: pa.Array) -> pa.Array:
+        probabilities = np.empty(len(disease))
+        for name in disease.unique().to_pylist():
+            own = np.flatnonzero(pc.equal(disease, name))
+            probabilities[own] = model.only(name).predict(age.take(own), sex.take(own), findings.take(own)).flatten()
+        return pa.array(probabilities)
+
+    return batch_function(predict, "double")("disease", *CASE_COLUMNS)
 
 
 def prediction_sheet(verdicts: DataFrame, diseases: Sequence[str], *keep: str) -> DataFrame:

@@ -18,7 +18,7 @@ from prodrome.models.questions import QuestionIndex
 from prodrome.operators import ingest, interviews, rates
 from prodrome.operators.relational import unnest, with_question
 from prodrome.plans.steps import classifier_cases, trained_questionnaire, training_rates
-from prodrome.runtime import materialize
+from prodrome.runtime import materialize, spread
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.stages import Stages
 from prodrome.sources.store import Output, Store, as_csv, as_json
@@ -125,7 +125,7 @@ def question_budget_sweep(
         "sweep_interviews",
         lambda: replayed_patients(data, trained_questionnaire(data), longest).drop("asked", "missed", "hit_rate"),
     )
-    swept = interviews.sweep_budgets(replayed, data.classifiers(), data.scope, budgets, threshold)
+    swept = interviews.sweep_budgets(spread(replayed, "patient_id"), data.classifiers(), data.scope, budgets, threshold)
     metrics = store.publish("budget_sweep", swept)
     store.write("budget_metrics", as_json(metrics.sortWithinPartitions("model_name", "budget"), "model_name"))
     return metrics

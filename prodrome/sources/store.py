@@ -68,7 +68,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else scratch_path(spark)
+        self.root = str(root).rstrip("/") if root else scratch_path(spark)
         self._files = Files(spark, self.root)
 
     def child(self, folder: str) -> Store:

@@ -39,6 +39,10 @@ PROBABILITY_DECIMALS = 2
 POSITIVE_THRESHOLD = 0.5
 TRAINING_SEED = 0
 
+# Sizes and seeds of the validation samples that are drawn for evaluation and for explanation.
+EVALUATION_SIZE, EVALUATION_SEED = 132_448, 31
+EXPLANATION_SIZE, EXPLANATION_SEED = 100, 0
+
 # Decimals of the edge weights in the misdiagnosis graph of the full run and of any other run.
 FULL_WEIGHT_DECIMALS, OTHER_WEIGHT_DECIMALS = 3, 5
 

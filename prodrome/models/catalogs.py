@@ -33,7 +33,14 @@ class Evidence:
     @property
     def tokens(self) -> list[str]:
         """The tokens by which a record may report this evidence."""
-        return [self.code] if self.data_type == BINARY else [self.token(value) for value in self.values]
+        return list(self.levels)
+
+    @property
+    def levels(self) -> dict[str, str | None]:
+        """Those tokens with the value that each stands for, which is none for a yes-or-no code."""
+        if self.data_type in (SINGLE_VALUE, MULTI_VALUE):
+            return {self.token(value): value for value in self.values}
+        return {self.code: None} if self.data_type == BINARY else {}
 
     def token(self, value: str) -> str:
         return f"{self.code}{VALUE_MARK}{value}"

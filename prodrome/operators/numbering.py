@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from prodrome.functions.basics import literal
 
 _RANGES_PER_TASK = 16
+_MIN_ROWS_PER_RANGE = 500
 _MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 16
 
@@ -50,8 +51,9 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], within: Sequen
 def _sample_cuts(keys: DataFrame) -> list[dict]:
     spark = keys.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    wanted = min(tasks * _RANGES_PER_TASK, _MAX_RANGES) * _SAMPLES_PER_RANGE
-    sample = keys.sample(min(1.0, wanted / max(keys.count(), 1)), seed=0)
+    size = keys.count()
+    wanted = min(tasks * _RANGES_PER_TASK, size // _MIN_ROWS_PER_RANGE + 2, _MAX_RANGES) * _SAMPLES_PER_RANGE
+    sample = keys.sample(wanted / max(size, wanted), seed=0)
     ordered = sample.orderBy(keys.columns).limit(2 * wanted).toArrow()
     return ordered[::_SAMPLES_PER_RANGE].to_pylist()
 

@@ -14,6 +14,7 @@ from prodrome.operators.relational import stacked
 from prodrome.runtime import materialize
 from prodrome.sources import catalogs
 from prodrome.sources.dataset import Dataset, Source
+from prodrome.sources.files import Files
 from prodrome.sources.patient_files import read_lines
 from prodrome.sources.store import Output, Store, as_table
 from prodrome.sources.tables import RECORD_FIELDS, table_path
@@ -104,6 +105,8 @@ def import_release(
     Patients are numbered once, here, and every later job matches them by that id instead of by position.
     Tables that already exist are never replaced. Returns the new ``patients`` table.
     """
+    if existing := Files(spark, data_dir).names(data_dir, "{patients,evidence_catalog,condition_catalog}.parquet"):
+        raise FileExistsError(f"{data_dir} already holds {sorted(existing)}")
     deliveries = [
         read_lines(spark, path).withColumn("file_name", F.concat(F.lit(f"{split}_"), "file_name"))
         for split, path in {TRAIN: train_csv, VALIDATE: validate_csv, TEST: test_csv}.items()

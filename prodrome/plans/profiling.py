@@ -9,7 +9,7 @@ from prodrome.defaults import TEST, TRAIN, VALIDATE
 from prodrome.functions.basics import is_among, strings
 from prodrome.functions.differentials import entries
 from prodrome.functions.evidences import binary_findings, findings, token_code, tokens
-from prodrome.models.catalogs import BINARY, SINGLE_VALUE
+from prodrome.models.catalogs import SINGLE_VALUE
 from prodrome.operators.evaluation import with_overall
 from prodrome.operators.relational import count_elements, unnest, with_place
 from prodrome.runtime import small_frame
@@ -97,11 +97,10 @@ def class_balance(spark: SparkSession, source: Source) -> DataFrame:
 def evidence_level_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """List every token that the catalog allows with its use per split, to reveal those unseen in training."""
     data = Dataset(spark, source)
-    allowed = [(code, code, None, False) for code in data.evidences.binary_codes] + [
-        (item.token(value), item.code, value, item.data_type == SINGLE_VALUE and value == item.default)
-        for item in data.evidences.evidences
-        if item.data_type != BINARY
-        for value in item.values
+    allowed = [
+        (token, evidence.code, value, evidence.data_type == SINGLE_VALUE and value == evidence.default)
+        for evidence in data.evidences.evidences
+        for token, value in evidence.levels.items()
     ]
     levels = small_frame(spark, allowed, "token string, evidence string, evidence_value string, is_default boolean")
     splits = {f"n_{split}": split for split in (TRAIN, VALIDATE, TEST)}

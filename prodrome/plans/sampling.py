@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.defaults import TRAIN, TRAINING_SEED, VALIDATE
+from prodrome.defaults import (
+    EVALUATION_SEED,
+    EVALUATION_SIZE,
+    EXPLANATION_SEED,
+    EXPLANATION_SIZE,
+    TRAIN,
+    TRAINING_SEED,
+    VALIDATE,
+)
 from prodrome.operators import sampling
 from prodrome.operators.relational import unnest
 from prodrome.sources.dataset import Dataset, Source
+from prodrome.sources.store import Store
 
 
 def balanced_undersample(spark: SparkSession, source: Source, *, seed: int = TRAINING_SEED) -> DataFrame:
@@ -23,10 +32,10 @@ def sample_patients_exact(
     spark: SparkSession,
     source: Source,
     *,
-    evaluation_size: int = 132_448,
-    evaluation_seed: int = 31,
-    explanation_size: int = 100,
-    explanation_seed: int = 0,
+    evaluation_size: int = EVALUATION_SIZE,
+    evaluation_seed: int = EVALUATION_SEED,
+    explanation_size: int = EXPLANATION_SIZE,
+    explanation_seed: int = EXPLANATION_SEED,
 ) -> DataFrame:
     """Draw the validation samples for evaluation and for explanation, and count their saved predictions."""
     data = Dataset(spark, source)
@@ -43,6 +52,26 @@ def sample_patients_exact(
     return linked.select("sample_name", "patient_id", "pathology", "n_saved_rows")
 
 
+def sample_patient_records(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    split: str = VALIDATE,
+    size: int = EXPLANATION_SIZE,
+    seed: int = EXPLANATION_SEED,
+) -> DataFrame:
+    """Store the patient table with one split cut down to an exact sample, and the other splits whole.
+
+    Given to another job as its ``patients`` table, it makes that job evaluate or explain only the sample while
+    still learning from all training patients.
+    """
+    data = Dataset(spark, source)
+    others = data.patients().where(F.col("data_split") != split)
+    sampled = others.unionByName(sampling.sample_exact(data.patients(split), size, seed))
+    return Store(spark, output_dir).publish("sampled_patients", sampled)
+
+
 def sample_patients_fraction(
     spark: SparkSession, source: Source, *, fraction: float = 0.01, seed: int = 1
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.basics import let, strings
 from prodrome.functions.text import json_keys, json_levels, json_members, slug
-from prodrome.models.catalogs import MULTI_VALUE, SINGLE_VALUE, ConditionCatalog, Evidence, EvidenceCatalog
+from prodrome.models.catalogs import SINGLE_VALUE, ConditionCatalog, Evidence, EvidenceCatalog
 from prodrome.runtime import collect_bounded
 
 MAX_CATALOG_ROWS = 20_000
@@ -44,8 +44,7 @@ def read_condition_json(spark: SparkSession, path: str, scope: Sequence[str] | N
 
 def with_levels(evidences: DataFrame) -> DataFrame:
     """Replace the JSON in ``possible_values`` by an array of text, and add whether it held ``numeric`` ones."""
-    has_values = F.col("data_type").isin(SINGLE_VALUE, MULTI_VALUE)
-    parsed = evidences.withColumn("levels", F.when(has_values, json_levels(F.col("possible_values"))))
+    parsed = evidences.withColumn("levels", json_levels(F.col("possible_values")))
     return parsed.withColumns(
         {
             "possible_values": F.coalesce("levels.values", strings([])),

@@ -16,8 +16,14 @@ PROTOTYPES = "edit_id bigint, patient_id bigint, age double, sex string, evidenc
 INTERVIEW_LOG = "patient_id bigint, initial_evidence string, binary_evidences string"
 PREDICTIONS = "model_name string, patient_id bigint, label string, diagnosis string, is_matched boolean"
 
-_RFC_4180 = {"header": "true", "escape": '"'}
-WRITE_OPTIONS = {**_RFC_4180, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# RFC 4180 with a header, for reading and writing alike. Spark's own defaults escape with a backslash and trim.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _spelling(name: str) -> str:
@@ -33,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, optional: Collection[s
     table as a folder of files.
     """
     try:
-        text = spark.read.options(**_RFC_4180, multiLine="true", enforceSchema="false").csv(path)
+        text = spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -12,22 +12,22 @@ import json
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from prodrome.functions.basics import column_named
 from prodrome.runtime import in_parallel, scratch_path
-from prodrome.sources.csv_files import WRITE_OPTIONS
+from prodrome.sources.csv_files import CSV_OPTIONS
 from prodrome.sources.files import Files
 
 MANIFEST = "_manifest.json"
 
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": WRITE_OPTIONS}
+_FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": CSV_OPTIONS}
 
 
-@dataclass(frozen=True)
-class Output:
+class Output(NamedTuple):
     """Rows to write, with one sub-folder per value of the ``partition_by`` columns, which hold no nulls."""
 
     rows: DataFrame
@@ -52,15 +52,12 @@ def as_csv(rows: DataFrame, *partition_by: str) -> Output:
 
 @dataclass(frozen=True)
 class Version:
-    """A finished write."""
+    """A finished write. ``layout`` says how to read it, and is empty if it holds no rows."""
 
     number: int
     path: str
-    manifest: dict
-
-    @property
-    def metadata(self) -> dict:
-        return self.manifest["metadata"]
+    metadata: dict
+    layout: dict
 
 
 class Store:
@@ -80,14 +77,14 @@ class Store:
         for number in sorted(self._numbers(name), reverse=True):
             path = self._path(name, number)
             if self._files.exists(f"{path}/{MANIFEST}"):
-                yield Version(number, path, json.loads(self._files.read(f"{path}/{MANIFEST}")))
+                yield Version(number, path, **json.loads(self._files.read(f"{path}/{MANIFEST}")))
 
     def find(self, name: str, number: int | None = None) -> Version | None:
         """A finished version by number, or the newest; ``None`` if there is none."""
         return next((version for version in self.history(name) if number in (None, version.number)), None)
 
     def read(self, name: str, number: int | None = None) -> DataFrame:
-        """A stored table, by default its newest version."""
+        """A stored table or report, by default its newest version."""
         version = self.find(name, number)
         if version is None:
             wanted = "version" if number is None else f"version {number}"
@@ -95,10 +92,11 @@ class Store:
         return self.load(version)
 
     def load(self, version: Version, *more: Version) -> DataFrame:
-        """The rows of one or several stored tables that have the same columns."""
-        schema = StructType.fromJson(version.manifest["schema"])
-        rows = self.spark.read.schema(schema).parquet(version.path, *(other.path for other in more))
-        if partition_by := version.manifest["partition_by"]:
+        """The rows of one version, or of several that have the same layout."""
+        schema, file_format = StructType.fromJson(version.layout["schema"]), version.layout["format"]
+        paths = [version.path, *(other.path for other in more)]
+        rows = self.spark.read.load(paths, file_format, schema, **_FORMAT_OPTIONS[file_format])
+        if partition_by := version.layout["partition_by"]:
             # Spark moves partition columns to the end, and reads the folder of an empty text as null.
             rows = rows.fillna("", partition_by).select(*map(column_named, schema.names))
         return rows
@@ -108,19 +106,19 @@ class Store:
         number = max(self._numbers(name), default=0) + 1
         path = self._path(name, number)
         save(path)
-        manifest = json.dumps({"metadata": dict(metadata), **layout})
+        manifest = json.dumps({"metadata": dict(metadata), "layout": layout})
         self._files.create(f"{path}/{MANIFEST}", manifest.encode())
-        return Version(number, path, json.loads(manifest))
+        return Version(number, path, **json.loads(manifest))
 
     def write(self, name: str, output: Output | DataFrame, **metadata: object) -> Version:
         """Write a new version of a table or report."""
-        if isinstance(output, DataFrame):
-            output = Output(output)
-        writer = output.rows.write.format(output.file_format).options(**_FORMAT_OPTIONS[output.file_format])
-        if output.partition_by:
-            writer = writer.partitionBy(*output.partition_by)
-        schema = output.rows.schema.jsonValue()
-        return self.add(name, writer.save, metadata, schema=schema, partition_by=output.partition_by)
+        rows, partition_by, file_format = output if isinstance(output, Output) else Output(output)
+
+        def save(path: str) -> None:
+            rows.write.save(path, file_format, partitionBy=partition_by or None, **_FORMAT_OPTIONS[file_format])
+
+        layout = {"format": file_format, "schema": rows.schema.jsonValue(), "partition_by": partition_by}
+        return self.add(name, save, metadata, **layout)
 
     def write_all(self, outputs: Mapping[str, Output | DataFrame]) -> None:
         """Write several outputs that don't depend on each other, side by side."""

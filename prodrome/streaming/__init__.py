@@ -1,6 +1,9 @@
 """Jobs that keep a stored table current as files arrive in an input table's folder.
 
-A run works through everything that has arrived, in micro-batches of ``files_per_batch`` files, and returns
-the table. Run it again with the same ``output_dir``, on a schedule or after a stop, and it goes on from its
-checkpoint without losing or repeating a row. No row is ever dropped for being late.
+A run works through everything that has arrived, in micro-batches of at most ``files_per_batch`` files, and returns
+the table; with ``poll_seconds`` it stays up and waits for more. Run it again with the same ``output_dir``, on a
+schedule or after a stop, and it goes on from its checkpoint without losing or repeating a row.
+
+No row is ever dropped for being late, so there are no watermarks and the state grows with the number of keys. It
+is a few values per key, spread over the cluster, and ``build_session`` keeps it in RocksDB.
 """

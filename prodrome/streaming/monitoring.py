@@ -14,7 +14,7 @@ from prodrome.runtime import cached
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store
 from prodrome.streaming.batch_log import BatchLog, add_up, upsert
-from prodrome.streaming.runner import FILES_PER_BATCH, for_each_batch
+from prodrome.streaming.runner import FILES_PER_BATCH, Runner
 
 
 def _with_batch_time(stream: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def stream_consultation_state(
     *,
     budget: int = QUESTION_BUDGET,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Track each running consultation from its answers, and keep its next adaptive question ready.
 
@@ -61,7 +62,7 @@ def stream_consultation_state(
 
     answers = data.stream("consultation_answers", files_per_batch)
     standing = interviews.standing_answers(answers, data.evidences)
-    for_each_batch(standing, "update", update, store, "consultation_state")
+    Runner(store, "consultation_state", poll_seconds).for_each_batch(standing, "update", update)
     return table.read().select(key, F.size(asked).alias("n_asked"), confirmed, "next_evidence")
 
 
@@ -72,6 +73,7 @@ def stream_daily_answer_counts(
     *,
     late_after_seconds: int = 3600,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Count per UTC day how often each question is asked and confirmed, and its late and malformed answers.
 
@@ -95,7 +97,8 @@ def stream_daily_answer_counts(
     marked = _with_batch_time(answers).withColumns({"answer_date": utc_date(F.col("answered_at")), **marks})
     # Unlike dropDuplicates, an aggregate combines the copies of an answer before they are shuffled.
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    for_each_batch(marked.groupBy("answer_id", *keys, *marks).agg(is_new), "update", add, store, "daily_answer_counts")
+    distinct = marked.groupBy("answer_id", *keys, *marks).agg(is_new)
+    Runner(store, "daily_answer_counts", poll_seconds).for_each_batch(distinct, "update", add)
     return table.read()
 
 
@@ -117,6 +120,7 @@ def stream_error_shift(
     *,
     threshold: float = POSITIVE_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Pair full and questionnaire predictions as they arrive, and count the diagnoses that improve or degrade.
 
@@ -142,5 +146,5 @@ def stream_error_shift(
     saved = data.stream("saved_scores", files_per_batch).where(F.col("run_name").isin(*runs))
     pairs = with_verdict(_with_batch_time(saved), data.scope, threshold).groupBy("patient_id", "model_name")
     shifts = pairs.agg(_shift(*earlier).alias("before"), _shift(*now).alias("after"))
-    for_each_batch(shifts, "update", move, store, "error_shift_counts")
+    Runner(store, "error_shift_counts", poll_seconds).for_each_batch(shifts, "update", move)
     return table.read().where(F.col("n_patients") > 0)

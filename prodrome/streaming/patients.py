@@ -17,7 +17,7 @@ from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store
 from prodrome.sources.tables import TEXT_FIELDS
 from prodrome.streaming.batch_log import BatchLog, upsert
-from prodrome.streaming.runner import FILES_PER_BATCH, catch_up, for_each_batch
+from prodrome.streaming.runner import FILES_PER_BATCH, Runner
 
 _LINES = "file_name string, line_no bigint, line_text string"
 _RECORDS = "file_name string, line_no bigint, data_split string, age int, " + ", ".join(
@@ -75,7 +75,12 @@ class Deliveries:
 
 
 def stream_ingest_patient_files(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Ingest ``patient_lines`` as they arrive, appending accepted records and quarantining the rest.
 
@@ -84,7 +89,8 @@ def stream_ingest_patient_files(
     data, store = Dataset(spark, source), Store(spark, output_dir)
     deliveries = Deliveries(store)
     lines = data.stream("patient_lines", files_per_batch).select(*ingest.LINE_COLUMNS)
-    for_each_batch(lines.dropDuplicates(["file_name", "line_no"]), "append", deliveries.take, store, "deliveries")
+    unseen = lines.dropDuplicates(["file_name", "line_no"])
+    Runner(store, "deliveries", poll_seconds).for_each_batch(unseen, "append", deliveries.take)
     return deliveries.summary()
 
 
@@ -100,6 +106,7 @@ def stream_single_diagnosis(
     family: str = RANDOM_FOREST,
     threshold: float = POSITIVE_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Diagnose patients with one family's stored classifiers as their records arrive."""
     data, store = Dataset(spark, source), Store(spark, output_dir)
@@ -113,12 +120,17 @@ def stream_single_diagnosis(
     )
     # Spark's file sink keeps its own log of finished batches, which readers of the folder follow.
     path = f"{store.root}/streamed_diagnoses"
-    catch_up(diagnosed.writeStream.format("parquet").option("path", path), store, "streamed_diagnoses")
+    Runner(store, "streamed_diagnoses", poll_seconds).run(diagnosed.writeStream.format("parquet").option("path", path))
     return spark.read.schema(diagnosed.schema).parquet(path)
 
 
 def stream_evidence_rates(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the questionnaire's non-zero evidence rates current as training records arrive.
 
@@ -134,7 +146,7 @@ def stream_evidence_rates(
 
     train = _arriving_patients(data, files_per_batch).where(F.col("data_split") == TRAIN)
     counts = rates.evidence_counts(train, data.evidences, data.conditions)
-    for_each_batch(counts, "complete", publish, store, "current_rates")
+    Runner(store, "current_rates", poll_seconds).for_each_batch(counts, "complete", publish)
     return table.read()
 
 
@@ -146,6 +158,7 @@ def stream_prototype_differentials(
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep every what-if patient's predicted differential current as edits arrive.
 
@@ -159,5 +172,5 @@ def stream_prototype_differentials(
     cases = full_cases(winners, data.evidences, "patient_id", "edit_id")
     kept = cases.withColumn("kept", ranked(at_least(scoring.scores(data.composition(model_name)), threshold)))
     current = kept.withColumns({"differential": F.col("kept.disease"), "top_share": F.get("kept.probability", 0)})
-    for_each_batch(current, "update", table.write, store, "prototype_differentials")
+    Runner(store, "prototype_differentials", poll_seconds).for_each_batch(current, "update", table.write)
     return table.read()

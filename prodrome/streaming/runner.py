@@ -1,8 +1,9 @@
-"""Running a stream until it has caught up."""
+"""Running a stream from its checkpoint."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,18 +13,30 @@ from prodrome.sources.store import Store
 FILES_PER_BATCH = 1000
 
 
-def catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
-    """Process what has arrived since the checkpoint ``name`` in the store, then stop."""
-    checkpoint = f"{store.root}/checkpoints/{name}"
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def for_each_batch(
-    stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], store: Store, name: str
-) -> None:
-    """``catch_up``, handing each micro-batch's output and its id to ``handle``."""
-    catch_up(stream.writeStream.outputMode(mode).foreachBatch(handle), store, name)
+@dataclass(frozen=True)
+class Runner:
+    """Runs the stream whose checkpoint has this ``name`` in the store.
+
+    Without ``poll_seconds`` it processes what has arrived and stops. With them it keeps looking for new files
+    at that interval until its query is stopped.
+    """
+
+    store: Store
+    name: str
+    poll_seconds: int | None = None
+
+    def run(self, writer: DataStreamWriter) -> None:
+        """Run a stream that already has its sink."""
+        if self.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        query = writer.option("checkpointLocation", f"{self.store.root}/checkpoints/{self.name}").start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def for_each_batch(self, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> None:
+        """Run a stream in an output ``mode``, handing each micro-batch and its id to ``handle``."""
+        self.run(stream.writeStream.outputMode(mode).foreachBatch(handle))

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from prodrome.operators import sampling
 from prodrome.operators.numbering import number_rows
 from prodrome.operators.relational import lookup, unnest
-from prodrome.plans.sampling import balanced_undersample, sample_patients_exact, sample_patients_fraction
+from prodrome.plans.sampling import (
+    balanced_undersample,
+    sample_patient_records,
+    sample_patients_exact,
+    sample_patients_fraction,
+)
 from prodrome.runtime import small_frame
 from tests import clinic
 from tests.support import assert_same_rows, table_rows
@@ -84,6 +89,13 @@ def test_exact_samples_count_their_saved_predictions(spark, clinic_dir):
     assert all(row.patient_id in validate and row.n_saved_rows == saved[row.patient_id] for row in drawn)
 
 
+def test_sampled_records_are_the_explanation_sample_and_all_other_splits(spark, clinic_dir):
+    drawn = ids(sample_patients_exact(spark, clinic_dir, explanation_size=20).where("sample_name = 'explanation'"))
+    patients = table_rows(clinic_dir, "patients")
+    expected = [row for row in patients if row["data_split"] != "validate" or row["patient_id"] in drawn]
+    assert_same_rows(sample_patient_records(spark, clinic_dir, size=20), expected)
+
+
 def test_a_fraction_sample_keeps_validation_records_unchanged(spark, clinic_dir):
     patients = {row["patient_id"]: row for row in table_rows(clinic_dir, "patients")}
     kept = sample_patients_fraction(spark, clinic_dir, fraction=0.5).toArrow().to_pylist()

@@ -45,10 +45,11 @@ def test_reading_what_was_never_written_says_so(spark, output_dir):
         Store(spark, output_dir).read("numbers")
 
 
+@pytest.mark.parametrize("form", [as_table, as_json, as_csv])
 @pytest.mark.parametrize("rows", [[], [("", 1), ("007", 2), ("a/b", 3)]])
-def test_a_partitioned_table_reads_back_as_written(spark, output_dir, rows):
+def test_a_partitioned_output_reads_back_as_written(spark, output_dir, form, rows):
     table = small_frame(spark, rows, "part string, `odd.name` int")
-    stored = Store(spark, output_dir).publish("table", as_table(table, "part"))
+    stored = Store(spark, output_dir).publish("table", form(table, "part"))
     assert stored.dtypes == table.dtypes
     assert_same_rows(stored, table)
 

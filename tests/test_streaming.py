@@ -1,6 +1,8 @@
 """Streams must end at the batch answer, whatever the arrival order, batch sizes, repeats and stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -26,7 +28,10 @@ class Arrivals:
 
     def deliver(self, rows):
         self._count += 1
-        clinic.write_table(Path(self.data_dir, f"{self._table}.parquet", f"{self._count}.parquet"), self._table, rows)
+        # A running stream must never see half a file, so it is written under a hidden name first.
+        hidden = Path(self.data_dir, f"{self._table}.parquet", ".arriving")
+        clinic.write_table(hidden, self._table, rows)
+        hidden.rename(hidden.with_name(f"{self._count}.parquet"))
 
 
 def lose_last_commit(output_dir):
@@ -63,6 +68,25 @@ def test_a_shuffled_and_restarted_stream_gives_the_batch_answer(
     assert_same_rows(job(spark, arrivals.data_dir, output_dir), run_sql(clinic_dir, job_sql(job)))
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, clinic_dir, tmp_path, output_dir):
+    answers, arrivals = clinic.tables()["consultation_answers"], Arrivals(tmp_path / "data", "consultation_answers")
+    job = monitoring.stream_daily_answer_counts
+    arrivals.deliver(answers[:100])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, arrivals.data_dir, output_dir, poll_seconds=0)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                arrivals.deliver(answers[100:])
+                while sum(progress.numInputRows for progress in query.recentProgress) < len(answers):
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(running.result(), run_sql(clinic_dir, job_sql(job)))
+
+
 def test_lines_wait_in_quarantine_until_their_header_comes(spark, clinic_dir, tmp_path, output_dir):
     lines, arrivals = clinic.tables()["patient_lines"], Arrivals(tmp_path / "data", "patient_lines")
     deliveries = patients.Deliveries(Store(spark, output_dir))

@@ -1,5 +1,8 @@
 -- uses: probabilities
 -- The likeliest disease of each case and family.
-SELECT id, model_name, disease, rounded AS best_probability, if(rounded >= 0.5, disease, 'NA') AS diagnosis
-FROM probabilities
-QUALIFY row_number() OVER (PARTITION BY id, model_name ORDER BY rounded DESC, disease) = 1
+SELECT *, if(best_probability >= 0.5, disease, 'NA') AS diagnosis
+FROM (
+    SELECT id, model_name, min({key: -rounded, name: disease}).name AS disease, max(rounded) AS best_probability
+    FROM probabilities
+    GROUP BY id, model_name
+)

@@ -1,6 +1,9 @@
-SELECT p.*, l.node_value AS left_value, r.node_value AS right_value,
-       l.n_samples * l.impurity + r.n_samples * r.impurity AS children_mass
-FROM model_trees p
-JOIN model_trees l USING (model_name, disease, tree_no)
-JOIN model_trees r USING (model_name, disease, tree_no)
-WHERE p.feature IS NOT NULL AND l.node_no = 2 * p.node_no AND r.node_no = 2 * p.node_no + 1
+SELECT *
+FROM model_trees JOIN (
+    SELECT model_name, disease, tree_no, node_no // 2 AS node_no, arg_min(node_value, node_no) AS left_value,
+           arg_max(node_value, node_no) AS right_value, sum(n_samples * impurity) AS children_mass
+    FROM model_trees
+    GROUP BY model_name, disease, tree_no, node_no // 2
+    HAVING count(*) = 2
+) USING (model_name, disease, tree_no, node_no)
+WHERE feature IS NOT NULL

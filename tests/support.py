@@ -31,7 +31,8 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
-    with duckdb.connect() as connection:
+    # A statement that blows up should fail, not spill until the disk is full.
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path

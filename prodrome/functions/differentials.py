@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from prodrome.defaults import UNLISTED_SCORE
-from prodrome.functions.basics import element_named, let, literal, strings
+from prodrome.functions.basics import let, literal, strings
 from prodrome.functions.scores import at_least, is_scored, or_empty, score
 from prodrome.models.catalogs import ConditionCatalog
 
@@ -22,15 +22,22 @@ def entries(differential: Column) -> Column:
         name = F.call_function("substring_index", F.substr(pair, F.lit(2)), F.substring(pair, 1, 1), F.lit(1))
         return score(name, number.cast("double"))
 
-    def first_per_name(listed: Column) -> Column:
-        def firsts(names: Column) -> Column:
-            return F.transform(F.array_distinct(names), lambda name: element_named(listed, names, name))
-
-        repeats = F.size(F.array_distinct(listed["disease"])) < F.size(listed)
-        return F.when(repeats, let(listed["disease"], firsts)).otherwise(listed)
+    def without_repeats(listed: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(listed["disease"])) < F.size(listed)
+        return F.when(has_repeats, _first_per_name(listed)).otherwise(listed)
 
     pairs = F.regexp_extract_all(F.coalesce(differential, F.lit("")), F.lit(_PAIR), 1)
-    return let(F.transform(pairs, entry), first_per_name)
+    return let(F.transform(pairs, entry), without_repeats)
+
+
+def _first_per_name(listed: Column) -> Column:
+    """The first element of each name, sorted by name; sorting keeps even an enormous list cheap."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, index: ~F.get(ordered, index - 1).disease.eqNullSafe(item.disease))
+
+    keyed = F.transform(listed, lambda item, index: F.struct(item.disease, index, item.alias("item")))
+    return let(F.sort_array(keyed)["item"], firsts)
 
 
 def _sum(numbers: Column) -> Column:

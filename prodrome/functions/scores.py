@@ -77,5 +77,5 @@ def min_rank(value: Column, falling: Column) -> Column:
 
 
 def average_rank(value: Column, falling: Column, rising: Column) -> Column:
-    """The same with equal values sharing their mean rank, given the array in both orders."""
+    """The rank of ``value`` from 1, highest first, in an array given in both orders; ties share their mean rank."""
     return (F.array_position(falling, value) + F.size(rising) + 1 - F.array_position(rising, value)) / 2

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from prodrome.functions.basics import batch_function, let
 from prodrome.models.batches import grouped, in_slices, owners, to_lists, to_matrix
@@ -31,7 +32,8 @@ _TRAINING_ROWS_PER_CELL = 64
 _REFINEMENTS = 3
 _CALIBRATION_ROWS = 256
 _PRODUCTS_AT_ONCE = 500_000
-_FOUND = "id bigint, found array<struct<distance: double, neighbour_id: bigint>>"
+_MATCH = pa.struct({"distance": pa.float64(), "neighbour_id": pa.int64()})
+_FOUND = pa.schema({"id": pa.int64(), "found": pa.list_(_MATCH)})
 
 
 def nearest_neighbours(
@@ -108,13 +110,15 @@ def _closest(queries: pa.Table, members: pa.Table, width: int, count: int) -> pa
     def search(own_ids: pa.ChunkedArray, vectors: pa.ChunkedArray) -> pa.Array:
         distances = as_distance(unit_rows(to_matrix(vectors, width)) @ directions)
         distances[own_ids.to_numpy()[:, None] == ids] = np.inf
+        # Only the members within reach of a query's last place are sorted. No real distance exceeds 2.
         last = min(count, len(ids)) - 1
         reach = np.minimum(np.partition(distances, last, axis=1)[:, [last]], 2.0)
         rows, columns = np.nonzero(distances <= reach)
         order = np.lexsort((distances[rows, columns], rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        kept = order[place < count]
         rows, columns = rows[kept], columns[kept]
-        items = pa.StructArray.from_arrays([distances[rows, columns], ids[columns]], ["distance", "neighbour_id"])
+        items = pa.StructArray.from_arrays([distances[rows, columns], ids[columns]], _MATCH.names)
         return grouped(items, np.bincount(rows, minlength=len(distances)))
 
     found = in_slices(search, max(_PRODUCTS_AT_ONCE // len(ids), 16), queries["id"], queries["vector"])
@@ -171,10 +175,10 @@ def _search_cells(queries: DataFrame, members: DataFrame, width: int, count: int
 
     def search(query_block: pa.Table, member_block: pa.Table) -> pa.Table:
         if not member_block.num_rows:
-            query_block, member_block = query_block.slice(0, 0), query_block
+            return _FOUND.empty_table()
         return _closest(query_block, member_block, width, count)
 
     tile = ["cell", "query_block", "member_block"]
     left = tiled(queries, "query_block", "member_block").groupBy(*tile)
     right = tiled(members, "member_block", "query_block").groupBy(*tile)
-    return left.cogroup(right).applyInArrow(search, _FOUND)
+    return left.cogroup(right).applyInArrow(search, from_arrow_schema(_FOUND))

@@ -68,6 +68,11 @@ def with_question(rows: DataFrame, catalog: EvidenceCatalog, code: str) -> DataF
     return with_catalog_text(rows, questions, code, "question").withColumn("question", F.coalesce("question", code))
 
 
+def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a table of narrow rows, which may grow with the data, is small enough to send to every task."""
+    return table.count() <= max_rows
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
@@ -76,7 +81,7 @@ def lookup(
     A table of checked size is broadcast. A larger one is copied a fixed number of times, and the rows of a
     key pick their copy by ``spread_by``.
     """
-    if table.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if fits_broadcast(table, max_broadcast_rows):
         return rows.join(F.broadcast(table), key, "left")
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

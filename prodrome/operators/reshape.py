@@ -84,7 +84,7 @@ def pivot_evidences(patients: DataFrame, design: Design) -> DataFrame:
     catalog = design.catalog
     found = patients.select(*kept, findings("evidences", catalog).alias("_found"))
     # Hundreds of cells search the findings, which is much faster on 64-bit hashes than on text. Only the
-    # catalog's own few tokens are ever hashed, so no two of them will collide.
+    # catalog's own few tokens are ever hashed, so the chance of a collision is negligible.
     lists = found.select(
         *kept,
         F.transform("_found", lambda token: F.xxhash64(token)).alias("_hashes"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.defaults import NONE, POSITIVE_THRESHOLD, PROBABILITY_DECIMALS
-from prodrome.functions.basics import batch_function, distinct_names, element_named, equals, evaluate_once, let
+from prodrome.functions.basics import batch_function, distinct_names, element_named, equals, evaluate_once
 from prodrome.functions.scores import (
     SCORE_LIST,
     at_least,
@@ -85,14 +85,12 @@ def positive_cases(scored: DataFrame, threshold: float = POSITIVE_THRESHOLD) ->
     return positive.select("*", "_first.*").drop("scores", "_first")
 
 
-def positives_ranked(threshold: float = POSITIVE_THRESHOLD) -> Column:
-    """The ``scores`` that reach ``threshold``, likeliest first, each with a ``min_rank`` that ties share."""
-    return let(
-        ranked(at_least(F.col("scores"), threshold)),
-        lambda kept: F.transform(
-            kept, lambda item: item.withField("min_rank", min_rank(item.probability, kept["probability"]))
-        ),
-    )
+def positive_diseases(scored: DataFrame, threshold: float, *keep: str) -> DataFrame:
+    """One row per score that reaches ``threshold``, with a ``min_rank`` that ties share and one ``is_chosen``."""
+    listed = scored.withColumn("positives", ranked(at_least(F.col("scores"), threshold)))
+    rows = unnest(listed, "positives", *keep, F.col("positives.probability").alias("falling"), number="place")
+    ranks = {"min_rank": min_rank(F.col("probability"), F.col("falling")), "is_chosen": F.col("place") == 1}
+    return rows.withColumns(ranks).drop("falling", "place")
 
 
 def one_against_rest(scored: DataFrame, *keep: str) -> DataFrame:

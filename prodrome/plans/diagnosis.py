@@ -69,7 +69,7 @@ def questionnaire_diagnoses(
     budget: int = QUESTION_BUDGET,
     threshold: float = POSITIVE_THRESHOLD,
 ) -> DataFrame:
-    """Do the same from only what an adaptive interview of ``budget`` questions confirms."""
+    """Diagnose every validation patient from only what an adaptive interview of ``budget`` questions confirms."""
     data = Dataset(spark, source)
     interviews = replay(classifier_cases(data, keep=["initial_evidence"]), trained_questionnaire(data), budget)
     cases = interviews.withColumns({"findings": F.col("confirmed"), "n_confirmed": F.size("confirmed")})

@@ -162,7 +162,7 @@ def evaluate_adaptive_differential(
     threshold: float = SHARE_THRESHOLD,
     pathology: str | None = None,
 ) -> DataFrame:
-    """Repeat the evaluation with only the evidences that each patient's logged interview confirmed.
+    """Score a stored model with the five metrics on only the evidences that logged interviews confirmed.
 
     The log is ``log_csv``, such as the one that ``replay_questionnaire`` writes, or else the table
     ``questionnaire_log``. Results are stored apart from those of the full run.
@@ -185,7 +185,7 @@ def evaluate_replayed_differential(
     threshold: float = SHARE_THRESHOLD,
     pathology: str | None = None,
 ) -> DataFrame:
-    """Repeat the evaluation with what a fresh interview of ``budget`` questions confirms, instead of a log."""
+    """Score a stored model with the five metrics on what a fresh interview of ``budget`` questions confirms."""
     data, store = Dataset(spark, source), Store(spark, output_dir).child(QUESTIONNAIRE_RUN)
     patients = classifier_cases(data, keep=["initial_evidence", "differential_diagnosis"])
     cases = replay(patients, trained_questionnaire(data), budget).withColumn("findings", F.col("confirmed"))

@@ -16,8 +16,8 @@ from prodrome.functions.basics import equals
 from prodrome.functions.scores import scope_label
 from prodrome.operators import errors
 from prodrome.operators.interviews import logged_interviews
-from prodrome.operators.relational import unnest, with_place, with_question
-from prodrome.operators.scoring import positives_ranked, with_verdict
+from prodrome.operators.relational import with_place, with_question
+from prodrome.operators.scoring import positive_diseases, with_verdict
 from prodrome.runtime import materialize
 from prodrome.sources.csv_files import PREDICTIONS, read_csv
 from prodrome.sources.dataset import Dataset, Source
@@ -56,9 +56,7 @@ def diagnoses_over_threshold(
     spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD
 ) -> DataFrame:
     """List every disease that passes the threshold in a saved row, ranked with ties, and mark the chosen one."""
-    saved = Dataset(spark, source).spread("saved_scores")
-    rows = unnest(saved, positives_ranked(threshold), "patient_id", *RUN_KEYS, number="place")
-    return rows.withColumn("is_chosen", F.col("place") == 1).drop("place")
+    return positive_diseases(Dataset(spark, source).spread("saved_scores"), threshold, "patient_id", *RUN_KEYS)
 
 
 def match_summary(spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:

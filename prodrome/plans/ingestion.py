@@ -52,7 +52,7 @@ def ingest_patient_files(
 def ingest_patient_folder(
     spark: SparkSession, files_dir: str, output_dir: str | None = None, *, refresh: bool = False
 ) -> DataFrame:
-    """Do what ``ingest_patient_files`` does, for a folder of the CSV files themselves."""
+    """Validate a folder of patient CSV files and publish them, by the rules of ``ingest_patient_files``."""
     return _publish_patients(lambda: read_lines(spark, files_dir), Store(spark, output_dir), refresh)
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prodrome.operators.relational import latest
+from prodrome.operators.relational import fits_broadcast, latest
 from prodrome.runtime import small_frame
 from prodrome.sources.store import Store, Version
 
@@ -58,9 +58,18 @@ class BatchLog:
         self._columns = StructType.fromDDL(schema).names
         self._merge, self._snapshot_every = merge, snapshot_every
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a batch, whether or not that was already written."""
-        return self._rows(self._versions(before))
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a batch, whether or not that was already written.
+
+        With ``keys``, only the rows of those keys are merged, and nothing else is shuffled if they are few.
+        """
+        versions = self._versions(before)
+        if not versions:
+            return small_frame(self._store.spark, [], self._schema)
+        rows = self._store.load(*versions)
+        if keys is not None:
+            rows = rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+        return (self._merge(rows) if len(versions) > 1 else rows).select(self._columns)
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Record a batch's changes, which hold each key once."""
@@ -78,12 +87,6 @@ class BatchLog:
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias(BATCH))
 
-    def _rows(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            return small_frame(self._store.spark, [], self._schema)
-        rows = self._store.load(*versions)
-        return (self._merge(rows) if len(versions) > 1 else rows).select(self._columns)
-
     def _versions(self, before: int | None) -> list[Version]:
         """The newest version of each batch, back to the last snapshot."""
         chosen: dict[int, Version] = {}

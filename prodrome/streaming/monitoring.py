@@ -47,7 +47,7 @@ def stream_consultation_state(
 
     def update(standing: DataFrame, batch_id: int) -> None:
         with cached(interviews.answer_lists(standing)) as changed:
-            stored = table.read(before=batch_id).join(changed, key, "left_semi")
+            stored = table.read(before=batch_id, keys=changed.select(key))
             joined = changed.join(stored.select(key, F.struct(asked, confirmed).alias("was")), key, "left")
             was_asked, was_confirmed = (F.coalesce(f"was.{name}", strings([])) for name in ("asked", "confirmed"))
             merged = joined.withColumns(
@@ -102,6 +102,13 @@ def stream_daily_answer_counts(
     return table.read()
 
 
+def _side(run_name: str) -> Column:
+    """An aggregate: whether a pair's row of that run ``is_right`` and when it ``arrived``; null until it has."""
+    fields = {"is_right": F.col("is_matched"), "arrived": F.col("batch_time")}
+    is_own = F.col("run_name") == run_name
+    return F.struct(*(F.min(F.when(is_own, value)).alias(name) for name, value in fields.items()))
+
+
 def _shift(full: Column, asked: Column) -> Column:
     """What became of a diagnosis, given whether each run is right; null stands for a row that hasn't come."""
     return (
@@ -132,19 +139,16 @@ def stream_error_shift(
     table = BatchLog(store, "error_shift_counts", schema, add_up("model_name", "shift"))
     runs = (FULL_RUN, QUESTIONNAIRE_RUN)
 
-    def of_run(run_name: str, value: Column) -> Column:
-        return F.min(F.when(F.col("run_name") == run_name, value))
-
     def move(pairs: DataFrame, batch_id: int) -> None:
-        moves = F.stack(F.lit(2), "before", F.lit(-1), "after", F.lit(1)).alias("shift", "step")
+        sides = [F.col(run) for run in runs]
+        before = _shift(*(F.when(side.arrived != F.col("batch_time"), side.is_right) for side in sides))
+        after = _shift(*(side.is_right for side in sides))
+        moves = F.stack(F.lit(2), before, F.lit(-1), after, F.lit(1)).alias("shift", "step")
         counts = pairs.select("model_name", moves).dropna().groupBy("model_name", "shift")
         table.write(counts.agg(F.sum("step").alias("n_patients")), batch_id)
 
-    now = [of_run(run, F.col("is_matched")) for run in runs]
-    came_earlier = [of_run(run, F.col("batch_time")) < F.max("batch_time") for run in runs]
-    earlier = [F.when(*known) for known in zip(came_earlier, now)]
     saved = data.stream("saved_scores", files_per_batch).where(F.col("run_name").isin(*runs))
-    pairs = with_verdict(_with_batch_time(saved), data.scope, threshold).groupBy("patient_id", "model_name")
-    shifts = pairs.agg(_shift(*earlier).alias("before"), _shift(*now).alias("after"))
-    Runner(store, "error_shift_counts", poll_seconds).for_each_batch(shifts, "update", move)
+    verdicts = with_verdict(_with_batch_time(saved), data.scope, threshold)
+    pairs = verdicts.groupBy("patient_id", "model_name").agg(*(_side(run).alias(run) for run in runs))
+    Runner(store, "error_shift_counts", poll_seconds).for_each_batch(_with_batch_time(pairs), "update", move)
     return table.read().where(F.col("n_patients") > 0)

@@ -69,6 +69,12 @@ def test_entries_are_the_first_complete_pair_of_each_name(evaluate):
     ]
 
 
+def test_an_enormous_differential_keeps_the_first_score_of_each_name(evaluate):
+    pairs = [[f"name {number % 9000}", number] for number in range(20_000)]
+    (parsed,) = evaluate(differentials.entries(F.col("x")), [str(pairs)])
+    assert sorted([item["disease"], item["probability"]] for item in parsed) == sorted(pairs[:9000])
+
+
 def test_closure_gives_shares_that_add_up_to_one(evaluate, clinic_data):
     lists = [listed(Gout=3.0, gout=1.0, New=9.0), [], listed(**dict.fromkeys(clinic.CONDITIONS, 0.0))]
     closure = differentials.closure(F.col("x"), clinic_data.conditions)

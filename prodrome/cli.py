@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 
@@ -64,7 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         _add_parameters(command, job)
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         command.set_defaults(job=job)
@@ -83,6 +86,8 @@ def parse(arguments: Sequence[str] | None) -> dict:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then show the first rows of its result or save all of them."""
     settings = parse(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("prodrome").setLevel(logging.INFO)
     job, save = settings.pop("job"), settings.pop("save")
     result = job(build_session(), **settings)
     if save:

@@ -171,8 +171,8 @@ def evaluate_adaptive_differential(
     log = read_csv(spark, log_csv, INTERVIEW_LOG) if log_csv else data.table("questionnaire_log")
     confirmed = log.select("patient_id", F.col("binary_evidences").alias("evidences"))
     cases = full_cases(data.records().drop("evidences").join(confirmed, "patient_id"), data.evidences, *_TRUTH)
-    predicted = store.publish("predictions", _predicted(data, cases, model_name, pathology))
-    return _evaluate(data, store, predicted, threshold)
+    predicted = _predicted(data, cases, model_name, pathology).withColumn("run_name", F.lit(QUESTIONNAIRE_RUN))
+    return _evaluate(data, store, store.publish("predictions", predicted), threshold)
 
 
 def evaluate_replayed_differential(

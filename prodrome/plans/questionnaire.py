@@ -2,6 +2,9 @@
 
 Each yes-or-no evidence has a vector of its rates under the conditions. The next question is always the
 unasked one whose vector is nearest, by cosine, to the mean of those confirmed so far.
+
+Jobs that interview take a pass over the training patients for those rates, unless they are given the table
+``evidence_rates`` that ``build_evidence_rates``, ``refresh_evidence_rates`` or ``stream_evidence_rates`` keeps.
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ from prodrome.runtime import materialize, spread
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.stages import Stages
 from prodrome.sources.store import Output, Store, as_csv, as_json
+from prodrome.sources.tables import RATES
 
-RATES = "evidence_rates"
 _MERGED_FILES = "merged_files"
 
 

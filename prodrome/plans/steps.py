@@ -16,6 +16,7 @@ from prodrome.operators.reshape import design_of, frequent_values
 from prodrome.operators.sampling import class_counts
 from prodrome.sources.dataset import Dataset
 from prodrome.sources.store import Store
+from prodrome.sources.tables import RATES
 
 
 def training_design(data: Dataset, store: Store | None = None) -> Design:
@@ -31,8 +32,9 @@ def training_rates(data: Dataset) -> DataFrame:
 
 
 def trained_questionnaire(data: Dataset) -> QuestionIndex:
-    """The adaptive questionnaire that those rates give."""
-    return rates.questionnaire_of(training_rates(data), data.evidences)
+    """The adaptive questionnaire of the stored rates that the job was given, or else of the training rates."""
+    known = rates.rate_rows(data.table(RATES)) if RATES in data.inputs.tables else training_rates(data)
+    return rates.questionnaire_of(known, data.evidences)
 
 
 def logistic_importance(data: Dataset) -> DataFrame:

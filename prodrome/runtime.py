@@ -88,7 +88,13 @@ def spread(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> Da
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one Spark action per item side by side, so that short stages don't leave the cluster idle."""
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+    """Run one Spark action per item side by side, so that short stages don't leave the cluster idle.
+
+    After a failure or an interrupt, actions that haven't started are dropped.
+    """
+    pool = ThreadPoolExecutor(_CONCURRENT_ACTIONS)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

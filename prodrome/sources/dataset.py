@@ -65,8 +65,9 @@ class Dataset:
         return version.path if version else path
 
     def origin(self, *names: str) -> list[str]:
-        """The paths of the catalogs and of some other tables, to record what a result was made from."""
-        return [self.path(name) for name in ("evidence_catalog", "condition_catalog", *names)]
+        """The paths of the catalogs, the named tables and all replaced ones, to record what a result was made from."""
+        used = {"evidence_catalog", "condition_catalog", *names, *self.inputs.tables}
+        return [self.path(name) for name in sorted(used)]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self.path(name))

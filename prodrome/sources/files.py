@@ -11,7 +11,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))

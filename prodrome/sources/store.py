@@ -9,6 +9,7 @@ deleted. One job at a time may write a given name.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from prodrome.runtime import in_parallel, scratch_path
 from prodrome.sources.csv_files import CSV_OPTIONS
 from prodrome.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": CSV_OPTIONS}
@@ -108,6 +111,7 @@ class Store:
         save(path)
         manifest = json.dumps({"metadata": dict(metadata), "layout": layout})
         self._files.create(f"{path}/{MANIFEST}", manifest.encode())
+        logger.info("wrote %s", path)
         return Version(number, path, **json.loads(manifest))
 
     def write(self, name: str, output: Output | DataFrame, **metadata: object) -> Version:
@@ -131,6 +135,8 @@ class Store:
     def stored_or_built(self, name: str, build: Callable[[], Output | DataFrame], refresh: bool) -> DataFrame:
         """The stored table, built first if there is none yet or ``refresh`` is set."""
         version = None if refresh else self.find(name)
+        if version:
+            logger.info("reusing %s", version.path)
         return self.load(version or self.write(name, build()))
 
     def _path(self, name: str, number: int) -> str:

@@ -11,6 +11,8 @@ from prodrome.sources.files import Files
 TEXT_FIELDS = ("sex", "pathology", "evidences", "initial_evidence", "differential_diagnosis")
 RECORD_FIELDS = ("age", *TEXT_FIELDS)
 
+RATES, COEFFICIENTS = "evidence_rates", "standardized_coefficients"
+
 _TEXTS = ", ".join(f"{field} string" for field in TEXT_FIELDS)
 
 SCHEMAS = {
@@ -43,6 +45,9 @@ SCHEMAS = {
         "answer_id bigint, consultation_id bigint, evidence string, answer string, answered_at timestamp, "
         "received_at timestamp"
     ),
+    # Jobs derive these two from the training patients, unless they are given a stored copy.
+    RATES: "evidence string, rates array<struct<pathology: string, n_patients: bigint, n_with: bigint, rate: double>>",
+    COEFFICIENTS: "disease string, feature string, importance double",
 }
 
 

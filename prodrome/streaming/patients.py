@@ -15,7 +15,7 @@ from prodrome.operators.relational import stacked
 from prodrome.runtime import cached, spread
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store
-from prodrome.sources.tables import TEXT_FIELDS
+from prodrome.sources.tables import RATES, SCHEMAS, TEXT_FIELDS
 from prodrome.streaming.batch_log import BatchLog, upsert
 from prodrome.streaming.runner import FILES_PER_BATCH, Runner
 
@@ -132,22 +132,21 @@ def stream_evidence_rates(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the questionnaire's non-zero evidence rates current as training records arrive.
+    """Keep the questionnaire's evidence rates current as training records arrive, and return those above 0.
 
     The state is one count per condition and code. Every new patient changes all of a condition's rates, so
     each batch replaces the table, which is no larger than the catalogs make it.
     """
     data, store = Dataset(spark, source), Store(spark, output_dir)
-    schema = "evidence string, pathology string, n_patients bigint, n_with bigint, rate double"
-    table = BatchLog(store, "current_rates", schema)
+    table = BatchLog(store, "current_rates", SCHEMAS[RATES])
 
     def publish(counts: DataFrame, batch_id: int) -> None:
-        table.replace(rates.evidence_rates(counts, data.evidences).where(F.col("n_with") > 0), batch_id)
+        table.replace(rates.rate_vectors(rates.evidence_rates(counts, data.evidences)), batch_id)
 
     train = _arriving_patients(data, files_per_batch).where(F.col("data_split") == TRAIN)
     counts = rates.evidence_counts(train, data.evidences, data.conditions)
     Runner(store, "current_rates", poll_seconds).for_each_batch(counts, "complete", publish)
-    return table.read()
+    return rates.rate_rows(table.read()).where(F.col("n_with") > 0)
 
 
 def stream_prototype_differentials(

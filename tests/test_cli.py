@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from prodrome import cli
@@ -29,6 +31,11 @@ def test_every_job_explains_itself(capsys):
         assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"- `{name}`:" not in readme] == []
+
+
 def test_a_result_is_shown_or_saved(spark, clinic_dir, output_dir, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["class_balance", clinic_dir])

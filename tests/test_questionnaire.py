@@ -10,6 +10,8 @@ from prodrome.jobs import job_sql, with_common_tables
 from prodrome.plans import questionnaire
 from prodrome.plans.diagnosis import questionnaire_diagnoses
 from prodrome.plans.studies import questionnaire_end_to_end
+from prodrome.sources.dataset import Inputs
+from prodrome.streaming.patients import stream_evidence_rates
 from tests import clinic
 from tests.support import all_versions, assert_same_rows, csv_report, json_report, rows_of, run_sql, stop_at
 
@@ -104,6 +106,16 @@ def test_deliveries_count_once_whatever_their_order_and_wherever_a_refresh_stops
         assert_same_rows(questionnaire.refresh_evidence_rates(spark, data_dir, output_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "name"), [(questionnaire.build_evidence_rates, "evidence_rates"), (stream_evidence_rates, "current_rates")]
+)
+def test_stored_rates_stand_in_for_the_training_patients(spark, clinic_dir, output_dir, job, name):
+    job(spark, clinic_dir, output_dir)
+    source = Inputs(clinic_dir, tables={"evidence_rates": f"{output_dir}/{name}", "patients": "nowhere"})
+    expected = run_sql(clinic_dir, job_sql(questionnaire.next_questions))
+    assert_same_rows(questionnaire.next_questions(spark, source), expected)
+
+
 def test_the_study_goes_on_from_the_last_finished_stage(spark, clinic_dir, output_dir):
     with stop_at("verdicts"):
         questionnaire_end_to_end(spark, clinic_dir, output_dir)

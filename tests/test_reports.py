@@ -100,6 +100,14 @@ def test_the_explained_disease_heads_the_patients_json_record(spark, clinic_dir,
         assert first == {"disease": row["disease"], "probability": row["probability"]}
 
 
+def test_saved_coefficients_stand_in_for_the_training_patients(spark, clinic_dir, tmp_path, output_dir):
+    explanation.standardized_coefficients(spark, clinic_dir).write.parquet(output_dir)
+    validated = [row for row in clinic.tables()["patients"] if row["data_split"] == "validate"]
+    source = Inputs(clinic.write_folder(tmp_path, patients=validated), tables={"standardized_coefficients": output_dir})
+    job = explanation.explain_logistic_diagnoses
+    assert_same_rows(job(spark, source), run_sql(clinic_dir, job_sql(job)))
+
+
 def test_consultations_set_unreadable_ages_aside(spark, clinic_dir, output_dir):
     diagnosed = consultations.consultation_diagnoses(spark, clinic_dir, output_dir).collect()
     visits = clinic.tables()["consultations"]

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from prodrome.functions.basics import batch_function, let
 from prodrome.models.batches import grouped, in_slices, owners, to_lists, to_matrix
 from prodrome.models.questions import as_distance, unit_rows
-from prodrome.operators.matrices import sum_matrices
+from prodrome.operators.matrices import sum_matrix
 from prodrome.operators.relational import unnest, with_place
 from prodrome.runtime import materialize
 
@@ -91,14 +91,14 @@ def _cluster(members: DataFrame, width: int, rows_per_cell: int) -> np.ndarray:
     sample = members.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share)
     centres = _directions(sample.orderBy(F.xxhash64("id")).limit(cells).toArrow(), width)
 
-    def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    def cell_sums(batch: pa.RecordBatch) -> np.ndarray:
         sums = np.zeros_like(centres)
         np.add.at(sums, _nearest_cells(batch["vector"], centres, 1).flatten(), _directions(batch, width))
-        yield 0, sums
+        return sums
 
     for _ in range(_REFINEMENTS):
         # Adding the old centre keeps an empty cell in place. Rounding hides the order of the additions.
-        centres = unit_rows((centres + sum_matrices(sample, terms, (1, *centres.shape))[0]).round(6))
+        centres = unit_rows((centres + sum_matrix(sample, cell_sums, centres.shape)).round(6))
     return centres
 
 

@@ -21,7 +21,7 @@ from prodrome.models.catalogs import ConditionCatalog, EvidenceCatalog
 from prodrome.models.design import Design
 from prodrome.models.linear import LinearModel
 from prodrome.operators.cases import full_cases
-from prodrome.operators.matrices import partial_sums, sum_matrices
+from prodrome.operators.matrices import partial_sums, sum_matrix
 from prodrome.operators.relational import unnest
 from prodrome.operators.scoring import scores
 from prodrome.runtime import small_frame
@@ -81,12 +81,12 @@ def normal_equations(rows: DataFrame, design: Design, conditions: ConditionCatal
     """``X'[X Y]`` over the rows that have an outcome. Its first cell is their number."""
     inputs, names = design.inputs, conditions.names
 
-    def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    def products(batch: pa.RecordBatch) -> np.ndarray:
         usable = batch.filter(batch["outcome"].field("unlisted").is_valid())
         values = _design_matrix(usable["predictors"], inputs)
-        yield 0, np.hstack([values.T @ values, values.T @ _outcome_matrix(usable["outcome"], names)])
+        return np.hstack([values.T @ values, values.T @ _outcome_matrix(usable["outcome"], names)])
 
-    return sum_matrices(rows.select("predictors", "outcome"), terms, (1, len(inputs), len(inputs) + len(names)))[0]
+    return sum_matrix(rows.select("predictors", "outcome"), products, (len(inputs), len(inputs) + len(names)))
 
 
 def _independent_columns(gram: np.ndarray) -> np.ndarray:

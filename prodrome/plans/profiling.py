@@ -11,7 +11,7 @@ from prodrome.functions.differentials import entries
 from prodrome.functions.evidences import binary_findings, findings, token_code, tokens
 from prodrome.models.catalogs import SINGLE_VALUE
 from prodrome.operators.evaluation import with_overall
-from prodrome.operators.relational import count_elements, unnest, with_place
+from prodrome.operators.relational import count_elements, lookup, unnest, with_place
 from prodrome.runtime import small_frame
 from prodrome.sources.catalogs import flat_conditions
 from prodrome.sources.dataset import Dataset, Source
@@ -159,9 +159,9 @@ def approx_frequent_tokens(spark: SparkSession, source: Source, *, min_share: fl
     The counts are exact: combined within each task, they cost no more to shuffle than a sketch would.
     """
     data = Dataset(spark, source)
-    counts = count_elements(data.records(), "data_split", F.array_distinct(tokens("evidences")), "token")
-    # A frequent token is frequent relative to its split, and the splits are few: Spark broadcasts their sizes.
+    listed = data.records().select("data_split", F.explode(F.array_distinct(tokens("evidences"))).alias("token"))
+    counts = listed.groupBy("data_split", "token").agg(F.count("*").alias("n_patients"))
     sizes = data.patients().groupBy("data_split").agg(F.count("*").alias("n_split"))
-    is_frequent = F.col("token").isNotNull() & (F.col("n_with") / F.col("n_split") >= min_share)
-    frequent = counts.join(sizes, "data_split").where(is_frequent)
-    return frequent.select("data_split", "token", "n_split", F.col("n_with").alias("n_patients"))
+    sized = lookup(counts, sizes, "data_split", spread_by="token")
+    frequent = sized.where(F.col("n_patients") / F.col("n_split") >= min_share)
+    return frequent.select("data_split", "token", "n_split", "n_patients")

@@ -75,6 +75,17 @@ def unnest_differential_wide(
     return cells.select("patient_id", "column_name", "data_split", "batch_no", "score")
 
 
+def pivot_differential_entries(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Store differentials that come as one row per diagnosis in wide form, and return the filled cells.
+
+    They are read from the table ``differential_entries``, such as the saved result of the job of that name.
+    """
+    data = Dataset(spark, source)
+    wide = reshape.pivot_entries(data.table("differential_entries"), data.conditions)
+    stored = Store(spark, output_dir).publish("pivoted_entries", wide)
+    return reshape.unpivot_differential(stored, data.conditions, "patient_id")
+
+
 def engineer_predictors(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the numeric predictors of the differential model, and return those that aren't 0.
 

@@ -29,6 +29,12 @@ MODELS_FOLDER = "models"
 MAX_MODEL_ROWS = 20_000_000
 
 
+def check_families(families: Sequence[str]) -> None:
+    """Refuse a choice of classifier families that is empty or misspelled."""
+    if not families or not set(families) <= set(FAMILIES):
+        raise ValueError(f"choose families from {list(FAMILIES)}, not {list(families)}")
+
+
 class Models(ABC):
     """A source of fitted models. ``diseases=None`` always means all that it has."""
 
@@ -48,8 +54,7 @@ class Models(ABC):
         self, catalog: EvidenceCatalog, diseases: Sequence[str] | None, families: Sequence[str] = FAMILIES
     ) -> dict[str, Model]:
         """Per family, the classifiers of those ``diseases`` that have one, possibly none."""
-        if unknown := set(families).difference(FAMILIES):
-            raise ValueError(f"unknown classifier families: {sorted(unknown)}")
+        check_families(families)
         models: dict[str, Model] = {}
         if LOGISTIC in families:
             models[LOGISTIC] = linear_model(self.weights(LOGISTIC, diseases), catalog, logistic=True)

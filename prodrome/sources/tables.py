@@ -25,6 +25,7 @@ SCHEMAS = {
         "in_scope boolean"
     ),
     "patients": f"patient_id bigint, data_split string, age int, {_TEXTS}",
+    "differential_entries": "patient_id bigint, diagnosis string, score double",
     "patient_lines": "file_name string, line_no bigint, line_text string, delivered_at timestamp",
     "prototype_edits": f"edit_id bigint, patient_id bigint, age double, {_TEXTS}, edited_at timestamp",
     "model_weights": "model_name string, disease string, feature string, weight double",

@@ -4,11 +4,11 @@ from collections import defaultdict
 
 import numpy as np
 
-from prodrome.jobs import with_common_tables
-from prodrome.operators import reshape
+from prodrome.jobs import job_sql, with_common_tables
 from prodrome.plans import preparation
 from prodrome.plans.differential_analysis import approx_score_quantiles
 from prodrome.plans.profiling import approx_distinct_presentations
+from prodrome.sources.dataset import Inputs
 from prodrome.sources.store import Store
 from tests import clinic
 from tests.support import assert_same_rows, finished_versions, rows_of, run_sql, table_rows
@@ -46,13 +46,13 @@ def test_differentials_are_written_in_batches_and_a_rerun_adds_no_rows(spark, cl
     assert (finished_versions(output_dir, "differential_wide")[-1] / "data_split=train" / "batch_no=4").is_dir()
 
 
-def test_long_entries_pivot_to_the_same_cells_as_packed_lists(clinic_data):
-    patients, conditions = clinic_data.patients(), clinic_data.conditions
-    from_long = reshape.pivot_entries(reshape.explode_differential(patients, conditions), conditions)
-    from_packed = reshape.pivot_differential(patients, conditions, "patient_id")
-    assert from_long.columns == from_packed.columns
-    cells = [reshape.unpivot_differential(wide, conditions, "patient_id") for wide in (from_long, from_packed)]
-    assert_same_rows(*cells)
+def test_long_entries_pivot_to_the_same_cells_as_packed_lists(spark, clinic_dir, output_dir):
+    long = preparation.differential_entries(spark, clinic_dir)
+    long.union(long).write.parquet(output_dir)
+    source = Inputs(clinic_dir, tables={"differential_entries": output_dir})
+    pivoted = preparation.pivot_differential_entries(spark, source)
+    expected = run_sql(clinic_dir, job_sql(preparation.unnest_differential_wide))
+    assert_same_rows(pivoted, expected.select(["patient_id", "column_name", "score"]))
 
 
 def test_predictors_and_outcome_are_stored_with_their_lists(spark, clinic_dir, output_dir):

@@ -64,6 +64,7 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int) -> DataFrame:
     """A table as a stream of its files, in micro-batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark skips a file that is dated a week before the newest, which a moved or restored one may be.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The file source insists on a folder unless the path is a pattern, so a single file is given as one.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Files(spark, path).is_file(path) else path)

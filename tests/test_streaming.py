@@ -1,5 +1,6 @@
 """Streams must end at the batch answer, whatever the arrival order, batch sizes, repeats and stops."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -31,7 +32,7 @@ class Arrivals:
         # A running stream must never see half a file, so it is written under a hidden name first.
         hidden = Path(self.data_dir, f"{self._table}.parquet", ".arriving")
         clinic.write_table(hidden, self._table, rows)
-        hidden.rename(hidden.with_name(f"{self._count}.parquet"))
+        return hidden.rename(hidden.with_name(f"{self._count}.parquet"))
 
 
 def lose_last_commit(output_dir):
@@ -68,6 +69,16 @@ def test_a_shuffled_and_restarted_stream_gives_the_batch_answer(
     assert_same_rows(job(spark, arrivals.data_dir, output_dir), run_sql(clinic_dir, job_sql(job)))
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, clinic_dir, tmp_path, output_dir):
+    answers, arrivals = clinic.tables()["consultation_answers"], Arrivals(tmp_path / "data", "consultation_answers")
+    job = monitoring.stream_daily_answer_counts
+    arrivals.deliver(answers[:100])
+    job(spark, arrivals.data_dir, output_dir)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(arrivals.deliver(answers[100:]), (a_year_ago, a_year_ago))
+    assert_same_rows(job(spark, arrivals.data_dir, output_dir), run_sql(clinic_dir, job_sql(job)))
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, clinic_dir, tmp_path, output_dir):
     answers, arrivals = clinic.tables()["consultation_answers"], Arrivals(tmp_path / "data", "consultation_answers")
     job = monitoring.stream_daily_answer_counts

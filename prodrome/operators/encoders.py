@@ -23,7 +23,9 @@ from prodrome.runtime import small_frame
 Encoder = Callable[[DataFrame], DataFrame]
 EncoderFactory = Callable[[DataFrame], Encoder]
 
-_TEXTS_PER_INFERENCE = 64
+_WINDOWS_PER_INFERENCE = 64
+# Tokens per window, unless the tokenizer names its own limit.
+_DEFAULT_WINDOW = 512
 
 
 def tfidf_encoder(questions: DataFrame) -> Encoder:
@@ -57,9 +59,9 @@ def sentence_encoder(model_dir: str) -> EncoderFactory:
     """
 
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        infer = _load_sentence_model(model_dir)
+        model = _SentenceModel(model_dir)
         for texts in batches:
-            yield in_slices(infer, _TEXTS_PER_INFERENCE, texts)
+            yield in_slices(model.encode, _WINDOWS_PER_INFERENCE, texts)
 
     def encode(rows: DataFrame) -> DataFrame:
         return rows.withColumn("vector", batch_function(embed, "array<float>")("text"))
@@ -67,29 +69,36 @@ def sentence_encoder(model_dir: str) -> EncoderFactory:
     return lambda questions: encode
 
 
-def _load_sentence_model(model_dir: str, window: int = 512) -> Callable[[pa.Array], pa.Array]:
-    import onnxruntime
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
-    tokenizer.enable_truncation((tokenizer.truncation or {}).get("max_length", window))
-    tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": None})
-    options = onnxruntime.SessionOptions()
-    # Spark already runs one task per core.
-    options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(f"{model_dir}/model.onnx", options)
-    fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-
-    def infer(texts: pa.Array) -> pa.Array:
-        encoded = tokenizer.encode_batch(texts.to_pylist())
-        windows = [(row, part) for row, text in enumerate(encoded) for part in (text, *text.overflowing)]
-        sums, sizes = [0.0] * len(texts), np.zeros(len(texts))
-        for start in range(0, len(windows), _TEXTS_PER_INFERENCE):
-            rows, parts = zip(*windows[start : start + _TEXTS_PER_INFERENCE])
-            feed = {name: np.array([getattr(p, field) for p in parts], np.int64) for name, field in fields.items()}
-            tokens = session.run(None, {wanted.name: feed[wanted.name] for wanted in session.get_inputs()})[0]
-            for row, mask, vectors in zip(rows, feed["attention_mask"], tokens):
-                sums[row], sizes[row] = sums[row] + mask @ vectors, sizes[row] + mask.sum()
-        return to_lists((np.array(sums) / np.maximum(sizes, 1)[:, None]).astype(np.float32))
-
-    return infer
+class _SentenceModel:
+    """The tokenizer and network of a sentence encoder, loaded once per task."""
+
+    def __init__(self, model_dir: str):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
+        self._tokenizer.enable_truncation((self._tokenizer.truncation or {}).get("max_length", _DEFAULT_WINDOW))
+        self._tokenizer.enable_padding(**{**(self._tokenizer.padding or {}), "length": None})
+        options = onnxruntime.SessionOptions()
+        # Spark already runs one task per core.
+        options.intra_op_num_threads = 1
+        self._network = onnxruntime.InferenceSession(f"{model_dir}/model.onnx", options)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's mean token vector, over all its windows."""
+        windows = [[text, *text.overflowing] for text in self._tokenizer.encode_batch(texts.to_pylist())]
+        flat = [window for own in windows for window in own]
+        starts = range(0, len(flat), _WINDOWS_PER_INFERENCE)
+        sums = np.vstack([self._token_sums(flat[start : start + _WINDOWS_PER_INFERENCE]) for start in starts])
+        firsts = np.cumsum([0, *map(len, windows[:-1])])
+        sizes = np.add.reduceat([sum(window.attention_mask) for window in flat], firsts)
+        return to_lists((np.add.reduceat(sums, firsts) / np.maximum(sizes, 1)[:, None]).astype(np.float32))
+
+    def _token_sums(self, windows: list) -> np.ndarray:
+        offered = {
+            "input_ids": [window.ids for window in windows],
+            "attention_mask": [window.attention_mask for window in windows],
+            "token_type_ids": [window.type_ids for window in windows],
+        }
+        feed = {wanted.name: np.array(offered[wanted.name], np.int64) for wanted in self._network.get_inputs()}
+        return np.einsum("wt,wtd->wd", offered["attention_mask"], self._network.run(None, feed)[0])

@@ -16,6 +16,8 @@ PROTOTYPES = "edit_id bigint, patient_id bigint, age double, sex string, evidenc
 INTERVIEW_LOG = "patient_id bigint, initial_evidence string, binary_evidences string"
 PREDICTIONS = "model_name string, patient_id bigint, label string, diagnosis string, is_matched boolean"
 
+LARGE_FILE_BYTES = 128 * 1024 * 1024
+
 # RFC 4180 with a header, for reading and writing alike. Spark's own defaults escape with a backslash and trim.
 CSV_OPTIONS = {
     "header": "true",
@@ -26,6 +28,15 @@ CSV_OPTIONS = {
 }
 
 
+def _can_be_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is worth reading in blocks, and no quoted field holds a line break that forbids it."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
+
+
 def _spelling(name: str) -> str:
     return name.replace("_", "").lower()
 
@@ -35,11 +46,11 @@ def read_csv(spark: SparkSession, path: str, schema: str, optional: Collection[s
 
     Case and underscores in the header don't matter, and other columns, such as a row index, are dropped. A
     missing column that isn't ``optional``, a value that doesn't fit its type, or a file with another header
-    fails the job. Quoted fields may hold line breaks, so each file is read by one task: deliver a large
-    table as a folder of files.
+    fails the job. Large files are read in blocks, unless a quoted field holds a line break.
     """
+    options = {**CSV_OPTIONS, "multiLine": not _can_be_split(spark, path), "enforceSchema": False}
     try:
-        text = spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(path)
+        text = spark.read.options(**options).csv(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -50,6 +50,22 @@ def test_a_single_value_code_keeps_its_first_allowed_value(evaluate, clinic_data
     ]
 
 
+def test_findings_of_scrambled_lists_agree_with_reading_token_by_token(evaluate, clinic_data):
+    rng = random.Random(4)
+    pieces = ["E_1", "E_2", "E_56_@_2", "E_56_@_4", "E_130_@_V_1", "E_55_@_V_1", "0", "1", "2", *",,,,,, '\"[]\t"]
+    lists = ["".join(rng.choices(pieces, k=rng.randint(0, 60))) for _ in range(2000)]
+    owners = {token: evidence for evidence in clinic_data.evidences.evidences for token in evidence.tokens}
+
+    def read(packed):
+        found = {}
+        for token in packed.translate(dict.fromkeys(map(ord, "[]'\" "))).split(","):
+            if token in owners:
+                found.setdefault(owners[token].code if owners[token].data_type == "C" else token, token)
+        return list(found.values())
+
+    assert evaluate(evidences.findings("x", clinic_data.evidences), lists) == [read(packed) for packed in lists]
+
+
 def test_predictors_count_rare_values_and_skip_defaults(spark, clinic_data):
     packed = "['E_1', 'E_55_@_V_1', 'E_55_@_V_2', 'E_55_@_V_3', 'E_550_@_V_2', 'E_56_@_4', 'E_130_@_V_11']"
     people = [(18, "M", packed), (None, "m", "['E_56_@_0', 'E_130_@_V_12']")]
@@ -69,6 +85,14 @@ def test_entries_are_the_first_complete_pair_of_each_name(evaluate):
     ]
 
 
+def test_a_list_cut_off_anywhere_keeps_its_complete_pairs(evaluate):
+    pairs = [["Miller's lung", 0.5], ['say "ah", twice', 1.2e-05], ["é [x]", 3], ["", 0.25]]
+    packed = str(pairs)
+    cuts = [packed[:length] for length in range(len(packed) + 1)]
+    expected = [listed(**dict(pair for pair in pairs if str(pair) in cut)) for cut in cuts]
+    assert evaluate(differentials.entries(F.col("x")), cuts) == expected
+
+
 def test_an_enormous_differential_keeps_the_first_score_of_each_name(evaluate):
     pairs = [[f"name {number % 9000}", number] for number in range(20_000)]
     (parsed,) = evaluate(differentials.entries(F.col("x")), [str(pairs)])

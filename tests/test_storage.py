@@ -9,7 +9,7 @@ from prodrome.runtime import collect_bounded, materialize, shared_folder, small_
 from prodrome.sources.csv_files import read_csv
 from prodrome.sources.stages import Stages
 from prodrome.sources.store import Store, as_csv, as_json, as_table
-from tests.support import assert_same_rows, finished_versions
+from tests.support import assert_same_rows, finished_versions, with_settings
 
 
 def failing(spark):
@@ -82,6 +82,17 @@ def test_csv_files_keep_awkward_text(spark, output_dir):
     assert_same_rows(read_csv(spark, written.path, schema), table)
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('say ""a, b""', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_records_span_lines(spark, tmp_path, monkeypatch, text, is_split):
+    (tmp_path / "notes.csv").write_text("id,text\n" + "".join(f'{number},"{text}"\n' for number in range(1000)))
+    monkeypatch.setattr("prodrome.sources.csv_files.LARGE_FILE_BYTES", 2000)
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        table = read_csv(spark, str(tmp_path), "id int, text string")
+        rows = table.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(number, text.replace('""', '"')) for number in range(1000)]
+    assert (len({row.task for row in rows}) > 1) == is_split
+
+
 def test_a_csv_value_of_the_wrong_type_fails_the_job(spark, tmp_path):
     (tmp_path / "people.csv").write_text("id,age\n1,forty\n")
     with pytest.raises(Exception, match="forty"):

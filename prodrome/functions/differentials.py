@@ -80,9 +80,7 @@ def shares_at_least(shares: Column, conditions: ConditionCatalog, threshold: flo
     return at_least(let(shares, candidates), threshold)
 
 
-def with_severe_override(
-    scores: Column, threshold: float, severe: list[str], severe_threshold: float
-) -> Column:
+def with_severe_override(scores: Column, threshold: float, severe: list[str], severe_threshold: float) -> Column:
     """The elements that reach ``threshold``, or ``severe_threshold`` for the ``severe`` diseases."""
 
     def is_kept(item: Column) -> Column:

@@ -60,9 +60,7 @@ class TreeModel:
         """One probability per case and disease."""
         return in_slices(self._predict, self._cases_at_once, age, sex, findings)
 
-    def contributions(
-        self, disease: pa.Array, age: pa.Array, sex: pa.Array, findings: pa.ListArray
-    ) -> pa.ListArray:
+    def contributions(self, disease: pa.Array, age: pa.Array, sex: pa.Array, findings: pa.ListArray) -> pa.ListArray:
         """Split each case's probability of ``disease`` into the bias and non-zero feature contributions.
 
         Each step of a path credits the change in node value to the feature that decided it.
@@ -100,9 +98,7 @@ class TreeModel:
             probabilities[:, disease] = sigmoid(total) if self.boosted else total / len(roots)
         return to_lists(probabilities)
 
-    def _contributions(
-        self, disease: pa.Array, age: pa.Array, sex: pa.Array, findings: pa.ListArray
-    ) -> pa.ListArray:
+    def _contributions(self, disease: pa.Array, age: pa.Array, sex: pa.Array, findings: pa.ListArray) -> pa.ListArray:
         cases = case_matrix(age, sex, findings, self.codes)
         names = [AGE, SEX, *self.codes, BIAS]
         wanted = positions(disease, self.diseases)

@@ -59,9 +59,7 @@ def _present_features() -> Column:
     return F.concat(person, F.transform("findings", lambda code: entry(code, F.lit(1.0))))
 
 
-def standardized_weights(
-    weights: DataFrame, train: DataFrame, counts: ClassCounts, top: int = TOP_N
-) -> DataFrame:
+def standardized_weights(weights: DataFrame, train: DataFrame, counts: ClassCounts, top: int = TOP_N) -> DataFrame:
     """Logistic weights as ``importance``: weight times the label's deviation over the feature's.
 
     The deviations are those of the unbalanced ``train`` cases: the feature's as a sample, the label's as a
@@ -147,9 +145,7 @@ def path_contributions(model: TreeModel, disease: Column) -> Column:
     return batch_function(explain, _CONTRIBUTIONS)(disease, *CASE_COLUMNS)
 
 
-def tree_support(
-    cases: DataFrame, models: Mapping[str, TreeModel], keep: Sequence[str], top: int = TOP_N
-) -> DataFrame:
+def tree_support(cases: DataFrame, models: Mapping[str, TreeModel], keep: Sequence[str], top: int = TOP_N) -> DataFrame:
     """Age, sex and findings that raised the probability of the row's ``disease`` under its ``model_name``.
 
     Returns the ``keep`` columns, place, feature, feature_value and contribution.

@@ -121,9 +121,7 @@ def unpivot_evidences(wide: DataFrame, design: Design) -> DataFrame:
     return _filled_cells(renamed, texts, "string", names, ["patient_id"])
 
 
-def _filled_cells(
-    wide: DataFrame, cells: list[str], cell_type: str, names: list[str], keep: list[str]
-) -> DataFrame:
+def _filled_cells(wide: DataFrame, cells: list[str], cell_type: str, names: list[str], keep: list[str]) -> DataFrame:
     listed = wide.select(*keep, F.expr(f"array({', '.join(cells)})").cast(f"array<{cell_type}>").alias("cells"))
     exploded = listed.select(*keep, F.posexplode_outer("cells").alias("index", "cell"))
     filled = exploded.where(F.col("cell").isNotNull())

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,41 +50,57 @@ def class_counts(patients: DataFrame, diseases: Sequence[str]) -> ClassCounts:
     return ClassCounts(sum(sizes.values()), positives)
 
 
-def _cutoffs(draws: DataFrame, quotas: Sequence[tuple[list[int], int]]) -> list[int]:
-    """For each quota ``(strata, size)``, the value that exactly ``size`` draws of those strata don't exceed.
+@dataclass
+class _Quota:
+    """The search for the draw that exactly ``size`` patients of some ``strata`` don't exceed.
+
+    That cut-off lies between ``low`` and ``high``; ``size`` counts the patients still needed from there.
+    """
+
+    strata: list[int]
+    size: int
+    low: int = _LOWEST
+    high: int = _HIGHEST
+    is_found: bool = False
+
+    def narrow(self, histogram: pa.Table, shift: int) -> None:
+        """Close in, given the counts per stratum and rising prefix, a draw without its last ``shift`` bits."""
+        stratum, prefix, count = (column.to_numpy() for column in histogram.columns)
+        own = np.isin(stratum, self.strata) & (prefix >= self.low >> shift) & (prefix <= self.high >> shift)
+        prefix, count = prefix[own], count[own]
+        if count.sum() <= self.size:
+            self.is_found = True
+            return
+        last = int(prefix[np.searchsorted(count.cumsum(), self.size)])
+        self.low, self.high = last << shift, ((last + 1) << shift) - 1
+        self.size -= count[prefix < last].sum()
+        self.is_found = count[prefix == last].sum() == self.size or shift == 0
+
+
+def _cutoffs(draws: DataFrame, quotas: Sequence[_Quota]) -> list[int]:
+    """The cut-off of each quota among rows with a ``stratum`` and a ``draw``.
 
     Each pass counts the draws by eleven more leading bits, but only under the prefixes that still hold a
     cut-off. A pass returns a histogram of bounded size, and four passes resolve a hundred billion rows.
     """
-    cutoffs = [_HIGHEST] * len(quotas)
-    # Per unresolved quota: the lowest and highest draw in question, and how many of those it still needs.
-    unresolved = {place: (_LOWEST, _HIGHEST, size) for place, (_, size) in enumerate(quotas)}
     shift = 64
-    while unresolved:
+    while searching := [quota for quota in quotas if not quota.is_found]:
         if shift < 64:
-            prefixes = sorted({low >> shift for low, _, _ in unresolved.values()})
-            draws = draws.where(F.shiftright("draw", shift).isin(prefixes))
+            draws = draws.where(F.shiftright("draw", shift).isin(sorted({quota.low >> shift for quota in searching})))
         shift = max(shift - _BITS_PER_PASS, 0)
-        histogram = draws.groupBy("stratum", F.shiftright("draw", shift).alias("prefix")).count().toArrow()
-        stratum, prefix, count = (column.to_numpy() for column in histogram.sort_by("prefix").columns)
-        for place, (low, high, needed) in list(unresolved.items()):
-            del unresolved[place]
-            own = np.isin(stratum, quotas[place][0]) & (prefix >= low >> shift) & (prefix <= high >> shift)
-            if count[own].sum() <= needed:
-                continue
-            last = int(prefix[own][np.searchsorted(count[own].cumsum(), needed)])
-            cutoffs[place] = ((last + 1) << shift) - 1
-            if shift and count[own & (prefix <= last)].sum() > needed:
-                unresolved[place] = (last << shift, cutoffs[place], needed - count[own & (prefix < last)].sum())
-    return cutoffs
+        counts = draws.groupBy("stratum", F.shiftright("draw", shift).alias("prefix")).count()
+        histogram = counts.toArrow().sort_by("prefix")
+        for quota in searching:
+            quota.narrow(histogram, shift)
+    return [quota.high for quota in quotas]
 
 
 def sample_exact(patients: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` patients drawn without replacement, or all if there are fewer."""
     if size <= 0:
         return patients.limit(0)
-    (cutoff,) = _cutoffs(patients.select(F.lit(0).alias("stratum"), draw(seed).alias("draw")), [([0], size)])
-    return patients.where(draw(seed) <= cutoff)
+    draws = patients.select(F.lit(0).alias("stratum"), draw(seed).alias("draw"))
+    return patients.where(draw(seed) <= _cutoffs(draws, [_Quota([0], size)])[0])
 
 
 def sample_fraction(patients: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -106,7 +123,7 @@ def balanced_memberships(patients: DataFrame, counts: ClassCounts, seed: int) ->
         if size := counts.balanced(disease):
             cuts_positives = counts.positives[disease] > size
             tasks.append({"disease": disease, "cuts_positives": cuts_positives})
-            quotas.append(([stratum for stratum in strata if (stratum == own) == cuts_positives], size))
+            quotas.append(_Quota([stratum for stratum in strata if (stratum == own) == cuts_positives], size))
     cutoffs = _cutoffs(patients.select(_stratum(diseases), draw(seed).alias("draw")), quotas)
     rules = literal(
         [{**task, "cutoff": cutoff} for task, cutoff in zip(tasks, cutoffs)],

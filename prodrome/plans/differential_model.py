@@ -27,7 +27,7 @@ from prodrome.runtime import in_parallel, small_frame
 from prodrome.sources.csv_files import INTERVIEW_LOG, read_csv
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.model_store import MODELS_FOLDER, linear_model
-from prodrome.sources.store import Store, Version, as_json
+from prodrome.sources.store import Store, Version, as_json, newest
 
 _TRUTH = ("patient_id", "pathology", "differential_diagnosis")
 
@@ -164,11 +164,11 @@ def evaluate_adaptive_differential(
 ) -> DataFrame:
     """Score a stored model with the five metrics on only the evidences that logged interviews confirmed.
 
-    The log is ``log_csv``, such as the one that ``replay_questionnaire`` writes, or else the table
+    The log is ``log_csv``, such as the ``interview_log`` of ``replay_questionnaire``, or else the table
     ``questionnaire_log``. Results are stored apart from those of the full run.
     """
     data, store = Dataset(spark, source), Store(spark, output_dir).child(QUESTIONNAIRE_RUN)
-    log = read_csv(spark, log_csv, INTERVIEW_LOG) if log_csv else data.table("questionnaire_log")
+    log = read_csv(spark, newest(spark, log_csv), INTERVIEW_LOG) if log_csv else data.table("questionnaire_log")
     confirmed = log.select("patient_id", F.col("binary_evidences").alias("evidences"))
     cases = full_cases(data.records().drop("evidences").join(confirmed, "patient_id"), data.evidences, *_TRUTH)
     predicted = _predicted(data, cases, model_name, pathology).withColumn("run_name", F.lit(QUESTIONNAIRE_RUN))

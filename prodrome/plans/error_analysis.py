@@ -15,13 +15,13 @@ from prodrome.defaults import FULL_RUN, POSITIVE_THRESHOLD, QUESTIONNAIRE_RUN, T
 from prodrome.functions.basics import equals
 from prodrome.functions.scores import scope_label
 from prodrome.operators import errors
-from prodrome.operators.interviews import logged_interviews
 from prodrome.operators.relational import with_place, with_question
 from prodrome.operators.scoring import positive_diseases, with_verdict
+from prodrome.plans.steps import known_interviews
 from prodrome.runtime import materialize
 from prodrome.sources.csv_files import PREDICTIONS, read_csv
 from prodrome.sources.dataset import Dataset, Source
-from prodrome.sources.store import Output, Store, as_csv, as_json
+from prodrome.sources.store import Output, Store, as_csv, as_json, newest
 
 RUN_KEYS = ("model_name", "run_name")
 
@@ -34,20 +34,16 @@ def _tallies(data: Dataset, threshold: float) -> DataFrame:
     return errors.tally(_verdicts(data, threshold), *RUN_KEYS)
 
 
-def _interviews(data: Dataset) -> DataFrame:
-    return logged_interviews(data.table("questionnaire_log"), data.patients(), data.evidences)
-
-
 def graph_reports(tallies: DataFrame, run_name: str) -> dict[str, Output]:
     """A run's misdiagnosis graph as one sorted edge file per family, and its misses per actual disease."""
     own = tallies.where(F.col("run_name") == run_name)
     order = [F.desc("actual"), F.desc("weight")] if run_name == FULL_RUN else [F.desc("weight"), "actual"]
+    # A graph has at most one edge per pair of diseases, so each family's fits one file.
     edges = errors.misdiagnosis_graph(own).drop("run_name").repartition("model_name")
+    ordered = edges.sortWithinPartitions("model_name", *order, "predicted")
     totals = errors.misses(own, "model_name").groupBy("model_name", "actual").agg(F.sum("n_misses").alias("n_misses"))
     return {
-        f"{run_name}/confusion_edges": as_csv(
-            edges.sortWithinPartitions("model_name", *order, "predicted"), "model_name"
-        ),
+        f"{run_name}/confusion_edges": as_csv(ordered, "model_name"),
         f"{run_name}/miss_counts": as_csv(totals, "model_name"),
     }
 
@@ -92,7 +88,8 @@ def confusion_edges(
     ``evaluate_single_diagnosis``. Without it, the full run of ``saved_scores`` is used.
     """
     if predictions_csv:
-        verdicts = read_csv(spark, predictions_csv, PREDICTIONS).withColumn("run_name", F.lit(FULL_RUN))
+        sheets = read_csv(spark, newest(spark, predictions_csv), PREDICTIONS)
+        verdicts = sheets.withColumn("run_name", F.lit(FULL_RUN))
     else:
         verdicts = _verdicts(Dataset(spark, source), threshold).where(F.col("run_name") == FULL_RUN)
     tallies = materialize(errors.tally(verdicts, *RUN_KEYS))
@@ -172,7 +169,7 @@ def error_shift_report(
     run, is_right = F.col("run_name"), equals(F.col("diagnosis"), F.col("pathology"))
     right_before = verdicts.where((run == FULL_RUN) & is_right & F.col("pathology").isin(list(data.scope)))
     degraded = right_before.join(verdicts.where((run == QUESTIONNAIRE_RUN) & ~is_right), keys, "left_semi")
-    leading = errors.evidences_behind(degraded.select(*keys, "pathology"), _interviews(data), top)
+    leading = errors.evidences_behind(degraded.select(*keys, "pathology"), known_interviews(data), top)
     report = store.publish("error_shift", with_question(leading, data.evidences, "evidence"))
     nested = errors.nested_shift_report(report, verdicts.select("model_name"), data.conditions)
     store.write("error_shift_report", as_json(nested, "model_name"))
@@ -185,7 +182,7 @@ def hit_rate_by_outcome(spark: SparkSession, source: Source, *, threshold: float
     verdicts = _verdicts(data, threshold).where(F.col("run_name") == QUESTIONNAIRE_RUN)
     wrong = ~F.col("is_matched")
     return (
-        verdicts.join(_interviews(data), "patient_id")
+        verdicts.join(known_interviews(data), "patient_id")
         .groupBy("model_name")
         .agg(
             F.count("*").alias("n_patients"),

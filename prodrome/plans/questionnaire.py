@@ -20,7 +20,7 @@ from prodrome.functions.evidences import binary_findings
 from prodrome.models.questions import QuestionIndex
 from prodrome.operators import ingest, interviews, rates
 from prodrome.operators.relational import unnest, with_question
-from prodrome.plans.steps import classifier_cases, trained_questionnaire, training_rates
+from prodrome.plans.steps import classifier_cases, known_interviews, trained_questionnaire, training_rates
 from prodrome.runtime import materialize, spread
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.stages import Stages
@@ -41,7 +41,7 @@ def interview_reports(data: Dataset, replayed: DataFrame) -> dict[str, Output]:
     return {
         "interview_log": as_csv(interviews.log_sheet(replayed)),
         "most_missed": as_json(with_question(interviews.most_missed(replayed), data.evidences, "evidence")),
-        "set_aside": as_csv(left_out.select("patient_id", "initial_evidence")),
+        "set_aside_patients": as_csv(left_out.select("patient_id", "initial_evidence")),
     }
 
 
@@ -134,20 +134,16 @@ def question_budget_sweep(
     return metrics
 
 
-def _logged(data: Dataset) -> DataFrame:
-    return interviews.logged_interviews(data.table("questionnaire_log"), data.patients(), data.evidences)
-
-
 def questionnaire_hit_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each logged interview with the patient's full record: hit rate and missed evidences."""
     sizes = F.size("findings").alias("n_true"), F.size("confirmed").alias("n_confirmed")
-    return _logged(Dataset(spark, source)).select("patient_id", *sizes, "hit_rate", "missed")
+    return known_interviews(Dataset(spark, source)).select("patient_id", *sizes, "hit_rate", "missed")
 
 
 def top_missed_evidences(spark: SparkSession, source: Source, *, top: int = TOP_N) -> DataFrame:
     """Find the evidences that logged interviews most often overlook or wrongly confirm."""
     data = Dataset(spark, source)
-    leading = with_question(interviews.most_missed(_logged(data), top), data.evidences, "evidence")
+    leading = with_question(interviews.most_missed(known_interviews(data), top), data.evidences, "evidence")
     return leading.select("place", "evidence", "question", "n_patients", "n_unconfirmed")
 
 

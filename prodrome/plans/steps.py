@@ -1,4 +1,4 @@
-"""What several jobs derive from the training patients before they do their own work."""
+"""What several jobs derive from their tables before they do their own work."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from prodrome.models.questions import QuestionIndex
 from prodrome.operators import rates
 from prodrome.operators.cases import binary_cases
 from prodrome.operators.explain import standardized_weights
+from prodrome.operators.interviews import logged_interviews
 from prodrome.operators.reshape import design_of, frequent_values
 from prodrome.operators.sampling import class_counts
 from prodrome.sources.dataset import Dataset
@@ -47,3 +48,8 @@ def logistic_importance(data: Dataset) -> DataFrame:
 def classifier_cases(data: Dataset, split: str | None = VALIDATE, keep: Sequence[str] = ()) -> DataFrame:
     """The patients of a split as the classifiers' cases, with patient_id and pathology."""
     return binary_cases(data.records(split), data.evidences, "patient_id", "pathology", *keep)
+
+
+def known_interviews(data: Dataset) -> DataFrame:
+    """The logged interviews of known patients, set against their full records."""
+    return logged_interviews(data.table("questionnaire_log"), data.patients(), data.evidences)

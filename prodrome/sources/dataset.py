@@ -17,7 +17,7 @@ from prodrome.runtime import spread
 from prodrome.sources.catalogs import collect_conditions, collect_evidences
 from prodrome.sources.files import Files
 from prodrome.sources.model_store import Models, ModelStore, ReleasedModels
-from prodrome.sources.store import Store
+from prodrome.sources.store import Store, newest
 from prodrome.sources.tables import SCHEMAS, read_table, stream_table, table_path
 
 
@@ -57,12 +57,9 @@ class Dataset:
 
     def path(self, name: str) -> str:
         """Where a table is read from; of a stored table, that is the newest version."""
-        if name not in self.inputs.tables:
-            return table_path(self.inputs.data_dir, name)
-        path = self.inputs.tables[name].rstrip("/")
-        root, _, stored_name = path.rpartition("/")
-        version = Store(self.spark, root or ".").find(stored_name)
-        return version.path if version else path
+        if name in self.inputs.tables:
+            return newest(self.spark, self.inputs.tables[name])
+        return table_path(self.inputs.data_dir, name)
 
     def origin(self, *names: str) -> list[str]:
         """The paths of the catalogs, the named tables and all replaced ones, to record what a result was made from."""

@@ -145,3 +145,10 @@ class Store:
     def _numbers(self, name: str) -> list[int]:
         folders = self._files.names(f"{self.root}/{name}", "v*")
         return [int(folder[1:]) for folder in folders if re.fullmatch(r"v[0-9]+", folder)]
+
+
+def newest(spark: SparkSession, path: str) -> str:
+    """The folder of the newest version if ``path`` is a stored output; any other path as it is."""
+    root, _, name = str(path).rstrip("/").rpartition("/")
+    version = Store(spark, root or ".").find(name)
+    return version.path if version else str(path)

@@ -56,7 +56,7 @@ def test_a_replay_logs_its_interviews_and_who_had_none(spark, clinic_dir, output
     for row in replayed:
         logged = [ast.literal_eval(log[row.patient_id][name]) for name in ("binary_evidences", "missed_evidences")]
         assert logged == [row.confirmed, row.missed]
-    set_aside = [int(row["patient_id"]) for row in csv_report(output_dir, "set_aside")]
+    set_aside = [int(row["patient_id"]) for row in csv_report(output_dir, "set_aside_patients")]
     validated = [row["patient_id"] for row in clinic.tables()["patients"] if row["data_split"] == "validate"]
     assert set_aside and sorted([*set_aside, *log]) == sorted(validated)
     most_missed = json_report(output_dir, "most_missed")

@@ -32,7 +32,7 @@ def test_saved_prediction_sheets_give_the_misdiagnosis_graph(spark, clinic_dir,
     summary = {row["model_name"]: row["n_unmatched"] for row in json_report(output_dir, "full/match_summary")}
     assert summary == Counter(row.model_name for row in wrong)
 
-    sheets = Store(spark, output_dir).find("full/predictions").path
+    sheets = f"{output_dir}/full/predictions"
     edges = error_analysis.confusion_edges(spark, clinic_dir, output_dir, predictions_csv=sheets).collect()
     assert {(edge.model_name, edge.actual, edge.predicted): edge.n_misses for edge in edges} == Counter(
         (row.model_name, row.label or "NA", *(row.predicted_diagnosis or ["NA"])) for row in wrong
@@ -112,7 +112,7 @@ def test_consultations_set_unreadable_ages_aside(spark, clinic_dir, output_dir):
     diagnosed = consultations.consultation_diagnoses(spark, clinic_dir, output_dir).collect()
     visits = clinic.tables()["consultations"]
     unreadable = {row["consultation_id"] for row in visits if not (row["age"] or "").strip().isdigit()}
-    assert {int(row["consultation_id"]) for row in csv_report(output_dir, "set_aside")} == unreadable
+    assert {int(row["consultation_id"]) for row in csv_report(output_dir, "set_aside_visits")} == unreadable
     assert sum(len(row["diagnoses"]) for row in json_report(output_dir, "consultation_diagnoses")) == len(diagnosed)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +77,19 @@ class Deliveries:
                 self._held.write(failed.where(must_wait), batch_id)
 
 
+def _first_arrivals(lines: DataFrame) -> DataFrame:
+    """Each line of a stream once. The state holds only the keys.
+
+    A stream's ``dropDuplicates`` shuffles every copy to one task, so copies are first thinned out where they are read.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return lines.mapInArrow(distinct_per_batch, lines.schema).dropDuplicates(["file_name", "line_no"])
+
+
 def stream_ingest_patient_files(
     spark: SparkSession,
     source: Source,
@@ -89,8 +105,7 @@ def stream_ingest_patient_files(
     data, store = Dataset(spark, source), Store(spark, output_dir)
     deliveries = Deliveries(store)
     lines = data.stream("patient_lines", files_per_batch).select(*ingest.LINE_COLUMNS)
-    unseen = lines.dropDuplicates(["file_name", "line_no"])
-    Runner(store, "deliveries", poll_seconds).for_each_batch(unseen, "append", deliveries.take)
+    Runner(store, "deliveries", poll_seconds).for_each_batch(_first_arrivals(lines), "append", deliveries.take)
     return deliveries.summary()
 
 

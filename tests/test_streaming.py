@@ -101,7 +101,7 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, clinic_dir,
 def test_lines_wait_in_quarantine_until_their_header_comes(spark, clinic_dir, tmp_path, output_dir):
     lines, arrivals = clinic.tables()["patient_lines"], Arrivals(tmp_path / "data", "patient_lines")
     deliveries = patients.Deliveries(Store(spark, output_dir))
-    arrivals.deliver([row for row in lines if row["line_no"] > 1])
+    arrivals.deliver([row for row in lines if row["line_no"] > 1] + [lines[1]] * 1000)
     patients.stream_ingest_patient_files(spark, arrivals.data_dir, output_dir)
     assert deliveries.accepted().isEmpty()
     assert {row.reason for row in deliveries.quarantine().collect()} == {"missing_header"}

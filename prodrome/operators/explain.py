@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodrome.defaults import AGE, GRADIENT_BOOST, INTERCEPT, SEX, TOP_N
-from prodrome.functions.basics import batch_function, literal, strings
+from prodrome.functions.basics import batch_function, let, literal, strings
 from prodrome.functions.scores import round_half_even
 from prodrome.models.trees import TreeModel
 from prodrome.operators.cases import CASE_COLUMNS
@@ -121,10 +121,9 @@ def linear_support(
     weight. Returns the ``keep`` columns, place, feature, feature_value and contribution.
     """
     by_feature = F.map_from_entries(F.collect_list(F.struct("feature", "weight")))
-    maps = weights.groupBy("disease").agg(by_feature.alias("weights"))
-    in_order = F.transform(strings([AGE, SEX, *codes]), lambda feature: F.try_element_at("weights", feature))
+    in_order = let(by_feature, lambda known: F.transform(strings([AGE, SEX, *codes]), lambda feature: known[feature]))
     # One row per disease of a model whose size was checked when it was loaded for scoring.
-    weighted = rows.join(F.broadcast(maps.withColumn("weights", in_order)), "disease")
+    weighted = rows.join(F.broadcast(weights.groupBy("disease").agg(in_order.alias("weights"))), "disease")
     candidates = F.transform(
         "present",
         lambda item: F.struct(

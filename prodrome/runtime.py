@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from prodrome.sources.files import TemporaryFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _CONCURRENT_ACTIONS = 8
 _BYTES_WORTH_A_TASK = 256 * 1024
 _BYTES_SPLIT_BY_SCAN = 4 * 1024 * 1024
 
+Keep = Callable[[DataFrame], DataFrame]
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -39,13 +42,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/prodrome-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. Whatever is written there goes when the application ends."""
+    return f"{TemporaryFolder(spark, shared_folder(spark)).path}/data"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, so that later passes are narrow and survive executor loss."""
-    path = scratch_path(rows.sparkSession)
+    """Compute ``rows`` once into shared storage, so that later passes are narrow and survive executor loss.
+
+    The table lasts as long as the application, so a result may lean on it. Others belong in ``scratch_tables``.
+    """
+    return _stored_at(scratch_path(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like ``materialize`` whose tables go when the ``with`` block ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        yield lambda rows: _stored_at(f"{folder.path}/{uuid.uuid4().hex}", rows)
+    finally:
+        folder.remove()
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,14 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isFile()
 
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme, so that it means the same to a program without the session's settings."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def make_folder(self, path: str) -> None:
+        if not self._system.mkdirs(self._path(path)):
+            raise OSError(f"could not create {path}")
+
     def names(self, folder: str, pattern: str) -> list[str]:
         """The names in a folder that match a glob pattern; none if the folder doesn't exist."""
         if not self.exists(folder):
@@ -43,3 +53,18 @@ class Files:
             stream.close()
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
+
+
+class TemporaryFolder(Files):
+    """A new folder with a random name below ``parent``. It goes when the application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/prodrome-{uuid.uuid4().hex}"
+        self._made = self._path(self.path)
+        self.make_folder(self.path)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

@@ -16,7 +16,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.sources.store import MANIFEST, Store
-from prodrome.sources.tables import SCHEMAS
 
 
 def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
@@ -33,11 +32,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     # A statement that blows up should fail, not spill until the disk is full.
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

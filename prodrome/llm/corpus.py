@@ -59,21 +59,24 @@ def _filtered(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, document_key(docs) == keys["key"], how)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: str, spread_by: Column | str, rows_per_salt: int = _ROWS_PER_SALT
-) -> DataFrame:
-    """Inner-join ``table`` to ``rows``, among which a few values of the column ``on`` may hold most rows.
+def lookup_join(rows: DataFrame, table: DataFrame, on: str, spread_by: Column | str) -> DataFrame:
+    """Inner-join a narrow ``table``: by a broadcast if a count shows it to be small, else by ``salted_join``."""
+    return rows.join(F.broadcast(table), on) if fits_broadcast(table) else salted_join(rows, table, on, spread_by)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    """Join ``table`` to ``rows``, among which a few values of the column ``on`` may hold most rows.
 
     The rows of a crowded value are dealt out by ``spread_by``, and only its part of the table is copied. At most
     100,000 values count as crowded, which bounds the broadcast; no other holds over a 100,000th of the rows.
     ``rows`` is read twice.
     """
-    counts = rows.groupBy(on).count().where(F.col("count") > rows_per_salt)
+    counts = rows.groupBy(on).count().where(F.col("count") > _ROWS_PER_SALT)
     crowded = counts.orderBy(F.desc("count"), on).limit(_MAX_CROWDED_KEYS)
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts))
+    wanted = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(most_salts))
     salts = F.broadcast(crowded.select(on, wanted.alias("_salts")))
     n_salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(salts, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
     copied = table.join(salts, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [on, "_salt"]).drop("_salt")
+    return dealt.drop("_salts").join(copied.drop("_salts"), [on, "_salt"], how).drop("_salt")

@@ -3,17 +3,34 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.llm import bpe, chat, language, token_files
+from prodrome.llm import (
+    bpe,
+    chat,
+    cross_entropy,
+    decontamination,
+    jaccard,
+    language,
+    passages,
+    token_files,
+    toxicity,
+    vector_search,
+)
+from prodrome.llm.corpus import broadcast_if_small
+from prodrome.llm.segments import Similarity
 from prodrome.runtime import scratch_path
 from prodrome.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+QUERY_STEP = 20
+N_NEIGHBOURS = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,25 +50,78 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
+def query_sql(query: Callable) -> str | None:
+    """A query's result as DuckDB SQL over the same tables, if SQL can state it. It is a check, never run by a query."""
+    file = resources.files(__package__) / "sql" / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
+def quality_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by cross-entropy difference, with those labelled as of good quality as the target."""
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("good"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = docs.join(broadcast_if_small(good.distinct()), "doc_id", "left")
+    return cross_entropy.cross_entropy_difference(marked, F.col("good"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words inside 13-word passages of benchmark items, and flag it from a twentieth up."""
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 nearest embeddings by inner product for every embedding whose id is divisible by 20."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_neighbours(rows, rows.where(F.col("vec_id") % QUERY_STEP == 0), N_NEIGHBOURS).neighbours
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.9 over three-word shingles."""
+    groups = jaccard.similar_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, min_percent=90))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the passages of 50 words or more that repeat an earlier one, and list them."""
+    return passages.repeat_report(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from three quarters of the documents and their labels, and score all."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    classifier = toxicity.fit_classifier(docs.where(~held_out()), labels.where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), classifier.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format turns of plain text for training, and digest each conversation as read back from that output."""
     return chat.digest_conversations(chat.format_conversations(turns, chat.text_parts()))
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every text with byte-level BPE, and digest both its ids and the decoded text."""
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every text's byte-level BPE ``ids`` as little-endian 32-bit integers, with digests of them and their decoding."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("coded")).select(
         "doc_id",
         F.expr("length(coded.ids) div 4").alias("n_tokens"),
         F.sha2("coded.ids", 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        "coded.ids",
     )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's BPE tokens, with digests that show whether it survives encoding and decoding."""
-    return token_digests(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return tokenized(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import argparse
 import inspect
 import logging
 import typing
+from collections import defaultdict
 from collections.abc import Sequence
 
 from prodrome.jobs import Job, all_jobs
@@ -28,7 +29,11 @@ def _add_inputs(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--models-dir", help="the models folder of a training job, instead of the released models")
     parser.add_argument("--scope", nargs="+", metavar="DISEASE", help="instead of the catalog's scope diseases")
     parser.add_argument(
-        "--table", action="append", type=_table_and_path, metavar="NAME=PATH", help="read a table from elsewhere"
+        "--table",
+        action="append",
+        type=_table_and_path,
+        metavar="NAME=PATH",
+        help="read a table from elsewhere; repeat a name to read several paths as one table",
     )
 
 
@@ -78,7 +83,10 @@ def parse(arguments: Sequence[str] | None) -> dict:
     """The ``job``, where to ``save`` its result, and its keyword arguments."""
     settings = vars(build_parser().parse_args(arguments))
     if "source" in settings:
-        tables = dict(settings.pop("table") or [])
+        paths = defaultdict(list)
+        for name, path in settings.pop("table") or []:
+            paths[name].append(path)
+        tables = {name: given if len(given) > 1 else given[0] for name, given in paths.items()}
         settings["source"] = Inputs(settings["source"], settings.pop("models_dir"), settings.pop("scope"), tables)
     return settings
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from prodrome.functions.basics import evaluate_once, strings
 from prodrome.functions.text import csv_fields, whole_years
 from prodrome.operators.relational import lookup
+from prodrome.runtime import Keep
 from prodrome.sources.tables import RECORD_FIELDS, TEXT_FIELDS
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
@@ -26,13 +27,14 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 UNREADABLE_AGE = "unreadable_age"
 
 
-def _split() -> Column:
-    return F.substring_index("file_name", "_", 1)
+def split_of(file_name: Column | str = "file_name") -> Column:
+    """The split that a file's name starts with."""
+    return F.substring_index(file_name, "_", 1)
 
 
 def of_split(lines: DataFrame, split: str) -> DataFrame:
     """The lines of the files that belong to a split."""
-    return lines.where(F.col("file_name").startswith(split) & (_split() == split))
+    return lines.where(F.col("file_name").startswith(split) & (split_of() == split))
 
 
 def _marked(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -78,15 +80,18 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return parsed.select(
         *LINE_COLUMNS,
         reason.alias("reason"),
-        _split().alias("data_split"),
+        split_of().alias("data_split"),
         whole_years(field("age")).alias("age"),
         *(field(name).alias(name) for name in TEXT_FIELDS),
     ).withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
-def check_deliveries(lines: DataFrame) -> DataFrame:
-    """``check_lines`` for whole files, in which a line may have been delivered more than once."""
-    return check_lines(lines.select(*LINE_COLUMNS).distinct(), file_headers(lines))
+def check_deliveries(lines: DataFrame, keep: Keep) -> DataFrame:
+    """``check_lines`` for whole files, in which a line may have been delivered more than once.
+
+    ``keep`` stores the headers, which are needed more than once.
+    """
+    return check_lines(lines.select(*LINE_COLUMNS).distinct(), keep(file_headers(lines)))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

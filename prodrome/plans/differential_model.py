@@ -17,34 +17,58 @@ from prodrome.defaults import (
 )
 from prodrome.functions.evidences import predictor_values
 from prodrome.functions.scores import at_least
+from prodrome.models.batches import to_matrix
 from prodrome.models.design import Design
 from prodrome.operators import evaluation, ingest, regression, scoring
 from prodrome.operators.cases import full_cases
 from prodrome.operators.interviews import replay
 from prodrome.operators.relational import unnest
 from prodrome.plans.steps import classifier_cases, trained_questionnaire, training_design
-from prodrome.runtime import in_parallel, small_frame
+from prodrome.runtime import scratch_tables, small_frame
 from prodrome.sources.csv_files import INTERVIEW_LOG, read_csv
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.model_store import MODELS_FOLDER, linear_model
-from prodrome.sources.store import Store, Version, as_json, newest
+from prodrome.sources.store import Store, Version, as_json
 
 _TRUTH = ("patient_id", "pathology", "differential_diagnosis")
+_EQUATIONS = "equations"
 
 
 def store_fit(
     data: Dataset, store: Store, design: Design, equations: np.ndarray, model_name: str, **metadata: object
 ) -> Version:
-    """Solve the normal equations and keep the model as a new version, with what it was fitted on."""
-    weights = regression.solve(data.spark, equations, design, data.conditions, model_name)
+    """Solve the normal equations and keep the model as a new version, with all that a refit needs."""
+    models = store.child(MODELS_FOLDER)
+    sums = small_frame(data.spark, enumerate(equations.tolist()), "row int, sums array<double>")
     described = {
-        "training_source": [data.path("patients")],
+        "training_source": data.paths("patients"),
         "n_patients": int(equations[0, 0]),
         "scaled_predictors": False,
         "predictors": design.inputs,
         "conditions": data.conditions.names,
+        _EQUATIONS: models.write(f"{model_name}/{_EQUATIONS}", sums).number,
     }
-    return store.child(MODELS_FOLDER).write(model_name, weights, **{**described, **metadata})
+    weights = regression.solve(data.spark, equations, design, data.conditions, model_name)
+    return models.write(model_name, weights, **{**described, **metadata})
+
+
+def _fit(data: Dataset, store: Store, model_name: str) -> Version:
+    design = training_design(data)
+    return store_fit(data, store, design, _equations(data, data.records(TRAIN), design), model_name)
+
+
+def _refit(data: Dataset, store: Store, base: Version, model_name: str, deliveries: dict) -> Version:
+    """Add the delivered training records to the stored equations of ``base``, under its predictors."""
+    design = Design.of(data.evidences, base.metadata["predictors"])
+    if (design.inputs, list(data.conditions.names)) != (base.metadata["predictors"], base.metadata["conditions"]):
+        raise ValueError(f"the catalogs have changed since {base.path} was fitted; fit the model anew")
+    stored = store.child(MODELS_FOLDER).read(f"{model_name}/{_EQUATIONS}", base.metadata[_EQUATIONS])
+    with scratch_tables(data.spark) as keep:
+        lines = ingest.check_deliveries(ingest.of_split(data.table("patient_lines"), TRAIN), keep)
+        added = _equations(data, ingest.accepted(lines), design)
+    equations = to_matrix(stored.toArrow().sort_by("row")["sums"], added.shape[1]) + added
+    sources = [*base.metadata["training_source"], *data.paths("patient_lines")]
+    return store_fit(data, store, design, equations, model_name, training_source=sources, refit=deliveries)
 
 
 def _equations(data: Dataset, records: DataFrame, design: Design) -> np.ndarray:
@@ -69,9 +93,7 @@ def fit_differential_model(
     the coefficients as reloaded from the model store.
     """
     data, store = Dataset(spark, source), Store(spark, output_dir)
-    design = training_design(data)
-    store_fit(data, store, design, _equations(data, data.records(TRAIN), design), model_name)
-    stored = store.child(MODELS_FOLDER).read(model_name).select("disease", "feature", "weight", "is_aliased")
+    stored = store.load(_fit(data, store, model_name)).select("disease", "feature", "weight", "is_aliased")
     return stored.toDF("diagnosis", "predictor", "coefficient", "is_aliased")
 
 
@@ -80,16 +102,16 @@ def refit_differential_model(
 ) -> DataFrame:
     """Store the model without and with the delivered training files, and compare both on validation.
 
-    Both versions have the same predictors, so the second only adds the deliveries' cross products to those
-    of the first. Returns each version's root mean square error per condition.
+    The first is the last model that ``fit_differential_model`` left in ``output_dir``, and is fitted if there is
+    none. The second adds the deliveries' cross products to its stored ones, so no old record is read again, and is
+    reused while the deliveries stay the same. Returns each version's root mean square error per condition.
     """
     data, store = Dataset(spark, source), Store(spark, output_dir)
-    design, names = training_design(data), data.conditions.names
-    delivered = ingest.accepted(ingest.check_deliveries(ingest.of_split(data.table("patient_lines"), TRAIN)))
-    old, new = in_parallel(spark, lambda rows: _equations(data, rows, design), [data.records(TRAIN), delivered])
-    first = store_fit(data, store, design, old, model_name)
-    sources = [*first.metadata["training_source"], data.path("patient_lines")]
-    versions = [first, store_fit(data, store, design, old + new, model_name, training_source=sources)]
+    stored = [fit for fit in store.child(MODELS_FOLDER).history(model_name) if _EQUATIONS in fit.metadata]
+    base = next((fit for fit in stored if "refit" not in fit.metadata), None) or _fit(data, store, model_name)
+    deliveries = {"base": base.number, **data.origin("patient_lines")}
+    refit = next((fit for fit in stored if fit.metadata.get("refit") == deliveries), None)
+    versions, names = [base, refit or _refit(data, store, base, model_name, deliveries)], data.conditions.names
 
     models = {fit.number: linear_model(store.load(fit), data.evidences, logistic=False) for fit in versions}
     validate = regression.cases_with_outcome(data.records(VALIDATE), data.evidences, data.conditions)
@@ -158,6 +180,7 @@ def evaluate_adaptive_differential(
     output_dir: str | None = None,
     *,
     log_csv: str | None = None,
+    quoted_line_breaks: bool = False,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
     pathology: str | None = None,
@@ -168,7 +191,10 @@ def evaluate_adaptive_differential(
     ``questionnaire_log``. Results are stored apart from those of the full run.
     """
     data, store = Dataset(spark, source), Store(spark, output_dir).child(QUESTIONNAIRE_RUN)
-    log = read_csv(spark, newest(spark, log_csv), INTERVIEW_LOG) if log_csv else data.table("questionnaire_log")
+    if log_csv:
+        log = read_csv(spark, log_csv, INTERVIEW_LOG, quoted_line_breaks=quoted_line_breaks)
+    else:
+        log = data.table("questionnaire_log")
     confirmed = log.select("patient_id", F.col("binary_evidences").alias("evidences"))
     cases = full_cases(data.records().drop("evidences").join(confirmed, "patient_id"), data.evidences, *_TRUTH)
     predicted = _predicted(data, cases, model_name, pathology).withColumn("run_name", F.lit(QUESTIONNAIRE_RUN))

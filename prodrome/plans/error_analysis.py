@@ -21,7 +21,7 @@ from prodrome.plans.steps import known_interviews
 from prodrome.runtime import materialize
 from prodrome.sources.csv_files import PREDICTIONS, read_csv
 from prodrome.sources.dataset import Dataset, Source
-from prodrome.sources.store import Output, Store, as_csv, as_json, newest
+from prodrome.sources.store import Output, Store, as_csv, as_json
 
 RUN_KEYS = ("model_name", "run_name")
 
@@ -80,6 +80,7 @@ def confusion_edges(
     output_dir: str | None = None,
     *,
     predictions_csv: str | None = None,
+    quoted_line_breaks: bool = False,
     threshold: float = POSITIVE_THRESHOLD,
 ) -> DataFrame:
     """Build the weighted graph of which disease is mistaken for which when all evidence is known.
@@ -88,7 +89,7 @@ def confusion_edges(
     ``evaluate_single_diagnosis``. Without it, the full run of ``saved_scores`` is used.
     """
     if predictions_csv:
-        sheets = read_csv(spark, newest(spark, predictions_csv), PREDICTIONS)
+        sheets = read_csv(spark, predictions_csv, PREDICTIONS, quoted_line_breaks=quoted_line_breaks)
         verdicts = sheets.withColumn("run_name", F.lit(FULL_RUN))
     else:
         verdicts = _verdicts(Dataset(spark, source), threshold).where(F.col("run_name") == FULL_RUN)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.defaults import TEST, TRAIN, VALIDATE
 from prodrome.operators import ingest
 from prodrome.operators.numbering import number_rows
 from prodrome.operators.relational import stacked
-from prodrome.runtime import materialize
+from prodrome.runtime import Keep, scratch_tables
 from prodrome.sources import catalogs
 from prodrome.sources.dataset import Dataset, Source
-from prodrome.sources.files import Files
+from prodrome.sources.files import Files, TemporaryFolder
 from prodrome.sources.patient_files import read_lines
 from prodrome.sources.store import Output, Store, as_table
 from prodrome.sources.tables import RECORD_FIELDS, table_path
@@ -22,19 +23,22 @@ from prodrome.sources.tables import RECORD_FIELDS, table_path
 _LINE_KEY = ["file_name", "line_no"]
 
 
-def _accept(lines: DataFrame, store: Store) -> DataFrame:
+def _accept(lines: DataFrame, store: Store, keep: Keep) -> DataFrame:
     """Quarantine the bad lines and return the records of the others."""
-    checked = materialize(ingest.check_deliveries(lines))
+    checked = keep(ingest.check_deliveries(lines, keep))
     store.write("quarantine", ingest.rejected(checked))
     return ingest.accepted(checked)
 
 
-def _publish_patients(lines: Callable[[], DataFrame], store: Store, refresh: bool) -> DataFrame:
-    def build() -> Output:
-        numbered = number_rows(_accept(lines(), store), "patient_no", _LINE_KEY, within=["data_split"])
-        return as_table(numbered.select(*_LINE_KEY, "data_split", "patient_no", *RECORD_FIELDS), "data_split")
+def _publish_patients(lines: Callable[[Keep], DataFrame], split: Column, store: Store, refresh: bool) -> DataFrame:
+    with scratch_tables(store.spark) as keep:
 
-    return store.stored_or_built("patients", build, refresh)
+        def build() -> Output:
+            records = _accept(lines(keep), store, keep).withColumn("data_split", split)
+            numbered = number_rows(records, "patient_no", _LINE_KEY, within=["data_split"])
+            return as_table(numbered.select(*_LINE_KEY, "data_split", "patient_no", *RECORD_FIELDS), "data_split")
+
+        return store.stored_or_built("patients", build, refresh)
 
 
 def ingest_patient_files(
@@ -46,14 +50,19 @@ def ingest_patient_files(
     with a wrong header, and any line with broken quoting, a wrong field count or an unreadable age, goes to
     ``quarantine`` with its reason. An already published table is reused unless ``refresh`` is set.
     """
-    return _publish_patients(lambda: Dataset(spark, source).table("patient_lines"), Store(spark, output_dir), refresh)
+    data, store = Dataset(spark, source), Store(spark, output_dir)
+    return _publish_patients(lambda _: data.table("patient_lines"), ingest.split_of(), store, refresh)
 
 
 def ingest_patient_folder(
     spark: SparkSession, files_dir: str, output_dir: str | None = None, *, refresh: bool = False
 ) -> DataFrame:
-    """Validate a folder of patient CSV files and publish them, by the rules of ``ingest_patient_files``."""
-    return _publish_patients(lambda: read_lines(spark, files_dir), Store(spark, output_dir), refresh)
+    """Validate a folder of patient CSV files and publish them, by the rules of ``ingest_patient_files``.
+
+    Files in sub-folders count too. Such a file is named by its path from the folder, and its base name gives the split.
+    """
+    split = ingest.split_of(F.substring_index("file_name", "/", -1))
+    return _publish_patients(partial(read_lines, spark, files_dir), split, Store(spark, output_dir), refresh)
 
 
 def load_evidence_catalog(
@@ -103,25 +112,23 @@ def import_release(
     """Start a new data folder from a release: the patient CSV files of three splits and two JSON catalogs.
 
     Patients are numbered once, here, and every later job matches them by that id instead of by position.
-    Tables that already exist are never replaced. Returns the new ``patients`` table.
+    Tables that already exist are never replaced. The new ones take their places only once all three are written,
+    so an import that failed can simply be run again. Returns the new ``patients`` table.
     """
     if existing := Files(spark, data_dir).names(data_dir, "{patients,evidence_catalog,condition_catalog}.parquet"):
         raise FileExistsError(f"{data_dir} already holds {sorted(existing)}")
-    deliveries = [
-        read_lines(spark, path).withColumn("file_name", F.concat(F.lit(f"{split}_"), "file_name"))
-        for split, path in {TRAIN: train_csv, VALIDATE: validate_csv, TEST: test_csv}.items()
-    ]
-    records = _accept(stacked(deliveries), Store(spark, data_dir))
     no_vector = F.lit(None).cast("array<float>")
-    tables = {
-        "evidence_catalog": catalogs.read_evidence_json(spark, evidences_json).withColumn(
-            "question_vector", no_vector
-        ),
-        "condition_catalog": catalogs.read_condition_json(spark, conditions_json, scope),
-        "patients": number_rows(records, "patient_id", _LINE_KEY).select(
-            "patient_id", "data_split", *RECORD_FIELDS
-        ),
-    }
-    for name, table in tables.items():
-        table.write.parquet(table_path(data_dir, name))
+    evidences = catalogs.read_evidence_json(spark, evidences_json).withColumn("question_vector", no_vector)
+    conditions = catalogs.read_condition_json(spark, conditions_json, scope)
+    with TemporaryFolder(spark, data_dir) as draft, scratch_tables(spark) as keep:
+        evidences.write.parquet(table_path(draft.path, "evidence_catalog"))
+        conditions.write.parquet(table_path(draft.path, "condition_catalog"))
+        deliveries = [
+            read_lines(spark, path, keep).withColumn("file_name", F.concat(F.lit(f"{split}_"), "file_name"))
+            for split, path in {TRAIN: train_csv, VALIDATE: validate_csv, TEST: test_csv}.items()
+        ]
+        patients = number_rows(_accept(stacked(deliveries), Store(spark, data_dir), keep), "patient_id", _LINE_KEY)
+        patients.select("patient_id", "data_split", *RECORD_FIELDS).write.parquet(table_path(draft.path, "patients"))
+        for name in ("evidence_catalog", "condition_catalog", "patients"):
+            draft.move(table_path(draft.path, name), table_path(data_dir, name))
     return Dataset(spark, data_dir).patients()

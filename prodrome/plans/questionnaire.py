@@ -21,13 +21,13 @@ from prodrome.models.questions import QuestionIndex
 from prodrome.operators import ingest, interviews, rates
 from prodrome.operators.relational import unnest, with_question
 from prodrome.plans.steps import classifier_cases, known_interviews, trained_questionnaire, training_rates
-from prodrome.runtime import materialize, spread
+from prodrome.runtime import scratch_tables, spread
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.stages import Stages
 from prodrome.sources.store import Output, Store, as_csv, as_json
 from prodrome.sources.tables import RATES
 
-_MERGED_FILES = "merged_files"
+_MERGED_LINES = "merged_lines"
 
 
 def replayed_patients(data: Dataset, questionnaire: QuestionIndex, budget: int) -> DataFrame:
@@ -54,28 +54,28 @@ def build_evidence_rates(spark: SparkSession, source: Source, output_dir: str |
 def refresh_evidence_rates(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge newly delivered training files into the stored rates, and show each rate before and after.
 
-    "Before" is the last build from the patients; one is made if ``output_dir`` has none. The new rates name
-    the list of files that they include and are written after it, so no file is counted twice or lost,
-    wherever a run stops.
+    "Before" is the last build from the patients; one is made if ``output_dir`` has none. Each refresh lists the
+    lines that it merges, and the new rates name all such lists and are written last. So no line is counted twice
+    or lost, wherever a run stops and in however many parts a file arrives.
     """
-    data, store = Dataset(spark, source), Store(spark, output_dir)
+    data, store, line = Dataset(spark, source), Store(spark, output_dir), ["file_name", "line_no"]
     current = store.find(RATES) or store.write(RATES, rates.rate_vectors(training_rates(data)))
-    built = current.metadata.get("built", current.number)
-
-    lines = ingest.of_split(data.table("patient_lines"), TRAIN)
-    merged = lines.select("file_name").limit(0)
-    if _MERGED_FILES in current.metadata:
-        merged = store.read(_MERGED_FILES, current.metadata[_MERGED_FILES])
-        lines = ingest.outside_files(lines, merged)
-    records = materialize(ingest.accepted(ingest.check_deliveries(lines)).select("file_name", "pathology", "evidences"))
-
-    files = store.write(_MERGED_FILES, merged.unionByName(records.select("file_name").distinct()))
-    counts = rates.add_counts(
-        rates.counts_behind(rates.rate_rows(store.load(current))),
-        rates.evidence_counts(records, data.evidences, data.conditions),
-    )
-    vectors = rates.rate_vectors(rates.evidence_rates(counts, data.evidences))
-    after = rates.rate_rows(store.publish(RATES, vectors, built=built, merged_files=files.number))
+    built, lists = current.metadata.get("built", current.number), current.metadata.get(_MERGED_LINES, [])
+
+    with scratch_tables(spark) as keep:
+        lines = ingest.of_split(data.table("patient_lines"), TRAIN)
+        unmerged = lines.select(*ingest.LINE_COLUMNS).distinct()
+        if lists:
+            unmerged = unmerged.join(store.read_parts(_MERGED_LINES, lists), line, "left_anti")
+        checked = ingest.check_lines(unmerged, keep(ingest.file_headers(lines)))
+        records = keep(ingest.accepted(checked).select(*line, "pathology", "evidences"))
+        listed = store.write(_MERGED_LINES, records.select(line))
+        counts = rates.add_counts(
+            rates.counts_behind(rates.rate_rows(store.load(current))),
+            rates.evidence_counts(records, data.evidences, data.conditions),
+        )
+        vectors = rates.rate_vectors(rates.evidence_rates(counts, data.evidences))
+        after = rates.rate_rows(store.publish(RATES, vectors, built=built, merged_lines=[*lists, listed.number]))
 
     keys = ["evidence", "pathology"]
     before = rates.rate_rows(store.read(RATES, built)).select(

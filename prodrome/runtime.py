@@ -57,11 +57,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a function like ``materialize`` whose tables go when the ``with`` block ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    try:
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
         yield lambda rows: _stored_at(f"{folder.path}/{uuid.uuid4().hex}", rows)
-    finally:
-        folder.remove()
 
 
 def _stored_at(path: str, rows: DataFrame) -> DataFrame:

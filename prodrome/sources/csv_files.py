@@ -11,50 +11,39 @@ from pyspark.sql.types import StructType
 
 from prodrome.functions.basics import column_named
 from prodrome.runtime import small_frame
+from prodrome.sources.store import CSV_DIALECT, CSV_WITH_LINE_BREAKS, stored_version
 
 PROTOTYPES = "edit_id bigint, patient_id bigint, age double, sex string, evidences string"
 INTERVIEW_LOG = "patient_id bigint, initial_evidence string, binary_evidences string"
 PREDICTIONS = "model_name string, patient_id bigint, label string, diagnosis string, is_matched boolean"
 
-LARGE_FILE_BYTES = 128 * 1024 * 1024
 
-# RFC 4180 with a header, for reading and writing alike. Spark's own defaults escape with a backslash and trim.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
-def _can_be_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is worth reading in blocks, and no quoted field holds a line break that forbids it."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
-
-
-def _spelling(name: str) -> str:
-    return name.replace("_", "").lower()
-
-
-def read_csv(spark: SparkSession, path: str, schema: str, optional: Collection[str] = ()) -> DataFrame:
-    """Read the columns of ``schema`` from a CSV file or folder by header name, with the declared types.
+def read_csv(
+    spark: SparkSession, path: str, schema: str, optional: Collection[str] = (), quoted_line_breaks: bool = False
+) -> DataFrame:
+    """Read the columns of ``schema`` by header name from a CSV file, a folder or a stored report, with their types.
 
     Case and underscores in the header don't matter, and other columns, such as a row index, are dropped. A
     missing column that isn't ``optional``, a value that doesn't fit its type, or a file with another header
-    fails the job. Large files are read in blocks, unless a quoted field holds a line break.
+    fails the job. Line ends may be mixed, and blank lines are skipped.
+
+    Every line is a record, so a file of any size is read in blocks, and a line with an unclosed quote is refused.
+    With ``quoted_line_breaks`` a record may span lines, and each file takes one task. Stored reports, whose files
+    are small, are always read so.
     """
-    options = {**CSV_OPTIONS, "multiLine": not _can_be_split(spark, path), "enforceSchema": False}
+    report = stored_version(spark, path)
+    whole_files = quoted_line_breaks or report is not None
+    if not whole_files:
+        _refuse_open_quotes(spark, path)
+    reader = spark.read.options(**(CSV_WITH_LINE_BREAKS if whole_files else CSV_DIALECT), enforceSchema=False)
     try:
-        text = spark.read.options(**options).csv(path)
+        text = reader.csv(report.path if report else path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return small_frame(spark, [], schema)
+    if whole_files and not report:
+        text = _without_stray_ends(text)
     found = {_spelling(name): F.lit(None) for name in optional}
     found |= {_spelling(name): column_named(name) for name in text.columns}
     fields = StructType.fromDDL(schema)
@@ -63,7 +52,24 @@ def read_csv(spark: SparkSession, path: str, schema: str, optional: Collection[s
     return text.select([found[_spelling(field.name)].cast(field.dataType).alias(field.name) for field in fields])
 
 
-def read_prototypes(spark: SparkSession, path: str) -> DataFrame:
+def read_prototypes(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
     """The predictors of hand-made patients. Without an ``edit_id``, the patient id identifies each."""
-    rows = read_csv(spark, path, PROTOTYPES, optional=["edit_id"])
+    rows = read_csv(spark, path, PROTOTYPES, ["edit_id"], quoted_line_breaks)
     return rows.withColumn("edit_id", F.coalesce("edit_id", "patient_id"))
+
+
+def _refuse_open_quotes(spark: SparkSession, path: str) -> None:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    if line := spark.read.text(path).where(quotes % 2 == 1).select("_metadata.file_path").first():
+        raise ValueError(f"{line.file_path} has a line with an unclosed quote; if that is meant, set quoted_line_breaks")
+
+
+def _without_stray_ends(text: DataFrame) -> DataFrame:
+    """Drop what only the reader of whole files leaves in: the CR of a CRLF, and blank lines."""
+    cells = [F.nullif(F.regexp_replace(column_named(name), r"\r\z", ""), F.lit("")) for name in text.columns]
+    is_blank = F.concat_ws("", *cells).rlike(r"\A\s*\z")
+    return text.where(~is_blank).select(cells).toDF(*text.columns)
+
+
+def _spelling(name: str) -> str:
+    return name.removesuffix("\r").replace("_", "").lower()

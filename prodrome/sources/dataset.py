@@ -13,12 +13,12 @@ from prodrome.defaults import COMPOSITION, FAMILIES
 from prodrome.models import Model
 from prodrome.models.catalogs import BINARY, ConditionCatalog, EvidenceCatalog
 from prodrome.models.linear import LinearModel
-from prodrome.runtime import spread
-from prodrome.sources.catalogs import collect_conditions, collect_evidences
-from prodrome.sources.files import Files
+from prodrome.runtime import collect_bounded, spread
+from prodrome.sources.catalogs import MAX_CATALOG_ROWS, collect_conditions, collect_evidences
+from prodrome.sources.files import Files, fingerprint
 from prodrome.sources.model_store import Models, ModelStore, ReleasedModels
 from prodrome.sources.store import Store, newest
-from prodrome.sources.tables import SCHEMAS, read_table, stream_table, table_path
+from prodrome.sources.tables import SAMPLE, SCHEMAS, read_table, stream_table, table_path
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,14 @@ class Inputs:
     ``models_dir`` is the ``models`` folder of a training job, instead of the released models. ``scope``
     replaces the catalog's choice of the diseases that get a classifier. ``tables`` maps table names to other
     Parquet paths or to tables that a job stored, which is how one job's output becomes another's input.
+    Several paths, such as the verdicts of two runs, are read as one table. A table ``sampled_patients``
+    takes the place of the split that it was drawn from.
     """
 
     data_dir: str
     models_dir: str | None = None
     scope: Sequence[str] | None = None
-    tables: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if unknown := set(self.tables).difference(SCHEMAS):
@@ -55,22 +57,33 @@ class Dataset:
         self.spark = spark
         self.inputs = Inputs.of(source)
 
-    def path(self, name: str) -> str:
+    def paths(self, name: str) -> list[str]:
         """Where a table is read from; of a stored table, that is the newest version."""
-        if name in self.inputs.tables:
-            return newest(self.spark, self.inputs.tables[name])
-        return table_path(self.inputs.data_dir, name)
+        given = self.inputs.tables.get(name)
+        if given is None:
+            return [table_path(self.inputs.data_dir, name)]
+        return [newest(self.spark, path) for path in (given if isinstance(given, list | tuple) else [given])]
 
-    def origin(self, *names: str) -> list[str]:
-        """The paths of the catalogs, the named tables and all replaced ones, to record what a result was made from."""
+    def origin(self, *names: str) -> dict:
+        """What a result was made from: the paths and file fingerprint of the catalogs and the named and given tables."""
         used = {"evidence_catalog", "condition_catalog", *names, *self.inputs.tables}
-        return [self.path(name) for name in sorted(used)]
+        paths = [path for name in sorted(used) for path in self.paths(name)]
+        return {"paths": paths, "files": fingerprint(self.spark, paths)}
+
+    def model_origin(self) -> dict:
+        """The ``origin`` of the stored models."""
+        if folder := self.inputs.models_dir:
+            return {"paths": [folder], "files": fingerprint(self.spark, [folder])}
+        return self.origin("model_weights", "model_trees")
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, name, self.path(name))
+        return read_table(self.spark, name, *self.paths(name))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        return stream_table(self.spark, name, self.path(name), files_per_batch)
+        path, *others = self.paths(name)
+        if others:
+            raise ValueError(f"a stream reads {name} from one folder")
+        return stream_table(self.spark, name, path, files_per_batch)
 
     def spread(self, name: str, key: str = "patient_id") -> DataFrame:
         """A table laid out for costly work on each row."""
@@ -78,8 +91,7 @@ class Dataset:
 
     def patients(self, split: str | None = None) -> DataFrame:
         """The patients of one split, or all."""
-        patients = self.table("patients")
-        return patients if split is None else patients.where(F.col("data_split") == split)
+        return self._patients if split is None else self._patients.where(F.col("data_split") == split)
 
     def records(self, split: str | None = None) -> DataFrame:
         """The same rows as ``patients``, laid out for jobs that unpack their lists."""
@@ -93,6 +105,14 @@ class Dataset:
         """The catalog rows of the yes-or-no questions."""
         return self.table("evidence_catalog").where(F.col("data_type") == BINARY)
 
+    @cached_property
+    def _patients(self) -> DataFrame:
+        if SAMPLE not in self.inputs.tables:
+            return self.table("patients")
+        sample = self.table(SAMPLE)
+        splits = collect_bounded(sample.select("data_split").distinct(), MAX_CATALOG_ROWS, "the list of sampled splits")
+        return self.table("patients").where(~F.col("data_split").isin(splits["data_split"].to_pylist())).union(sample)
+
     @cached_property
     def evidences(self) -> EvidenceCatalog:
         return collect_evidences(self.table("evidence_catalog"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Files:
@@ -29,6 +31,11 @@ class Files:
         if not self._system.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not create {target}")
+
     def names(self, folder: str, pattern: str) -> list[str]:
         """The names in a folder that match a glob pattern; none if the folder doesn't exist."""
         if not self.exists(folder):
@@ -45,18 +52,16 @@ class Files:
 
     def create(self, path: str, content: bytes) -> None:
         """Write a new small file that appears whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+        stream = self._system.create(self._path(f"{path}.draft"), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self.move(f"{path}.draft", path)
 
 
 class TemporaryFolder(Files):
-    """A new folder with a random name below ``parent``. It goes when the application ends, or earlier on request."""
+    """A new folder with a random name below ``parent``. It goes with the application or its ``with`` block."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)
@@ -65,6 +70,15 @@ class TemporaryFolder(Files):
         self.make_folder(self.path)
         self._system.deleteOnExit(self._made)
 
-    def remove(self) -> None:
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
         self._system.delete(self._made, True)
         self._system.cancelDeleteOnExit(self._made)
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and modification times of all data files below ``paths``. None is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return "{}-{}".format(*files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())

@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from urllib.parse import urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prodrome.runtime import materialize
+from prodrome.runtime import Keep, materialize
+from prodrome.sources.files import Files
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, or of a folder's files, as file_name, line_no from 1 and line_text.
+def read_lines(spark: SparkSession, path: str, keep: Keep = materialize) -> DataFrame:
+    """The lines of a file, or of all files below a folder, as file_name, line_no from 1 and line_text.
 
-    Large files are read in blocks. A line's number is its place in its block plus the sizes of the file's
-    earlier blocks. The blocks are materialized so that counting and numbering see the same ones.
+    A file's name is its path from that folder. Large files are read in blocks. A line's number is its place in
+    its block plus the sizes of the file's earlier blocks. ``keep`` stores the blocks, so that counting and
+    numbering see the same ones.
     """
-    lines = materialize(
-        spark.read.text(path).select(
-            "_metadata.file_name",
+    lines = keep(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
     )
-    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last")).alias("shift"))
-    numbered = lines.join(shifts, ["file_name", "block"])
+    blocks = lines.groupBy("file_path", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("block"))
+    shifts = blocks.withColumns({"file_name": _relative_name(spark, path), "shift": last_line_no - F.col("last")})
+    numbered = lines.join(shifts, ["file_path", "block"])
     return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
+
+
+def _relative_name(spark: SparkSession, path: str) -> Column:
+    """``file_path`` from the folder ``path``, or from the folder in which the file or pattern ``path`` starts."""
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", path) or "."
+    files = Files(spark, fixed)
+    depth = len(re.findall("[^/]+", urlsplit(files.uri(fixed)).path)) - files.is_file(fixed)
+    below = F.regexp_replace("file_path", rf"^[^/]*(//[^/]*)?/([^/]+/){{{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))

@@ -12,7 +12,7 @@ import json
 import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +20,22 @@ from pyspark.sql.types import StructType
 
 from prodrome.functions.basics import column_named
 from prodrome.runtime import in_parallel, scratch_path
-from prodrome.sources.csv_files import CSV_OPTIONS
 from prodrome.sources.files import Files
 
 logger = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": CSV_OPTIONS}
+# RFC 4180 with a header, for reading and writing alike. Spark's own defaults escape with a backslash and trim.
+CSV_DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A file whose fields may hold line breaks can't be split. Left to guess its line ends, Spark trusts the first.
+CSV_WITH_LINE_BREAKS = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n"}
+
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"ignoreNullFields": "false"},
+    "csv": {**CSV_WITH_LINE_BREAKS, "maxRecordsPerFile": "500000"},
+}
 
 
 class Output(NamedTuple):
@@ -49,7 +57,7 @@ def as_json(rows: DataFrame, *partition_by: str) -> Output:
 
 
 def as_csv(rows: DataFrame, *partition_by: str) -> Output:
-    """A report of CSV files with a header."""
+    """A report of CSV files with a header, each small enough for one task to read."""
     return Output(rows, partition_by, "csv")
 
 
@@ -78,9 +86,8 @@ class Store:
     def history(self, name: str) -> Iterator[Version]:
         """The finished versions of ``name``, newest first."""
         for number in sorted(self._numbers(name), reverse=True):
-            path = self._path(name, number)
-            if self._files.exists(f"{path}/{MANIFEST}"):
-                yield Version(number, path, **json.loads(self._files.read(f"{path}/{MANIFEST}")))
+            if self._files.exists(f"{self._path(name, number)}/{MANIFEST}"):
+                yield self._version(name, number)
 
     def find(self, name: str, number: int | None = None) -> Version | None:
         """A finished version by number, or the newest; ``None`` if there is none."""
@@ -94,6 +101,11 @@ class Store:
             raise FileNotFoundError(f"{self.root} holds no finished {wanted} of {name}")
         return self.load(version)
 
+    def read_parts(self, name: str, numbers: Sequence[int]) -> DataFrame:
+        """The rows of finished versions that have the same layout, for the price of reading one manifest."""
+        last = self._version(name, numbers[-1])
+        return self.load(*(replace(last, number=number, path=self._path(name, number)) for number in numbers))
+
     def load(self, version: Version, *more: Version) -> DataFrame:
         """The rows of one version, or of several that have the same layout."""
         schema, file_format = StructType.fromJson(version.layout["schema"]), version.layout["format"]
@@ -142,13 +154,22 @@ class Store:
     def _path(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/v{number:06d}"
 
+    def _version(self, name: str, number: int) -> Version:
+        path = self._path(name, number)
+        return Version(number, path, **json.loads(self._files.read(f"{path}/{MANIFEST}")))
+
     def _numbers(self, name: str) -> list[int]:
         folders = self._files.names(f"{self.root}/{name}", "v*")
         return [int(folder[1:]) for folder in folders if re.fullmatch(r"v[0-9]+", folder)]
 
 
+def stored_version(spark: SparkSession, path: str) -> Version | None:
+    """The newest version if ``path`` is a stored output."""
+    root, _, name = str(path).rstrip("/").rpartition("/")
+    return Store(spark, root or ".").find(name)
+
+
 def newest(spark: SparkSession, path: str) -> str:
     """The folder of the newest version if ``path`` is a stored output; any other path as it is."""
-    root, _, name = str(path).rstrip("/").rpartition("/")
-    version = Store(spark, root or ".").find(name)
+    version = stored_version(spark, path)
     return version.path if version else str(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.functions.scores import SCORE_LIST
@@ -11,9 +13,10 @@ from prodrome.sources.files import Files
 TEXT_FIELDS = ("sex", "pathology", "evidences", "initial_evidence", "differential_diagnosis")
 RECORD_FIELDS = ("age", *TEXT_FIELDS)
 
-RATES, COEFFICIENTS = "evidence_rates", "standardized_coefficients"
+RATES, COEFFICIENTS, SAMPLE = "evidence_rates", "standardized_coefficients", "sampled_patients"
 
 _TEXTS = ", ".join(f"{field} string" for field in TEXT_FIELDS)
+_PATIENTS = f"patient_id bigint, data_split string, age int, {_TEXTS}"
 
 SCHEMAS = {
     "evidence_catalog": (
@@ -24,7 +27,8 @@ SCHEMAS = {
         "condition_name string, icd10_id string, symptoms string, antecedents string, severity int, "
         "in_scope boolean"
     ),
-    "patients": f"patient_id bigint, data_split string, age int, {_TEXTS}",
+    "patients": _PATIENTS,
+    SAMPLE: _PATIENTS,
     "differential_entries": "patient_id bigint, diagnosis string, score double",
     "patient_lines": "file_name string, line_no bigint, line_text string, delivered_at timestamp",
     "prototype_edits": f"edit_id bigint, patient_id bigint, age double, {_TEXTS}, edited_at timestamp",
@@ -57,9 +61,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+def read_table(spark: SparkSession, name: str, *paths: str) -> DataFrame:
     """A table with its declared schema, which also spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return reduce(DataFrame.union, map(spark.read.schema(SCHEMAS[name]).parquet, paths))
 
 
 def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int) -> DataFrame:

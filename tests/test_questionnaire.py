@@ -95,7 +95,9 @@ def test_the_sweep_equals_a_separate_run_per_budget(spark, clinic_dir, output_di
 
 def test_deliveries_count_once_whatever_their_order_and_wherever_a_refresh_stops(spark, tmp_path, output_dir):
     lines = clinic.tables()["patient_lines"]
-    data_dir = clinic.write_folder(tmp_path, patient_lines=[row for row in lines if row["file_name"].endswith("2")])
+    # One file arrives whole, and the others only with their first lines.
+    early = [row for row in lines if row["file_name"].endswith("2") or row["line_no"] < 20]
+    data_dir = clinic.write_folder(tmp_path, patient_lines=early)
     questionnaire.build_evidence_rates(spark, data_dir, output_dir)
     questionnaire.refresh_evidence_rates(spark, data_dir, output_dir)
     clinic.write_folder(tmp_path)

@@ -1,11 +1,13 @@
 """The output store, resumable stages, CSV exchange and scratch space."""
 
+from itertools import cycle
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from prodrome.runtime import collect_bounded, materialize, shared_folder, small_frame
+from prodrome.runtime import collect_bounded, materialize, scratch_tables, shared_folder, small_frame
 from prodrome.sources.csv_files import read_csv
 from prodrome.sources.stages import Stages
 from prodrome.sources.store import Store, as_csv, as_json, as_table
@@ -78,19 +80,28 @@ def test_a_stopped_refresh_leaves_no_stale_later_stage(spark, output_dir):
 def test_csv_files_keep_awkward_text(spark, output_dir):
     schema = "id bigint, age double, text string"
     table = small_frame(spark, [(1, 0.5, ' say "a, b"\\ '), (2, float("nan"), "two\nlines é"), (3, None, None)], schema)
-    written = Store(spark, output_dir).write("sheet", as_csv(table.select(F.lit(0).alias("index"), "*")))
-    assert_same_rows(read_csv(spark, written.path, schema), table)
+    Store(spark, output_dir).write("sheet", as_csv(table.select(F.lit(0).alias("index"), "*")))
+    assert_same_rows(read_csv(spark, f"{output_dir}/sheet", schema), table)
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('say ""a, b""', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_records_span_lines(spark, tmp_path, monkeypatch, text, is_split):
-    (tmp_path / "notes.csv").write_text("id,text\n" + "".join(f'{number},"{text}"\n' for number in range(1000)))
-    monkeypatch.setattr("prodrome.sources.csv_files.LARGE_FILE_BYTES", 2000)
+@pytest.mark.parametrize("ends", [["\n"], ["\r\n"], ["\r\n", "\n"], ["\n", "\r\n", "\n\n", "\r\n  \r\n"]])
+@pytest.mark.parametrize(("size", "quoted_line_breaks"), [(5, False), (1000, False), (1000, True)])
+def test_line_ends_and_blank_lines_change_no_csv_row_at_any_size(spark, tmp_path, ends, size, quoted_line_breaks):
+    cells = {'"say ""a, b"""': 'say "a, b"', " plain ": " plain ", "": None}
+    lines = ["id,text", *(f"{number},{cell}" for number, cell in zip(range(size), cycle(cells)))]
+    (tmp_path / "notes.csv").write_bytes("".join(map(str.__add__, lines, cycle(ends))).encode())
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        table = read_csv(spark, str(tmp_path), "id int, text string")
+        table = read_csv(spark, str(tmp_path), "id int, text string", quoted_line_breaks=quoted_line_breaks)
         rows = table.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(row[:2] for row in rows) == [(number, text.replace('""', '"')) for number in range(1000)]
-    assert (len({row.task for row in rows}) > 1) == is_split
+    assert sorted(row[:2] for row in rows) == list(zip(range(size), cycle(cells.values())))
+    assert (len({row.task for row in rows}) > 1) == (size > 5 and not quoted_line_breaks)
+
+
+def test_a_record_that_spans_lines_is_refused_unless_it_is_expected(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'id,text\n1,"two\r\nlines"\n')
+    with pytest.raises(ValueError, match="quoted_line_breaks"):
+        read_csv(spark, str(tmp_path), "id int, text string")
+    assert read_csv(spark, str(tmp_path), "id int, text string", quoted_line_breaks=True).collect() == [(1, "two\r\nlines")]
 
 
 def test_a_csv_value_of_the_wrong_type_fails_the_job(spark, tmp_path):
@@ -104,6 +115,15 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scoped_scratch_tables_go_with_their_block_even_after_a_failure(spark):
+    with pytest.raises(KeyError), scratch_tables(spark) as keep:
+        scoped = keep(spark.range(3))
+        lasting, folder = materialize(scoped), Path(scoped.inputFiles()[0].removeprefix("file:")).parent
+        assert folder.exists()
+        raise KeyError
+    assert not folder.parent.exists() and lasting.count() == 3
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +15,6 @@ from prodrome.functions.scores import round_half_even
 from prodrome.models.trees import TreeModel
 from prodrome.operators.cases import CASE_COLUMNS
 from prodrome.operators.relational import unnest, with_place
-from prodrome.operators.sampling import ClassCounts
 
 _CONTRIBUTIONS = "array<struct<feature: string, contribution: double>>"
 
@@ -59,24 +58,42 @@ def _present_features() -> Column:
     return F.concat(person, F.transform("findings", lambda code: entry(code, F.lit(1.0))))
 
 
-def standardized_weights(weights: DataFrame, train: DataFrame, counts: ClassCounts, top: int = TOP_N) -> DataFrame:
+def feature_sums(cases: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """Per pathology and feature: the cases that have it as ``n_with``, and the ``total`` and ``squares`` of its values.
+
+    Pathologies other than ``conditions`` are null. Every case has an age, so that row counts the cases.
+    """
+    known = F.when(F.col("pathology").isin(list(conditions)), F.col("pathology")).alias("pathology")
+    listed = cases.select(known, "age", "sex", F.concat(strings([AGE, SEX]), "findings").alias("features"))
+    rows = listed.select("*", F.posexplode_outer("features").alias("place", "feature"))
+    value = F.when(F.col("place") == 0, F.col("age")).when(F.col("place") == 1, F.col("sex")).otherwise(1.0)
+    return rows.groupBy("pathology", "feature").agg(
+        F.count("*").alias("n_with"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")
+    )
+
+
+def standardized_weights(weights: DataFrame, sums: pa.Table, top: int = TOP_N) -> DataFrame:
     """Logistic weights as ``importance``: weight times the label's deviation over the feature's.
 
-    The deviations are those of the unbalanced ``train`` cases: the feature's as a sample, the label's as a
-    population. ``is_top`` marks the positive ones among a disease's ``top`` highest.
+    The deviations come from the ``feature_sums`` of the unbalanced training cases: the feature's as a sample, the
+    label's as a population. ``is_top`` marks the positive ones among a disease's ``top`` highest.
     """
-    total = counts.total
-    value, present = F.col("feature_value"), F.count("*")
-    # Only present features are listed; the spread that the zeros of all other cases add is known from counts.
-    squares = present * (F.var_pop(value) + F.avg(value) ** 2 * (total - present) / max(total, 1))
-    spreads = unnest(train, _present_features()).groupBy("feature").agg(squares.alias("squares"))
-    label_sds = {name: math.sqrt(n * (total - n)) / total for name, n in counts.positives.items() if total}
-
-    joined = weights.where(F.col("feature") != INTERCEPT).join(spreads, "feature", "left")
-    deviations = joined.withColumns(
+    sizes = {row["pathology"]: row["n_with"] for row in sums.filter(pc.field("feature") == AGE).to_pylist()}
+    size = sum(sizes.values())
+    label_squares = {name: count - count / size * count for name, count in sizes.items() if name is not None}
+    feature_squares = {
+        row["feature"]: max(row["squares_sum"] - row["total_sum"] / size * row["total_sum"], 0.0)
+        for row in sums.group_by("feature").aggregate([("total", "sum"), ("squares", "sum")]).to_pylist()
+    }
+
+    def deviation(squares: dict[str, float], key: str, divisor: int) -> Column:
+        known = F.try_element_at(literal(squares, "map<string, double>"), F.col(key))
+        return F.sqrt(F.try_divide(F.coalesce(known, F.lit(0.0)), F.lit(max(divisor, 0))))
+
+    deviations = weights.where(F.col("feature") != INTERCEPT).withColumns(
         {
-            "feature_sd": F.sqrt(F.try_divide(F.coalesce("squares", F.lit(0.0)), F.lit(max(total - 1, 0)))),
-            "label_sd": F.try_element_at(literal(label_sds, "map<string, double>"), "disease"),
+            "feature_sd": deviation(feature_squares, "feature", size - 1),
+            "label_sd": deviation(label_squares, "disease", size),
         }
     )
     importance = F.try_divide(F.col("weight") * F.col("label_sd"), "feature_sd").alias("importance")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prodrome.defaults import AGE
 from prodrome.functions.basics import strings
 from prodrome.functions.evidences import binary_findings
 from prodrome.models.batches import positions
@@ -64,8 +67,20 @@ def rate_rows(vectors: DataFrame) -> DataFrame:
 
 def questionnaire_of(rates: DataFrame, evidences: EvidenceCatalog) -> QuestionIndex:
     """The adaptive questionnaire for some rates: one vector per code, one dimension per condition."""
-    codes = evidences.binary_codes
     table = collect_bounded(rates.select("evidence", "pathology", "rate"), MAX_RATES, "the rate table")
+    return _questionnaire(table, evidences.binary_codes)
+
+
+def questionnaire_of_sums(sums: pa.Table, evidences: EvidenceCatalog) -> QuestionIndex:
+    """The adaptive questionnaire for the cases behind some ``explain.feature_sums``."""
+    sizes = sums.filter(pc.field("feature") == AGE).select(["pathology", "n_with"])
+    counts = sums.join(sizes.rename_columns(["pathology", "size"]), "pathology", join_type="inner")
+    rate = counts["n_with"].to_numpy() / counts["size"].to_numpy()
+    table = pa.table({"evidence": counts["feature"], "pathology": counts["pathology"], "rate": rate})
+    return _questionnaire(table, evidences.binary_codes)
+
+
+def _questionnaire(table: pa.Table, codes: list[str]) -> QuestionIndex:
     conditions = sorted(table["pathology"].unique().to_pylist())
     rows, columns = positions(table["evidence"], codes), positions(table["pathology"], conditions)
     vectors = np.zeros((len(codes), len(conditions)))

@@ -47,10 +47,16 @@ def scores(model: Model, rounded: bool = False) -> Column:
     return score_list(model.diseases, numbers)
 
 
-def score_families(cases: DataFrame, classifiers: Mapping[str, Model], rounded: bool = True) -> DataFrame:
-    """One row per case and family, with ``model_name`` and ``scores``. All families score in one pass."""
+def score_families(
+    cases: DataFrame, classifiers: Mapping[str, Model], rounded: bool | Sequence[str] = True
+) -> DataFrame:
+    """One row per case and family, with ``model_name`` and ``scores``. All families score in one pass.
+
+    ``rounded`` applies to all families, to none, or to those that it names.
+    """
+    to_round = [family for family in classifiers if rounded] if isinstance(rounded, bool) else rounded
     families = [
-        F.struct(F.lit(family).alias("model_name"), scores(model, rounded).alias("scores"))
+        F.struct(F.lit(family).alias("model_name"), scores(model, family in to_round).alias("scores"))
         for family, model in classifiers.items()
     ]
     listed = F.array(*families).cast(f"array<struct<model_name: string, scores: {SCORE_LIST}>>")

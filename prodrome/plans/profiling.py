@@ -12,7 +12,7 @@ from prodrome.functions.evidences import binary_findings, findings, token_code,
 from prodrome.models.catalogs import SINGLE_VALUE
 from prodrome.operators.evaluation import with_overall
 from prodrome.operators.relational import count_elements, lookup, unnest, with_place
-from prodrome.runtime import small_frame
+from prodrome.runtime import materialize, small_frame
 from prodrome.sources.catalogs import flat_conditions
 from prodrome.sources.dataset import Dataset, Source
 
@@ -158,10 +158,10 @@ def approx_frequent_tokens(spark: SparkSession, source: Source, *, min_share: fl
 
     The counts are exact: combined within each task, they cost no more to shuffle than a sketch would.
     """
-    data = Dataset(spark, source)
-    listed = data.records().select("data_split", F.explode(F.array_distinct(tokens("evidences"))).alias("token"))
-    counts = listed.groupBy("data_split", "token").agg(F.count("*").alias("n_patients"))
-    sizes = data.patients().groupBy("data_split").agg(F.count("*").alias("n_split"))
-    sized = lookup(counts, sizes, "data_split", spread_by="token")
+    records = Dataset(spark, source).records()
+    counts = materialize(count_elements(records, "data_split", F.array_distinct(tokens("evidences")), "token"))
+    sizes = counts.where(F.col("token").isNull()).select("data_split", F.col("n_with").alias("n_split"))
+    listed = counts.where(F.col("token").isNotNull()).withColumnRenamed("n_with", "n_patients")
+    sized = lookup(listed, sizes, "data_split", spread_by="token")
     frequent = sized.where(F.col("n_patients") / F.col("n_split") >= min_share)
     return frequent.select("data_split", "token", "n_split", "n_patients")

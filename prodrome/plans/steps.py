@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from prodrome.defaults import LOGISTIC, TRAIN, VALIDATE
 from prodrome.models.design import Design
 from prodrome.models.questions import QuestionIndex
 from prodrome.operators import rates
 from prodrome.operators.cases import binary_cases
-from prodrome.operators.explain import standardized_weights
+from prodrome.operators.explain import feature_sums, standardized_weights
 from prodrome.operators.interviews import logged_interviews
 from prodrome.operators.reshape import design_of, frequent_values
-from prodrome.operators.sampling import class_counts
+from prodrome.operators.sampling import sample_exact
+from prodrome.runtime import collect_bounded, spread
 from prodrome.sources.dataset import Dataset
 from prodrome.sources.store import Store
-from prodrome.sources.tables import RATES
+from prodrome.sources.tables import COEFFICIENTS, RATES
 
 
 def training_design(data: Dataset, store: Store | None = None) -> Design:
@@ -32,17 +36,40 @@ def training_rates(data: Dataset) -> DataFrame:
     return rates.evidence_rates(counts, data.evidences)
 
 
-def trained_questionnaire(data: Dataset) -> QuestionIndex:
-    """The adaptive questionnaire of the stored rates that the job was given, or else of the training rates."""
-    known = rates.rate_rows(data.table(RATES)) if RATES in data.inputs.tables else training_rates(data)
-    return rates.questionnaire_of(known, data.evidences)
+def summed_features(data: Dataset, cases: DataFrame) -> pa.Table:
+    """Fetch the ``feature_sums`` of some cases, which have a row per condition and code at most."""
+    return collect_bounded(feature_sums(cases, data.conditions.names), rates.MAX_RATES, "the table of feature sums")
+
+
+class TrainingSummary:
+    """What interviewing and explaining need of the training patients: one pass for both, or none if both are given."""
+
+    def __init__(self, data: Dataset):
+        self._data = data
+
+    def questionnaire(self) -> QuestionIndex:
+        """The adaptive questionnaire of the stored rates that the job was given, or else of the training rates."""
+        data = self._data
+        if RATES in data.inputs.tables:
+            return rates.questionnaire_of(rates.rate_rows(data.table(RATES)), data.evidences)
+        return rates.questionnaire_of_sums(self._sums, data.evidences)
+
+    def importance(self) -> DataFrame:
+        """The stored standardised coefficients that the job was given, or else ``standardized_weights``."""
+        return self._data.table(COEFFICIENTS) if COEFFICIENTS in self._data.inputs.tables else self.standardized_weights()
 
+    def standardized_weights(self) -> DataFrame:
+        """The standardised weights of the scope diseases' stored logistic models."""
+        return standardized_weights(self._data.models.weights(LOGISTIC, self._data.scope), self._sums)
 
-def logistic_importance(data: Dataset) -> DataFrame:
-    """The standardised weights of the scope diseases' stored logistic models."""
-    counts = class_counts(data.patients(TRAIN), data.scope)
-    train = binary_cases(data.records(TRAIN), data.evidences)
-    return standardized_weights(data.models.weights(LOGISTIC, data.scope), train, counts)
+    @cached_property
+    def _sums(self) -> pa.Table:
+        return summed_features(self._data, classifier_cases(self._data, TRAIN))
+
+
+def trained_questionnaire(data: Dataset) -> QuestionIndex:
+    """The adaptive questionnaire, for a job that needs nothing else of the training patients."""
+    return TrainingSummary(data).questionnaire()
 
 
 def classifier_cases(data: Dataset, split: str | None = VALIDATE, keep: Sequence[str] = ()) -> DataFrame:
@@ -50,6 +77,16 @@ def classifier_cases(data: Dataset, split: str | None = VALIDATE, keep: Sequence
     return binary_cases(data.records(split), data.evidences, "patient_id", "pathology", *keep)
 
 
+def chosen_cases(data: Dataset, patient_ids: Sequence[int] | None, sample_size: int | None, seed: int) -> DataFrame:
+    """``classifier_cases`` of the validation patients: all, those with the given ids, or a seeded sample of either."""
+    chosen = data.patients(VALIDATE)
+    if patient_ids is not None:
+        chosen = chosen.where(F.col("patient_id").isin(list(patient_ids)))
+    if sample_size is not None:
+        chosen = sample_exact(chosen, sample_size, seed)
+    return binary_cases(spread(chosen, "patient_id"), data.evidences, "patient_id", "pathology")
+
+
 def known_interviews(data: Dataset) -> DataFrame:
     """The logged interviews of known patients, set against their full records."""
     return logged_interviews(data.table("questionnaire_log"), data.patients(), data.evidences)

@@ -127,13 +127,32 @@ def threshold_sweep(labelled: DataFrame, percents: list[int], *by: str) -> DataF
     )
 
 
+def runs_side_by_side(verdicts: DataFrame) -> DataFrame:
+    """Per patient and family, the ``label`` of the full run and the diagnosis of each run, null if it has no row."""
+
+    def of_run(run_name: str, column: str) -> Column:
+        return F.max(F.when(F.col("run_name") == run_name, F.col(column)))
+
+    return verdicts.groupBy("patient_id", "model_name").agg(
+        of_run(FULL_RUN, "label").alias("label"),
+        of_run(FULL_RUN, "diagnosis").alias("full_diagnosis"),
+        of_run(QUESTIONNAIRE_RUN, "diagnosis").alias("questionnaire_diagnosis"),
+    )
+
+
 def pair_runs(verdicts: DataFrame) -> DataFrame:
-    """Each patient's and family's full and questionnaire diagnosis side by side, under the full run's label."""
-    keys = ["patient_id", "model_name"]
-    full = verdicts.where(F.col("run_name") == FULL_RUN)
-    asked = verdicts.where(F.col("run_name") == QUESTIONNAIRE_RUN)
-    return full.select(*keys, "label", F.col("diagnosis").alias("full_diagnosis")).join(
-        asked.select(*keys, F.col("diagnosis").alias("questionnaire_diagnosis")), keys
+    """``runs_side_by_side`` for the patients that are in both runs."""
+    return runs_side_by_side(verdicts).dropna(subset=["full_diagnosis", "questionnaire_diagnosis"])
+
+
+def shift(full: Column, asked: Column) -> Column:
+    """What became of a diagnosis, given whether each run is right; null stands for a run without that row."""
+    return (
+        F.when(full & asked, "both_right")
+        .when(full & ~asked, "degraded")
+        .when(~full & asked, "improved")
+        .when(~full & ~asked, "both_wrong")
+        .when(full.isNotNull() | asked.isNotNull(), "unpaired")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.basics import evaluate_once, strings
 from prodrome.functions.text import csv_fields, whole_years
-from prodrome.operators.relational import lookup
+from prodrome.operators.relational import MAX_BROADCAST_ROWS, lookup
 from prodrome.runtime import Keep
 from prodrome.sources.tables import RECORD_FIELDS, TEXT_FIELDS
 
@@ -37,18 +37,14 @@ def of_split(lines: DataFrame, split: str) -> DataFrame:
     return lines.where(F.col("file_name").startswith(split) & (split_of() == split))
 
 
-def _marked(lines: DataFrame, files: DataFrame) -> DataFrame:
-    return lookup(lines, files.select("file_name", F.lit(True).alias("_listed")), "file_name", spread_by="line_no")
+def within_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of the files that have a row, one each, in ``files``; without any, ``rows`` isn't read.
 
-
-def within_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of the files that have a row, one each, in ``files``."""
-    return _marked(lines, files).where("_listed").drop("_listed")
-
-
-def outside_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of all other files."""
-    return _marked(lines, files).where(F.col("_listed").isNull()).drop("_listed")
+    The range of names reaches the scan. Deliveries are mostly numbered, so older row groups are skipped.
+    """
+    n_files, first, last = files.agg(F.count("*"), F.min("file_name"), F.max("file_name")).first()
+    names = F.broadcast(files.select("file_name")) if n_files <= MAX_BROADCAST_ROWS else files.select("file_name")
+    return rows.where(F.col("file_name").between(first, last)).join(names, "file_name", "left_semi")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

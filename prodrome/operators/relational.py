@@ -12,7 +12,9 @@ from prodrome.models.catalogs import EvidenceCatalog
 from prodrome.runtime import small_frame
 
 MAX_BROADCAST_ROWS = 500_000
-_SALTS = 64
+
+_ROWS_PER_SALT = 200
+_MAX_CROWDED_KEYS = 100_000
 
 
 def unnest(rows: DataFrame, items: Column | str, *keep: Column | str, number: str | None = None) -> DataFrame:
@@ -73,19 +75,42 @@ def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool
     return table.count() <= max_rows
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a narrow table for broadcasting if it ``fits_broadcast``. Otherwise its join shuffles."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "left",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Left-join a narrow ``table`` with one row per ``key`` to rows among which one key may dominate.
+    """Join a narrow ``table`` on ``key`` to rows among which one key may dominate.
 
-    A table of checked size is broadcast. A larger one is copied a fixed number of times, and the rows of a
-    key pick their copy by ``spread_by``.
+    A table of checked size is broadcast, and a larger one goes through ``salted_join``.
     """
     if fits_broadcast(table, max_broadcast_rows):
-        return rows.join(F.broadcast(table), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    """Join ``table`` to ``rows``, among which a few values of ``key`` may hold most rows. ``rows`` is read twice.
+
+    The rows of a crowded key are dealt out by ``spread_by``, and only its part of the table is copied. At most
+    100,000 keys count as crowded, which bounds the broadcast; no other holds over a 100,000th of the rows.
+    """
+    counts = rows.groupBy(key).count().where(F.col("count") > _ROWS_PER_SALT)
+    crowded = counts.orderBy(F.desc("count"), key).limit(_MAX_CROWDED_KEYS)
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(most_salts))
+    salts, n_salts = F.broadcast(crowded.select(key, wanted.alias("_salts"))), F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(salts, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
+    copied = table.join(salts, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.defaults import FULL_RUN, POSITIVE_THRESHOLD, QUESTIONNAIRE_RUN, TOP_N
-from prodrome.functions.basics import equals
+from prodrome.defaults import FULL_RUN, NONE, POSITIVE_THRESHOLD, QUESTIONNAIRE_RUN, TOP_N
+from prodrome.functions.basics import equals, strings
 from prodrome.functions.scores import scope_label
 from prodrome.operators import errors
 from prodrome.operators.relational import with_place, with_question
 from prodrome.operators.scoring import positive_diseases, with_verdict
 from prodrome.plans.steps import known_interviews
-from prodrome.runtime import materialize
+from prodrome.runtime import cached, materialize
 from prodrome.sources.csv_files import PREDICTIONS, read_csv
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Output, Store, as_csv, as_json
@@ -48,6 +48,14 @@ def graph_reports(tallies: DataFrame, run_name: str) -> dict[str, Output]:
     }
 
 
+def shift_report(data: Dataset, pairs: DataFrame, interviews: DataFrame) -> Output:
+    """The missed and initial evidences behind the degraded ``pairs`` of the scope diseases, nested per family."""
+    degraded = pairs.where(errors.is_degraded() & (F.col("label") != NONE)).withColumnRenamed("label", "pathology")
+    behind = errors.evidences_behind(degraded.select("patient_id", "model_name", "pathology"), interviews)
+    causes = with_question(behind, data.evidences, "evidence")
+    return as_json(errors.nested_shift_report(causes, pairs.select("model_name"), data.conditions), "model_name")
+
+
 def diagnoses_over_threshold(
     spark: SparkSession, source: Source, *, threshold: float = POSITIVE_THRESHOLD
 ) -> DataFrame:
@@ -166,14 +174,20 @@ def error_shift_report(
     Each row is held against its own pathology. The report is also written as one nested JSON per family.
     """
     data, store = Dataset(spark, source), Store(spark, output_dir)
-    verdicts, keys = _verdicts(data, threshold), ["patient_id", "model_name"]
     run, is_right = F.col("run_name"), equals(F.col("diagnosis"), F.col("pathology"))
-    right_before = verdicts.where((run == FULL_RUN) & is_right & F.col("pathology").isin(list(data.scope)))
-    degraded = right_before.join(verdicts.where((run == QUESTIONNAIRE_RUN) & ~is_right), keys, "left_semi")
-    leading = errors.evidences_behind(degraded.select(*keys, "pathology"), known_interviews(data), top)
-    report = store.publish("error_shift", with_question(leading, data.evidences, "evidence"))
-    nested = errors.nested_shift_report(report, verdicts.select("model_name"), data.conditions)
-    store.write("error_shift_report", as_json(nested, "model_name"))
+    # The disease travels as its place in the scope, which keeps this a hash aggregate.
+    in_scope = F.nullif(F.array_position(strings(data.scope), F.col("pathology")), F.lit(0))
+    outcomes = _verdicts(data, threshold).groupBy("patient_id", "model_name").agg(
+        F.max(F.when((run == FULL_RUN) & is_right, in_scope)).cast("int").alias("right_about"),
+        F.max((run == QUESTIONNAIRE_RUN) & ~is_right).alias("wrong_after"),
+    )
+    with cached(outcomes) as paired:
+        spoiled = paired.where(F.col("right_about").isNotNull() & F.col("wrong_after"))
+        degraded = spoiled.withColumn("pathology", F.element_at(strings(data.scope), F.col("right_about")))
+        leading = errors.evidences_behind(degraded, known_interviews(data), top)
+        report = store.publish("error_shift", with_question(leading, data.evidences, "evidence"))
+        nested = errors.nested_shift_report(report, paired.select("model_name"), data.conditions)
+        store.write("error_shift_report", as_json(nested, "model_name"))
     return report.select("model_name", "pathology", "kind", "evidence", "place", "n_patients", "question")
 
 

@@ -23,6 +23,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isFile()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def uri(self, path: str) -> str:
         """``path`` with its scheme, so that it means the same to a program without the session's settings."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()

@@ -13,6 +13,7 @@ import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark)
         self._files = Files(spark, self.root)
+        self._last_numbers: dict[str, int] = {}
 
     def child(self, folder: str) -> Store:
         """The store in a sub-folder."""
@@ -116,9 +118,13 @@ class Store:
             rows = rows.fillna("", partition_by).select(*map(column_named, schema.names))
         return rows
 
+    def size(self, version: Version) -> int:
+        """The bytes that a version takes."""
+        return self._files.size(version.path)
+
     def add(self, name: str, save: Callable[[str], object], metadata: Mapping, **layout: object) -> Version:
         """Let ``save`` fill the folder of a new version, then mark that version as finished."""
-        number = max(self._numbers(name), default=0) + 1
+        number = self._last_numbers[name] = self._next_number(name)
         path = self._path(name, number)
         save(path)
         manifest = json.dumps({"metadata": dict(metadata), "layout": layout})
@@ -158,6 +164,11 @@ class Store:
         path = self._path(name, number)
         return Version(number, path, **json.loads(self._files.read(f"{path}/{MANIFEST}")))
 
+    def _next_number(self, name: str) -> int:
+        """A stream writes one name for months, so the folder is listed only for a store's first write."""
+        last = self._last_numbers.get(name) or max(self._numbers(name), default=0)
+        return next(number for number in count(last + 1) if not self._files.exists(self._path(name, number)))
+
     def _numbers(self, name: str) -> list[int]:
         folders = self._files.names(f"{self.root}/{name}", "v*")
         return [int(folder[1:]) for folder in folders if re.fullmatch(r"v[0-9]+", folder)]

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prodrome.operators.relational import fits_broadcast, latest
+from prodrome.operators.relational import latest
 from prodrome.runtime import small_frame
 from prodrome.sources.store import Store, Version
 
 BATCH = "_batch_id"
-BATCHES_PER_SNAPSHOT = 16
+PARTS_PER_MERGE = 8
+
+# Opening a part costs about as much as reading this many bytes, so none counts as smaller.
+_LEAST_BYTES = 1 << 16
+# A part this large is never rewritten in a table whose rows all stand.
+_SETTLED_BYTES = 1 << 30
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -38,62 +45,77 @@ def keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
+class _Part(NamedTuple):
+    number: int
+    size: int
+
+
 class BatchLog:
     """A table kept as the changes of each micro-batch, which ``merge`` combines on reading.
 
-    A batch writes only its own rows, as one version in the store. If Spark repeats the batch after a stop,
-    the second version takes the place of the first. Every ``snapshot_every`` batches the whole table is
-    written instead, which bounds what a reader has to merge; ``None`` suits a table that only grows.
+    A batch writes one version in the store, which names the earlier parts that it adds to. If Spark repeats the
+    batch after a stop, the second version takes the place of the first. A part is merged with the later ones only
+    once they outweigh it, so a row is rewritten a logarithmic number of times and a reader meets few parts.
     """
 
     def __init__(
-        self,
-        store: Store,
-        name: str,
-        schema: str,
-        merge: Merge = keep_all,
-        snapshot_every: int | None = BATCHES_PER_SNAPSHOT,
+        self, store: Store, name: str, schema: str, merge: Merge = keep_all, parts_per_merge: int = PARTS_PER_MERGE
     ):
         self._store, self._name, self._schema = store, name, schema
         self._columns = StructType.fromDDL(schema).names
-        self._merge, self._snapshot_every = merge, snapshot_every
+        self._merge, self._parts_per_merge = merge, parts_per_merge
+        self._last_written: Version | None = None
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a batch, whether or not that was already written.
-
-        With ``keys``, only the rows of those keys are merged, and nothing else is shuffled if they are few.
-        """
-        versions = self._versions(before)
-        if not versions:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a batch, whether or not that was already written."""
+        parts = self._parts(before)
+        if not parts:
             return small_frame(self._store.spark, [], self._schema)
-        rows = self._store.load(*versions)
-        if keys is not None:
-            rows = rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
-        return (self._merge(rows) if len(versions) > 1 else rows).select(self._columns)
+        return (self._merge(self._rows(parts)) if len(parts) > 1 else self._rows(parts)).select(self._columns)
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Record a batch's changes, which hold each key once."""
-        earlier = self._versions(batch_id) if self._snapshot_every else []
-        if self._snapshot_every and len(earlier) >= self._snapshot_every:
-            everything = self._store.load(*earlier).unionByName(self._stamped(changes, batch_id))
-            self.replace(self._merge(everything), batch_id)
-        else:
-            self._store.write(self._name, self._stamped(changes, batch_id), batch_id=batch_id, snapshot=False)
+        parts = self._parts(batch_id)
+        kept = self._n_kept(parts)
+        if kept < len(parts):
+            changes = self._merge(self._rows(parts[kept:]).unionByName(self._stamped(changes, batch_id)))
+        self._add(changes, batch_id, parts[:kept])
 
     def replace(self, table: DataFrame, batch_id: int) -> None:
         """Record the whole table as of a batch."""
-        self._store.write(self._name, self._stamped(table, batch_id), batch_id=batch_id, snapshot=True)
+        self._add(table, batch_id, [])
+
+    def expired(self) -> list[str]:
+        """The folders that neither a new reader nor a repeat of the last batch needs, for the storage to remove."""
+        versions = list(self._store.history(self._name))
+        states = [self._parts(None), *(self._parts(last.metadata["batch_id"]) for last in versions[:1])]
+        needed = {part.number for parts in states for part in parts}
+        return [version.path for version in versions if version.number not in needed]
+
+    def _n_kept(self, parts: list[_Part]) -> int:
+        """How many of the oldest parts stay as they are."""
+        kept, later = len(parts), 0
+        for place, part in reversed(list(enumerate(parts))):
+            if self._merge is keep_all and part.size >= _SETTLED_BYTES:
+                break
+            if part.size <= later and len(parts) - place >= self._parts_per_merge:
+                kept = place
+            later += part.size
+        return kept
+
+    def _add(self, rows: DataFrame, batch_id: int, earlier: list[_Part]) -> None:
+        self._last_written = self._store.write(self._name, self._stamped(rows, batch_id), batch_id=batch_id, parts=earlier)
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias(BATCH))
 
-    def _versions(self, before: int | None) -> list[Version]:
-        """The newest version of each batch, back to the last snapshot."""
-        chosen: dict[int, Version] = {}
-        for version in self._store.history(self._name):
-            batch_id = version.metadata["batch_id"]
-            if batch_id not in chosen and (before is None or batch_id < before):
-                chosen[batch_id] = version
-                if version.metadata["snapshot"]:
-                    break
-        return list(chosen.values())
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        return self._store.read_parts(self._name, [part.number for part in parts])
+
+    def _parts(self, before: int | None) -> list[_Part]:
+        """The parts of the table, oldest first. A running stream knows them without looking through the history."""
+        for version in chain(filter(None, [self._last_written]), self._store.history(self._name)):
+            if before is None or version.metadata["batch_id"] < before:
+                size = max(self._store.size(version), _LEAST_BYTES)
+                return [*map(_Part._make, version.metadata["parts"]), _Part(version.number, size)]
+        return []

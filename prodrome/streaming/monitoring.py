@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.defaults import FULL_RUN, POSITIVE_THRESHOLD, QUESTION_BUDGET, QUESTIONNAIRE_RUN
-from prodrome.functions.basics import is_among, strings, utc_date
+from prodrome.functions.basics import is_among, utc_date
 from prodrome.operators import interviews
+from prodrome.operators.errors import shift
 from prodrome.operators.scoring import with_verdict
 from prodrome.plans.steps import trained_questionnaire
-from prodrome.runtime import cached
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store
+from prodrome.streaming.answers import touched_visits
 from prodrome.streaming.batch_log import BatchLog, add_up, upsert
 from prodrome.streaming.runner import FILES_PER_BATCH, Runner
 
@@ -36,8 +37,8 @@ def stream_consultation_state(
 ) -> DataFrame:
     """Track each running consultation from its answers, and keep its next adaptive question ready.
 
-    The state is the standing answer per consultation and code, so a visit that never ends stays small. Each
-    batch lays its changed answers over the stored rows of just those consultations.
+    The state is the standing answer per consultation and code, so a visit that never ends stays small. A batch
+    rewrites the rows of the visits that it touches from that state, and never reads the stored table.
     """
     data, store, key = Dataset(spark, source), Store(spark, output_dir), "consultation_id"
     questionnaire = trained_questionnaire(data)
@@ -46,22 +47,11 @@ def stream_consultation_state(
     asked, confirmed = F.col("asked"), F.col("confirmed")
 
     def update(standing: DataFrame, batch_id: int) -> None:
-        with cached(interviews.answer_lists(standing)) as changed:
-            stored = table.read(before=batch_id, keys=changed.select(key))
-            joined = changed.join(stored.select(key, F.struct(asked, confirmed).alias("was")), key, "left")
-            was_asked, was_confirmed = (F.coalesce(f"was.{name}", strings([])) for name in ("asked", "confirmed"))
-            merged = joined.withColumns(
-                {
-                    "asked": F.array_union(was_asked, asked),
-                    "confirmed": F.sort_array(F.concat(F.array_except(was_confirmed, asked), confirmed)),
-                }
-            )
-            nearest = F.get(interviews.suggestions(questionnaire, confirmed, asked, count=1), 0)
-            goes_on = (F.size(confirmed) > 0) & (F.size(asked) < budget)
-            table.write(merged.withColumn("next_evidence", F.when(goes_on, nearest.evidence)), batch_id)
+        nearest = F.get(interviews.suggestions(questionnaire, confirmed, asked, count=1), 0)
+        next_evidence = F.when((F.size(confirmed) > 0) & (F.size(asked) < budget), nearest.evidence)
+        table.write(interviews.answer_lists(standing).withColumn("next_evidence", next_evidence), batch_id)
 
-    answers = data.stream("consultation_answers", files_per_batch)
-    standing = interviews.standing_answers(answers, data.evidences)
+    standing = touched_visits(data.stream("consultation_answers", files_per_batch), data.evidences)
     Runner(store, "consultation_state", poll_seconds).for_each_batch(standing, "update", update)
     return table.read().select(key, F.size(asked).alias("n_asked"), confirmed, "next_evidence")
 
@@ -109,17 +99,6 @@ def _side(run_name: str) -> Column:
     return F.struct(*(F.min(F.when(is_own, value)).alias(name) for name, value in fields.items()))
 
 
-def _shift(full: Column, asked: Column) -> Column:
-    """What became of a diagnosis, given whether each run is right; null stands for a row that hasn't come."""
-    return (
-        F.when(full & asked, "both_right")
-        .when(full & ~asked, "degraded")
-        .when(~full & asked, "improved")
-        .when(~full & ~asked, "both_wrong")
-        .when(full.isNotNull() | asked.isNotNull(), "unpaired")
-    )
-
-
 def stream_error_shift(
     spark: SparkSession,
     source: Source,
@@ -141,8 +120,8 @@ def stream_error_shift(
 
     def move(pairs: DataFrame, batch_id: int) -> None:
         sides = [F.col(run) for run in runs]
-        before = _shift(*(F.when(side.arrived != F.col("batch_time"), side.is_right) for side in sides))
-        after = _shift(*(side.is_right for side in sides))
+        before = shift(*(F.when(side.arrived != F.col("batch_time"), side.is_right) for side in sides))
+        after = shift(*(side.is_right for side in sides))
         moves = F.stack(F.lit(2), before, F.lit(-1), after, F.lit(1)).alias("shift", "step")
         counts = pairs.select("model_name", moves).dropna().groupBy("model_name", "shift")
         table.write(counts.agg(F.sum("step").alias("n_patients")), batch_id)

@@ -14,7 +14,7 @@ from prodrome.functions.scores import at_least, ranked
 from prodrome.operators import ingest, rates, scoring
 from prodrome.operators.cases import binary_cases, full_cases
 from prodrome.operators.edits import EDIT_ORDER, winning_edits
-from prodrome.operators.relational import stacked
+from prodrome.operators.relational import broadcast_if_small, stacked
 from prodrome.runtime import cached, spread
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store
@@ -32,13 +32,14 @@ class Deliveries:
     """The tables that ``stream_ingest_patient_files`` keeps in its output folder.
 
     A line can only be read with its file's header. One that arrives first is held until the header does.
+    A batch of whole files reads neither the earlier headers nor any line that was released.
     """
 
     def __init__(self, store: Store):
         self._headers = BatchLog(store, "headers", "file_name string, header_ok boolean, positions array<int>")
         self._held = BatchLog(store, "held_lines", _LINES)
-        self._accepted = BatchLog(store, "accepted_records", _RECORDS, snapshot_every=None)
-        self._rejected = BatchLog(store, "rejected_lines", f"{_LINES}, reason string", snapshot_every=None)
+        self._accepted = BatchLog(store, "accepted_records", _RECORDS)
+        self._rejected = BatchLog(store, "rejected_lines", f"{_LINES}, reason string")
 
     def accepted(self) -> DataFrame:
         """The typed records so far."""
@@ -46,8 +47,7 @@ class Deliveries:
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their reason, including those whose header hasn't come."""
-        waiting = ingest.outside_files(self._held.read(), self._headers.read())
-        return self._rejected.read().unionByName(waiting.withColumn("reason", F.lit(ingest.MISSING_HEADER)))
+        return self._rejected.read().unionByName(self._held.read().withColumn("reason", F.lit(ingest.MISSING_HEADER)))
 
     def summary(self) -> DataFrame:
         """Per file: whether its header is right, and its accepted, rejected and labelled lines."""
@@ -66,15 +66,22 @@ class Deliveries:
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Check a micro-batch of lines never seen before, with the held lines whose header it brings."""
-        with cached(batch) as lines:
-            self._headers.write(ingest.file_headers(lines), batch_id)
-            opened = lines.where(F.col("line_no") == ingest.HEADER_LINE)
-            released = ingest.within_files(self._held.read(before=batch_id), opened)
-            with cached(ingest.check_lines(lines.unionByName(released), self._headers.read())) as checked:
+        with cached(batch) as lines, cached(ingest.file_headers(lines)) as opened:
+            continued = lines.select("file_name").distinct().join(opened, "file_name", "left_anti")
+            headers = opened.unionByName(ingest.within_files(self._headers.read(before=batch_id), continued))
+            held = self._held.read(before=batch_id)
+            released = ingest.within_files(held, opened)
+            with cached(ingest.check_lines(lines.unionByName(released), headers)) as checked:
                 failed, must_wait = ingest.rejected(checked), F.col("reason") == ingest.MISSING_HEADER
                 self._accepted.write(ingest.accepted(checked), batch_id)
                 self._rejected.write(failed.where(~must_wait), batch_id)
-                self._held.write(failed.where(must_wait), batch_id)
+                waiting = failed.where(must_wait).drop("reason")
+                if released.isEmpty():
+                    self._held.write(waiting, batch_id)
+                else:
+                    still_held = held.join(broadcast_if_small(opened.select("file_name")), "file_name", "left_anti")
+                    self._held.replace(still_held.unionByName(waiting), batch_id)
+            self._headers.write(opened, batch_id)
 
 
 def _first_arrivals(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,14 @@ from tests import clinic
 
 pytest.register_assert_rewrite("tests.support")
 
+_BULKY_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -22,6 +30,14 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Some tests count scans and rows in the event log.
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_BULKY_EVENTS),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.python.unix.domain.socket.enabled": "true",
         # No result may depend on the session's time zone, or on where Arrow batches end.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "257",

@@ -127,3 +127,29 @@ def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[Non
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def logged_events(spark: SparkSession, kind: str) -> Iterator[list[dict]]:
+    """The events of one kind that the block adds to the session's event log; the list is filled when it ends."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+
+    def settled_size() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    events, start = [], settled_size()
+    yield events
+    with log.open("rb") as lines:
+        lines.seek(start)
+        *complete, _ = lines.read(settled_size() - start).split(b"\n")
+    events += [json.loads(line) for line in complete if line.startswith(b'{"Event"') and kind.encode() in line[:100]]
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """How many input rows each task of the block read."""
+    counts: list[int] = []
+    with logged_events(spark, "TaskEnd") as tasks:
+        yield counts
+    counts += [task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks if "Task Metrics" in task]

@@ -4,8 +4,10 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from prodrome.jobs import job_sql
@@ -14,8 +16,9 @@ from prodrome.runtime import small_frame
 from prodrome.sources.store import Store
 from prodrome.streaming import monitoring, patients
 from prodrome.streaming.batch_log import BatchLog, add_up, upsert
+from prodrome.streaming.runner import Runner
 from tests import clinic
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, finished_versions, rows_read, run_sql
 
 
 class Arrivals:
@@ -35,6 +38,24 @@ class Arrivals:
         return hidden.rename(hidden.with_name(f"{self._count}.parquet"))
 
 
+@contextmanager
+def rows_read_per_batch(spark):
+    """Lists how many rows Spark reads from files and caches for each micro-batch."""
+    counts, for_each_batch = [], Runner.for_each_batch
+
+    def counting(runner, stream, mode, handle):
+        def handle_and_count(batch, batch_id):
+            with rows_read(spark) as read:
+                handle(batch, batch_id)
+            counts.append(sum(read))
+
+        for_each_batch(runner, stream, mode, handle_and_count)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Runner, "for_each_batch", counting)
+        yield counts
+
+
 def lose_last_commit(output_dir):
     """Leave the checkpoint as if the job had stopped after writing a batch but before recording that."""
     (commits,) = Path(output_dir, "checkpoints").glob("*/commits")
@@ -120,11 +141,52 @@ def test_lines_wait_in_quarantine_until_their_header_comes(spark, clinic_dir, tm
         (upsert("key"), {"even": 2, "odd": 3}, {"even": 4, "odd": 3}),
     ],
 )
-def test_a_log_counts_each_batch_once_across_snapshots(spark, output_dir, merge, before_last, final):
+def test_a_log_counts_each_batch_once_across_merges(spark, output_dir, merge, before_last, final):
     schema = "key string, n bigint"
-    log = BatchLog(Store(spark, output_dir), "log", schema, merge, snapshot_every=2)
+    log = BatchLog(Store(spark, output_dir), "log", schema, merge, parts_per_merge=2)
     for batch_id in (0, 1, 1, 2, 2, 3, 4, 4):
         log.write(small_frame(spark, [("odd" if batch_id % 2 else "even", batch_id)], schema), batch_id)
     assert dict(log.read(before=4).collect()) == before_last
     assert dict(log.read().collect()) == final
     assert len({Path(file).parent for file in log.read().inputFiles()}) <= 2
+
+
+def test_small_batches_never_rewrite_a_large_table_and_leave_few_parts(spark, output_dir):
+    log = BatchLog(Store(spark, output_dir), "log", "key bigint, n bigint", upsert("key"), parts_per_merge=3)
+    log.write(spark.range(100_000).selectExpr("id AS key", "-1L AS n"), 0)
+    for batch_id in range(1, 13):
+        log.write(small_frame(spark, [(batch_id % 5, batch_id)], "key bigint, n bigint"), batch_id)
+    large, *later = finished_versions(output_dir, "log")
+    assert max(pq.read_table(version).num_rows for version in later) <= 5
+
+    parts = {Path(file.removeprefix("file:")).parent for file in log.read().inputFiles()}
+    assert large in parts and len(parts) <= 5
+    assert len(log.expired()) >= 6 and parts.isdisjoint(map(Path, log.expired()))
+    restarted = BatchLog(Store(spark, output_dir), "log", "key bigint, n bigint", upsert("key"))
+    assert dict(restarted.read().where("n > 0").collect()) == {0: 10, 1: 11, 2: 12, 3: 8, 4: 9}
+
+
+def test_the_rows_that_a_batch_of_answers_reads_do_not_grow_with_the_history(spark, tmp_path, output_dir):
+    arrivals, asked = Arrivals(tmp_path / "data", "consultation_answers"), {"evidence": "E_1", "answered_at": clinic.START}
+    for batch in range(6):
+        keys = range(100 * batch, 100 * batch + 101)
+        arrivals.deliver([{"answer_id": key, "consultation_id": key, "answer": "y", **asked} for key in keys])
+    with rows_read_per_batch(spark) as counts:
+        assert monitoring.stream_consultation_state(spark, arrivals.data_dir, output_dir, files_per_batch=1).count() == 601
+    assert counts == [101] * 6
+
+
+def test_released_lines_are_gone_and_cost_later_batches_nothing(spark, tmp_path, output_dir):
+    arrivals = Arrivals(tmp_path / "data", "patient_lines")
+    header, line, *_ = clinic.tables()["patient_lines"]
+    body = [{**line, "line_no": line_no} for line_no in range(2, 502)]
+    for number in range(6):
+        # Each file's lines come one batch ahead of its header.
+        lines = [{**row, "file_name": f"train_{number // 2}"} for row in ([header] if number % 2 else body)]
+        os.utime(arrivals.deliver(lines), (number, number + 1))
+    with rows_read_per_batch(spark) as counts:
+        summary = patients.stream_ingest_patient_files(spark, arrivals.data_dir, output_dir, files_per_batch=1)
+    assert [row.n_accepted + row.n_rejected for row in summary.collect()] == [500] * 3
+    # Reading a cached block counts as a row, so the numbers differ a little; one earlier file would add 500.
+    assert counts[4:] == pytest.approx(counts[:2], abs=100)
+    assert Store(spark, output_dir).read("held_lines").isEmpty()

@@ -1,56 +1,69 @@
-"""Text encoders for question search.
-
-An *encoder* adds a ``vector`` column to rows with a ``text`` column. Jobs take an encoder *factory*, which
-gets the question texts and returns the encoder, so that one that learns from them and a pretrained one are
-interchangeable.
-"""
+"""Text encoders for question search. One that learns from the questions and a pretrained one are interchangeable."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from prodrome.functions.basics import batch_function
 from prodrome.models.batches import in_slices, to_lists
-from prodrome.runtime import small_frame
+from prodrome.runtime import collect_bounded
 
-Encoder = Callable[[DataFrame], DataFrame]
-EncoderFactory = Callable[[DataFrame], Encoder]
+MAX_TERMS = 100_000
 
 _WINDOWS_PER_INFERENCE = 64
 # Tokens per window, unless the tokenizer names its own limit.
 _DEFAULT_WINDOW = 512
 
 
-def tfidf_encoder(questions: DataFrame) -> Encoder:
+class Encoder(ABC):
+    """Turns texts into vectors. What it learns is plain data, which an index stores under the encoder's ``name``."""
+
+    name: str
+
+    def fit(self, questions: DataFrame) -> dict:
+        """What there is to learn from the ``text`` of the questions, as JSON values."""
+        return {}
+
+    @abstractmethod
+    def encode(self, rows: DataFrame, learned: dict) -> DataFrame:
+        """Add a ``vector`` to rows with a ``text``."""
+
+
+class TfIdfEncoder(Encoder):
     """TF-IDF over the words of the questions. It needs no model files and runs entirely in the JVM.
 
     Words that no question uses cannot tell questions apart and get no dimension.
     """
-    # One blank text among them leaves some weight even to a word that every question has.
-    texts = questions.select("text").union(small_frame(questions.sparkSession, [[""]], "text string"))
-    model = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[\p{L}\p{N}]+", gaps=False),
-            StopWordsRemover(inputCol="_words", outputCol="_terms", locale="en_US"),
-            CountVectorizer(inputCol="_terms", outputCol="_counts", binary=True),
-            IDF(inputCol="_counts", outputCol="_weights"),
-        ]
-    ).fit(texts)
 
-    def encode(rows: DataFrame) -> DataFrame:
-        return model.transform(rows).select(*rows.columns, vector_to_array("_weights", "float32").alias("vector"))
+    name = "tf-idf"
+
+    def fit(self, questions: DataFrame) -> dict:
+        terms = questions.select(F.explode(F.array_distinct(_terms())).alias("term"))
+        telling = terms.where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        counts = collect_bounded(telling.groupBy("term").count(), MAX_TERMS, "the questions' vocabulary").sort_by("term")
+        # Counting one blank text among the questions leaves some weight even to a word that all of them have.
+        size = questions.count() + 1
+        return {row["term"]: math.log((size + 1) / (row["count"] + 1)) for row in counts.to_pylist()}
 
-    return encode
+    def encode(self, rows: DataFrame, learned: dict) -> DataFrame:
+        if not learned:
+            return rows.withColumn("vector", F.array().cast("array<float>"))
+        marker = CountVectorizerModel.from_vocabulary(list(learned), "_terms", "_present", binary=True)
+        weigher = ElementwiseProduct(scalingVec=list(learned.values()), inputCol="_present", outputCol="_weights")
+        weighed = weigher.transform(marker.transform(rows.withColumn("_terms", _terms())))
+        return weighed.select(*rows.columns, vector_to_array("_weights", "float32").alias("vector"))
 
 
-def sentence_encoder(model_dir: str) -> EncoderFactory:
+class SentenceEncoder(Encoder):
     """A pretrained sentence encoder exported to ONNX, such as a biomedical BERT.
 
     ``model_dir`` holds ``model.onnx`` and ``tokenizer.json`` and must be readable on every executor, which
@@ -58,15 +71,29 @@ def sentence_encoder(model_dir: str) -> EncoderFactory:
     longer than the model's window is encoded window by window, so none of it is lost.
     """
 
-    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _SentenceModel(model_dir)
-        for texts in batches:
-            yield in_slices(model.encode, _WINDOWS_PER_INFERENCE, texts)
+    name = "onnx-sentence"
+
+    def __init__(self, model_dir: str):
+        self._model_dir = model_dir
+
+    def encode(self, rows: DataFrame, learned: dict) -> DataFrame:
+        model_dir = self._model_dir
+
+        def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = _SentenceModel(model_dir)
+            for texts in batches:
+                yield in_slices(model.encode, _WINDOWS_PER_INFERENCE, texts)
 
-    def encode(rows: DataFrame) -> DataFrame:
         return rows.withColumn("vector", batch_function(embed, "array<float>")("text"))
 
-    return lambda questions: encode
+
+def encoder_of(choice: str | Encoder | None) -> Encoder:
+    """An encoder as it is, the sentence encoder in a folder, or by default TF-IDF."""
+    return SentenceEncoder(choice) if isinstance(choice, str) else choice or TfIdfEncoder()
+
+
+def _terms() -> Column:
+    return F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 class _SentenceModel:

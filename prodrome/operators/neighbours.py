@@ -1,184 +1,141 @@
 """Approximate nearest neighbours of every row of a large table among the others, by cosine distance.
 
-Vectors are clustered into cells, and each row searches only the few cells nearest to it (an inverted file).
-How many is measured on the data: a few hundred rows are searched exactly, and the smallest number of cells
-that reaches the wanted recall for them applies to all.
+A *table* orders all directions by the sides of 62 random hyperplanes on which they lie, and cuts that order into
+buckets of equal size, each of which is searched exactly. So a row costs the same in every table, however many rows
+there are and however they cluster. Tables are added until a sample of rows, searched exactly, has the wanted recall.
 """
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from prodrome.functions.basics import batch_function, let
 from prodrome.models.batches import grouped, in_slices, owners, to_lists, to_matrix
 from prodrome.models.questions import as_distance, unit_rows
-from prodrome.operators.matrices import sum_matrix
-from prodrome.operators.relational import unnest, with_place
-from prodrome.runtime import materialize
+from prodrome.operators.numbering import number_rows
+from prodrome.operators.relational import salted_join, unnest, with_place
+from prodrome.runtime import materialize, scratch_tables
 
-ROWS_PER_CELL = 256
-BLOCK_ROWS = 8192
+logger = logging.getLogger(__name__)
 
-_MAX_CELLS = 262_144
-_TRAINING_ROWS_PER_CELL = 64
-_REFINEMENTS = 3
-_CALIBRATION_ROWS = 256
+_PLANES = 62
+_TABLES_PER_PASS = 8
 _PRODUCTS_AT_ONCE = 500_000
-_MATCH = pa.struct({"distance": pa.float64(), "neighbour_id": pa.int64()})
-_FOUND = pa.schema({"id": pa.int64(), "found": pa.list_(_MATCH)})
-
-
-def nearest_neighbours(
-    points: DataFrame,
-    width: int,
-    count: int,
-    recall: float,
-    rows_per_cell: int = ROWS_PER_CELL,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Up to ``count`` neighbours per row: id, place, distance and neighbour_id; ties go to the smaller id.
-
-    ``points`` has a distinct ``id`` and a non-zero ``vector`` of ``width`` finite numbers.
-    """
-    points = materialize(points.select("id", "vector"))
-    # Vectors that point the same way tie, so only the smallest ids among them can be anyone's neighbours. Spark
-    # applies this limit before the shuffle, which keeps a much-copied vector from piling up in one task.
-    copy_no = F.row_number().over(Window.partitionBy(_direction_key(F.col("vector"))).orderBy("id"))
-    firsts = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
-    members = materialize(firsts.drop("copy_no"))
-
-    centres = _cluster(members, width, rows_per_cell)
-    searched = _cells_needed(points, members, centres, count, recall) if len(centres) > 1 else 1
-    found = _search_cells(_assign(points, centres, searched), _assign(members, centres, 1), width, count, block_rows)
-    candidates = found.groupBy("id").agg(F.flatten(F.collect_list("found")).alias("found"))
-    return unnest(candidates, F.slice(F.sort_array("found"), 1, count), "id", number="place")
-
-
-def _direction_key(vector: Column) -> Column:
-    """Equal for vectors that are positive multiples of each other, within the precision of their floats."""
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    return let(largest, lambda scale: F.transform(vector, lambda number: F.rint(number / scale * 2**20).cast("int")))
+_FOUND = "id bigint, found array<struct<distance: double, neighbour_id: bigint>>"
 
 
-def _directions(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    return unit_rows(to_matrix(rows["vector"], width))
+@dataclass(frozen=True)
+class Effort:
+    """A row meets ``bucket_rows`` others in each of at most ``max_tables`` tables, which bounds its cost.
 
+    The search stops once ``calibration_rows`` sampled rows have found the share ``recall`` of their true neighbours.
+    """
 
-def _nearest_cells(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.ListArray:
-    def nearest(part: pa.Array) -> pa.Array:
-        cosines = to_matrix(part, centres.shape[1]) @ centres.T
-        cells = cosines.argmax(axis=1)[:, None] if count == 1 else np.argpartition(-cosines, count - 1)[:, :count]
-        return to_lists(cells.astype(np.int32))
-
-    return in_slices(nearest, max(_PRODUCTS_AT_ONCE // len(centres), 16), vectors)
-
-
-def _cluster(members: DataFrame, width: int, rows_per_cell: int) -> np.ndarray:
-    """Unit-length cell centres: random members, refined by a few passes of spherical k-means on a sample."""
-    size = members.count()
-    cells = min(size // rows_per_cell, 4 * math.isqrt(size), _MAX_CELLS)
-    if cells <= 1:
-        return np.zeros((1, width))
-    share = min(cells * _TRAINING_ROWS_PER_CELL / size, 1.0)
-    sample = members.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share)
-    centres = _directions(sample.orderBy(F.xxhash64("id")).limit(cells).toArrow(), width)
-
-    def cell_sums(batch: pa.RecordBatch) -> np.ndarray:
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest_cells(batch["vector"], centres, 1).flatten(), _directions(batch, width))
-        return sums
-
-    for _ in range(_REFINEMENTS):
-        # Adding the old centre keeps an empty cell in place. Rounding hides the order of the additions.
-        centres = unit_rows((centres + sum_matrix(sample, cell_sums, centres.shape)).round(6))
-    return centres
+    recall: float = 0.9
+    bucket_rows: int = 256
+    max_tables: int = 128
+    calibration_rows: int = 256
 
 
-def _closest(queries: pa.Table, members: pa.Table, width: int, count: int) -> pa.Table:
-    """For each query, its ``count`` closest members other than itself."""
-    members = members.sort_by("id")
-    ids, directions = members["id"].to_numpy(), _directions(members, width).T.copy()
+def nearest_neighbours(points: DataFrame, width: int, count: int, effort: Effort = Effort()) -> DataFrame:
+    """Up to ``count`` neighbours per row: id, place, distance and neighbour_id; ties go to the smaller id.
 
-    def search(own_ids: pa.ChunkedArray, vectors: pa.ChunkedArray) -> pa.Array:
+    ``points`` has a distinct ``id`` and a non-zero ``vector`` of ``width`` finite numbers. If ``max_tables`` don't
+    reach the recall, what was found is returned, with a warning.
+    """
+    with scratch_tables(points.sparkSession) as keep:
+        directed = keep(points.select("id", _direction(F.col("vector")).alias("vector")))
+        # Rows of exactly one direction are searched once. They tie, so only their smallest ids can be neighbours, and
+        # Spark applies that limit before the shuffle.
+        firsts = with_place(directed, ["vector"], ["id"], top=count + 1)
+        nodes = keep(firsts.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")))
+        truth = keep(_exact_sample(nodes, width, count + 1, effort.calibration_rows))
+
+        found = None
+        for first in range(0, effort.max_tables, _TABLES_PER_PASS):
+            tables = range(first, min(first + _TABLES_PER_PASS, effort.max_tables))
+            more = _search_buckets(nodes, width, count + 1, tables, effort.bucket_rows)
+            found = keep(_best(more if found is None else more.union(found), count + 1))
+            if (recall := _recall(found, truth)) >= effort.recall:
+                break
+        else:
+            logger.warning("%d tables reach a recall of only %.2f", effort.max_tables, recall)
+
+        by_direction = nodes.join(found, "id").select("vector", "found")
+        others = F.filter("found", lambda match: match.neighbour_id != F.col("id"))
+        rows = salted_join(directed, by_direction, "vector", spread_by="id")
+        return materialize(unnest(rows, F.slice(others, 1, count), "id", number="place"))
+
+
+def _direction(vector: Column) -> Column:
+    """The vector in double precision over its largest magnitude, which exact multiples have in common."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector)).cast("double")
+    return let(largest, lambda scale: F.transform(vector, lambda number: number / scale + 0.0))
+
+
+def _closest(queries: pa.Table, nodes: pa.Table, width: int, count: int) -> pa.Table:
+    """For each query, the ``count`` closest of the nodes' ``ids``, its own included."""
+    members = nodes["ids"].combine_chunks()
+    order = np.argsort(members.flatten().to_numpy())
+    ids = members.flatten().to_numpy()[order]
+    directions = unit_rows(to_matrix(nodes["vector"], width))[owners(members)[order]].T.copy()
+
+    def search(vectors: pa.ChunkedArray) -> pa.Array:
         distances = as_distance(unit_rows(to_matrix(vectors, width)) @ directions)
-        distances[own_ids.to_numpy()[:, None] == ids] = np.inf
-        # Only the members within reach of a query's last place are sorted. No real distance exceeds 2.
+        # Only the members within reach of a query's last place are sorted.
         last = min(count, len(ids)) - 1
-        reach = np.minimum(np.partition(distances, last, axis=1)[:, [last]], 2.0)
-        rows, columns = np.nonzero(distances <= reach)
-        order = np.lexsort((distances[rows, columns], rows))
+        rows, columns = np.nonzero(distances <= np.partition(distances, last, axis=1)[:, [last]])
         place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        kept = order[place < count]
+        kept = np.lexsort((distances[rows, columns], rows))[place < count]
         rows, columns = rows[kept], columns[kept]
-        items = pa.StructArray.from_arrays([distances[rows, columns], ids[columns]], _MATCH.names)
+        items = pa.StructArray.from_arrays([distances[rows, columns], ids[columns]], ["distance", "neighbour_id"])
         return grouped(items, np.bincount(rows, minlength=len(distances)))
 
-    found = in_slices(search, max(_PRODUCTS_AT_ONCE // len(ids), 16), queries["id"], queries["vector"])
+    found = in_slices(search, max(_PRODUCTS_AT_ONCE // len(ids), 16), queries["vector"])
     return pa.table({"id": queries["id"], "found": found})
 
 
-def _cells_needed(points: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many of their nearest cells hold the share ``recall`` of the true neighbours of sampled rows."""
-    width = centres.shape[1]
-    # A second hash, so that these aren't the rows that the centres started from.
-    probes = points.orderBy(F.xxhash64("id", F.lit(1))).limit(_CALIBRATION_ROWS).toArrow().sort_by("id")
-
-    def closest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _closest(probes, pa.Table.from_batches([batch]), width, count)["found"].combine_chunks()
-            distance, neighbour = found.flatten().flatten()
-            vector = batch["vector"].take(pc.index_in(neighbour, batch["id"]))
-            yield pa.record_batch({"probe": owners(found), "distance": distance, "id": neighbour, "vector": vector})
-
-    candidates = members.mapInArrow(closest_per_batch, "probe bigint, distance double, id bigint, vector array<float>")
-    truth = with_place(candidates, ["probe"], ["distance", "id"], top=count).toArrow()
-    cosines = _directions(probes, width) @ centres.T
-    homes = _nearest_cells(truth["vector"], centres, 1).flatten().to_numpy()
-    ranks = [(cosines[probe] > cosines[probe, home]).sum() + 1 for probe, home in zip(truth["probe"].to_numpy(), homes)]
-    return int(np.quantile(ranks, recall, method="higher"))
+def _search_buckets(nodes: DataFrame, width: int, count: int, tables: range, bucket_rows: int) -> DataFrame:
+    planes = np.hstack([np.random.default_rng(table).normal(size=(width, _PLANES)) for table in tables])
 
+    def sides(vectors: pa.Array) -> pa.Array:
+        above = (to_matrix(vectors, width) @ planes > 0).reshape(len(vectors), len(tables), _PLANES)
+        return to_lists(above @ (1 << np.arange(_PLANES)))
 
-def _assign(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Each row once for each of its ``count`` nearest cells."""
+    codes = nodes.withColumn("codes", F.arrow_udf(sides, "array<bigint>")("vector"))
+    placed = codes.select(*nodes.columns, F.posexplode_outer("codes").alias("table", "code"))
+    numbered = number_rows(placed, "number", ["code", "id"], within=["table"])
+    buckets = numbered.withColumn("bucket", F.expr(f"(number - 1) div {bucket_rows:d}")).groupBy("table", "bucket")
+    return buckets.applyInArrow(lambda bucket: _closest(bucket, bucket, width, count), _FOUND)
 
-    def assign(vectors: pa.Array) -> pa.Array:
-        return _nearest_cells(vectors, centres, count)
 
-    assigned = materialize(rows.withColumn("cell", batch_function(assign, "array<int>")("vector")))
-    return assigned.withColumn("cell", F.explode("cell"))
+def _best(found: DataFrame, count: int) -> DataFrame:
+    matches = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))))
+    return found.groupBy("id").agg(F.slice(matches, 1, count).alias("found"))
 
 
-def _search_cells(queries: DataFrame, members: DataFrame, width: int, count: int, block_rows: int) -> DataFrame:
-    """Search each cell's members for its queries.
+def _exact_sample(nodes: DataFrame, width: int, count: int, size: int) -> DataFrame:
+    """For ``size`` sampled nodes, how many matches an exact search finds and how far the last is."""
+    probes = nodes.orderBy(F.xxhash64("id")).limit(size).toArrow()
 
-    Both sides of a crowded cell are cut into blocks, and each pair of blocks is a group of its own. No task
-    holds more than two blocks, and no row is left out.
-    """
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-    # At most one row per cell.
-    layout = F.broadcast(blocks(queries, "query_block").join(blocks(members, "member_block"), "cell"))
+    def closest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _closest(probes, pa.table(batch), width, count).to_batches()
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.join(layout, "cell").withColumn(own, F.pmod(F.xxhash64("id", "cell"), F.col(own)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    matches = unnest(nodes.mapInArrow(closest_per_batch, _FOUND), "found", "id")
+    nearest = with_place(matches, ["id"], ["distance"], top=count)
+    return nearest.groupBy("id").agg(F.max("distance").alias("reach"), F.count("*").alias("n_true"))
 
-    def search(query_block: pa.Table, member_block: pa.Table) -> pa.Table:
-        if not member_block.num_rows:
-            return _FOUND.empty_table()
-        return _closest(query_block, member_block, width, count)
 
-    tile = ["cell", "query_block", "member_block"]
-    left = tiled(queries, "query_block", "member_block").groupBy(*tile)
-    right = tiled(members, "member_block", "query_block").groupBy(*tile)
-    return left.cogroup(right).applyInArrow(search, from_arrow_schema(_FOUND))
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """The share of the true matches that were found, not counting each row's match with itself."""
+    n_good = F.size(F.filter("found", lambda match: match.distance <= F.col("reach")))
+    good, wanted = found.join(F.broadcast(truth), "id").agg(F.sum(n_good - 1), F.sum(F.col("n_true") - 1)).first()
+    return good / wanted if wanted else 1.0

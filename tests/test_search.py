@@ -5,20 +5,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from prodrome.jobs import job_sql
-from prodrome.operators.neighbours import nearest_neighbours
+from prodrome.operators.encoders import Encoder, TfIdfEncoder
+from prodrome.operators.neighbours import Effort, nearest_neighbours
 from prodrome.plans import consultations, search
 from prodrome.runtime import small_frame
+from prodrome.sources.dataset import Inputs
 from prodrome.sources.store import Store
 from tests import clinic
-from tests.support import assert_same_rows, run_sql, table_rows
+from tests.support import all_versions, assert_same_rows, run_sql, table_rows
 
 WORDS = clinic.SYMPTOM_WORDS + clinic.SITE_WORDS
 
 
-def word_encoder(questions):
+class WordEncoder(Encoder):
     """A stand-in encoder: which of the clinic's words a text has, padded to 32 numbers."""
-    marks = [F.col("text").contains(word).cast("float") for word in WORDS]
-    return lambda rows: rows.withColumn("vector", F.array(*marks, *[F.lit(0).cast("float")] * (32 - len(WORDS))))
+
+    name = "words"
+
+    def encode(self, rows, learned):
+        marks = [F.col("text").contains(word).cast("float") for word in WORDS]
+        return rows.withColumn("vector", F.array(*marks, *[F.lit(0).cast("float")] * (32 - len(WORDS))))
 
 
 def with_complaints(folder, complaints):
@@ -47,10 +53,34 @@ def test_case_and_spacing_do_not_matter_and_blank_complaints_are_skipped(spark,
     assert lists[2] == [(code, 0.0) for code in sorted(clinic.CODES)[:5]]
 
 
-def test_the_word_limit_of_the_search_box_can_be_lifted(spark, tmp_path):
+def test_only_the_search_box_has_a_word_limit(spark, tmp_path):
     data_dir = with_complaints(tmp_path, ["blah " * 100 + "heat in my toe"])
-    assert search.text_question_search(spark, data_dir, top=1).first().similarity == 0
-    assert search.text_question_search(spark, data_dir, top=1, max_words=None).first().evidence == "E_30"
+    assert search.search_box_matches(spark, data_dir).first().similarity == 0
+    assert search.text_question_search(spark, data_dir, top=1).first().evidence == "E_30"
+
+
+def test_a_stored_index_finds_what_most_visitors_have(spark, sample_dir):
+    matches = search.search_stored_index(spark, sample_dir).toPandas()
+    assert (matches.groupby("consultation_id").evidence.nunique() == 25).all()
+    has = {row["consultation_id"]: row["yes_evidences"] for row in table_rows(sample_dir, "consultations")}
+    matches = matches[[bool(has[key]) for key in matches.consultation_id]]
+    matches = matches.assign(hit=[row.evidence in has[row.consultation_id] for row in matches.itertuples()])
+    assert matches.hit[matches.place == 1].mean() >= 0.55 and matches.groupby("consultation_id").hit.any().mean() >= 0.9
+
+
+def test_new_complaints_are_searched_with_the_stored_index_alone(spark, clinic_dir, tmp_path, output_dir, monkeypatch):
+    width = len(search.build_question_index(spark, clinic_dir, output_dir).first().vector)
+    recorded = Store(spark, output_dir).find("question_index").metadata
+    assert (recorded["encoder"], recorded["width"]) == ("tf-idf", width)
+    data_dir = with_complaints(tmp_path / "later", ["itching ear", "blah " * 500 + "HEAT in my  toe", None])
+    expected = search.text_question_search(spark, data_dir, top=25).toArrow()
+
+    monkeypatch.setattr(TfIdfEncoder, "fit", None)
+    only_complaints = Inputs("nowhere", tables={"consultations": f"{data_dir}/consultations.parquet"})
+    assert_same_rows(search.search_complaints(spark, only_complaints, index_dir=output_dir), expected)
+    assert all_versions(output_dir) == {"question_index/v000001"}
+    with pytest.raises(ValueError, match="tf-idf, not words"):
+        search.search_complaints(spark, only_complaints, index_dir=output_dir, encoder=WordEncoder())
 
 
 def test_matches_are_the_cosines_of_the_stored_vectors(spark, clinic_dir, output_dir):
@@ -77,7 +107,7 @@ def test_consulting_from_text_equals_consulting_with_that_encoders_vectors(spark
     visits = [{**row, "complaint_vector": vector(row["complaint"])} for row in tables["consultations"]]
     encoded_dir = clinic.write_folder(tmp_path, evidence_catalog=questions, consultations=visits)
     assert_same_rows(
-        consultations.consult_from_text(spark, clinic_dir, encoder=word_encoder),
+        consultations.consult_from_text(spark, clinic_dir, encoder=WordEncoder()),
         run_sql(encoded_dir, job_sql(consultations.consultation_diagnoses)),
     )
 
@@ -127,6 +157,14 @@ def test_a_pretrained_encoder_averages_all_tokens_of_a_long_text(spark, tmp_path
     np.testing.assert_allclose([vectors["0"], vectors["1"]], [embeddings[1], embeddings[1:].mean(axis=0)], atol=1e-5)
 
 
+def test_an_index_refuses_another_model_of_the_same_kind_and_width(spark, clinic_dir, tmp_path, output_dir):
+    embeddings = np.random.default_rng(0).normal(size=(2, len(WORDS) + 1, 6)).astype(np.float32)
+    own, other = (write_sentence_model(tmp_path / name, table) for name, table in zip(("own", "other"), embeddings))
+    assert search.search_stored_index(spark, clinic_dir, output_dir, encoder=own).count() > 0
+    with pytest.raises(ValueError, match="another model"):
+        search.search_complaints(spark, clinic_dir, index_dir=output_dir, encoder=other)
+
+
 def neighbour_recall(found, vectors, count=10):
     """The share of an exact search that ``found`` equals, after checking that all its rows are sound."""
     ids = sorted(vectors)
@@ -155,12 +193,23 @@ def test_most_true_neighbours_of_the_complaints_are_found(spark, request, folder
     assert set(found.id) == set(usable) and neighbour_recall(found, usable) >= 0.85
 
 
-def test_neighbours_survive_shapeless_data_a_much_copied_vector_and_tiny_blocks(spark):
+def test_neighbours_survive_shapeless_data_a_much_copied_vector_and_tiny_buckets(spark):
     scattered = np.random.default_rng(1).normal(size=(1000, 16)).tolist()
     vectors = dict(enumerate(scattered + [[x * 2 ** (copy % 9) for x in scattered[0]] for copy in range(500)]))
     points = small_frame(spark, vectors.items(), "id bigint, vector array<float>")
-    split = nearest_neighbours(points, 16, 10, recall=0.9, rows_per_cell=50, block_rows=40)
+    split = nearest_neighbours(points, 16, 10, Effort(bucket_rows=100))
     found = split.toPandas()
     assert neighbour_recall(found, vectors) >= 0.85
     assert sorted(found.neighbour_id[found.id == 1499]) == [0, *range(1000, 1009)]
-    assert_same_rows(split, nearest_neighbours(points.repartition(3), 16, 10, recall=0.9, rows_per_cell=50))
+    assert_same_rows(split, nearest_neighbours(points.repartition(3), 16, 10, Effort(bucket_rows=100)))
+
+
+def test_near_copies_keep_their_own_neighbours(spark):
+    vectors = {number: [1.0, number * 2e-4] for number in range(40)}
+    points = small_frame(spark, vectors.items(), "id bigint, vector array<float>")
+    assert neighbour_recall(nearest_neighbours(points, 2, 2).toPandas(), vectors, count=2) == 1
+
+
+@pytest.mark.parametrize("size", [0, 1])
+def test_too_few_rows_have_no_neighbours(spark, size):
+    assert nearest_neighbours(small_frame(spark, [(1, [1.0])][:size], "id bigint, vector array<float>"), 1, 3).isEmpty()

@@ -33,6 +33,8 @@ UNLISTED_SCORE = 1e-7
 SHARE_THRESHOLD = 0.01
 SEVERE_SHARE_THRESHOLD = 0.001
 SEVERITY_LIMIT = 2
+# The thresholds, in thousandths, that are compared to choose those shares.
+SWEEP_PERMILLES = (5, 10, 20, 50)
 
 # Single diagnosis: probabilities are reported with two decimals and are positive from one half.
 PROBABILITY_DECIMALS = 2

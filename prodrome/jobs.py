@@ -21,9 +21,11 @@ from prodrome.plans import (
     profiling,
     prototypes,
     questionnaire,
+    run_comparison,
     sampling,
     search,
     studies,
+    symptom_checker,
     training,
 )
 from prodrome.streaming import monitoring, patients
@@ -42,9 +44,11 @@ MODULES = (
     diagnosis,
     explanation,
     error_analysis,
+    run_comparison,
     questionnaire,
     search,
     consultations,
+    symptom_checker,
     studies,
     patients,
     monitoring,

@@ -7,6 +7,8 @@ A *comparison* row holds a patient's ``pathology`` and two thresholded score lis
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +45,21 @@ def recorded_differential(conditions: ConditionCatalog, threshold: float = SHARE
     return shares_at_least(recorded_shares(conditions), conditions, threshold)
 
 
+class Cuts(NamedTuple):
+    """Which shares count: predicted ones by ``predicted_differential``, actual ones by default from the same threshold."""
+
+    threshold: float = SHARE_THRESHOLD
+    actual_threshold: float | None = None
+    severity_limit: int | None = None
+    severe_threshold: float = SEVERE_SHARE_THRESHOLD
+
+    def actual(self, conditions: ConditionCatalog) -> Column:
+        return recorded_differential(conditions, self.threshold if self.actual_threshold is None else self.actual_threshold)
+
+    def predicted(self, conditions: ConditionCatalog) -> Column:
+        return predicted_differential(conditions, self.threshold, self.severity_limit, self.severe_threshold)
+
+
 def compare_saved(saved: DataFrame, patients: DataFrame, actual: Column, predicted: Column) -> DataFrame:
     """Comparison rows for saved predictions of known patients.
 
@@ -172,3 +189,32 @@ def override_sweep(
         F.avg(F.try_divide("n_shared", "n_actual")).alias("ddr"),
         F.avg(F.try_divide("n_shared", "n_kept")).alias("ddp"),
     )
+
+
+def threshold_sweep(
+    comparisons: DataFrame,
+    actual_permilles: Sequence[int],
+    predicted_permilles: Sequence[int],
+    severe: list[str],
+    severe_threshold: float,
+) -> DataFrame:
+    """Mean sizes and metrics under each pair of thresholds, with and without the override for ``severe`` diseases.
+
+    Both lists must have been cut with the lowest thresholds and the override; each setting cuts them further.
+    """
+    names = ("actual_permille", "predicted_permille", "with_override")
+    grid = product(sorted(set(actual_permilles)), sorted(set(predicted_permilles)), (False, True))
+    kind = "array<struct<actual_permille: int, predicted_permille: int, with_override: boolean>>"
+    rows = unnest(comparisons, literal([dict(zip(names, one)) for one in grid], kind), "pathology", "actual", "predicted")
+
+    def is_predicted(item: Column) -> Column:
+        overrides = F.col("with_override") & (item.probability >= severe_threshold) & item.disease.isin(severe)
+        return (item.probability >= F.col("predicted_permille") / 1000) | overrides
+
+    actual = F.filter("actual", lambda item: item.probability >= F.col("actual_permille") / 1000)
+    cut = rows.withColumns({"actual": actual, "predicted": F.filter("predicted", is_predicted)})
+    return patient_metrics(cut, *names, "actual", "predicted").groupBy(*names).agg(
+        F.count("*").alias("n_patients"),
+        *(F.avg(F.size(side)).alias(f"mean_{side}_size") for side in ("actual", "predicted")),
+        *(F.avg(metric).alias(metric) for metric in METRICS),
+    )

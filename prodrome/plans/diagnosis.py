@@ -24,7 +24,7 @@ def disease_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     return unnest(scored, "scores", "patient_id", "model_name")
 
 
-def _diagnose(
+def store_run(
     data: Dataset, output_dir: str | None, run_name: str, cases: DataFrame, threshold: float, *keep: str
 ) -> DataFrame:
     """Store a run's verdicts, with the columns of ``saved_scores`` and as CSV, and its error rates."""
@@ -58,7 +58,7 @@ def evaluate_single_diagnosis(
     A patient whose pathology is outside the scope has an empty label and is matched by no diagnosis.
     """
     data = Dataset(spark, source)
-    return _diagnose(data, output_dir, FULL_RUN, classifier_cases(data), threshold)
+    return store_run(data, output_dir, FULL_RUN, classifier_cases(data), threshold)
 
 
 def questionnaire_diagnoses(
@@ -73,7 +73,7 @@ def questionnaire_diagnoses(
     data = Dataset(spark, source)
     interviews = replay(classifier_cases(data, keep=["initial_evidence"]), trained_questionnaire(data), budget)
     cases = interviews.withColumns({"findings": F.col("confirmed"), "n_confirmed": F.size("confirmed")})
-    return _diagnose(data, output_dir, QUESTIONNAIRE_RUN, cases, threshold, "n_confirmed")
+    return store_run(data, output_dir, QUESTIONNAIRE_RUN, cases, threshold, "n_confirmed")
 
 
 def top_three_diagnoses(

@@ -1,20 +1,22 @@
 """Assessing the predicted differentials in ``saved_differentials`` against the patients' recorded ones.
 
 A predicted disease counts from ``threshold``. So that a dangerous one isn't dismissed too early, a disease
-whose severity is at most ``severity_limit`` counts from the lower ``severe_threshold``.
+whose severity is at most ``severity_limit`` counts from the lower ``severe_threshold``. An actual share counts
+from ``actual_threshold`` where a job is given one, and otherwise from ``threshold`` too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.defaults import FULL_RUN, SEVERE_SHARE_THRESHOLD, SEVERITY_LIMIT, SHARE_THRESHOLD
 from prodrome.functions.differentials import severity_of
 from prodrome.functions.scores import is_scored, ranked
 from prodrome.operators import evaluation
+from prodrome.operators.evaluation import Cuts
 from prodrome.operators.numbering import number_rows
 from prodrome.operators.relational import unnest
 from prodrome.runtime import materialize
@@ -25,9 +27,9 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
 
-def _comparisons(data: Dataset, predicted: Column, threshold: float) -> DataFrame:
-    actual = evaluation.recorded_differential(data.conditions, threshold)
-    return evaluation.compare_saved(data.spread("saved_differentials"), data.records(), actual, predicted)
+def _comparisons(data: Dataset, cuts: Cuts) -> DataFrame:
+    sides = cuts.actual(data.conditions), cuts.predicted(data.conditions)
+    return evaluation.compare_saved(data.spread("saved_differentials"), data.records(), *sides)
 
 
 def threshold_differentials(
@@ -59,21 +61,21 @@ def compare_differentials(
     patient_id: int | None = None,
     run_name: str = FULL_RUN,
     threshold: float = SHARE_THRESHOLD,
+    actual_threshold: float | None = None,
     severity_limit: int = SEVERITY_LIMIT,
     severe_threshold: float = SEVERE_SHARE_THRESHOLD,
 ) -> DataFrame:
     """Lay the actual and the predicted differential side by side, for all patients or for one."""
     data = Dataset(spark, source)
-    kept = evaluation.predicted_differential(data.conditions, threshold, severity_limit, severe_threshold)
-    comparisons = _comparisons(data, kept, threshold).where(F.col("run_name") == run_name)
+    cuts = Cuts(threshold, actual_threshold, severity_limit, severe_threshold)
+    comparisons = _comparisons(data, cuts).where(F.col("run_name") == run_name)
     if patient_id is not None:
         comparisons = comparisons.where(F.col("patient_id") == patient_id)
     return evaluation.side_by_side(comparisons, data.conditions, "patient_id")
 
 
-def _metrics(data: Dataset, threshold: float, severity_limit: int, severe_threshold: float) -> DataFrame:
-    kept = evaluation.predicted_differential(data.conditions, threshold, severity_limit, severe_threshold)
-    return evaluation.patient_metrics(_comparisons(data, kept, threshold), "patient_id", "run_name", "pathology")
+def _metrics(data: Dataset, cuts: Cuts) -> DataFrame:
+    return evaluation.patient_metrics(_comparisons(data, cuts), "patient_id", "run_name", "pathology")
 
 
 def differential_metrics(
@@ -81,6 +83,7 @@ def differential_metrics(
     source: Source,
     *,
     threshold: float = SHARE_THRESHOLD,
+    actual_threshold: float | None = None,
     severity_limit: int = SEVERITY_LIMIT,
     severe_threshold: float = SEVERE_SHARE_THRESHOLD,
 ) -> DataFrame:
@@ -89,7 +92,8 @@ def differential_metrics(
     gtpa1 and gtpa tell whether the true pathology is on top of the prediction, and in it. ddr and ddp are
     the recall and precision of the predicted set. spearman compares the order of the shared diagnoses.
     """
-    return _metrics(Dataset(spark, source), threshold, severity_limit, severe_threshold).drop("pathology")
+    cuts = Cuts(threshold, actual_threshold, severity_limit, severe_threshold)
+    return _metrics(Dataset(spark, source), cuts).drop("pathology")
 
 
 def differential_metrics_by_pathology(
@@ -97,12 +101,14 @@ def differential_metrics_by_pathology(
     source: Source,
     *,
     threshold: float = SHARE_THRESHOLD,
+    actual_threshold: float | None = None,
     severity_limit: int = SEVERITY_LIMIT,
     severe_threshold: float = SEVERE_SHARE_THRESHOLD,
 ) -> DataFrame:
     """Average the five metrics per run, for each true pathology and for "(all)"."""
     data = Dataset(spark, source)
-    metrics = evaluation.with_overall(_metrics(data, threshold, severity_limit, severe_threshold), data.conditions)
+    cuts = Cuts(threshold, actual_threshold, severity_limit, severe_threshold)
+    metrics = evaluation.with_overall(_metrics(data, cuts), data.conditions)
     return evaluation.mean_metrics(metrics, "run_name", "pathology")
 
 
@@ -112,12 +118,13 @@ def severity_override_sweep(
     *,
     limits: Sequence[int] = (0, 1, 2, 3, 4, 5),
     threshold: float = SHARE_THRESHOLD,
+    actual_threshold: float | None = None,
     severe_threshold: float = SEVERE_SHARE_THRESHOLD,
 ) -> DataFrame:
     """Show what each severity limit gains in recall and costs in precision, all in one pass."""
     data = Dataset(spark, source)
-    widest = evaluation.predicted_differential(data.conditions, threshold, max(limits), severe_threshold)
-    return evaluation.override_sweep(_comparisons(data, widest, threshold), data.conditions, limits, threshold)
+    widest = Cuts(threshold, actual_threshold, max(limits), severe_threshold)
+    return evaluation.override_sweep(_comparisons(data, widest), data.conditions, limits, threshold)
 
 
 def rank_patients_by_recall(
@@ -126,6 +133,7 @@ def rank_patients_by_recall(
     *,
     run_name: str = FULL_RUN,
     threshold: float = SHARE_THRESHOLD,
+    actual_threshold: float | None = None,
     severity_limit: int = SEVERITY_LIMIT,
 ) -> DataFrame:
     """Order all evaluated patients from worst to best recall, with the diagnoses that were left out.
@@ -133,8 +141,7 @@ def rank_patients_by_recall(
     Severity keeps nothing here; ``severity_limit`` only says which omissions count as severe.
     """
     data = Dataset(spark, source)
-    kept = evaluation.predicted_differential(data.conditions, threshold, severity_limit=None)
-    comparisons = _comparisons(data, kept, threshold).where(F.col("run_name") == run_name)
+    comparisons = _comparisons(data, Cuts(threshold, actual_threshold)).where(F.col("run_name") == run_name)
     gaps = comparisons.withColumn("left_out", F.sort_array(F.array_except("actual.disease", "predicted.disease")))
     severe = data.conditions.severe(severity_limit)
     recalls = gaps.select(

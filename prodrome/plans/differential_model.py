@@ -1,4 +1,8 @@
-"""Fitting, applying and evaluating the model that predicts a whole differential."""
+"""Fitting, applying and evaluating the model that predicts a whole differential.
+
+In an evaluation, a predicted share counts from ``threshold``, and an actual one from ``actual_threshold``, which is the
+same unless it is given. With a ``severity_limit``, diseases up to that severity are predicted from ``severe_threshold``.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +15,19 @@ from prodrome.defaults import (
     FULL_RUN,
     QUESTION_BUDGET,
     QUESTIONNAIRE_RUN,
+    SEVERE_SHARE_THRESHOLD,
+    SEVERITY_LIMIT,
     SHARE_THRESHOLD,
+    SWEEP_PERMILLES,
     TRAIN,
     VALIDATE,
 )
 from prodrome.functions.evidences import predictor_values
-from prodrome.functions.scores import at_least
 from prodrome.models.batches import to_matrix
 from prodrome.models.design import Design
 from prodrome.operators import evaluation, ingest, regression, scoring
 from prodrome.operators.cases import full_cases
+from prodrome.operators.evaluation import Cuts
 from prodrome.operators.interviews import replay
 from prodrome.operators.relational import unnest
 from prodrome.plans.steps import classifier_cases, trained_questionnaire, training_design
@@ -140,14 +147,14 @@ def predict_differential(
     return unnest(stored, "scores", "patient_id").toDF("patient_id", "diagnosis", "predicted_share")
 
 
-def _evaluate(data: Dataset, store: Store, predicted: DataFrame, threshold: float) -> DataFrame:
+def _comparisons(data: Dataset, predicted: DataFrame, cuts: Cuts) -> DataFrame:
+    sides = cuts.actual(data.conditions).alias("actual"), cuts.predicted(data.conditions).alias("predicted")
+    return predicted.select("patient_id", "pathology", *sides)
+
+
+def _evaluate(data: Dataset, store: Store, predicted: DataFrame, cuts: Cuts) -> DataFrame:
     """Store the thresholded differentials, the metrics per patient and their means; return the metrics."""
-    comparisons = predicted.select(
-        "patient_id",
-        "pathology",
-        evaluation.recorded_differential(data.conditions, threshold).alias("actual"),
-        at_least(F.col("scores"), threshold).alias("predicted"),
-    )
+    comparisons = _comparisons(data, predicted, cuts)
     stored = store.publish("differentials", evaluation.with_severities(comparisons, data.conditions))
     metrics = store.publish("patient_metrics", evaluation.patient_metrics(stored, "patient_id"))
     store.write("mean_metrics", as_json(evaluation.mean_metrics(metrics)))
@@ -166,12 +173,16 @@ def evaluate_differential_model(
     *,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
+    actual_threshold: float | None = None,
+    severity_limit: int | None = None,
+    severe_threshold: float = SEVERE_SHARE_THRESHOLD,
     pathology: str | None = None,
 ) -> DataFrame:
     """Score a stored model on the validation patients, or those of one ``pathology``, with the five metrics."""
     data, store = Dataset(spark, source), Store(spark, output_dir).child(FULL_RUN)
     cases = full_cases(data.records(VALIDATE), data.evidences, *_TRUTH)
-    return _evaluate(data, store, _predicted(data, cases, model_name, pathology), threshold)
+    cuts = Cuts(threshold, actual_threshold, severity_limit, severe_threshold)
+    return _evaluate(data, store, _predicted(data, cases, model_name, pathology), cuts)
 
 
 def evaluate_adaptive_differential(
@@ -183,6 +194,9 @@ def evaluate_adaptive_differential(
     quoted_line_breaks: bool = False,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
+    actual_threshold: float | None = None,
+    severity_limit: int | None = None,
+    severe_threshold: float = SEVERE_SHARE_THRESHOLD,
     pathology: str | None = None,
 ) -> DataFrame:
     """Score a stored model with the five metrics on only the evidences that logged interviews confirmed.
@@ -198,7 +212,8 @@ def evaluate_adaptive_differential(
     confirmed = log.select("patient_id", F.col("binary_evidences").alias("evidences"))
     cases = full_cases(data.records().drop("evidences").join(confirmed, "patient_id"), data.evidences, *_TRUTH)
     predicted = _predicted(data, cases, model_name, pathology).withColumn("run_name", F.lit(QUESTIONNAIRE_RUN))
-    return _evaluate(data, store, store.publish("predictions", predicted), threshold)
+    cuts = Cuts(threshold, actual_threshold, severity_limit, severe_threshold)
+    return _evaluate(data, store, store.publish("predictions", predicted), cuts)
 
 
 def evaluate_replayed_differential(
@@ -209,10 +224,35 @@ def evaluate_replayed_differential(
     budget: int = QUESTION_BUDGET,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
+    actual_threshold: float | None = None,
+    severity_limit: int | None = None,
+    severe_threshold: float = SEVERE_SHARE_THRESHOLD,
     pathology: str | None = None,
 ) -> DataFrame:
     """Score a stored model with the five metrics on what a fresh interview of ``budget`` questions confirms."""
     data, store = Dataset(spark, source), Store(spark, output_dir).child(QUESTIONNAIRE_RUN)
     patients = classifier_cases(data, keep=["initial_evidence", "differential_diagnosis"])
     cases = replay(patients, trained_questionnaire(data), budget).withColumn("findings", F.col("confirmed"))
-    return _evaluate(data, store, _predicted(data, cases, model_name, pathology), threshold)
+    cuts = Cuts(threshold, actual_threshold, severity_limit, severe_threshold)
+    return _evaluate(data, store, _predicted(data, cases, model_name, pathology), cuts)
+
+
+def differential_threshold_sweep(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model_name: str = COMPOSITION,
+    actual_permilles: Sequence[int] = SWEEP_PERMILLES,
+    predicted_permilles: Sequence[int] = SWEEP_PERMILLES,
+    severity_limit: int = SEVERITY_LIMIT,
+    severe_threshold: float = SEVERE_SHARE_THRESHOLD,
+) -> DataFrame:
+    """Evaluate a stored model under every pair of actual and predicted thresholds, with and without the override.
+
+    Thresholds are in thousandths. Each validation patient is parsed and scored once for all of them.
+    """
+    data = Dataset(spark, source)
+    predicted = _predicted(data, full_cases(data.records(VALIDATE), data.evidences, *_TRUTH), model_name, None)
+    widest = Cuts(min(predicted_permilles) / 1000, min(actual_permilles) / 1000, severity_limit, severe_threshold)
+    comparisons, severe = _comparisons(data, predicted, widest), data.conditions.severe(severity_limit)
+    return evaluation.threshold_sweep(comparisons, actual_permilles, predicted_permilles, severe, severe_threshold)

@@ -18,6 +18,7 @@ from prodrome.operators import sampling
 from prodrome.operators.relational import unnest
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.store import Store
+from prodrome.sources.tables import SAMPLE
 
 
 def balanced_undersample(spark: SparkSession, source: Source, *, seed: int = TRAINING_SEED) -> DataFrame:
@@ -61,15 +62,13 @@ def sample_patient_records(
     size: int = EXPLANATION_SIZE,
     seed: int = EXPLANATION_SEED,
 ) -> DataFrame:
-    """Store the patient table with one split cut down to an exact sample, and the other splits whole.
+    """Store the records of an exact sample of one split, and nothing else.
 
-    Given to another job as its ``patients`` table, it makes that job evaluate or explain only the sample while
-    still learning from all training patients.
+    Given to another job as its table ``sampled_patients``, they make that job evaluate or explain only the sample
+    while it still learns from all training patients.
     """
-    data = Dataset(spark, source)
-    others = data.patients().where(F.col("data_split") != split)
-    sampled = others.unionByName(sampling.sample_exact(data.patients(split), size, seed))
-    return Store(spark, output_dir).publish("sampled_patients", sampled)
+    sampled = sampling.sample_exact(Dataset(spark, source).patients(split), size, seed)
+    return Store(spark, output_dir).publish(SAMPLE, sampled)
 
 
 def sample_patients_fraction(

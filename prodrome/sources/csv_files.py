@@ -15,6 +15,7 @@ from prodrome.sources.store import CSV_DIALECT, CSV_WITH_LINE_BREAKS, stored_ver
 
 PROTOTYPES = "edit_id bigint, patient_id bigint, age double, sex string, evidences string"
 INTERVIEW_LOG = "patient_id bigint, initial_evidence string, binary_evidences string"
+MISSED_EVIDENCES = "patient_id bigint, missed_evidences string"
 PREDICTIONS = "model_name string, patient_id bigint, label string, diagnosis string, is_matched boolean"
 
 

@@ -16,6 +16,7 @@ from prodrome.plans.sampling import (
     sample_patients_fraction,
 )
 from prodrome.runtime import small_frame
+from prodrome.sources.dataset import Dataset, Inputs
 from tests import clinic
 from tests.support import assert_same_rows, table_rows
 
@@ -89,11 +90,13 @@ def test_exact_samples_count_their_saved_predictions(spark, clinic_dir):
     assert all(row.patient_id in validate and row.n_saved_rows == saved[row.patient_id] for row in drawn)
 
 
-def test_sampled_records_are_the_explanation_sample_and_all_other_splits(spark, clinic_dir):
+def test_a_stored_sample_takes_the_place_of_its_split_alone(spark, clinic_dir, output_dir):
     drawn = ids(sample_patients_exact(spark, clinic_dir, explanation_size=20).where("sample_name = 'explanation'"))
     patients = table_rows(clinic_dir, "patients")
     expected = [row for row in patients if row["data_split"] != "validate" or row["patient_id"] in drawn]
-    assert_same_rows(sample_patient_records(spark, clinic_dir, size=20), expected)
+    assert ids(sample_patient_records(spark, clinic_dir, output_dir, size=20)) == drawn
+    sampled = Inputs(clinic_dir, tables={"sampled_patients": f"{output_dir}/sampled_patients"})
+    assert_same_rows(Dataset(spark, sampled).patients(), expected)
 
 
 def test_a_fraction_sample_keeps_validation_records_unchanged(spark, clinic_dir):

@@ -6,7 +6,7 @@ import io
 import pytest
 
 from prodrome.jobs import all_jobs
-from tests.support import with_settings
+from tests.support import logged_events, with_settings
 
 JOBS = all_jobs()
 
@@ -62,3 +62,29 @@ def test_filters_and_column_choices_reach_the_scan(plan):
     text = plan("disease_probabilities")
     assert "EqualTo(data_split,validate)" in text and "differential_diagnosis" not in text
     assert plan("compare_differentials", patient_id=17).count("EqualTo(patient_id,17)") == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "most"),
+    [
+        ("train_logistic_models", "patients", 3),
+        ("consultation_diagnoses", "patients", 1),
+        ("approx_frequent_tokens", "patients", 1),
+        ("differential_threshold_sweep", "patients", 1),
+        ("degraded_cases", "saved_scores", 1),
+        ("error_shift_report", "saved_scores", 1),
+        ("ingest_patient_files", "patient_lines", 2),
+    ],
+)
+def test_a_large_table_is_not_scanned_more_often_than_needed(spark, clinic_dir, name, table, most):
+    def scans(node):
+        """The scans of the table in a plan, each by its row counter, which all uses of one cached scan share."""
+        if node["nodeName"].startswith("Scan parquet") and f"/{table}.parquet" in node["metadata"]["Location"]:
+            yield min(metric["accumulatorId"] for metric in node["metrics"])
+        for child in node["children"]:
+            yield from scans(child)
+
+    with with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with logged_events(spark, "SQLExecutionStart") as actions:
+            JOBS[name](spark, clinic_dir).collect()
+    assert 0 < len({scan for action in actions for scan in scans(action["sparkPlanInfo"])}) <= most

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.llm.arrays import whole
-from prodrome.llm.corpus import salted_join
+from prodrome.operators.relational import salted_join
 from prodrome.runtime import Keep
 
 EDGES_PER_TASK = 500_000

@@ -1,4 +1,4 @@
-"""What all corpus operators share: the identity of a document, and joins that stand a dominant key.
+"""What all corpus operators share: the identity of a document, and filters by it.
 
 A document is a ``doc_id`` with its ``text``. Rows that repeat both are one document and get the same result; rows
 that share only the id are different documents. A null id comes after all others, and a null text is an empty one.
@@ -10,14 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.operators.relational import fits_broadcast
+from prodrome.operators.relational import broadcast_if_small
 
 LAST_ID = 2**63 - 1
 KEY_TYPE = "struct<id: bigint, version: bigint>"
 
-_ROWS_PER_SALT = 200
-_MAX_CROWDED_KEYS = 100_000
-
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text as valid UTF-8: null is empty, and a broken byte sequence becomes U+FFFD."""
@@ -39,11 +36,6 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(docs).alias("key"), F.coalesce(docs["text"], F.lit("")).alias("text"))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcasting if a count shows it to be small. Otherwise its join shuffles."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def among(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of the documents whose ``key`` is listed."""
     return _filtered(docs, listed, "left_semi")
@@ -57,26 +49,3 @@ def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
 def _filtered(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     keys = broadcast_if_small(listed.select("key"))
     return docs.join(keys, document_key(docs) == keys["key"], how)
-
-
-def lookup_join(rows: DataFrame, table: DataFrame, on: str, spread_by: Column | str) -> DataFrame:
-    """Inner-join a narrow ``table``: by a broadcast if a count shows it to be small, else by ``salted_join``."""
-    return rows.join(F.broadcast(table), on) if fits_broadcast(table) else salted_join(rows, table, on, spread_by)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, on: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
-    """Join ``table`` to ``rows``, among which a few values of the column ``on`` may hold most rows.
-
-    The rows of a crowded value are dealt out by ``spread_by``, and only its part of the table is copied. At most
-    100,000 values count as crowded, which bounds the broadcast; no other holds over a 100,000th of the rows.
-    ``rows`` is read twice.
-    """
-    counts = rows.groupBy(on).count().where(F.col("count") > _ROWS_PER_SALT)
-    crowded = counts.orderBy(F.desc("count"), on).limit(_MAX_CROWDED_KEYS)
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(most_salts))
-    salts = F.broadcast(crowded.select(on, wanted.alias("_salts")))
-    n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(salts, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
-    copied = table.join(salts, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [on, "_salt"], how).drop("_salt")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.llm import positional_index
-from prodrome.llm.corpus import broadcast_if_small, doc_id_of, lookup_join, without
+from prodrome.llm.corpus import doc_id_of, without
+from prodrome.operators.relational import broadcast_if_small, lookup
 from prodrome.runtime import materialize, scratch_tables
 
 
@@ -79,6 +80,6 @@ def _findings(matches: DataFrame, owners: DataFrame) -> DataFrame:
     bits = matches.select(*document, position.alias("position")).groupBy(*document, F.expr("position div 64"))
     masks = bits.agg(F.expr("bit_or(shiftleft(1L, position % 64))").alias("mask"))
     hits = masks.select(*document, F.bit_count("mask").alias("n_hit"))
-    items = lookup_join(matches, owners, "phrase_id", "id").select(*document, "item_id")
+    items = lookup(matches, owners, "phrase_id", "id", "inner").select(*document, "item_id")
     both = hits.unionByName(items, allowMissingColumns=True).groupBy(*document)
     return both.agg(F.sum("n_hit").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))

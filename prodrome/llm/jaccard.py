@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from prodrome.llm.arrays import owners_of, run_offsets
 from prodrome.llm.blocks import BLOCK_BYTES, add_up, as_blocks, tally_corpus
 from prodrome.llm.components import component_roots, smallest_connected
-from prodrome.llm.corpus import KEY_TYPE, among, doc_id_of, document_key, keyed_texts, lookup_join, without
+from prodrome.llm.corpus import KEY_TYPE, among, doc_id_of, document_key, keyed_texts, without
 from prodrome.llm.segments import Allocation, Screening, Similarity
 from prodrome.llm.words import Words
+from prodrome.operators.relational import lookup
 from prodrome.runtime import Keep, materialize, scratch_tables
 
 CELL_SHINGLES = 1 << 18
@@ -74,7 +75,7 @@ def similar_groups(
             F.coalesce("root", "key").alias("root"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
-        linked = lookup_join(suspects.drop("text"), keep(by_text), "digest", "key")
+        linked = lookup(suspects.drop("text"), keep(by_text), "digest", "key", "inner")
         everyone = linked.unionByName(rows.where(F.col("digest").isNull()).drop("text"), allowMissingColumns=True)
         root = F.coalesce("root", "key")
         result = everyone.select(
@@ -108,7 +109,7 @@ def _tiles(texts: DataFrame, cell_shingles: int, keep: Keep) -> DataFrame:
     weight = F.sum(F.col("n_shingles") + _TEXT_WEIGHT)
     n_parts = keep(texts.groupBy("anchor").agg(F.ceil(weight / cell_shingles).alias("n_parts")))
     cell = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.col("n_parts")))
-    members = lookup_join(texts, n_parts, "anchor", "key").withColumn("cell", cell)
+    members = lookup(texts, n_parts, "anchor", "key", "inner").withColumn("cell", cell)
     cells = keep(members.groupBy("cell").agg(weight.alias("weight"), F.count("*").alias("n_texts")))
 
     def entered(lists: str, role: str) -> DataFrame:

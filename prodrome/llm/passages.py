@@ -26,9 +26,9 @@ from prodrome.llm import chaining
 from prodrome.llm.arrays import binaries, items_of, lists, owners_of, ranges, run_offsets, text_slices
 from prodrome.llm.blocks import BLOCK_BYTES, as_blocks, tally_corpus
 from prodrome.llm.chaining import Anchor
-from prodrome.llm.corpus import KEY_TYPE, LAST_ID, doc_id_of, document_key, keyed_texts, salted_join
+from prodrome.llm.corpus import KEY_TYPE, LAST_ID, doc_id_of, document_key, keyed_texts
 from prodrome.llm.words import Words
-from prodrome.operators.relational import fits_broadcast
+from prodrome.operators.relational import fits_broadcast, salted_join
 from prodrome.runtime import materialize, scratch_tables
 
 _SPANS = "array<struct<start: bigint, stop: bigint>>"

@@ -12,7 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prodrome.llm.corpus import keyed_texts, lookup_join
+from prodrome.llm.corpus import keyed_texts
+from prodrome.operators.relational import lookup
 from prodrome.runtime import Keep
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -57,11 +58,11 @@ def find_phrases(index: DataFrame, phrases: DataFrame, keep: Keep, slop: int = 0
     """
     terms = keep(_terms_by_rarity(index, phrases))
     leading = terms.where(F.col("rarity") <= _LEADING_TERMS)
-    postings = lookup_join(_screened(index, leading, "term"), leading, "term", F.struct("id", "position"))
+    postings = lookup(_screened(index, leading, "term"), leading, "term", F.struct("id", "position"), "inner")
     starts = _shifted(postings, slop).withColumn("start", F.col("position") - F.col("offset") - F.col("shift"))
     candidates = keep(_agreed(starts, F.least("size", F.lit(_LEADING_TERMS))))
 
-    expected = _shifted(lookup_join(candidates.drop("size"), terms, "phrase_id", F.struct("id", "start")), slop)
+    expected = _shifted(lookup(candidates.drop("size"), terms, "phrase_id", F.struct("id", "start"), "inner"), slop)
     expected = expected.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     nearby = _screened(index, candidates, "id", "version")
     return _agreed(expected.join(nearby, ["id", "version", "position", "term"], "left_semi"), F.col("size"))

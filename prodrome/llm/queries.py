@@ -21,8 +21,8 @@ from prodrome.llm import (
     toxicity,
     vector_search,
 )
-from prodrome.llm.corpus import broadcast_if_small
 from prodrome.llm.segments import Similarity
+from prodrome.operators.relational import broadcast_if_small
 from prodrome.runtime import scratch_path
 from prodrome.sources.tables import table_path
 

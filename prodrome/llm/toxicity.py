@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.llm.arrays import items_of, lists, mix, owners_of, text_slices
-from prodrome.llm.corpus import broadcast_if_small
 from prodrome.llm.words import Words
+from prodrome.operators.relational import broadcast_if_small
 from prodrome.runtime import Keep, scratch_tables
 
 THRESHOLD = 0.3

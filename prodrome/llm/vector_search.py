@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodrome.llm.arrays import items_of, lists, offsets_of, owners_of, ranges, run_offsets
-from prodrome.llm.corpus import broadcast_if_small
 from prodrome.llm.kmeans_tree import KMeansTree
+from prodrome.operators.relational import broadcast_if_small
 from prodrome.runtime import Keep, materialize, scratch_tables, small_frame
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"

@@ -4,8 +4,8 @@ import hashlib
 
 import pytest
 
-from prodrome.llm import corpus as corpus_module
 from prodrome.llm import decontamination, positional_index, queries
+from prodrome.operators import relational
 from prodrome.runtime import materialize, small_frame
 from tests.llm.corpora import corpus, plain_words, prose, text_of
 from tests.support import assert_same_rows, run_sql
@@ -25,7 +25,7 @@ def test_words_follow_ascii_rules_only(spark):
 
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_every_occurrence_of_a_phrase_is_found(spark, monkeypatch, broadcast):
-    monkeypatch.setattr(corpus_module, "fits_broadcast", lambda table: broadcast)
+    monkeypatch.setattr(relational, "fits_broadcast", lambda *_: broadcast)
     texts = [prose(seed, 150, vocabulary=3) for seed in range(12)]
     phrases = list(enumerate([*(prose(50 + size, size, vocabulary=3) for size in range(1, 8)), ["w0"] * 4, ["w0", "absent"]]))
     index = materialize(positional_index.build_index(corpus(spark, enumerate(map(text_of, texts)))))

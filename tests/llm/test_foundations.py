@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from prodrome.llm import blocks
 from prodrome.llm.arrays import bytes_of, row_sums, slices
 from prodrome.llm.components import component_roots, smallest_connected
-from prodrome.llm.corpus import KEY_TYPE, keyed_texts, salted_join
+from prodrome.llm.corpus import KEY_TYPE, keyed_texts
 from prodrome.llm.words import Words
+from prodrome.operators.relational import salted_join
 from prodrome.runtime import materialize, small_frame
 from tests.llm.corpora import corpus, plain_words, prose, text_of
 from tests.support import rows_of

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.functions.basics import batch_function, let
+from prodrome.functions.basics import let
 from prodrome.models.batches import grouped, in_slices, owners, to_lists, to_matrix
 from prodrome.models.questions import as_distance, unit_rows
 from prodrome.operators.numbering import number_rows

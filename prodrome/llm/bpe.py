@@ -20,9 +20,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from prodrome.llm.arrays import binaries, bytes_of, items_of, lists, offsets_of, owners_of, packed_ids, run_offsets
+from prodrome.llm.arrays import binaries, bytes_of, items_of, lists, owners_of, packed_ids, run_offsets
 from prodrome.llm.corpus import text_or_empty
-from prodrome.llm.pieces import PieceCache
+from prodrome.llm.pieces import PieceCache, can_be_cut
 
 # The byte-level split pattern, over the classes of letters, numbers and white space.
 _WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -202,6 +202,7 @@ def _require_plain_byte_level(spec: dict) -> None:
         "a normalizer": spec.get("normalizer"),
         "a pre-tokenizer other than ByteLevel": splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", 1),
         "add_prefix_space": splitter.get("add_prefix_space"),
+        "an added token of several words": any(can_be_cut(token["content"]) for token in spec["added_tokens"]),
         **{name: model.get(name) for name in extras},
         **{name: any(token[name] for token in spec["added_tokens"]) for name in ("single_word", "lstrip", "rstrip")},
     }

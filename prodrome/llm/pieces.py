@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,20 +12,22 @@ import pyarrow.compute as pc
 
 from prodrome.llm.arrays import binaries, bytes_of, items_of, lists, text_slices
 
-_SLICE_BYTES = 6 << 20
-_MAX_CACHED_PIECES = 750_000
+_SLICE_BYTES = 9 << 20
+_MAX_CACHED_PIECES = 1_250_000
 _MAX_CACHED_BYTES = 32 << 20
 
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = "\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
-_WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:], "big") for space in _WIDE_SPACES]
+_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:], "big") for space in _WIDE_SPACES]
+_MARKED_ENDINGS = [ord(letter) << 8 | ord(mark) for letter in string.ascii_letters for mark in ".,"]
 
 
 class PieceCache:
     """Encodes texts by cutting them after each word and remembering the ids of the pieces.
 
-    A cut lies before a space or line feed that follows something other than white space. That suits any tokenizer
-    whose tokens never span such a place. ``encode_pieces`` maps an array of strings to their lists of ids.
+    A cut lies before a space or line feed that follows something other than white space, and another
+    between an ASCII letter and a full stop or comma that ends its word. That suits any tokenizer whose tokens never
+    span such places. ``encode_pieces`` maps an array of strings to their lists of ids.
     """
 
     def __init__(self, encode_pieces: Callable[[pa.Array], pa.Array]):
@@ -35,7 +39,7 @@ class PieceCache:
         """The lists of ids of all texts in order, a few megabytes at a time."""
         for rows in text_slices(texts, _SLICE_BYTES):
             data, offsets = bytes_of(texts[rows])
-            cuts = np.sort(np.concatenate([offsets, _word_ends(data)]), kind="stable")
+            cuts = np.sort(np.concatenate([offsets, *_word_ends(data)]), kind="stable")
             ids, bounds = items_of(self._look_up(binaries(data, cuts)))
             yield lists(ids, bounds[np.searchsorted(cuts, offsets)])
 
@@ -44,14 +48,24 @@ class PieceCache:
         while len(self._pieces) > _MAX_CACHED_PIECES or self._pieces.nbytes > _MAX_CACHED_BYTES:
             half = len(self._pieces) // 2
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        known = len(self._pieces)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._pieces = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_pieces(self._pieces[known:].cast(pa.string()))])
-        return self._ids.take(numbered.indices[known:])
+        numbered, n_known = pc.dictionary_encode(pieces), len(self._pieces)
+        met = pc.index_in(self._pieces, numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = n_known + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_pieces(new.cast(pa.string()))])
+        return self._ids.take(places).take(numbered.indices)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def can_be_cut(added_token: str) -> bool:
+    """Whether a cut could fall inside the string of an added token, which rules the cache out."""
+    return re.search(r"\s|[.,]$", added_token) is not None
+
+
+def _word_ends(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) & (data[1:-1] > ord(" "))) + 2
     last_two_bytes = data[ends - 2].astype(np.int32) << 8 | data[ends - 1]
-    return ends[~np.isin(last_two_bytes, _WIDE_SPACE_ENDINGS, kind="table")]
+    is_space, is_marked = (np.isin(last_two_bytes, kind, kind="table") for kind in (_SPACE_ENDINGS, _MARKED_ENDINGS))
+    return ends[~is_space], ends[is_marked] - 1

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -30,7 +31,7 @@ from prodrome.llm import addressable_codes
 from prodrome.llm.addressable_codes import Level
 from prodrome.llm.arrays import items_of, lists, offsets_of, packed_ids, run_offsets, slices, text_slices
 from prodrome.llm.corpus import text_or_empty
-from prodrome.llm.pieces import PieceCache
+from prodrome.llm.pieces import PieceCache, can_be_cut
 from prodrome.runtime import scratch_tables
 from prodrome.sources.files import Files
 
@@ -45,7 +46,7 @@ _POSITIONS_PER_BUCKET = 1 << 22
 _TEXT_BYTES_PER_CALL = 256 << 10
 _PIECES_PER_CALL = 128
 # Made-up text with the places at which a tokenizer could look beyond a word.
-_PROBE = "One two  three\nfour, 5 6 's  \n\n d\u00e9j\u00e0 \u0301 ... !? \u4e00 \u4e8c\tx \u00a0 y z"
+_PROBE = "One two.  three\nfour, 5 6 's  \n\n d\u00e9j\u00e0 \u0301 ... !? \u4e00 \u4e8c\tx \u00a0 y z"
 _SEPARATOR = "\x01"
 
 
@@ -249,17 +250,20 @@ def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Iterator[pa.Arra
 
     def side_by_side(pieces: pa.Array) -> pa.Array:
         # A call costs more than a word, so pieces share calls, each followed by a word that is a token of its own.
-        words = [f"{piece} {_SEPARATOR} " for piece in pieces.to_pylist()]
-        calls = ("".join(words[at : at + _PIECES_PER_CALL]) for at in range(0, len(words), _PIECES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(ids_of, calls)), np.int32)
+        bounds = np.append(np.arange(0, len(pieces), _PIECES_PER_CALL), len(pieces))
+        calls = pc.binary_join(lists(pieces, bounds), f" {_SEPARATOR} ").to_pylist()
+        ids = np.fromiter(chain.from_iterable(ids_of(f"{call} {_SEPARATOR}") for call in calls), np.int32)
         ends = np.flatnonzero(np.isin(ids, ids_of(_SEPARATOR)))
         if len(ends) == len(pieces):
             return lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        half = len(pieces) // 2
-        return pa.concat_arrays([side_by_side(pieces[:half]), side_by_side(pieces[half:])]) if half else one_by_one(pieces)
-
-    drops_spaces = ids_of(_PROBE) == [number for word in _PROBE.split() for number in ids_of(f"\n {word} ")]
-    return PieceCache(side_by_side).encode if drops_spaces and len(ids_of(_SEPARATOR)) == 1 else whole_texts
+        if half := len(pieces) // 2:
+            return pa.concat_arrays([side_by_side(pieces[:half]), side_by_side(pieces[half:])])
+        return one_by_one(pieces)
+
+    by_pieces = [number for piece in re.findall(r"[.,]+|[^\s.,]+", _PROBE) for number in ids_of(f"\n {piece} ")]
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    works_by_words = by_pieces == ids_of(_PROBE) and len(ids_of(_SEPARATOR)) == 1 and not any(map(can_be_cut, added))
+    return PieceCache(side_by_side).encode if works_by_words else whole_texts
 
 
 def _plain_definition(tokenizer_file: str) -> str:

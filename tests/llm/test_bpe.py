@@ -14,7 +14,7 @@ from tests.llm.corpora import corpus, prose, text_of
 from tests.support import assert_same_rows, table_rows
 
 TRICKY = ["<|endoftext|>", "<|endoftext", "'s", "'LL", "'", " ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "\x85", "\x1c"]
-TRICKY += ["é", "à", "aaa", "the", "12", "...", "一", "\U0001f600", "\x00", "́", "\U000323b0"]
+TRICKY += ["é", "à", "aaa", "the", "12", "...", ".", ",", "一", "\U0001f600", "\x00", "́", "\U000323b0"]
 TEXTS = st.lists(st.one_of(st.text(max_size=8), st.sampled_from(TRICKY)), max_size=12).map("".join)
 
 

@@ -49,7 +49,7 @@ class TfIdfEncoder(Encoder):
     def fit(self, questions: DataFrame) -> dict:
         terms = questions.select(F.explode(F.array_distinct(_terms())).alias("term"))
         telling = terms.where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
-        counts = collect_bounded(telling.groupBy("term").count(), MAX_TERMS, "the questions' vocabulary").sort_by("term")
+        counts = collect_bounded(telling.groupBy("term").count(), MAX_TERMS, "the vocabulary").sort_by("term")
         # Counting one blank text among the questions leaves some weight even to a word that all of them have.
         size = questions.count() + 1
         return {row["term"]: math.log((size + 1) / (row["count"] + 1)) for row in counts.to_pylist()}

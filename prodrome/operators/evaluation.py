@@ -46,7 +46,7 @@ def recorded_differential(conditions: ConditionCatalog, threshold: float = SHARE
 
 
 class Cuts(NamedTuple):
-    """Which shares count: predicted ones by ``predicted_differential``, actual ones by default from the same threshold."""
+    """Which shares count: predicted ones by ``predicted_differential``, actual ones by default at ``threshold``."""
 
     threshold: float = SHARE_THRESHOLD
     actual_threshold: float | None = None
@@ -54,7 +54,8 @@ class Cuts(NamedTuple):
     severe_threshold: float = SEVERE_SHARE_THRESHOLD
 
     def actual(self, conditions: ConditionCatalog) -> Column:
-        return recorded_differential(conditions, self.threshold if self.actual_threshold is None else self.actual_threshold)
+        least = self.threshold if self.actual_threshold is None else self.actual_threshold
+        return recorded_differential(conditions, least)
 
     def predicted(self, conditions: ConditionCatalog) -> Column:
         return predicted_differential(conditions, self.threshold, self.severity_limit, self.severe_threshold)
@@ -205,7 +206,8 @@ def threshold_sweep(
     names = ("actual_permille", "predicted_permille", "with_override")
     grid = product(sorted(set(actual_permilles)), sorted(set(predicted_permilles)), (False, True))
     kind = "array<struct<actual_permille: int, predicted_permille: int, with_override: boolean>>"
-    rows = unnest(comparisons, literal([dict(zip(names, one)) for one in grid], kind), "pathology", "actual", "predicted")
+    settings = literal([dict(zip(names, one)) for one in grid], kind)
+    rows = unnest(comparisons, settings, "pathology", "actual", "predicted")
 
     def is_predicted(item: Column) -> Column:
         overrides = F.col("with_override") & (item.probability >= severe_threshold) & item.disease.isin(severe)

@@ -1,7 +1,7 @@
 """Fitting, applying and evaluating the model that predicts a whole differential.
 
 In an evaluation, a predicted share counts from ``threshold``, and an actual one from ``actual_threshold``, which is the
-same unless it is given. With a ``severity_limit``, diseases up to that severity are predicted from ``severe_threshold``.
+same unless it is given. With a ``severity_limit``, diseases up to that severity count from ``severe_threshold``.
 """
 
 from __future__ import annotations

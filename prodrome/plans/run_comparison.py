@@ -43,7 +43,8 @@ def compare_stored_runs(
     interviews = data.patients().select("patient_id", "initial_evidence").join(log, "patient_id", "left")
 
     is_right = (F.col(run) == F.col("label") for run in ("full_diagnosis", "questionnaire_diagnosis"))
-    paired = errors.runs_side_by_side(verdicts).dropna(subset="full_diagnosis").withColumn("shift", errors.shift(*is_right))
+    listed = errors.runs_side_by_side(verdicts).dropna(subset="full_diagnosis")
+    paired = listed.withColumn("shift", errors.shift(*is_right))
     compared = store.publish("run_comparison", paired.join(interviews, "patient_id", "left"))
     pairs = compared.dropna(subset="questionnaire_diagnosis")
     with scratch_tables(spark) as keep:

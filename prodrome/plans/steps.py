@@ -56,7 +56,8 @@ class TrainingSummary:
 
     def importance(self) -> DataFrame:
         """The stored standardised coefficients that the job was given, or else ``standardized_weights``."""
-        return self._data.table(COEFFICIENTS) if COEFFICIENTS in self._data.inputs.tables else self.standardized_weights()
+        is_given = COEFFICIENTS in self._data.inputs.tables
+        return self._data.table(COEFFICIENTS) if is_given else self.standardized_weights()
 
     def standardized_weights(self) -> DataFrame:
         """The standardised weights of the scope diseases' stored logistic models."""

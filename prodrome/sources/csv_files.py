@@ -62,7 +62,7 @@ def read_prototypes(spark: SparkSession, path: str, quoted_line_breaks: bool = F
 def _refuse_open_quotes(spark: SparkSession, path: str) -> None:
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     if line := spark.read.text(path).where(quotes % 2 == 1).select("_metadata.file_path").first():
-        raise ValueError(f"{line.file_path} has a line with an unclosed quote; if that is meant, set quoted_line_breaks")
+        raise ValueError(f"{line.file_path} has a line with an open quote; if that is meant, set quoted_line_breaks")
 
 
 def _without_stray_ends(text: DataFrame) -> DataFrame:

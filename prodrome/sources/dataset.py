@@ -65,7 +65,7 @@ class Dataset:
         return [newest(self.spark, path) for path in (given if isinstance(given, list | tuple) else [given])]
 
     def origin(self, *names: str) -> dict:
-        """What a result was made from: the paths and file fingerprint of the catalogs and the named and given tables."""
+        """What a result was made from: the paths and fingerprint of the catalogs and the named and given tables."""
         used = {"evidence_catalog", "condition_catalog", *names, *self.inputs.tables}
         paths = [path for name in sorted(used) for path in self.paths(name)]
         return {"paths": paths, "files": fingerprint(self.spark, paths)}

@@ -11,11 +11,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from prodrome.models.catalogs import EvidenceCatalog
 
-# A state entry costs a Python call, so visits with neighbouring ids share one. It holds a row per visit and code at most.
+# A state entry costs a Python call, so visits with neighbouring ids share one: at most a row per visit and code.
 _VISITS_PER_ENTRY = 32
 _ROWS_HELD_BEFORE_SHUFFLE = 100_000
 
-_FIELDS = {"consultation_id": "bigint", "evidence": "string", "micros": "bigint", "answer_id": "bigint", "is_yes": "boolean"}
+_FIELDS = {
+    "consultation_id": "bigint",
+    "evidence": "string",
+    "micros": "bigint",
+    "answer_id": "bigint",
+    "is_yes": "boolean",
+}
 _STATE = ", ".join(f"{name} array<{kind}>" for name, kind in _FIELDS.items())
 _STANDING = "consultation_id bigint, evidence string, is_yes boolean"
 

@@ -104,7 +104,8 @@ class BatchLog:
         return kept
 
     def _add(self, rows: DataFrame, batch_id: int, earlier: list[_Part]) -> None:
-        self._last_written = self._store.write(self._name, self._stamped(rows, batch_id), batch_id=batch_id, parts=earlier)
+        stamped = self._stamped(rows, batch_id)
+        self._last_written = self._store.write(self._name, stamped, batch_id=batch_id, parts=earlier)
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias(BATCH))

@@ -51,7 +51,7 @@ TABLES = {
         (3, "train", 30, "F", BURN, "['E_2', 'E_3', 'E_10']", "E_3", "[['Burn', 1]]"),
         (4, "train", 0, "F", COLD, "['E_4']", "E_4", "[['Cold', 0."),
         (11, "validate", 40, "F", ACHE, "['E_1', 'E_2']", "E_1", "[['Ache', 2], ['Burn', 1], ['Cold', 1]]"),
-        (12, "validate", 50, "M", BURN, "['E_2', 'E_3', 'E_10', 'E_4']", "E_2", "[['Ache', 99], ['Burn', 1], ['Cold', 0]]"),
+        (12, "validate", 50, "M", BURN, "[E_2, E_3, E_10, E_4]", "E_2", "[['Ache', 99], ['Burn', 1], ['Cold', 0]]"),
         (13, "validate", -1, "F", None, None, None, "[['Ache', 0], ['Burn', 0], ['Cold', 0]]"),
     ),
     "questionnaire_log": records(
@@ -212,7 +212,8 @@ def test_degraded_pairs_include_the_healthy_and_skip_rows_without_a_partner(chec
         (12, TREE, BURN, ACHE, "E_3", "['E_2']"),
         (14, TREE, NA, BURN, None, None),
     )
-    check("degraded_pathology_counts", (TREE, ACHE, 1, 1, 0, 1, 0, 1), (TREE, BURN, 1, 1, 0, 1, 0, 2), (TREE, NA, 2, 2, 1, 1, 0, 3))
+    counts = (TREE, ACHE, 1, 1, 0, 1, 0, 1), (TREE, BURN, 1, 1, 0, 1, 0, 2), (TREE, NA, 2, 2, 1, 1, 0, 3)
+    check("degraded_pathology_counts", *counts)
     check("degraded_initial_evidences", (TREE, 1, "E_1", "Pain?", 1, 2), (TREE, 2, "E_3", "E_3", 1, 1))
 
 

@@ -14,7 +14,11 @@ from tests.support import assert_same_rows, csv_report, json_report, rows_of
 
 @pytest.mark.parametrize(
     "job",
-    [explanation.explain_tree_diagnoses, explanation.explain_logistic_diagnoses, explanation.patient_explanation_reports],
+    [
+        explanation.explain_tree_diagnoses,
+        explanation.explain_logistic_diagnoses,
+        explanation.patient_explanation_reports,
+    ],
 )
 def test_chosen_patients_get_the_rows_of_the_whole_run(spark, clinic_dir, job):
     sampled = [row.patient_id for row in sample_patient_records(spark, clinic_dir, size=12).collect()]
@@ -40,7 +44,8 @@ def test_two_stored_runs_are_compared_without_any_model(spark, clinic_dir, outpu
     replay_questionnaire(spark, clinic_dir, output_dir, budget=3)
     stored = {f"{run}_csv": f"{output_dir}/{run}/predictions" for run in ("full", "questionnaire")}
     no_models = Inputs(clinic_dir, tables={"model_weights": "nowhere", "model_trees": "nowhere"})
-    compared = run_comparison.compare_stored_runs(spark, no_models, output_dir, log_csv=f"{output_dir}/interview_log", **stored)
+    stored["log_csv"] = f"{output_dir}/interview_log"
+    compared = run_comparison.compare_stored_runs(spark, no_models, output_dir, **stored)
     assert_same_rows(compared, run_comparison.compare_prediction_runs(spark, clinic_dir, budget=3))
 
     columns = ["patient_id", "model_name", "label", "questionnaire_diagnosis"]
@@ -55,7 +60,9 @@ def test_two_stored_runs_are_compared_without_any_model(spark, clinic_dir, outpu
 
 
 def test_an_evaluation_under_separate_thresholds_is_a_row_of_the_sweep(spark, clinic_dir):
-    swept = differential_model.differential_threshold_sweep(spark, clinic_dir, actual_permilles=[250], predicted_permilles=[50])
+    swept = differential_model.differential_threshold_sweep(
+        spark, clinic_dir, actual_permilles=[250], predicted_permilles=[50]
+    )
     metrics = differential_model.evaluate_differential_model(
         spark, clinic_dir, threshold=0.05, actual_threshold=0.25, severity_limit=2
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from prodrome.operators import sampling
 from prodrome.operators.numbering import number_rows
-from prodrome.operators.relational import lookup, unnest
+from prodrome.operators.relational import lookup, salted_join, unnest
 from prodrome.plans.sampling import (
     balanced_undersample,
     sample_patient_records,
@@ -52,6 +52,13 @@ def test_a_salted_lookup_equals_a_broadcast_one(spark, people):
     assert_same_rows(salted, lookup(people, notes, "pathology", spread_by="patient_id"))
 
 
+def test_a_salted_join_deals_out_a_dominant_key_and_keeps_every_row(spark):
+    rows = spark.range(9000).withColumn("group", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    table = spark.range(0, 9000, 2).select(F.col("id").alias("group"), (-F.col("id")).alias("value"))
+    joined = salted_join(rows, table, "group", "id", "left")
+    assert sorted(joined.collect(), key=lambda row: row.id) == rows.join(table, "group", "left").orderBy("id").collect()
+
+
 @pytest.mark.parametrize("size", [0, 1, 100, 7777, 19_999, 20_000, 30_000])
 def test_an_exact_sample_is_the_lowest_draws(people, size):
     assert ids(sampling.sample_exact(people, size, seed=3)) == ids(people.orderBy(sampling.draw(3)).limit(size))

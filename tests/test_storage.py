@@ -101,7 +101,8 @@ def test_a_record_that_spans_lines_is_refused_unless_it_is_expected(spark, tmp_p
     (tmp_path / "notes.csv").write_bytes(b'id,text\n1,"two\r\nlines"\n')
     with pytest.raises(ValueError, match="quoted_line_breaks"):
         read_csv(spark, str(tmp_path), "id int, text string")
-    assert read_csv(spark, str(tmp_path), "id int, text string", quoted_line_breaks=True).collect() == [(1, "two\r\nlines")]
+    table = read_csv(spark, str(tmp_path), "id int, text string", quoted_line_breaks=True)
+    assert table.collect() == [(1, "two\r\nlines")]
 
 
 def test_a_csv_value_of_the_wrong_type_fails_the_job(spark, tmp_path):

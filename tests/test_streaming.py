@@ -167,13 +167,14 @@ def test_small_batches_never_rewrite_a_large_table_and_leave_few_parts(spark, ou
 
 
 def test_the_rows_that_a_batch_of_answers_reads_do_not_grow_with_the_history(spark, tmp_path, output_dir):
-    arrivals, asked = Arrivals(tmp_path / "data", "consultation_answers"), {"evidence": "E_1", "answered_at": clinic.START}
+    arrivals = Arrivals(tmp_path / "data", "consultation_answers")
+    asked = {"evidence": "E_1", "answered_at": clinic.START}
     for batch in range(6):
         keys = range(100 * batch, 100 * batch + 101)
         arrivals.deliver([{"answer_id": key, "consultation_id": key, "answer": "y", **asked} for key in keys])
     with rows_read_per_batch(spark) as counts:
-        assert monitoring.stream_consultation_state(spark, arrivals.data_dir, output_dir, files_per_batch=1).count() == 601
-    assert counts == [101] * 6
+        visits = monitoring.stream_consultation_state(spark, arrivals.data_dir, output_dir, files_per_batch=1)
+    assert visits.count() == 601 and counts == [101] * 6
 
 
 def test_released_lines_are_gone_and_cost_later_batches_nothing(spark, tmp_path, output_dir):

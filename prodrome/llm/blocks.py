@@ -110,7 +110,8 @@ def tally_corpus(
 
     questions = map_blocks(blocks, ask, _MESSAGES.removeprefix("block bigint, "))
     answers = questions.groupBy("shard").applyInArrow(answer, _MESSAGES)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    # More tasks than blocks would only leave empty files.
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema).coalesce(n_shards)
 
 
 class _Routes:

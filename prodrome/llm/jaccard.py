@@ -27,8 +27,8 @@ from prodrome.llm.components import component_roots, smallest_connected
 from prodrome.llm.corpus import KEY_TYPE, among, doc_id_of, document_key, keyed_texts, without
 from prodrome.llm.segments import Allocation, Screening, Similarity
 from prodrome.llm.words import Words
-from prodrome.operators.relational import lookup
-from prodrome.runtime import Keep, materialize, scratch_tables
+from prodrome.operators.relational import lookup, salted_join
+from prodrome.runtime import materialize, scratch_tables
 
 CELL_SHINGLES = 1 << 18
 
@@ -59,15 +59,15 @@ def similar_groups(
         with scratch_tables(docs.sparkSession) as keep_briefly:
             blocks = keep_briefly(as_blocks(keyed_texts(docs), block_bytes))
             screened = tally_corpus(blocks, partial(Screening, similarity=similarity), add_up, _SCREENED)
-            rows = keep(screened.withColumn("digest", F.unhex(F.sha2("text", 256))))
+            rows, n_tasks = keep(screened.withColumn("digest", F.unhex(F.sha2("text", 256)))), max(blocks.count(), 1)
         suspects = rows.where(F.col("digest").isNotNull())
         distinct = suspects.groupBy("digest", "text").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         # Deletions make several times as many entries per byte as subsets do.
-        blocks = keep(as_blocks(distinct, block_bytes // 4))
+        blocks = keep(as_blocks(distinct.coalesce(n_tasks), block_bytes // 4))
         texts = keep(tally_corpus(blocks, partial(Allocation, similarity=similarity), Allocation.combine, _ALLOCATED))
 
-        tiles = _tiles(texts.where(F.size("probes") > 0), cell_shingles, keep).groupBy("host", "tile")
-        verified = keep(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _VERIFIED))
+        tiles = _tiles(texts.where(F.size("probes") > 0), cell_shingles).groupBy("host", "tile")
+        verified = keep(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _VERIFIED).coalesce(n_tasks))
         roots = component_roots(verified.where(F.col("key") != F.col("root")).select("key", "root"), keep)
         links = verified.groupBy("key").agg(F.sum("n_links").alias("n_links"))
         by_text = texts.join(links, "key", "left").join(roots, "key", "left").select(
@@ -75,7 +75,7 @@ def similar_groups(
             F.coalesce("root", "key").alias("root"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
-        linked = lookup(suspects.drop("text"), keep(by_text), "digest", "key", "inner")
+        linked = salted_join(suspects.drop("text"), by_text, "digest", spread_by="key")
         everyone = linked.unionByName(rows.where(F.col("digest").isNull()).drop("text"), allowMissingColumns=True)
         root = F.coalesce("root", "key")
         result = everyone.select(
@@ -86,7 +86,7 @@ def similar_groups(
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             (root == F.col("key")).alias("is_first"),
         )
-        return materialize(result)
+        return materialize(result.coalesce(n_tasks))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -104,13 +104,13 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return others.union(repeats.groupBy(document_key(repeats)).agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
 
 
-def _tiles(texts: DataFrame, cell_shingles: int, keep: Keep) -> DataFrame:
+def _tiles(texts: DataFrame, cell_shingles: int) -> DataFrame:
     """The texts of every tile: those of a ``host`` cell, and those of as many smaller partner cells as fit."""
     weight = F.sum(F.col("n_shingles") + _TEXT_WEIGHT)
-    n_parts = keep(texts.groupBy("anchor").agg(F.ceil(weight / cell_shingles).alias("n_parts")))
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.col("n_parts")))
-    members = lookup(texts, n_parts, "anchor", "key", "inner").withColumn("cell", cell)
-    cells = keep(members.groupBy("cell").agg(weight.alias("weight"), F.count("*").alias("n_texts")))
+    crowded = texts.groupBy("anchor").agg(F.ceil(weight / cell_shingles).alias("n_parts")).where("n_parts > 1")
+    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.coalesce("n_parts", F.lit(1))))
+    members = lookup(texts, crowded, "anchor", spread_by="key").withColumn("cell", cell)
+    cells = members.groupBy("cell").agg(weight.alias("weight"), F.count("*").alias("n_texts"))
 
     def entered(lists: str, role: str) -> DataFrame:
         return members.select(F.explode(lists).alias("list"), F.col("cell").alias(role)).distinct()

@@ -1,46 +1,34 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles, down to connected groups.
 
 1. The subset signatures of ``segments`` clear most documents. Of the others, equal word sequences go on as one text.
-2. Each text picks the inverted lists that are cheapest to probe, and joins the *cell* of the smallest id in them. So
-   near copies share a cell however many lists they share. A cell that is too large is cut into parts.
-3. Cells that find each other in the lists are verified exactly, in *tiles* of bounded size, by matrix products.
-4. A tile passes on only a count and one edge per text, from which the components are built.
+2. Each text picks the inverted lists that are cheapest to probe, and takes the smallest id in them as its *anchor*.
+   So near copies end up together however many lists they share.
+3. ``verification`` compares, exactly, the texts of anchors that find each other in the lists.
+4. It passes on only counts and one edge per text, from which the components are built.
 
-No pair of documents ever becomes a row. Counting all links in a group of n different near copies still takes n^2
-multiplications, spread over as many tasks as needed.
+No pair of documents ever becomes a row.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.llm.arrays import owners_of, run_offsets
 from prodrome.llm.blocks import BLOCK_BYTES, add_up, as_blocks, tally_corpus
-from prodrome.llm.components import component_roots, smallest_connected
+from prodrome.llm.components import component_roots
 from prodrome.llm.corpus import KEY_TYPE, among, doc_id_of, document_key, keyed_texts, without
 from prodrome.llm.segments import Allocation, Screening, Similarity
-from prodrome.llm.words import Words
-from prodrome.operators.relational import lookup, salted_join
+from prodrome.llm.verification import CELL_SHINGLES, verified_links
+from prodrome.operators.relational import salted_join
 from prodrome.runtime import materialize, scratch_tables
 
-CELL_SHINGLES = 1 << 18
-
 _SCREENED = f"key {KEY_TYPE}, n_shingles bigint, text string"
 _ALLOCATED = (
     f"key {KEY_TYPE}, digest binary, copies bigint, n_shingles bigint, text string, anchor bigint, "
     "probes array<bigint>, postings array<bigint>"
 )
-_VERIFIED = f"key {KEY_TYPE}, root {KEY_TYPE}, n_links bigint"
-# A text weighs this much more than its shingles, which bounds the number of texts in a cell.
-_TEXT_WEIGHT = 256
-_SHINGLES_PER_PRODUCT = 2048
 
 
 def similar_groups(
@@ -66,8 +54,8 @@ def similar_groups(
         blocks = keep(as_blocks(distinct.coalesce(n_tasks), block_bytes // 4))
         texts = keep(tally_corpus(blocks, partial(Allocation, similarity=similarity), Allocation.combine, _ALLOCATED))
 
-        tiles = _tiles(texts.where(F.size("probes") > 0), cell_shingles).groupBy("host", "tile")
-        verified = keep(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _VERIFIED).coalesce(n_tasks))
+        candidates = texts.where(F.size("probes") > 0).drop("digest")
+        verified = verified_links(candidates, similarity, cell_shingles, lambda table: keep(table.coalesce(n_tasks)))
         roots = component_roots(verified.where(F.col("key") != F.col("root")).select("key", "root"), keep)
         links = verified.groupBy("key").agg(F.sum("n_links").alias("n_links"))
         by_text = texts.join(links, "key", "left").join(roots, "key", "left").select(
@@ -101,75 +89,5 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
         return others
     repeats = among(docs, repeated)
     row = F.struct("*")
-    return others.union(repeats.groupBy(document_key(repeats)).agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
-
-
-def _tiles(texts: DataFrame, cell_shingles: int) -> DataFrame:
-    """The texts of every tile: those of a ``host`` cell, and those of as many smaller partner cells as fit."""
-    weight = F.sum(F.col("n_shingles") + _TEXT_WEIGHT)
-    crowded = texts.groupBy("anchor").agg(F.ceil(weight / cell_shingles).alias("n_parts")).where("n_parts > 1")
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.coalesce("n_parts", F.lit(1))))
-    members = lookup(texts, crowded, "anchor", spread_by="key").withColumn("cell", cell)
-    cells = members.groupBy("cell").agg(weight.alias("weight"), F.count("*").alias("n_texts"))
-
-    def entered(lists: str, role: str) -> DataFrame:
-        return members.select(F.explode(lists).alias("list"), F.col("cell").alias(role)).distinct()
-
-    def weighed(role: str) -> DataFrame:
-        return cells.select(F.col("cell").alias(role), F.struct("weight", "cell").alias(f"{role}_side"))
-
-    found = entered("probes", "seeker").join(entered("postings", "found"), "list").where("seeker != found")
-    sides = found.groupBy(F.least("seeker", "found").alias("one"), F.greatest("seeker", "found").alias("other"))
-    mutual = sides.agg((F.min("seeker") != F.max("seeker")).alias("mutual")).where("mutual").drop("mutual")
-    pairs = mutual.union(cells.where(F.col("n_texts") > 1).select("cell", "cell"))
-    ordered = pairs.join(weighed("one"), "one").join(weighed("other"), "other").select(
-        F.greatest("one_side", "other_side")["cell"].alias("host"), F.least("one_side", "other_side").alias("guest")
-    )
-    filled = F.sum("guest.weight").over(Window.partitionBy("host").orderBy("guest")) - F.col("guest.weight")
-    seats = ordered.withColumn("tile", F.floor(filled / cell_shingles)).select(
-        "host",
-        "tile",
-        (F.col("host") == F.col("guest.cell")).alias("within_host"),
-        F.explode(F.array("host", "guest.cell")).alias("cell"),
-    )
-    plan = seats.groupBy("host", "tile", "cell").agg(F.max("within_host").alias("within_host"))
-    return plan.join(members.select("cell", "key", "copies", "text"), "cell")
-
-
-def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare the host's texts with those of its guests, and in one of its tiles with each other."""
-    tile = tile.take(pc.sort_indices(tile.select(["key"]).flatten(), [("key.id", "ascending"), ("key.version", "ascending")]))
-    is_host, copies = pc.equal(tile["cell"], tile["host"]).to_numpy(), tile["copies"].to_numpy()
-    hosts = np.flatnonzero(is_host)
-    sizes, common = _common_shingles(Words(tile["text"]), hosts, similarity)
-    linked = similarity.links(common, sizes[hosts, None], sizes)
-    linked[:, hosts] = np.triu(linked[:, hosts], 1) & pc.any(tile["within_host"]).as_py()
-
-    n_links = copies[hosts] @ linked
-    n_links[hosts] += linked @ copies
-    host, other = np.nonzero(linked)
-    roots, found = smallest_connected(len(tile), hosts[host], other), np.flatnonzero(n_links)
-    return pa.table({"key": tile["key"].take(found), "root": tile["key"].take(roots[found]), "n_links": n_links[found]})
-
-
-def _common_shingles(words: Words, hosts: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The set size of every text and its overlap with each of ``hosts``, from the words themselves and no hashes."""
-    texts, first, lengths = similarity.shingle_windows(words)
-    spelled = pc.dictionary_encode(words.spelled())
-    numbers = np.append(spelled.indices.to_numpy() + 1, np.zeros(similarity.shingle_words, np.int64))
-    shingles = np.zeros(len(first), np.int64)
-    for place in range(similarity.shingle_words):
-        shingles = pd.factorize(shingles * (len(spelled.dictionary) + 1) + numbers[first + place] * (place < lengths))[0]
-
-    n_texts = len(words.counts)
-    entries = np.sort(shingles * n_texts + texts)
-    shingles, texts = np.divmod(entries[run_offsets(entries)[:-1]], n_texts)
-    shared = np.bincount(shingles)[shingles] > 1
-    holders, bounds = texts[shared], run_offsets(shingles[shared])
-    common = np.zeros((len(hosts), n_texts), np.int64)
-    for start in range(0, len(bounds) - 1, _SHINGLES_PER_PRODUCT):
-        step = bounds[start : start + _SHINGLES_PER_PRODUCT + 1]
-        holds = np.zeros((n_texts, len(step) - 1), np.float32)
-        holds[holders[step[0] : step[-1]], owners_of(step)] = 1
-        common += (holds[hosts] @ holds.T).astype(np.int32)
-    return np.bincount(texts, minlength=n_texts), common
+    smallest = repeats.groupBy(document_key(repeats)).agg(F.min_by(row, F.to_json(row)).alias("row"))
+    return others.union(smallest.select("row.*"))

@@ -62,7 +62,7 @@ class Similarity:
     def smallest_partner(self, sizes: np.ndarray) -> np.ndarray:
         return -(-sizes * self.min_percent // 100)
 
-    def max_difference(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    def max_difference(self, sizes: np.ndarray, other_sizes: np.ndarray | int) -> np.ndarray:
         """In how many shingles two linked sets of these sizes can differ."""
         return (sizes + other_sizes) * (100 - self.min_percent) // (100 + self.min_percent)
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from prodrome.llm import jaccard, queries
+from prodrome.llm import jaccard, queries, verification
 from prodrome.llm.segments import Similarity
 from tests.llm.corpora import corpus, edited, plain_words, prose, text_of
 from tests.support import assert_same_rows, run_sql
@@ -15,10 +15,11 @@ RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 def all_pairs(rows, similarity):
     size, words = similarity.shingle_words, [plain_words(text) for _, text in rows]
     sets = [{tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, bool(own)))} for own in words]
-    links = [
-        {at for at, other in enumerate(sets) if at != me and own and 100 * len(own & other) >= similarity.min_percent * len(own | other)}
-        for me, own in enumerate(sets)
-    ]
+
+    def is_link(one, other):
+        return one and 100 * len(one & other) >= similarity.min_percent * len(one | other)
+
+    links = [{at for at, other in enumerate(sets) if at != me and is_link(own, other)} for me, own in enumerate(sets)]
     expected = []
     for me, (doc_id, _) in enumerate(rows):
         reached = {me}
@@ -45,7 +46,8 @@ def rows():
     texts += [text_of(long), text_of(edited(long, 0, 200)), text_of(long[:20_000], prose(1003, 10_000))]
     texts += [None, "", " \n", "Été b", "été b", "A  b\tC", "a b c", "a b c a b c a b c", "a\xa0b c"]
     numbered = list(zip(random.Random(0).sample(range(-50, 10**12), len(texts)), texts))
-    return [*numbered, numbered[70], numbered[70], (None, texts[90]), (None, "only null ids"), (numbered[5][0], texts[150])]
+    odd_ids = [(None, texts[90]), (None, "only null ids"), (numbered[5][0], texts[150])]
+    return [*numbered, numbered[70], numbered[70], *odd_ids]
 
 
 @pytest.mark.parametrize(
@@ -62,6 +64,21 @@ def test_the_join_finds_exactly_the_links_of_all_pairs(spark, rows, similarity,
     assert_same_rows(groups.select(*RESULT), all_pairs(rows, similarity))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_texts(spark, monkeypatch):
+    compare = verification._compare
+
+    def compare_only_with_the_stray(tile, similarity):
+        assert any("stray" in text for text in tile["text"].to_pylist())
+        return compare(tile, similarity)
+
+    monkeypatch.setattr(verification, "_compare", compare_only_with_the_stray)
+    form = prose(0, 200)
+    rows = [(number, text_of(form[:100], [f"order{number}"], form[100:])) for number in range(3000)]
+    stray = (3000, text_of(form[:50], ["stray"], form[51:150], ["stray"], form[151:]))
+    groups = jaccard.similar_groups(corpus(spark, [*rows, stray]), cell_shingles=50_000)
+    assert groups.groupBy("component_id", "n_links").count().collect() == [(0, 3000, 3001)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     base, other = prose(1, 200), text_of(prose(2, 200))
     rows = [(7, text_of(base)), (3, text_of(edited(base, 1, 2))), (None, text_of(base)), (5, other), (5, other)]

@@ -17,14 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from prodrome.llm.arrays import binaries, bytes_of, mix, offsets_of, owners_of, run_offsets, text_slices
+from prodrome.llm.arrays import binaries, bytes_of, lists, mix, offsets_of, owners_of, run_offsets, text_slices
+from prodrome.llm.corpus import arrow_schema
 
 BLOCK_BYTES = 4 << 20
 
-_MESSAGES = "block bigint, shard bigint, n_keys bigint, columns array<binary>"
+_MESSAGE = "shard bigint, n_keys bigint, columns array<binary>"
 
 
 class Tally(Protocol):
@@ -45,16 +44,21 @@ def add_up(values: Sequence[np.ndarray], runs: np.ndarray) -> list[np.ndarray]:
     return [np.add.reduceat(column, runs[:-1], dtype=np.int64) for column in values]
 
 
-def as_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Rows with a ``text`` column in compressed blocks, without a shuffle. Store the result before using it."""
+def as_blocks(
+    rows: DataFrame, block_bytes: int = BLOCK_BYTES, prepare: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None
+) -> DataFrame:
+    """Rows with a ``text`` column in compressed blocks, without a shuffle. Store the result before using it.
+
+    ``prepare`` may rework each block's rows first, which spares a second Python worker per task.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for batch in batches:
             for part in text_slices(batch["text"], block_bytes):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                    writer.write(batch[part])
+                block, sink = prepare(batch[part]) if prepare else batch[part], pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+                    writer.write(block)
                 yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
 
     return rows.mapInArrow(cut, "rows binary").withColumn("block", F.monotonically_increasing_id())
@@ -77,7 +81,7 @@ def tally_corpus(
 ) -> DataFrame:
     """Combine the values of all blocks by key, and return what each block's ``finish`` makes of the totals."""
     n_shards = max(blocks.count(), 1)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
     def ask(rows: pa.RecordBatch) -> dict:
         tally = tally_of(rows)
@@ -108,8 +112,8 @@ def tally_corpus(
             total[routes.by_shard] = column
         return pa.table(tally.finish(*_spread(totals, routes.by_key, routes.runs)), fields)
 
-    questions = map_blocks(blocks, ask, _MESSAGES.removeprefix("block bigint, "))
-    answers = questions.groupBy("shard").applyInArrow(answer, _MESSAGES)
+    questions = map_blocks(blocks, ask, _MESSAGE)
+    answers = questions.groupBy("shard").applyInArrow(answer, questions.schema)
     # More tasks than blocks would only leave empty files.
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema).coalesce(n_shards)
 
@@ -143,7 +147,7 @@ def _pack(columns: Sequence[np.ndarray], offsets: np.ndarray) -> pa.Array:
     n_messages = len(offsets) - 1
     stretches = pa.concat_arrays([_to_varints(column, offsets) for column in columns])
     by_message = np.arange(len(stretches)).reshape(len(columns), n_messages).T.ravel()
-    return pa.ListArray.from_arrays(np.arange(n_messages + 1, dtype=np.int32) * len(columns), stretches.take(by_message))
+    return lists(stretches.take(by_message), np.arange(n_messages + 1) * len(columns))
 
 
 def _unpack(messages: pa.Table) -> list[np.ndarray]:

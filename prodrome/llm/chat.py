@@ -18,10 +18,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from prodrome.llm.corpus import LAST_ID, text_or_empty
+from prodrome.llm.corpus import LAST_ID, arrow_schema, text_or_empty
 
 PARTS = (
     "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
@@ -202,7 +200,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
 def _map_stream(rows: DataFrame, transform, schema: str) -> DataFrame:
     """Pass each partition through ``transform`` as an ordered stream of records, so that no group is held whole."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = transform(record for batch in batches for record in batch.to_pylist())

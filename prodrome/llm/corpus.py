@@ -7,14 +7,23 @@ Other columns are never read, whatever their names, and filters pass them on unt
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from prodrome.operators.relational import broadcast_if_small
 
 LAST_ID = 2**63 - 1
 KEY_TYPE = "struct<id: bigint, version: bigint>"
 
+_SCREEN_BUCKETS = 1 << 22
+
+
+def arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text as valid UTF-8: null is empty, and a broken byte sequence becomes U+FFFD."""
@@ -49,3 +58,19 @@ def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
 def _filtered(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     keys = broadcast_if_small(listed.select("key"))
     return docs.join(keys, document_key(docs) == keys["key"], how)
+
+
+def with_screen(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """Add ``may_match``, without a shuffle. It is true if ``table`` has the row's ``columns``, and seldom otherwise.
+
+    What is broadcast are the hash buckets that the table occupies, of which there are at most 2^22 at any size.
+    """
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(_SCREEN_BUCKETS))
+    occupied = F.broadcast(table.select(bucket.alias("_bucket")).distinct())
+    marked = rows.join(occupied, bucket == F.col("_bucket"), "left")
+    return marked.withColumn("may_match", F.col("_bucket").isNotNull()).drop("_bucket")
+
+
+def screened(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """The rows that may match ``table``, to thin them out ahead of a shuffle."""
+    return with_screen(rows, table, *columns).where("may_match").drop("may_match")

@@ -26,7 +26,7 @@ from prodrome.llm import chaining
 from prodrome.llm.arrays import binaries, items_of, lists, owners_of, ranges, run_offsets, text_slices
 from prodrome.llm.blocks import BLOCK_BYTES, as_blocks, tally_corpus
 from prodrome.llm.chaining import Anchor
-from prodrome.llm.corpus import KEY_TYPE, LAST_ID, doc_id_of, document_key, keyed_texts
+from prodrome.llm.corpus import KEY_TYPE, LAST_ID, arrow_schema, doc_id_of, document_key, keyed_texts, screened
 from prodrome.llm.words import Words
 from prodrome.operators.relational import fits_broadcast, salted_join
 from prodrome.runtime import materialize, scratch_tables
@@ -36,7 +36,10 @@ _CHAINED = (
     f"key {KEY_TYPE}, text string, suspected {_SPANS}, "
     "chains array<struct<source: bigint, start: bigint, stop: bigint, anchors: array<array<int>>>>"
 )
-_ALIGNED = f"struct<passages: array<struct<start: bigint, stop: bigint, source: bigint>>, settled: {_SPANS}>"
+_ALIGNED = (
+    f"key {KEY_TYPE}, text string, suspected {_SPANS}, settled {_SPANS}, "
+    "passages array<struct<start: bigint, stop: bigint, source: bigint>>"
+)
 _REPEATS = (
     f"key {KEY_TYPE}, first_word bigint, n_words bigint, start_byte bigint, end_byte bigint, source_doc_id bigint"
 )
@@ -80,9 +83,10 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     with scratch_tables(docs.sparkSession) as keep:
         with scratch_tables(docs.sparkSession) as keep_briefly:
             blocks = keep_briefly(as_blocks(keyed_texts(docs), matching.block_bytes))
-            chained = tally_corpus(blocks, partial(_Seeds, matching=matching), _Seeds.combine, _CHAINED)
-            involved = keep(chained.dropDuplicates(["key"]))
-        blocks = keep(as_blocks(_aligned(involved, matching), matching.block_bytes))
+            involved = keep(tally_corpus(blocks, partial(_Seeds, matching=matching), _Seeds.combine, _CHAINED))
+            n_tasks = max(blocks.count(), 1)
+        align = partial(_aligned, matching=matching, schema=arrow_schema(_ALIGNED))
+        blocks = keep(as_blocks(_with_excerpts(involved, matching).coalesce(n_tasks), matching.block_bytes, align))
         repeats = tally_corpus(blocks, partial(_OpenRuns, matching=matching), _OpenRuns.combine, _REPEATS)
         return materialize(repeats.select(doc_id_of("key").alias("doc_id"), "*"))
 
@@ -115,7 +119,8 @@ class _Seeds:
         first, _ = words.window_starts(matching.seed_words)
         hashes[first] = words.window_hashes(first, matching.seed_words)
         self._windows, _ = words.window_starts(matching.seeded_run)
-        chosen = self._windows + sliding_window_view(hashes.astype(np.uint32), matching.window).argmin(axis=1)[self._windows]
+        smallest = sliding_window_view(hashes.astype(np.uint32), matching.window).argmin(axis=1)
+        chosen = self._windows + smallest[self._windows]
         self._windows_of_seeds = run_offsets(chosen)
         seeds = chosen[self._windows_of_seeds[:-1]]
 
@@ -134,18 +139,19 @@ class _Seeds:
 
     def finish(self, sources: np.ndarray, origins: np.ndarray, shared: np.ndarray) -> dict:
         """The documents that may repeat another or be repeated, with their chains and their ``suspected`` runs."""
-        shared, matching = shared > 0, self._matching
-        chains = self._chains(sources, origins)
-        suspected = self._suspected(shared)
-        texts, places = self._texts[shared], self._places[shared]
-        near = np.cumsum(np.diff(places, prepend=0) > 2 * matching.margin)
-        clusters = run_offsets(texts, near)
-        wide = places[clusters[1:] - 1] + matching.seed_words - places[clusters[:-1]] >= matching.min_span
-        involved = np.unique(np.concatenate([texts[clusters[:-1][wide]], owners_of(items_of(suspected)[1]), np.fromiter(chains, np.int64)]))
-        kept = self._rows.take(involved)
-        listed = [chains.get(text, []) for text in involved.tolist()]
+        chains, suspected = self._chains(sources, origins), self._suspected(shared > 0)
+        reasons = [self._possible_sources(shared > 0), owners_of(items_of(suspected)[1]), np.fromiter(chains, np.int64)]
+        involved = np.unique(np.concatenate(reasons))
+        kept, listed = self._rows.take(involved), [chains.get(text, []) for text in involved.tolist()]
         return {"key": kept["key"], "text": kept["text"], "suspected": suspected.take(involved), "chains": listed}
 
+    def _possible_sources(self, shared: np.ndarray) -> np.ndarray:
+        """The texts whose shared seeds lie close together over enough words for another's chain."""
+        texts, places, matching = self._texts[shared], self._places[shared], self._matching
+        clusters = run_offsets(texts, np.cumsum(np.diff(places, prepend=0) > 2 * matching.margin))
+        spans = places[clusters[1:] - 1] + matching.seed_words - places[clusters[:-1]]
+        return texts[clusters[:-1][spans >= matching.min_span]]
+
     def _chains(self, sources: np.ndarray, origins: np.ndarray) -> dict[int, list[dict]]:
         matching, later = self._matching, np.flatnonzero(sources < self._ids)
         columns = np.stack([self._places, origins - self._places, sources, self._texts])[:, later]
@@ -163,10 +169,7 @@ class _Seeds:
             seed = first[pairs[pair]]
             for chain in chaining.chains([Anchor(*row) for row in table[pairs[pair] : pairs[pair + 1]].tolist()]):
                 if chain[-1].start + chain[-1].size - chain[0].start >= matching.min_span:
-                    start, stop = max(chain[0].origin - matching.margin, 0), chain[-1].origin + chain[-1].size + matching.margin
-                    anchors = [[anchor.start, anchor.origin - start, anchor.size] for anchor in chain]
-                    entry = {"source": sources[seed], "start": start, "stop": stop, "anchors": anchors}
-                    found.setdefault(int(texts[seed]), []).append(entry)
+                    found.setdefault(int(texts[seed]), []).append(_chain_record(chain, sources[seed], matching.margin))
         return found
 
     def _suspected(self, shared: np.ndarray) -> pa.Array:
@@ -180,8 +183,15 @@ class _Seeds:
         return lists(spans, np.searchsorted(first, self._words.offsets))
 
 
-def _aligned(involved: DataFrame, matching: Matching) -> DataFrame:
-    """Align the chains. That gives ``passages``, and the ``settled`` runs, which are known to repeat word for word."""
+def _chain_record(chain: list[Anchor], source: int, margin: int) -> dict:
+    """The stretch of the source that a chain needs, and its anchors from the start of that stretch."""
+    start, stop = max(chain[0].origin - margin, 0), chain[-1].origin + chain[-1].size + margin
+    anchors = [[anchor.start, anchor.origin - start, anchor.size] for anchor in chain]
+    return {"source": source, "start": start, "stop": stop, "anchors": anchors}
+
+
+def _with_excerpts(involved: DataFrame, matching: Matching) -> DataFrame:
+    """Each document that may hold a repeat, once, with the stretch of the source around each of its chains."""
 
     @F.arrow_udf("binary")
     def word_codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -190,34 +200,29 @@ def _aligned(involved: DataFrame, matching: Matching) -> DataFrame:
                 words = Words(texts[rows])
                 yield binaries(words.hashes.astype("<u4"), 4 * words.offsets)
 
-    def align_all(text: list[int], excerpts: list[dict]) -> dict:
-        passages, settled = [], []
-        for excerpt in excerpts:
-            source, chain = np.frombuffer(excerpt["codes"], "<u4").tolist(), excerpt["anchors"]
-            for runs in chaining.align(text, source, chain, matching.max_edit, matching.min_identity):
-                if sum(map(len, runs)) >= matching.min_words:
-                    passages.append((runs[0].start, runs[-1].stop, excerpt["source"]))
-                    settled += [(run.start, run.stop - matching.min_words + 1) for run in runs if len(run) >= matching.min_words]
-        return {"passages": passages, "settled": settled}
-
-    @F.arrow_udf(_ALIGNED)
-    def align_chains(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        span = [("start", pa.int64()), ("stop", pa.int64())]
-        kind = pa.struct({"passages": pa.list_(pa.struct([*span, ("source", pa.int64())])), "settled": pa.list_(pa.struct(span))})
-        for texts, excerpts in batches:
-            for rows in text_slices(texts, matching.block_bytes):
-                words = Words(texts[rows])
-                codes = np.split(words.hashes.astype("<u4"), words.offsets[1:-1])
-                yield pa.array([align_all(own.tolist(), found or []) for own, found in zip(codes, excerpts[rows].to_pylist())], kind)
+    chains = involved.select("key", F.inline("chains")).distinct()
+    sources = screened(involved.select("key", "text", F.col("key.id").alias("source")), chains, "source")
+    coded = sources.dropDuplicates(["key"]).select("source", word_codes("text").alias("codes"))
+    stretch = F.substring("codes", 4 * F.col("start") + 1, 4 * (F.col("stop") - F.col("start")))
+    excerpts = F.collect_list(F.struct("source", "anchors", stretch.alias("codes"))).alias("excerpts")
+    by_document = salted_join(chains, coded, "source", spread_by="key").groupBy("key").agg(excerpts)
+    repeating = involved.where((F.size("chains") > 0) | (F.size("suspected") > 0)).drop("chains")
+    return repeating.dropDuplicates(["key"]).join(by_document, "key", "left")
 
-    chains = involved.select("key", F.inline("chains"))
-    sources = involved.select(F.col("key.id").alias("source"), word_codes("text").alias("codes"))
-    codes = F.substring("codes", 4 * F.col("start") + 1, 4 * (F.col("stop") - F.col("start")))
-    excerpt = F.struct("source", "anchors", codes.alias("codes"))
-    excerpts = salted_join(chains, sources, "source", "key").groupBy("key").agg(F.collect_list(excerpt).alias("excerpts"))
-    relevant = involved.join(excerpts, "key", "left").where(F.col("excerpts").isNotNull() | (F.size("suspected") > 0))
-    found = relevant.select("key", "text", "suspected", align_chains("text", "excerpts").alias("found"))
-    return found.select("key", "text", "suspected", "found.*")
+
+def _aligned(rows: pa.RecordBatch, matching: Matching, schema: pa.Schema) -> pa.RecordBatch:
+    """Align the chains. That gives ``passages``, and the ``settled`` runs, which are known to repeat word for word."""
+    words, least = Words(rows["text"]), matching.min_words
+    settled, passages = [[] for _ in range(len(rows))], [[] for _ in range(len(rows))]
+    for row, codes in enumerate(np.split(words.hashes.astype("<u4"), words.offsets[1:-1])):
+        text = codes.tolist()
+        for excerpt in rows["excerpts"][row].as_py() or []:
+            source = np.frombuffer(excerpt["codes"], "<u4").tolist()
+            for runs in chaining.align(text, source, excerpt["anchors"], matching.max_edit, matching.min_identity):
+                if sum(map(len, runs)) >= least:
+                    passages[row].append((runs[0].start, runs[-1].stop, excerpt["source"]))
+                    settled[row] += [(run.start, run.stop - least + 1) for run in runs if len(run) >= least]
+    return pa.record_batch([rows["key"], rows["text"], rows["suspected"], settled, passages], schema=schema)
 
 
 class _OpenRuns:
@@ -278,5 +283,5 @@ def _with_repeats(docs: DataFrame, repeats: DataFrame) -> tuple[DataFrame, Colum
 def _remainder(text: Column, removed: Column) -> Column:
     starts = F.array_prepend(removed["end_byte"], F.lit(0).cast("bigint"))
     ends = F.array_append(removed["start_byte"], F.octet_length(text).cast("bigint"))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text.cast("binary"), start + 1, end - start).cast("string"))
-    return F.when(F.size(removed) > 0, F.array_join(pieces, "")).otherwise(text)
+    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text.cast("binary"), start + 1, end - start))
+    return F.when(F.size(removed) > 0, F.array_join(pieces.cast("array<string>"), "")).otherwise(text)

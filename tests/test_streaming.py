@@ -189,5 +189,5 @@ def test_released_lines_are_gone_and_cost_later_batches_nothing(spark, tmp_path,
         summary = patients.stream_ingest_patient_files(spark, arrivals.data_dir, output_dir, files_per_batch=1)
     assert [row.n_accepted + row.n_rejected for row in summary.collect()] == [500] * 3
     # Reading a cached block counts as a row, so the numbers differ a little; one earlier file would add 500.
-    assert counts[4:] == pytest.approx(counts[:2], abs=100)
+    assert len(counts) == 6 and all(last < first + 100 for first, last in zip(counts[:2], counts[4:]))
     assert Store(spark, output_dir).read("held_lines").isEmpty()

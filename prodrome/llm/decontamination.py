@@ -74,7 +74,7 @@ def _windows(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def _findings(matches: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per document with a match: ``n_hit`` and ``item_ids``. Hit words are bits, which tasks combine before shuffling."""
+    """Per document with a match: ``n_hit`` and ``item_ids``. Hit words travel as bits, combined in each task."""
     document = ("id", "version")
     position = F.explode(F.sequence(F.greatest("start", F.lit(0)), F.col("start") + F.col("size") - 1))
     bits = matches.select(*document, position.alias("position")).groupBy(*document, F.expr("position div 64"))

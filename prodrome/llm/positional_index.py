@@ -12,14 +12,11 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prodrome.llm.corpus import keyed_texts
+from prodrome.llm.corpus import keyed_texts, screened, with_screen
 from prodrome.operators.relational import lookup
 from prodrome.runtime import Keep
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_LEADING_TERMS = 2
-# Sets of any size are broadcast as the hash buckets that they occupy, of which there are at most this many.
-_SCREEN_BUCKETS = 1 << 22
 
 
 def words_of(text: Column | str) -> Column:
@@ -28,19 +25,17 @@ def words_of(text: Column | str) -> Column:
 
 
 def build_index(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
-    """The postings of a corpus, to be stored: ``term``, ``position``, the document's ``id`` and ``version``, ``n_words``.
+    """The postings to store: a document's ``id``, ``version`` and ``n_words``, a ``position`` and its ``term``.
 
     Given a table of each ``term`` that will be looked up, most other postings are left out. Every row of ``docs``
     keeps its posting at position 0, with a null term if it has no word, so the index also lists all documents.
     """
     split = keyed_texts(docs).select("key.*", _raw_words("text").alias("words")).withColumn("n_words", F.size("words"))
-    postings = split.select("id", "version", "n_words", F.posexplode_outer("words").alias("position", "word")).select(
-        _lower_ascii(F.col("word")).alias("term"), F.coalesce("position", F.lit(0)).alias("position"), "id", "version", "n_words"
-    )
+    listed = split.select("id", "version", "n_words", F.posexplode_outer("words").alias("position", "term"))
+    postings = listed.withColumn("term", _lower_ascii(F.col("term"))).fillna(0, ["position"])
     if terms is None:
         return postings
-    screened = postings.join(_screen(terms, "term"), _bucket("term") == F.col("_bucket"), "left")
-    return screened.where(F.col("_bucket").isNotNull() | (F.col("position") == 0)).drop("_bucket")
+    return with_screen(postings, terms, "term").where(F.col("may_match") | (F.col("position") == 0)).drop("may_match")
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
@@ -49,32 +44,36 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, keep: Keep, slop: int = 0) -> DataFrame:
-    """Every occurrence of each phrase (``phrase_id``, ``words``): ``phrase_id``, ``id``, ``version``, ``start``, ``size``.
+    """Every occurrence of each phrase's ``words``: ``phrase_id``, ``id``, ``version``, ``start`` and ``size``.
 
     Each posting of a phrase's rarest term, less the term's offset in the phrase, proposes a start. The proposals are
     intersected with the adjusted list of the next rarest term, and the few that remain with those of all other terms.
     With ``slop``, a term other than the rarest may stand up to that many positions from its place.
     ``keep`` stores intermediate tables, on which the result leans.
     """
-    terms = keep(_terms_by_rarity(index, phrases))
-    leading = terms.where(F.col("rarity") <= _LEADING_TERMS)
-    postings = lookup(_screened(index, leading, "term"), leading, "term", F.struct("id", "position"), "inner")
+    terms, match = keep(_terms_by_rarity(index, phrases, keep)), ["phrase_id", "id", "version", "start", "size"]
+    two_rarest = terms.where(F.col("rarity") <= 2)
+    postings = lookup(screened(index, two_rarest, "term"), two_rarest, "term", F.struct("id", "position"), "inner")
     starts = _shifted(postings, slop).withColumn("start", F.col("position") - F.col("offset") - F.col("shift"))
-    candidates = keep(_agreed(starts, F.least("size", F.lit(_LEADING_TERMS))))
+    in_both = (F.min("rarity") == 1) & (F.max("rarity") == F.least("size", F.lit(2)))
+    candidates = keep(starts.groupBy(match).agg(in_both.alias("in_both")).where("in_both").select(match[:-1]))
 
-    expected = _shifted(lookup(candidates.drop("size"), terms, "phrase_id", F.struct("id", "start"), "inner"), slop)
+    expected = _shifted(lookup(candidates, terms, "phrase_id", F.struct("id", "start"), "inner"), slop)
     expected = expected.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-    nearby = _screened(index, candidates, "id", "version")
-    return _agreed(expected.join(nearby, ["id", "version", "position", "term"], "left_semi"), F.col("size"))
+    nearby = screened(index, candidates, "id", "version")
+    met = expected.join(nearby, ["id", "version", "position", "term"], "left_semi")
+    n_met = F.count_distinct("offset") if slop else F.count("*")
+    return met.groupBy(match).agg(n_met.alias("n_met")).where(F.col("n_met") == F.col("size")).select(match)
 
 
-def _terms_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The terms of the phrases that can occur at all, each with its ``offset`` and its ``rarity`` from 1 in its phrase."""
+def _terms_by_rarity(index: DataFrame, phrases: DataFrame, keep: Keep) -> DataFrame:
+    """The terms of the phrases that can occur at all, each with its ``offset`` and its ``rarity`` from 1 among them."""
     terms = phrases.select("phrase_id", F.size("words").alias("size"), F.posexplode("words").alias("offset", "term"))
-    counted = terms.join(_screened(index, terms, "term").groupBy("term").count(), "term", "left").fillna(0, ["count"])
-    rarest_first = Window.partitionBy("phrase_id").orderBy("count", "offset")
-    ranked = counted.withColumns({"rarity": F.row_number().over(rarest_first), "least": F.first("count").over(rarest_first)})
-    return ranked.where(F.col("least") > 0).drop("count", "least")
+    counts = keep(screened(index, terms, "term").groupBy("term").count())
+    rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
+    ranks = {"rarity": F.row_number().over(rarest_first), "least": F.first("count").over(rarest_first)}
+    ranked = lookup(terms, counts, "term", spread_by="phrase_id").withColumns(ranks)
+    return ranked.where(F.col("least").isNotNull()).drop("count", "least")
 
 
 def _shifted(terms: DataFrame, slop: int) -> DataFrame:
@@ -83,25 +82,6 @@ def _shifted(terms: DataFrame, slop: int) -> DataFrame:
     return terms.withColumn("shift", F.explode(F.sequence(-leeway, leeway)) if slop else F.lit(0))
 
 
-def _agreed(terms: DataFrame, needed: Column) -> DataFrame:
-    """The starts on which the ``needed`` number of a phrase's terms agree."""
-    agreeing = terms.groupBy("phrase_id", "id", "version", "start", "size").agg(F.count_distinct("offset").alias("n"))
-    return agreeing.where(F.col("n") == needed).drop("n")
-
-
-def _bucket(*columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(_SCREEN_BUCKETS))
-
-
-def _screen(table: DataFrame, *columns: str) -> DataFrame:
-    return F.broadcast(table.select(_bucket(*columns).alias("_bucket")).distinct())
-
-
-def _screened(index: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
-    """The postings that may match a row of ``table`` on ``columns``, found without a shuffle."""
-    return index.join(_screen(table, *columns), _bucket(*columns) == F.col("_bucket"), "left_semi")
-
-
 def _raw_words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 

@@ -5,12 +5,17 @@ task. Here documents are stored in blocks of a few megabytes. A block sends each
 with the others for the same shard. A shard combines what all blocks sent and answers each in the order it asked, so no
 key travels back. There are as many shards as blocks, which keeps a shard as small as a block however skewed the keys.
 
+With very many blocks, a message would hold a single key. So a block never writes to more than ``MAX_FAN_OUT`` shards;
+beyond that, those shards combine what they get and ask the next ones in turn. Two such hops reach a petabyte.
+
 Blocks are stored with their numbers before anything is sent, so a task that runs again asks the same questions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 from typing import Protocol
 
 import numpy as np
@@ -22,6 +27,7 @@ from prodrome.llm.arrays import binaries, bytes_of, lists, mix, offsets_of, owne
 from prodrome.llm.corpus import arrow_schema
 
 BLOCK_BYTES = 4 << 20
+MAX_FAN_OUT = 1 << 14
 
 _MESSAGE = "shard bigint, n_keys bigint, columns array<binary>"
 
@@ -80,68 +86,110 @@ def tally_corpus(
     blocks: DataFrame, tally_of: Callable[[pa.RecordBatch], Tally], combine: Combine, schema: str
 ) -> DataFrame:
     """Combine the values of all blocks by key, and return what each block's ``finish`` makes of the totals."""
-    n_shards = max(blocks.count(), 1)
-    fields = arrow_schema(schema)
+    n_blocks, fields = max(blocks.count(), 1), arrow_schema(schema)
+    n_hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= n_blocks)
+    fan_out = math.ceil(n_blocks ** (1 / n_hops))
 
     def ask(rows: pa.RecordBatch) -> dict:
         tally = tally_of(rows)
-        routes = _Routes(tally.keys, n_shards)
-        subtotals = combine([column[routes.by_key] for column in tally.values], routes.runs)
-        keys, offsets = routes.distinct[routes.by_shard], run_offsets(routes.shards)
-        steps = np.diff(keys, prepend=0)
-        steps[offsets[:-1]] = keys[offsets[:-1]]
-        columns = _pack([steps, *(column[routes.by_shard] for column in subtotals)], offsets)
-        return {"shard": routes.shards[offsets[:-1]], "n_keys": np.diff(offsets), "columns": columns}
+        return _Entries(tally.keys, tally.values).questions(combine, fan_out, hop=1)
+
+    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tally = tally_of(_rows_of(block["rows"][0]))
+        return pa.table(tally.finish(*_Entries(tally.keys, tally.values).answered(answers, fan_out, hop=1)), fields)
+
+    answers = _answers(map_blocks(blocks, ask, _MESSAGE), combine, fan_out, 1, n_hops)
+    # More tasks than blocks would only leave empty files.
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema).coalesce(n_blocks)
+
+
+def _answers(questions: DataFrame, combine: Combine, fan_out: int, hop: int, n_hops: int) -> DataFrame:
+    """Every message of ``questions`` with the corpus-wide totals in place of its keys and values.
+
+    A shard's number has a digit per hop. Each hop shifts in one more digit of the key's hash, so after the last one
+    the number depends on the key alone.
+    """
+
+    def reply(asked: pa.Table, totals: Sequence[np.ndarray]) -> pa.Table:
+        columns = _pack(totals, offsets_of(asked["n_keys"].to_numpy()))
+        return asked.drop_columns("columns").append_column("columns", columns)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        return reply(asked, _Entries.of(asked).own_totals(combine))
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        onward = pa.table(_Entries.of(asked).questions(combine, fan_out, hop + 1))
+        return onward.add_column(0, "block", pa.repeat(asked["shard"][0], len(onward)))
 
-    def answer(questions: pa.Table) -> pa.Table:
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return reply(asked, _Entries.of(asked).answered(answers, fan_out, hop + 1))
+
+    sender, schema = F.xxhash64("block") if hop == 1 else F.col("block"), f"block bigint, {_MESSAGE}"
+    shard = F.pmod(sender, F.lit(fan_out ** (n_hops - 1))) * fan_out + F.col("shard")
+    by_shard = questions.withColumn("shard", shard).groupBy("shard")
+    if hop == n_hops:
+        return by_shard.applyInArrow(answer, schema)
+    further = _answers(by_shard.applyInArrow(ask_on, schema), combine, fan_out, hop + 1, n_hops)
+    return by_shard.cogroup(further.groupBy("block")).applyInArrow(hand_back, schema)
+
+
+class _Entries:
+    """Keys with their values, in a block or in a shard."""
+
+    def __init__(self, keys: np.ndarray, values: Sequence[np.ndarray]):
+        self._by_key, self._values = np.argsort(keys), values
+        ordered = keys[self._by_key]
+        self._runs = run_offsets(ordered)
+        self._distinct = ordered[self._runs[:-1]]
+
+    @classmethod
+    def of(cls, questions: pa.Table) -> _Entries:
         offsets = offsets_of(questions["n_keys"].to_numpy())
         steps, *values = _unpack(questions)
         climbed = offsets_of(steps)
-        keys = climbed[1:] - climbed[offsets[:-1]][owners_of(offsets)]
-        order = np.argsort(keys)
-        runs = run_offsets(keys[order])
-        totals = combine([column[order] for column in values], runs)
-        columns = _pack(_spread(totals, order, runs), offsets)
-        return questions.drop_columns("columns").append_column("columns", columns)
+        return cls(climbed[1:] - climbed[offsets[:-1]][owners_of(offsets)], values)
 
-    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tally = tally_of(_rows_of(block["rows"][0]))
-        routes = _Routes(tally.keys, n_shards)
-        totals = [np.empty(len(routes.distinct), np.int64) for _ in tally.values]
-        for total, column in zip(totals, _unpack(answers.sort_by("shard"))):
-            total[routes.by_shard] = column
-        return pa.table(tally.finish(*_spread(totals, routes.by_key, routes.runs)), fields)
+    def own_totals(self, combine: Combine) -> list[np.ndarray]:
+        """For each entry, the totals of its key among these entries."""
+        return self._spread(self._subtotals(combine))
 
-    questions = map_blocks(blocks, ask, _MESSAGE)
-    answers = questions.groupBy("shard").applyInArrow(answer, questions.schema)
-    # More tasks than blocks would only leave empty files.
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema).coalesce(n_shards)
+    def questions(self, combine: Combine, fan_out: int, hop: int) -> dict:
+        """One message per shard: its distinct keys as steps from one to the next, and their subtotals."""
+        order, shards = self._routes(fan_out, hop)
+        keys, offsets = self._distinct[order], run_offsets(shards)
+        steps = np.diff(keys, prepend=0)
+        steps[offsets[:-1]] = keys[offsets[:-1]]
+        columns = _pack([steps, *(column[order] for column in self._subtotals(combine))], offsets)
+        return {"shard": shards[offsets[:-1]].astype(np.int64), "n_keys": np.diff(offsets), "columns": columns}
 
+    def answered(self, answers: pa.Table, fan_out: int, hop: int) -> list[np.ndarray]:
+        """For each entry, the totals of its key in the answers to ``questions``."""
+        order, _ = self._routes(fan_out, hop)
+        totals = [np.empty(len(order), np.int64) for _ in self._values]
+        for total, column in zip(totals, _unpack(answers.sort_by("shard"))):
+            total[order] = column
+        return self._spread(totals)
 
-class _Routes:
-    """How a block's entries map to its distinct keys, and those to their order in its messages."""
+    def _subtotals(self, combine: Combine) -> Sequence[np.ndarray]:
+        return combine([column[self._by_key] for column in self._values], self._runs)
 
-    def __init__(self, keys: np.ndarray, n_shards: int):
-        self.by_key = np.argsort(keys)
-        ordered = keys[self.by_key]
-        self.runs = run_offsets(ordered)
-        self.distinct = ordered[self.runs[:-1]]
-        shards = (mix(self.distinct) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-        self.by_shard = np.argsort(shards, kind="stable")
-        self.shards = shards[self.by_shard].astype(np.int64)
+    def _routes(self, fan_out: int, hop: int) -> tuple[np.ndarray, np.ndarray]:
+        """The order in which the distinct keys are sent, and in that order their shards."""
+        hashes = mix(self._distinct ^ mix(np.array([hop])).view(np.int64))
+        shards = (hashes % np.uint64(fan_out)).astype(np.min_scalar_type(fan_out))
+        order = np.argsort(shards, kind="stable")
+        return order, shards[order]
+
+    def _spread(self, totals: Sequence[np.ndarray]) -> list[np.ndarray]:
+        key_of = np.empty(len(self._by_key), np.int64)
+        key_of[self._by_key] = owners_of(self._runs)
+        return [column[key_of] for column in totals]
 
 
 def _rows_of(packed: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def _spread(totals: Sequence[np.ndarray], order: np.ndarray, runs: np.ndarray) -> list[np.ndarray]:
-    """Give each entry the totals of its key, where ``order`` sorts the entries into ``runs`` of equal keys."""
-    key_of = np.empty(len(order), np.int64)
-    key_of[order] = owners_of(runs)
-    return [column[key_of] for column in totals]
-
-
 def _pack(columns: Sequence[np.ndarray], offsets: np.ndarray) -> pa.Array:
     """Per message, a list with its stretch of each column as variable-length integers."""
     n_messages = len(offsets) - 1

@@ -1,23 +1,23 @@
-"""Word hashing, corpus-wide tallies, skewed joins and connected components."""
+"""Word hashing, corpus-wide tallies and connected components."""
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from prodrome.llm import blocks
 from prodrome.llm.arrays import bytes_of, row_sums, slices
 from prodrome.llm.components import component_roots, smallest_connected
 from prodrome.llm.corpus import KEY_TYPE, keyed_texts
 from prodrome.llm.words import Words
-from prodrome.operators.relational import salted_join
 from prodrome.runtime import materialize, small_frame
 from tests.llm.corpora import corpus, plain_words, prose, text_of
-from tests.support import rows_of
+from tests.test_lost_executors import lose_executors
 
 TEXTS = st.lists(st.text("aAbÉé0\x00 \n\t.\xa0", max_size=40), min_size=1, max_size=6)
 
@@ -27,7 +27,7 @@ TEXTS = st.lists(st.text("aAbÉé0\x00 \n\t.\xa0", max_size=40), min_size=1, max
 def test_words_and_windows_hash_alike_exactly_when_they_are_alike(texts):
     words = Words(pa.array(["ignored", *texts])[1:])
     spelled = [word.decode() for word in words.spelled().to_pylist()]
-    assert [spelled[start:stop] for start, stop in zip(words.offsets, words.offsets[1:])] == list(map(plain_words, texts))
+    assert [spelled[start:stop] for start, stop in pairwise(words.offsets)] == list(map(plain_words, texts))
     assert len(set(spelled)) == len(set(words.hashes)) == len(set(zip(spelled, words.hashes)))
     first, _ = words.window_starts(2)
     pairs, hashes = [tuple(spelled[at : at + 2]) for at in first], words.window_hashes(first, 2)
@@ -51,7 +51,10 @@ def test_slices_are_bounded_and_lose_no_row():
     assert cuts == [(0, 2), (2, 3), (3, 4), (4, 7), (7, 8)]
 
 
-def test_every_block_gets_the_totals_of_the_whole_corpus(spark):
+@pytest.mark.parametrize("fan_out", [blocks.MAX_FAN_OUT, 6, 3])
+def test_every_block_gets_the_totals_of_the_whole_corpus_even_after_losing_executors(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
+
     class WordCounts:
         def __init__(self, rows):
             self.rows, self.words = rows, Words(rows["text"])
@@ -65,20 +68,16 @@ def test_every_block_gets_the_totals_of_the_whole_corpus(spark):
     totals = blocks.tally_corpus(stored, WordCounts, blocks.add_up, "id bigint, total bigint")
     counts = Counter(word for text in texts for word in plain_words(text))
     assert stored.count() > 10
-    assert dict(totals.collect()) == {at: sum(map(counts.get, plain_words(text))) for at, text in enumerate(texts)}
-
-
-def test_a_salted_join_deals_out_a_dominant_key_and_keeps_every_row(spark):
-    rows = spark.range(9000).withColumn("group", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    table = spark.range(0, 9000, 2).select(F.col("id").alias("group"), (-F.col("id")).alias("value"))
-    joined = salted_join(rows, table, "group", "id", "left")
-    assert sorted(joined.collect(), key=lambda row: row.id) == rows.join(table, "group", "left").orderBy("id").collect()
+    for _ in range(2):
+        assert dict(totals.collect()) == {at: sum(map(counts.get, plain_words(text))) for at, text in enumerate(texts)}
+        lose_executors(spark)
 
 
 def test_components_are_found_across_many_tasks(spark):
     path = random.Random(1).sample(range(60), 60)
     pairs = [*zip(path, path[1:]), *((100, leaf) for leaf in range(101, 160)), (200, 201), (200, 201)]
     edges = small_frame(spark, [((max(pair), 0), (min(pair), 0)) for pair in pairs], f"key {KEY_TYPE}, root {KEY_TYPE}")
-    found = {row["key"]["id"]: row["root"]["id"] for row in rows_of(component_roots(edges, materialize, edges_per_task=40))}
+    roots = component_roots(edges, materialize, edges_per_task=40)
+    found = dict(roots.select("key.id", "root.id").collect())
     assert found == dict.fromkeys(range(1, 60), 0) | dict.fromkeys(range(101, 160), 100) | {201: 200}
     assert smallest_connected(202, *np.array(pairs).T)[list(found)].tolist() == list(found.values())

@@ -106,7 +106,8 @@ class Vocabulary:
         added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         def around_added(text: str) -> list[str]:
-            return [word for at, part in enumerate(added.split(text)) for word in ([part] if at % 2 else words_of(part))]
+            parts = enumerate(added.split(text))
+            return [word for at, part in parts for word in ([part] if at % 2 else words_of(part))]
 
         return [around_added(text) if added.search(text) else words_of(text) for text in texts]
 

@@ -116,7 +116,8 @@ def bundle(texts: pa.Array, groups: np.ndarray, dimensions: int, seed: int) -> n
 
 def letter_bits(code_points: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
     """The random vector of each letter, drawn from its code point. A bit 1 stands for -1, so binding is XOR."""
-    draws = mix(mix(code_points.astype(np.int64) + (seed << 32))[:, None] + np.arange(dimensions // 64, dtype=np.uint64))
+    origins = mix(code_points.astype(np.int64) + (seed << 32))
+    draws = mix(origins[:, None] + np.arange(dimensions // 64, dtype=np.uint64))
     return np.unpackbits(draws.astype("<u8").view(np.uint8), axis=1)
 
 

@@ -58,9 +58,9 @@ def query_sql(query: Callable) -> str | None:
 
 def quality_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by cross-entropy difference, with those labelled as of good quality as the target."""
-    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("good"))
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    marked = docs.join(broadcast_if_small(good.distinct()), "doc_id", "left")
+    marked = docs.join(broadcast_if_small(good.withColumn("good", F.lit(True))), "doc_id", "left")
     return cross_entropy.cross_entropy_difference(marked, F.col("good"))
 
 
@@ -80,12 +80,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 nearest embeddings by inner product for every embedding whose id is divisible by 20."""
     rows = read_table(spark, data_dir, "embeddings")
-    return vector_search.nearest_neighbours(rows, rows.where(F.col("vec_id") % QUERY_STEP == 0), N_NEIGHBOURS).neighbours
+    asked = rows.where(F.col("vec_id") % QUERY_STEP == 0)
+    return vector_search.nearest_neighbours(rows, asked, N_NEIGHBOURS).neighbours
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.9 over three-word shingles."""
-    groups = jaccard.similar_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, min_percent=90))
+    docs = read_table(spark, data_dir, "documents")
+    groups = jaccard.similar_groups(docs, Similarity(shingle_words=3, min_percent=90))
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 

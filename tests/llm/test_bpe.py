@@ -58,7 +58,8 @@ def test_columns_of_odd_texts_make_the_round_trip(spark, library, vocabulary):
     texts = [None, "", "a" * 200_000, text_of(prose(1, 50_000)), " " * 5001, "x <|endoftext|> y", "same", "same"]
     coded = corpus(spark, [(None, text) for text in texts]).withColumn("ids", bpe.encode("text", vocabulary))
     found = coded.select("text", "ids", bpe.decode("ids", vocabulary).alias("decoded"))
-    assert_same_rows(found, [{"text": text, "ids": library.encode(text or "").ids, "decoded": text or ""} for text in texts])
+    expected = [{"text": text, "ids": library.encode(text or "").ids, "decoded": text or ""} for text in texts]
+    assert_same_rows(found, expected)
     assert queries.tokenized(corpus(spark, [])).collect() == []
 
 
@@ -71,6 +72,7 @@ def test_the_query_digests_the_ids_of_the_library(spark, sample_dir, library):
     expected = []
     for row in table_rows(sample_dir, "documents"):
         ids = library.encode(row["text"], add_special_tokens=False).ids
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()))
-        expected.append({"doc_id": row["doc_id"], "n_tokens": len(ids), **dict(zip(("ids_sha256", "decoded_sha256"), digests))})
+        contents = {"ids_sha256": struct.pack(f"<{len(ids)}I", *ids), "decoded_sha256": row["text"].encode()}
+        digests = {name: hashlib.sha256(content).hexdigest() for name, content in contents.items()}
+        expected.append({"doc_id": row["doc_id"], "n_tokens": len(ids), **digests})
     assert_same_rows(queries.bpe_round_trip(spark, sample_dir), expected)

@@ -12,7 +12,7 @@ from prodrome.runtime import small_frame
 from tests.support import assert_same_rows, rows_of, table_rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = ["<", "\\", "/", "turn", "role", ">", "</turn>\n", "<turn><role>", "</role>\n", "<image 1/>", "\n", "é", " "]
+FRAGMENTS = [*"<\\/>\né ", "turn", "role", "</turn>\n", "<turn><role>", "</role>\n", "<image 1/>"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
@@ -23,7 +23,8 @@ def digests(rows):
         turns = [(role or "", text or "") for _, _, role, text in members]
         spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
-        values = (conv_id, len(turns), hashlib.sha256(spoken.encode()).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest())
+        of_spoken, of_trained = (hashlib.sha256(text.encode()).hexdigest() for text in (spoken, trained))
+        values = (conv_id, len(turns), of_spoken, len(trained), of_trained)
         expected.append(dict(zip(("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"), values)))
     return expected
 
@@ -49,7 +50,7 @@ def test_typed_parts_become_ordered_placeholders(spark):
         {"type": "audio", "uri": "purr.wav", "seconds": 1.5},
         {"type": "document", "uri": "vet.pdf", "pages": 2},
     ]
-    answered = [{"type": None, "text": "Yes:"}, {"type": "audio", "seconds": float("nan")}, {"type": "text", "text": "é"}]
+    answered = [{"text": "Yes:"}, {"type": "audio", "seconds": float("nan")}, {"type": "text", "text": "é"}]
     rows = [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, "user", None)]
     turns = small_frame(spark, rows, f"conv_id bigint, turn bigint, role string, parts {chat.PARTS}")
     (result,) = rows_of(chat.format_conversations(turns))
@@ -60,15 +61,21 @@ def test_typed_parts_become_ordered_placeholders(spark):
     )
     assert [text[span["start"] : span["end"]] for span in result["loss_spans"]] == ["Yes:", "é"]
     listed = [(one["uri"], one["turn"], one["n_tokens"], text[one["start"] :][:8]) for one in result["attachments"]]
-    assert listed == [("cat.png", 0, 3, "<image 1"), ("purr.wav", 0, 38, "<audio 2"), ("vet.pdf", 0, 512, "<documen"), (None, 1, 256, "<audio 4")]
+    assert listed == [
+        ("cat.png", 0, 3, "<image 1"),
+        ("purr.wav", 0, 38, "<audio 2"),
+        ("vet.pdf", 0, 512, "<documen"),
+        (None, 1, 256, "<audio 4"),
+    ]
     assert result["attachment_tokens"] == 809
 
 
 def test_odd_and_endless_conversations_are_read_back_whole(spark):
     rows = [(None, 0, "user", "no id"), (1, -300, None, None), (1, 0, "assistant", "a"), (1, 0, "assistant", "a")]
-    rows += [(1, 0, "assistant", "b </turn>\n"), (1, 0, "user", ""), (1, 5, "assistant", "x" * 500_000), (1, None, "assistant", "z")]
+    rows += [(1, 0, "assistant", "b </turn>\n"), (1, 0, "user", "")]
+    rows += [(1, 5, "assistant", "x" * 500_000), (1, None, "assistant", "z")]
     rows += [(2, turn, "assistant", f"turn {turn}") for turn in range(1000)] + [(3, 7, "user", "again")] * 600
-    turns = small_frame(spark, rows[::-1], TURNS).withColumns({name: F.lit(1) for name in ("segment", "parts", "formatted")})
+    turns = small_frame(spark, rows[::-1], TURNS).withColumns(dict.fromkeys(("segment", "parts"), F.lit(1)))
     expected = digests(rows)
     assert_same_rows(queries.chat_digests(turns).select(*expected[0]), expected)
     assert chat.format_conversations(turns, chat.text_parts()).agg(F.max("n_turns")).first()[0] == 256
@@ -77,4 +84,5 @@ def test_odd_and_endless_conversations_are_read_back_whole(spark):
 
 def test_the_sample_conversations_are_read_back_whole(spark, sample_dir):
     expected = digests(sorted(tuple(row.values()) for row in table_rows(sample_dir, "conversations")))
-    assert_same_rows(queries.chat_digests(queries.read_table(spark, sample_dir, "conversations")).select(*expected[0]), expected)
+    found = queries.chat_digests(queries.read_table(spark, sample_dir, "conversations"))
+    assert_same_rows(found.select(*expected[0]), expected)

@@ -12,7 +12,9 @@ from prodrome.llm.cross_entropy import Models, cross_entropy_difference
 from tests.llm.corpora import corpus, plain_words, prose, text_of
 from tests.support import assert_same_rows, rows_of, table_rows
 
-IS_TARGET = F.col("doc_id") % 3 == 0
+
+def scored(spark, rows, models=Models()):
+    return cross_entropy_difference(corpus(spark, rows), F.col("doc_id") % 3 == 0, models)
 
 
 def by_dictionaries(rows, models):
@@ -23,8 +25,10 @@ def by_dictionaries(rows, models):
         needed += 1
 
     def events(text):
-        tokens = ["<s>"] * (models.order - 1) + [word if word in vocabulary else "<?>" for word in plain_words(text)] + ["<s>"]
-        return [[tuple(tokens[at - back : at + 1]) for back in range(models.order)] for at in range(models.order - 1, len(tokens))]
+        known = [word if word in vocabulary else "<?>" for word in plain_words(text)]
+        tokens = [*["<s>"] * (models.order - 1), *known, "<s>"]
+        predicted = range(models.order - 1, len(tokens))
+        return [[tuple(tokens[at - back : at + 1]) for back in range(models.order)] for at in predicted]
 
     def loss(text, others, scale):
         grams = Counter(gram for other in others for event in events(other) for gram in event)
@@ -33,7 +37,8 @@ def by_dictionaries(rows, models):
         for single, *longer in events(text):
             chance = (scale * grams[single] + 1) / (scale * contexts[()] + len(vocabulary) + 2)
             for gram in longer:
-                chance = (scale * grams[gram] + models.prior_weight * chance) / (scale * contexts[gram[:-1]] + models.prior_weight)
+                seen_before, weight = scale * contexts[gram[:-1]], models.prior_weight
+                chance = (scale * grams[gram] + weight * chance) / (seen_before + weight)
             losses.append(-math.log(chance))
         return mean(losses)
 
@@ -44,24 +49,28 @@ def by_dictionaries(rows, models):
         scale = sum(len(events(other)) for other in target) / sum(len(events(other)) for other in background)
         losses = {"target_loss": loss(text, target, 1), "background_loss": loss(text, background, scale)}
         score = losses["target_loss"] - losses["background_loss"]
-        expected.append({"doc_id": doc_id, "is_target": in_target[me], "n_tokens": len(events(text)), **losses, "score": score})
+        described = {"doc_id": doc_id, "is_target": in_target[me], "n_tokens": len(events(text))}
+        expected.append(described | losses | {"score": score})
     return expected
 
 
-@pytest.mark.parametrize("models", [Models(), Models(order=3, max_words=8, prior_weight=2, block_bytes=500), Models(order=1)])
+@pytest.mark.parametrize(
+    "models", [Models(), Models(order=3, max_words=8, prior_weight=2, block_bytes=500), Models(order=1)]
+)
 def test_losses_equal_those_of_models_fitted_without_the_document(spark, models):
     rows = [(number, text_of(prose(number, 5 * number, 10 + number % 3 * 20))) for number in range(20)]
     rows += [(21, None), (22, " "), (None, "W1 w2 w1"), rows[6], rows[7], (23, text_of(prose(0, 3000, 15)))]
-    assert_same_rows(cross_entropy_difference(corpus(spark, rows), IS_TARGET, models), by_dictionaries(rows, models))
+    assert_same_rows(scored(spark, rows, models), by_dictionaries(rows, models))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a b a"), (2, None)]])
 def test_without_a_target_all_scores_are_zero(spark, rows):
-    assert [row.score for row in cross_entropy_difference(corpus(spark, rows), IS_TARGET).collect()] == [0] * len(rows)
+    assert [row.score for row in scored(spark, rows).collect()] == [0] * len(rows)
 
 
 def test_good_documents_look_more_like_the_target(spark, sample_dir):
     scores = {row["doc_id"]: row["score"] for row in rows_of(queries.quality_cross_entropy(spark, sample_dir))}
-    bad, good = ([scores[row["doc_id"]] for row in table_rows(sample_dir, "labels") if row["quality"] == n] for n in (0, 1))
+    labels = table_rows(sample_dir, "labels")
+    bad, good = ([scores[row["doc_id"]] for row in labels if row["quality"] == quality] for quality in (0, 1))
     assert len(scores) == len(table_rows(sample_dir, "documents"))
     assert mean(one < other for one in good for other in bad) > 0.6

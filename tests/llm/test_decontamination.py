@@ -27,7 +27,8 @@ def test_words_follow_ascii_rules_only(spark):
 def test_every_occurrence_of_a_phrase_is_found(spark, monkeypatch, broadcast):
     monkeypatch.setattr(relational, "fits_broadcast", lambda *_: broadcast)
     texts = [prose(seed, 150, vocabulary=3) for seed in range(12)]
-    phrases = list(enumerate([*(prose(50 + size, size, vocabulary=3) for size in range(1, 8)), ["w0"] * 4, ["w0", "absent"]]))
+    of_each_size = [prose(50 + size, size, vocabulary=3) for size in range(1, 8)]
+    phrases = list(enumerate([*of_each_size, ["w0"] * 4, ["w0", "absent"]]))
     index = materialize(positional_index.build_index(corpus(spark, enumerate(map(text_of, texts)))))
     asked = small_frame(spark, phrases, "phrase_id int, words array<string>")
     found = positional_index.find_phrases(index, asked, materialize).select("phrase_id", "id", "start").collect()
@@ -50,7 +51,7 @@ def test_proximity_search_allows_words_to_shift(spark):
 
 def test_the_report_counts_hit_words_once_and_flags_from_a_twentieth(spark):
     item, filler = prose(1, 30), prose(2, 60_000)
-    benchmark = [(10, text_of(item)), (10, text_of(item)), (9, text_of(item[:13])), (3, "Short, ONE!"), (4, None), (5, "?")]
+    benchmark = [(10, text_of(item))] * 2 + [(9, text_of(item[:13])), (3, "Short, ONE!"), (4, None), (5, "?")]
     rows = [
         (1, text_of(item[:13], filler[:247])),
         (2, text_of(item[:13], filler[:248])),

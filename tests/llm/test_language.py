@@ -16,7 +16,8 @@ from tests.support import rows_of, table_rows
 def trigram_by_trigram(text, dimensions):
     letters = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
     vectors = 1 - 2 * language.letter_bits(np.array(list(map(ord, letters))), dimensions, seed=3).astype(int)
-    bound = (np.roll(first, 2) * np.roll(second, 1) * third for first, second, third in zip(vectors, vectors[1:], vectors[2:]))
+    trigrams = zip(vectors, vectors[1:], vectors[2:])
+    bound = (np.roll(first, 2) * np.roll(second, 1) * third for first, second, third in trigrams)
     return sum(bound, np.zeros(dimensions))
 
 
@@ -29,7 +30,7 @@ def test_a_profile_is_the_sum_of_its_bound_trigrams():
 
 def test_odd_texts_ties_and_the_end_of_a_long_text(spark):
     english, german = "the quick brown fox jumps over the lazy dog", "der schnelle braune fuchs springt über den hund"
-    examples = [("en", english), ("twin", english), ("de", german), (None, "zzz zzz"), ("digits", "123"), ("none", None)]
+    examples = [("en", english), ("twin", english), ("de", german), (None, "zzz"), ("digits", "123"), ("none", None)]
     prototypes = language.learn_prototypes(small_frame(spark, examples, "lang string, text string"))
     assert prototypes.languages == ("de", "en", "twin")
     texts = [english.upper(), english * 100 + german * 30_000, None, "", "42 !?", "der hund", "der hund"]

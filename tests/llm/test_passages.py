@@ -11,7 +11,8 @@ from prodrome.llm.chaining import Anchor
 from tests.llm.corpora import corpus, plain_words, prose, text_of
 from tests.support import rows_of, table_rows
 
-ANCHORS = st.lists(st.builds(Anchor, st.integers(0, 60), st.integers(0, 60), st.integers(1, 9)), min_size=1, max_size=25)
+PLACES = st.integers(0, 60)
+ANCHORS = st.lists(st.builds(Anchor, PLACES, PLACES, st.integers(1, 9)), min_size=1, max_size=25)
 
 
 def gap(before, after):
@@ -24,7 +25,8 @@ def exactly_repeated(rows):
     first, repeated = {}, {}
     for doc_id, text in sorted(rows):
         words = plain_words(text)
-        runs = (at for at in range(len(words) - 49) if first.setdefault(hash(tuple(words[at : at + 50])), doc_id) < doc_id)
+        holders = [first.setdefault(hash(tuple(words[at : at + 50])), doc_id) for at in range(len(words) - 49)]
+        runs = [at for at, holder in enumerate(holders) if holder < doc_id]
         repeated[doc_id] = {word for at in runs for word in range(at, at + 50)}
     return repeated
 
@@ -88,13 +90,14 @@ def test_exact_and_fuzzy_passages_go_and_clean_text_stays(spark):
 
     kept = passages.cut_repeats(docs)
     assert kept.columns == docs.columns
-    assert {row.doc_id: row.text for row in kept.collect()} == {row["doc_id"]: row["text"] for row in report if row["doc_id"] != 6}
+    left = {row["doc_id"]: row["text"] for row in report if row["doc_id"] != 6}
+    assert {row.doc_id: row.text for row in kept.collect()} == left
 
 
 def test_a_passage_whose_seeds_first_occur_elsewhere_is_still_found(spark):
     passage, refrain = prose(3, 60), prose(4, 3) * 40
     fragments = [(at, text_of(prose(100 + at, 5), passage[at : at + 18])) for at in range(43)]
-    later = [(50, text_of(passage)), (51, text_of(prose(5, 9), passage)), (52, text_of(refrain)), (53, text_of(refrain))]
+    later = list(enumerate(map(text_of, [passage, prose(5, 9) + passage, refrain, refrain]), 50))
     report = rows_of(passages.repeat_report(corpus(spark, random.Random(0).sample(fragments + later, 47))))
     assert {row["doc_id"]: row["n_removed_words"] for row in report if row["removed"]} == {51: 60, 53: 120}
 

@@ -81,7 +81,8 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, name):
     # A file left behind by a lost attempt is in no manifest.
     shutil.copy(next(folder.glob("*.dac")), folder / "tokens-000000-00000-lost.dac")
     stored = sorted(rows_of(token_files.read_token_files(spark, str(folder))), key=lambda row: row["start"])
-    assert [tuple(row.values()) for row in stored] == [(row[0], at, len(own), own) for row, at, own in zip(rows, starts, ids)]
+    expected = [(doc_id, start, len(own), own) for (doc_id, _), start, own in zip(rows, starts, ids)]
+    assert [tuple(row.values()) for row in stored] == expected
 
     flat = dict(enumerate(number for own in ids for number in own))
     places = [*range(0, len(flat), 97), len(flat) - 1, len(flat), -1, None, 0]

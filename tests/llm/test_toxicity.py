@@ -42,7 +42,8 @@ def test_a_stated_prior_needs_no_clean_label_and_the_sample_is_bounded(spark):
     docs = corpus(spark, [(number, made_up_text(number, number % 5 == 0)) for number in range(1000)])
     settings = toxicity.Settings(prior=0.2, max_confirmed=40, max_unlabelled=300)
     classifier = toxicity.fit_classifier(docs, labels_of(spark, [(number, 1) for number in range(0, 500, 5)]), settings)
-    assert sorted(row.doc_id for row in toxicity.drop_toxic(docs, classifier).collect()) == [n for n in range(1000) if n % 5]
+    kept = toxicity.drop_toxic(docs, classifier)
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(1000) if n % 5]
 
 
 def test_the_estimated_loss_on_clean_text_stays_near_zero_when_the_model_could_memorise():
@@ -65,6 +66,6 @@ def test_the_query_predicts_held_out_labels(spark, large_dir):
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in found.values())
     held_out = [row for row in table_rows(large_dir, "labels") if found[row["doc_id"]]["held_out"]]
-    false_alarms, recall = (mean(found[row["doc_id"]]["predicted"] for row in held_out if row["toxic"] == n) for n in (0, 1))
-    print(false_alarms, recall)
+    predictions = [[found[row["doc_id"]]["predicted"] for row in held_out if row["toxic"] == n] for n in (0, 1)]
+    false_alarms, recall = map(mean, predictions)
     assert recall > 0.85 and false_alarms < 0.02

@@ -40,10 +40,13 @@ def test_the_walk_reaches_every_leaf_once():
 
 def test_clustered_vectors_of_any_length_need_few_leaves_even_with_a_third_alike(spark):
     draws = np.random.default_rng(1)
-    matrix = (draws.normal(size=(40, 16))[draws.integers(0, 40, 3000)] + 0.2 * draws.normal(size=(3000, 16))) * draws.uniform(0.5, 2, (3000, 1))
+    centres = draws.normal(size=(40, 16))[draws.integers(0, 40, 3000)]
+    matrix = (centres + 0.2 * draws.normal(size=(3000, 16))) * draws.uniform(0.5, 2, (3000, 1))
     matrix[::3] = matrix[0]
     rows = vectors_of(spark, enumerate(matrix.tolist()))
-    settings = Settings(sample_rows=1500, calibration_queries=100, branching=8, leaf_rows=12, shard_rows=200, block_queries=40)
+    settings = Settings(
+        sample_rows=1500, calibration_queries=100, branching=8, leaf_rows=12, shard_rows=200, block_queries=40
+    )
     search = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 10, settings)
     assert search.recall >= 0.95 and search.leaf_visits < 40
     assert recall(rows_of(search.neighbours), dict(enumerate(matrix)), range(0, 3000, 10), 10) >= 0.9

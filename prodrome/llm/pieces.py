@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from prodrome.llm.arrays import binaries, bytes_of, items_of, lists, text_slices
 
-_SLICE_BYTES = 9 << 20
+_SLICE_BYTES = 4 << 20
 _MAX_CACHED_PIECES = 1_250_000
 _MAX_CACHED_BYTES = 32 << 20
 
@@ -41,6 +41,7 @@ class PieceCache:
             data, offsets = bytes_of(texts[rows])
             cuts = np.sort(np.concatenate([offsets, *_word_ends(data)]), kind="stable")
             ids, bounds = items_of(self._look_up(binaries(data, cuts)))
+            pa.default_memory_pool().release_unused()
             yield lists(ids, bounds[np.searchsorted(cuts, offsets)])
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:

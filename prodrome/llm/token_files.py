@@ -87,8 +87,9 @@ def write_token_files(
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     n_tasks = max(math.ceil(docs.count() / docs_per_task), spark.sparkContext.defaultParallelism)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    with scratch_tables(spark) as keep:
-        written = keep(texts.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).mapInArrow(write, _WRITTEN))
+    with scratch_tables(spark) as keep, _small_arrow_batches(spark):
+        ordered = texts.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+        written = keep(ordered.mapInArrow(write, _WRITTEN))
         start = F.sum("n_tokens").over(Window.orderBy("task", "sequence")) - F.col("n_tokens")
         written.select("file", "n_docs", "n_tokens", start.alias("start")).write.parquet(_manifest_path(folder))
 
@@ -193,6 +194,18 @@ class _TokenFile:
         return pa.concat_arrays([pa.array(known), pa.nulls(len(self.offsets()) - 1 - len(known), pa.int64())])
 
 
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """A writing task already holds a sort buffer, a word cache and a file; spare it several copies of a large batch."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def _opened(uri: str) -> Iterator[_TokenFile]:
     system, path = fs.FileSystem.from_uri(uri)

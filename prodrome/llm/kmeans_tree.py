@@ -51,13 +51,14 @@ class KMeansTree:
 
     def best_bin_first(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, the most promising first. Branches not taken wait in a priority queue."""
-        length, queue = np.linalg.norm(query), [(0.0, 0)]
+        # The tree is no larger than its sample, and one product for all nodes is cheaper than one per node.
+        priorities = (-(self.centres @ query) - np.linalg.norm(query) * self.reach).tolist()
+        queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if below := self.children[node]:
-                nodes = slice(below.start, below.stop)
-                for entry in zip((-(self.centres[nodes] @ query) - length * self.reach[nodes]).tolist(), below):
-                    heapq.heappush(queue, entry)
+                for child in below:
+                    heapq.heappush(queue, (priorities[child], child))
             else:
                 yield node
 

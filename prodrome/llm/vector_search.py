@@ -17,15 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prodrome.functions.basics import literal
 from prodrome.llm.arrays import items_of, lists, offsets_of, owners_of, ranges, run_offsets
+from prodrome.llm.corpus import arrow_schema
 from prodrome.llm.kmeans_tree import KMeansTree
 from prodrome.operators.relational import broadcast_if_small
-from prodrome.runtime import Keep, materialize, scratch_tables, small_frame
+from prodrome.runtime import materialize, scratch_tables, small_frame
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 _CANDIDATES = "query_id bigint, vec_id bigint, score double, leaf int"
 _QUERIES_PER_STEP = 256
+_WALKS_PER_TASK = 8192
 _WIDENING = 1.1
 _ROUNDING_MARGIN = 1e-12
 
@@ -79,12 +82,13 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, settings: Se
             return nothing
         tree = KMeansTree.fit(_matrix(_sample(rows, settings.sample_rows)), settings.branching, settings.leaf_rows)
         index = keep(rows.withColumn("leaf", _leaf_of(tree)))
-        counted = index.groupBy("leaf").count().toArrow()
-        sizes = np.bincount(counted["leaf"].to_numpy(), counted["count"].to_numpy(), len(tree.children)).astype(np.int64)
+        counts = dict(index.groupBy("leaf").count().collect())
+        sizes = np.array([counts.get(node, 0) for node in range(len(tree.children))])
 
         visits, recall = _calibrate(tree, index, sampled_queries, k, settings)
-        probes = keep(_probes(queries, tree, sizes, visits, k + 1, settings.shard_rows))
-        found = _search_shards(index.withColumn("shard", _shard_of(sizes, settings.shard_rows)), probes, k, settings)
+        shard_rows = math.ceil(sizes.sum() / math.ceil(sizes.sum() / settings.shard_rows))
+        probes = keep(_probes(queries, tree, sizes, visits, k + 1, shard_rows))
+        found = _search_shards(index.withColumn("shard", _shard_of(sizes, shard_rows)), probes, k, settings)
         return Search(materialize(_best(found, k).select("query_id", "rank", "vec_id", "score")), visits, recall)
 
 
@@ -119,7 +123,7 @@ def _leaf_of(tree: KMeansTree) -> Column:
 
 def _shard_of(sizes: np.ndarray, shard_rows: int) -> Column:
     """With the leaves laid end to end, a row takes a random place inside its leaf, and shards are equal stretches."""
-    first, size = (F.lit(values)[F.col("leaf")] for values in (offsets_of(sizes), sizes))
+    first, size = (literal(values.tolist(), "array<bigint>")[F.col("leaf")] for values in (offsets_of(sizes), sizes))
     return F.floor((first + F.pmod(F.xxhash64("vec_id", F.lit("place")), size)) / shard_rows)
 
 
@@ -174,18 +178,20 @@ def _probes(
                 yield sent.append_column("leaves", lists(np.repeat(leaf.to_numpy(), spanned), runs))
 
     columns = ", ".join(f"{name} {kind}" for name, kind in queries.dtypes)
-    return queries.mapInArrow(walk, f"{columns}, shard bigint, leaves array<int>")
+    # A walk costs far more than reading its query, so the tasks go by the number of queries.
+    n_tasks = max(math.ceil(queries.count() / _WALKS_PER_TASK), queries.sparkSession.sparkContext.defaultParallelism)
+    return queries.repartition(n_tasks).mapInArrow(walk, f"{columns}, shard bigint, leaves array<int>")
 
 
 def _search_shards(index: DataFrame, probes: DataFrame, k: int, settings: Settings) -> DataFrame:
-    """The best ``k`` of every probe. A shard is copied once per block of its queries, so a popular one is shared out."""
+    """The best ``k`` of every probe. A shard is copied per block of its queries, so none is too popular for a task."""
     n_blocks = F.ceil(F.count("*") / settings.block_queries).alias("n_blocks")
     demand = broadcast_if_small(probes.groupBy("shard").agg(n_blocks))
     blocks = probes.join(demand, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")))
     copies = index.join(demand, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    schema = arrow_schema(_CANDIDATES)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "leaf": pa.int32()})
         return pa.Table.from_batches(_top_candidates(shard.sort_by("leaf"), block, k) if len(shard) else [], schema)
 
     sides = [table.drop("n_blocks").groupBy("shard", "block") for table in (copies, blocks)]
@@ -199,7 +205,8 @@ def _top_candidates(rows: pa.Table | pa.RecordBatch, queries: pa.Table, k: int)
     for start in range(0, len(queries), _QUERIES_PER_STEP):
         step = queries[start : start + _QUERIES_PER_STEP]
         asked, query_ids = _matrix(step), step["vec_id"].to_numpy()
-        scores = _leaf_scores(asked, step["leaves"], vectors, leaves) if "leaves" in step.schema.names else asked @ vectors.T
+        is_exact = "leaves" not in step.schema.names
+        scores = asked @ vectors.T if is_exact else _leaf_scores(asked, step["leaves"], vectors, leaves)
         scores[query_ids[:, None] == row_ids] = -np.inf
 
         # Matrix products round differently from row to row, so whatever might tie is summed again in a fixed order.
@@ -214,7 +221,7 @@ def _top_candidates(rows: pa.Table | pa.RecordBatch, queries: pa.Table, k: int)
 
 
 def _leaf_scores(queries: np.ndarray, visited: pa.ChunkedArray, vectors: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    """Multiply each leaf's vectors, which are sorted by leaf, with only its visitors; other scores are minus infinity."""
+    """Multiply vectors, which are sorted by leaf, with only their leaf's visitors. Other scores are minus infinity."""
     leaf, offsets = items_of(visited)
     order = np.argsort(leaf.to_numpy(), kind="stable")
     leaf, visitor = leaf.to_numpy()[order], owners_of(offsets)[order]

@@ -74,3 +74,9 @@ def with_screen(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
 def screened(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     """The rows that may match ``table``, to thin them out ahead of a shuffle."""
     return with_screen(rows, table, *columns).where("may_match").drop("may_match")
+
+
+def lowest_hashes(table: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest 64-bit hashes. A generous cut-off first keeps the final sort small."""
+    share = (2 * size + 64) / max(table.count(), 1)
+    return table.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed).limit(size)

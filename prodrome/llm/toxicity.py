@@ -13,13 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from prodrome.llm.arrays import items_of, lists, mix, owners_of, text_slices
+from prodrome.llm.corpus import lowest_hashes
 from prodrome.llm.words import Words
 from prodrome.operators.relational import broadcast_if_small
-from prodrome.runtime import Keep, scratch_tables
+from prodrome.runtime import Keep, cached, scratch_tables
 
 THRESHOLD = 0.3
 
@@ -30,16 +31,18 @@ _SKETCH_WORDS = 3
 _MIN_CUE_PRECISION = 0.5
 _MIN_CUE_EVIDENCE = 4.0
 _TYPICAL_WORDS = 300
-_MAX_PRIOR = 0.95
+# A prior that is a little high only lifts the scores of clean texts a little, while one that is low loses cues.
+_PRIOR_TOLERANCE = 0.1
 
 
 @dataclass(frozen=True)
 class Settings:
     """The model is fitted on at most ``max_confirmed`` and ``max_unlabelled`` whole texts, drawn by a hash.
 
-    ``prior`` is the toxic share of the corpus. By default it is that of the labelled texts, which suits labels from a
-    random review. The model weighs at most ``max_cues`` words and word stems, and ``sparsity`` is the price of their
-    weights. Each step hides the share ``dropout`` of every text's cues, so that no cue can lean on the others.
+    ``prior`` is the toxic share of the corpus. By default it is that of the labelled texts. If the unlabelled text
+    rules that out, as when the labels favour toxic texts or name only those, it is estimated from the texts.
+    The model weighs at most ``max_cues`` words and word stems, and ``sparsity`` is the price of their weights. Each
+    step hides the share ``dropout`` of every text's cues, so that no cue can lean on the others.
     """
 
     prior: float | None = None
@@ -84,17 +87,17 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
         raise ValueError("prior must lie between 0 and 1")
     with scratch_tables(docs.sparkSession) as keep:
         sample = keep(_training_sample(docs, labels, settings, keep))
-        toxic_share = F.avg(F.when(F.col("unlabelled"), F.col("label")))
-        n_confirmed, n_unlabelled, share = sample.agg(*map(F.count_if, _ROLES), toxic_share).first()
-        if not n_confirmed:
+        sizes = sample.agg(*(F.count_if(role).alias(role) for role in _ROLES)).first()
+        if not sizes.confirmed:
             return Classifier(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-        prior = settings.prior or min(share or 1 / (n_unlabelled + 1), _MAX_PRIOR)
-        cues = _likely_cues(sample, n_confirmed, n_unlabelled, prior, settings.max_cues)
+        with cached(_feature_counts(sample)) as counts:
+            prior = settings.prior or _estimated_prior(sample, counts, sizes)
+            cues = _likely_cues(counts, sizes, prior, settings.max_cues)
         examples = sample.select("sketch", *_ROLES, _cue_lists("text", cues).alias("found")).toArrow()
     examples = examples.sort_by("sketch").flatten()
     (cue, offsets), (strength, _) = items_of(examples["found.cue"]), items_of(examples["found.strength"])
     features = (owners_of(offsets), cue.to_numpy(), strength.to_numpy())
-    shares = (examples["confirmed"].to_numpy() / n_confirmed, examples["unlabelled"].to_numpy() / n_unlabelled)
+    shares = (examples[role].to_numpy() / sizes[role] for role in _ROLES)
     weights, bias = minimize_risk(features, len(cues), *shares, prior, settings)
     return Classifier(cues[weights > 0], weights[weights > 0], bias)
 
@@ -143,8 +146,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: Settings, kee
     judged = texts.drop("text").join(broadcast_if_small(verdicts), "doc_id", "left")
     distinct = keep(judged.groupBy("draw").agg(F.min("doc_id").alias("first_id"), F.max("label").alias("label")))
 
-    confirmed = distinct.where(F.col("label") == 1).orderBy("draw").limit(settings.max_confirmed)
-    unlabelled = distinct.orderBy("draw").limit(settings.max_unlabelled)
+    confirmed = lowest_hashes(distinct.where(F.col("label") == 1), F.col("draw"), settings.max_confirmed)
+    unlabelled = lowest_hashes(distinct, F.col("draw"), settings.max_unlabelled)
     drawn = confirmed.withColumn("unlabelled", F.lit(False)).union(unlabelled.withColumn("unlabelled", F.lit(True)))
     sample = texts.join(F.broadcast(drawn), "draw").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     return sample.groupBy(_near_copy_sketch("text").alias("sketch")).agg(
@@ -170,8 +173,8 @@ def _near_copy_sketch(text: str) -> Column:
     return smallest_shingle(text)
 
 
-def _likely_cues(sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float, limit: int) -> np.ndarray:
-    """The features that mark confirmed texts most clearly, among those whose texts seem to be mostly toxic."""
+def _feature_counts(sample: DataFrame) -> DataFrame:
+    """For each feature of a confirmed text, as ``cue``, how many ``confirmed`` and ``unlabelled`` texts have it."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,12 +187,33 @@ def _likely_cues(sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior:
                 yield pa.record_batch({"cue": distinct} | n_texts)
 
     counts = sample.mapInArrow(count_texts, "cue bigint, confirmed bigint, unlabelled bigint")
-    by_chance = (F.sum("unlabelled") + 1) * n_confirmed / (n_unlabelled + 1)
-    rated = counts.groupBy("cue").agg(F.sum("confirmed").alias("hits"), by_chance.alias("expected"))
-    lift = F.least(F.col("hits") / F.col("expected"), F.lit(1 / prior))
+    return counts.groupBy("cue").agg(*(F.sum(role).alias(role) for role in _ROLES)).where("confirmed > 0")
+
+
+def _estimated_prior(sample: DataFrame, counts: DataFrame, sizes: Row) -> float:
+    """The toxic share of the labelled texts, unless the features clearly rule it out.
+
+    Toxic text is part of the unlabelled text, so its share can't exceed any feature's rate there over its rate among
+    the confirmed texts. The feature with the lowest such ceiling, after two standard errors of doubt on both counts,
+    then gives the estimate. Without either, only the confirmed texts count as toxic.
+    """
+    hits, spread, scale = F.col("confirmed"), F.col("unlabelled") + 1, sizes.confirmed / sizes.unlabelled
+    ceiling = scale * (spread + 2 * F.sqrt(spread)) / (hits - 2 * F.sqrt(hits))
+    lowest, estimate = counts.where(hits > 4).agg(F.min(ceiling), F.min_by(scale * spread / hits, ceiling)).first()
+    reviewed, known = sample.where("unlabelled").agg(F.avg("label"), F.count_if("confirmed")).first()
+    room = min(lowest or 1, 1)
+    if 0 < (reviewed or 0) < min(room + _PRIOR_TOLERANCE, 1):
+        return reviewed
+    return estimate if room < 1 else max(known, 1) / (sizes.unlabelled + 1)
+
+
+def _likely_cues(counts: DataFrame, sizes: Row, prior: float, limit: int) -> np.ndarray:
+    """The features that mark confirmed texts most clearly, among those whose texts seem to be mostly toxic."""
+    hits, by_chance = F.col("confirmed"), (F.col("unlabelled") + 1) * sizes.confirmed / (sizes.unlabelled + 1)
+    lift = F.least(hits / by_chance, F.lit(1 / prior))
     # The Poisson log-likelihood ratio of the hits, against a feature that has nothing to do with toxicity.
-    evidence = F.col("hits") * F.log(lift) - F.col("expected") * (lift - 1)
-    likely = rated.where(prior * lift >= _MIN_CUE_PRECISION).select("cue", evidence.alias("evidence"))
+    evidence = hits * F.log(lift) - by_chance * (lift - 1)
+    likely = counts.where((lift > 1) & (prior * lift >= _MIN_CUE_PRECISION)).select("cue", evidence.alias("evidence"))
     best = likely.orderBy(F.desc("evidence"), "cue").limit(limit).toArrow()
     found = best["evidence"].to_numpy()
     return best["cue"].to_numpy()[found >= min(_MIN_CUE_EVIDENCE, found.max(initial=0) / 2)]

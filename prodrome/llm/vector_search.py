@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.basics import literal
 from prodrome.llm.arrays import items_of, lists, offsets_of, owners_of, ranges, run_offsets
-from prodrome.llm.corpus import arrow_schema
+from prodrome.llm.corpus import arrow_schema, lowest_hashes
 from prodrome.llm.kmeans_tree import KMeansTree
 from prodrome.operators.relational import broadcast_if_small
 from prodrome.runtime import materialize, scratch_tables, small_frame
@@ -104,9 +104,7 @@ def _one_per_id(table: DataFrame, width: int) -> DataFrame:
 
 
 def _sample(table: DataFrame, size: int) -> pa.Table:
-    """The ``size`` rows with the smallest hashes. A generous cut-off first keeps the sort small."""
-    draw = F.pmod(F.xxhash64("vec_id"), F.lit(2**52)) / 2**52
-    return table.where(draw < (2 * size + 64) / max(table.count(), 1)).orderBy(draw, "vec_id").limit(size).toArrow()
+    return lowest_hashes(table, F.xxhash64("vec_id"), size).toArrow()
 
 
 def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:

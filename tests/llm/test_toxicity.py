@@ -38,10 +38,12 @@ def test_unlabelled_toxic_texts_are_found_and_clean_ones_stay(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, *(n for n in range(600) if n % 5), 2000, 2001, 2002]
 
 
-def test_a_stated_prior_needs_no_clean_label_and_the_sample_is_bounded(spark):
+@pytest.mark.parametrize(("prior", "clean_labels"), [(0.2, []), (None, []), (None, [(1, 0), (2, 0)])])
+def test_labels_of_hardly_any_clean_text_and_a_bounded_sample_are_enough(spark, prior, clean_labels):
     docs = corpus(spark, [(number, made_up_text(number, number % 5 == 0)) for number in range(1000)])
-    settings = toxicity.Settings(prior=0.2, max_confirmed=40, max_unlabelled=300)
-    classifier = toxicity.fit_classifier(docs, labels_of(spark, [(number, 1) for number in range(0, 500, 5)]), settings)
+    settings = toxicity.Settings(prior=prior, max_confirmed=40, max_unlabelled=300)
+    labels = labels_of(spark, [(number, 1) for number in range(0, 500, 5)] + clean_labels)
+    classifier = toxicity.fit_classifier(docs, labels, settings)
     kept = toxicity.drop_toxic(docs, classifier)
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(1000) if n % 5]
 

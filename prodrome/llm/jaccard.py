@@ -21,8 +21,8 @@ from prodrome.llm.components import component_roots
 from prodrome.llm.corpus import KEY_TYPE, among, doc_id_of, document_key, keyed_texts, without
 from prodrome.llm.segments import Allocation, Screening, Similarity
 from prodrome.llm.verification import CELL_SHINGLES, verified_links
-from prodrome.operators.relational import salted_join
-from prodrome.runtime import materialize, scratch_tables
+from prodrome.operators.relational import salted_join, stacked
+from prodrome.runtime import Keep, materialize, scratch_tables
 
 _SCREENED = f"key {KEY_TYPE}, n_shingles bigint, text string"
 _ALLOCATED = (
@@ -47,7 +47,9 @@ def similar_groups(
         with scratch_tables(docs.sparkSession) as keep_briefly:
             blocks = keep_briefly(as_blocks(keyed_texts(docs), block_bytes))
             screened = tally_corpus(blocks, partial(Screening, similarity=similarity), add_up, _SCREENED)
-            rows, n_tasks = keep(screened.withColumn("digest", F.unhex(F.sha2("text", 256)))), max(blocks.count(), 1)
+            rows = keep(screened.withColumn("digest", F.unhex(F.sha2("text", 256))))
+            # No later table is larger than the corpus, so more tasks than blocks would only scatter tiny files.
+            n_tasks = max(blocks.count(), 1)
         suspects = rows.where(F.col("digest").isNotNull())
         distinct = suspects.groupBy("digest", "text").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         # Deletions make several times as many entries per byte as subsets do.
@@ -56,25 +58,7 @@ def similar_groups(
 
         candidates = texts.where(F.size("probes") > 0).drop("digest")
         verified = verified_links(candidates, similarity, cell_shingles, lambda table: keep(table.coalesce(n_tasks)))
-        roots = component_roots(verified.where(F.col("key") != F.col("root")).select("key", "root"), keep)
-        links = verified.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-        by_text = texts.join(links, "key", "left").join(roots, "key", "left").select(
-            "digest",
-            F.coalesce("root", "key").alias("root"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-        linked = salted_join(suspects.drop("text"), by_text, "digest", spread_by="key")
-        everyone = linked.unionByName(rows.where(F.col("digest").isNull()).drop("text"), allowMissingColumns=True)
-        root = F.coalesce("root", "key")
-        result = everyone.select(
-            "key",
-            doc_id_of("key").alias("doc_id"),
-            "n_shingles",
-            doc_id_of(root).alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            (root == F.col("key")).alias("is_first"),
-        )
-        return materialize(result.coalesce(n_tasks))
+        return materialize(_rows_with_groups(rows, _groups_of_texts(texts, verified, keep)).coalesce(n_tasks))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -91,3 +75,26 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     row = F.struct("*")
     smallest = repeats.groupBy(document_key(repeats)).agg(F.min_by(row, F.to_json(row)).alias("row"))
     return others.union(smallest.select("row.*"))
+
+
+def _groups_of_texts(texts: DataFrame, verified: DataFrame, keep: Keep) -> DataFrame:
+    """Per distinct text: its ``digest``, the ``root`` of its component, and the ``n_links`` of each of its copies."""
+    roots = component_roots(verified.where(F.col("key") != F.col("root")).select("key", "root"), keep)
+    links = verified.groupBy("key").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    joined = texts.join(links, "key", "left").join(roots, "key", "left")
+    return joined.select("digest", F.coalesce("root", "key").alias("root"), n_links.alias("n_links"))
+
+
+def _rows_with_groups(rows: DataFrame, by_text: DataFrame) -> DataFrame:
+    """Give the rows that screening left a ``digest`` the group of their text; every other row stands alone."""
+    rows, is_suspect, root = rows.drop("text"), F.col("digest").isNotNull(), F.coalesce("root", "key")
+    suspects = salted_join(rows.where(is_suspect), by_text, "digest", spread_by="key")
+    return stacked([suspects, rows.where(~is_suspect)]).select(
+        "key",
+        doc_id_of("key").alias("doc_id"),
+        "n_shingles",
+        doc_id_of(root).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (root == F.col("key")).alias("is_first"),
+    )

@@ -12,16 +12,17 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prodrome.llm.corpus import keyed_texts, screened, with_screen
+from prodrome.llm.corpus import keyed_texts, screened, text_or_empty, with_screen
 from prodrome.operators.relational import lookup
 from prodrome.runtime import Keep
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]++"
 
 
 def words_of(text: Column | str) -> Column:
     """The words of a text; a null text has none."""
-    return F.transform(_raw_words(F.coalesce(text, F.lit(""))), _lower_ascii)
+    lowered = F.translate(text_or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def build_index(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
@@ -30,9 +31,9 @@ def build_index(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     Given a table of each ``term`` that will be looked up, most other postings are left out. Every row of ``docs``
     keeps its posting at position 0, with a null term if it has no word, so the index also lists all documents.
     """
-    split = keyed_texts(docs).select("key.*", _raw_words("text").alias("words")).withColumn("n_words", F.size("words"))
+    split = keyed_texts(docs).select("key.*", words_of("text").alias("words")).withColumn("n_words", F.size("words"))
     listed = split.select("id", "version", "n_words", F.posexplode_outer("words").alias("position", "term"))
-    postings = listed.withColumn("term", _lower_ascii(F.col("term"))).fillna(0, ["position"])
+    postings = listed.fillna(0, ["position"])
     if terms is None:
         return postings
     return with_screen(postings, terms, "term").where(F.col("may_match") | (F.col("position") == 0)).drop("may_match")
@@ -80,13 +81,3 @@ def _shifted(terms: DataFrame, slop: int) -> DataFrame:
     """Each term once per distance that it may stand from its place."""
     leeway = F.when(F.col("rarity") > 1, slop).otherwise(0)
     return terms.withColumn("shift", F.explode(F.sequence(-leeway, leeway)) if slop else F.lit(0))
-
-
-def _raw_words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
-def _lower_ascii(word: Column) -> Column:
-    # lower() is much the faster, but would also change letters beyond ASCII.
-    is_plain = (F.octet_length(word) == F.length(word)) | (F.lower(word) == word)
-    return F.when(is_plain, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))

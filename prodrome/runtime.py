@@ -62,7 +62,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
 
 
 def _stored_at(path: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(path)
+    # By default a page ends after 100 rows at the earliest, which makes huge buffers of rows that hold megabytes.
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

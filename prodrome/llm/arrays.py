@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -98,3 +98,14 @@ def slices(sizes: np.ndarray, max_size: int, max_rows: int = 1 << 16) -> Iterato
 def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int, max_rows: int = 1 << 16) -> Iterator[slice]:
     """Slices of texts, so that a task's working arrays follow ``max_bytes`` rather than Spark's batch size."""
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes, max_rows)
+
+
+def even_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with close to ``max_bytes`` of ``text``, however large or small they came."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        joined = pa.concat_batches([*rest, batch])
+        parts = [joined[rows] for rows in text_slices(joined["text"], max_bytes)]
+        yield from parts[:-1]
+        rest = parts[-1:]
+    yield from rest

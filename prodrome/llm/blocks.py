@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.llm.arrays import binaries, bytes_of, lists, mix, offsets_of, owners_of, run_offsets, text_slices
-from prodrome.llm.corpus import arrow_schema
+from prodrome.llm.arrays import binaries, bytes_of, even_batches, lists, mix, offsets_of, owners_of, run_offsets
+from prodrome.llm.corpus import arrow_schema, use_small_batches
 
 BLOCK_BYTES = 4 << 20
 MAX_FAN_OUT = 1 << 14
@@ -60,13 +60,14 @@ def as_blocks(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        for batch in batches:
-            for part in text_slices(batch["text"], block_bytes):
-                block, sink = prepare(batch[part]) if prepare else batch[part], pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-                    writer.write(block)
-                yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
-
+        for batch in even_batches(batches, block_bytes):
+            block, sink = prepare(batch) if prepare else batch, pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+                writer.write(block)
+            yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
+        pa.default_memory_pool().release_unused()
+
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(cut, "rows binary").withColumn("block", F.monotonically_increasing_id())
 
 

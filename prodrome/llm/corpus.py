@@ -8,7 +8,7 @@ Other columns are never read, whatever their names, and filters pass them on unt
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,16 @@ LAST_ID = 2**63 - 1
 KEY_TYPE = "struct<id: bigint, version: bigint>"
 
 _SCREEN_BUCKETS = 1 << 22
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 2 MB at a time from now on, unless the session has chosen a limit of its own.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "2m")
 
 
 def arrow_schema(columns: str) -> pa.Schema:

@@ -21,6 +21,7 @@ from prodrome.llm import (
     toxicity,
     vector_search,
 )
+from prodrome.llm.corpus import use_small_batches
 from prodrome.llm.segments import Similarity
 from prodrome.operators.relational import broadcast_if_small
 from prodrome.runtime import scratch_path
@@ -111,6 +112,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every text's byte-level BPE ``ids`` as little-endian 32-bit integers, with digests of them and their decoding."""
+    use_small_batches(docs.sparkSession)
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("coded")).select(
         "doc_id",

@@ -29,8 +29,8 @@ from tokenizers import Tokenizer
 
 from prodrome.llm import addressable_codes
 from prodrome.llm.addressable_codes import Level
-from prodrome.llm.arrays import items_of, lists, offsets_of, packed_ids, run_offsets, slices, text_slices
-from prodrome.llm.corpus import text_or_empty
+from prodrome.llm.arrays import even_batches, items_of, lists, offsets_of, packed_ids, run_offsets, slices, text_slices
+from prodrome.llm.corpus import text_or_empty, use_small_batches
 from prodrome.llm.pieces import PieceCache, can_be_cut
 from prodrome.runtime import scratch_tables
 from prodrome.sources.files import Files
@@ -43,6 +43,7 @@ _PAGE_WORDS = 512
 _FILES_PER_READING_TASK = 4
 _TOKENS_PER_BATCH = 1 << 20
 _POSITIONS_PER_BUCKET = 1 << 22
+_TEXT_BYTES_PER_STEP = 4 << 20
 _TEXT_BYTES_PER_CALL = 256 << 10
 _PIECES_PER_CALL = 128
 # Made-up text with the places at which a tokenizer could look beyond a word.
@@ -87,7 +88,8 @@ def write_token_files(
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     n_tasks = max(math.ceil(docs.count() / docs_per_task), spark.sparkContext.defaultParallelism)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    with scratch_tables(spark) as keep, _small_arrow_batches(spark):
+    use_small_batches(spark)
+    with scratch_tables(spark) as keep:
         ordered = texts.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
         written = keep(ordered.mapInArrow(write, _WRITTEN))
         start = F.sum("n_tokens").over(Window.orderBy("task", "sequence")) - F.col("n_tokens")
@@ -194,18 +196,6 @@ class _TokenFile:
         return pa.concat_arrays([pa.array(known), pa.nulls(len(self.offsets()) - 1 - len(known), pa.int64())])
 
 
-@contextmanager
-def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
-    """A writing task already holds a sort buffer, a word cache and a file; spare it several copies of a large batch."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "3m")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 @contextmanager
 def _opened(uri: str) -> Iterator[_TokenFile]:
     system, path = fs.FileSystem.from_uri(uri)
@@ -236,7 +226,7 @@ def _file_portions(
         held.clear()
         return doc_ids, tokens, offsets_of(sizes)
 
-    for batch in batches:
+    for batch in even_batches(batches, min(min_tokens, _TEXT_BYTES_PER_STEP)):
         done = 0
         for encoded in encode(batch["text"]):
             ids, offsets = items_of(encoded)

@@ -59,6 +59,7 @@ class Vocabulary:
         spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if token not in added_ids}
         spelled |= {number: token.encode() for token, number in added_ids.items()}
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
+        _require_ordered(merges)
         # The last key is above every pair, so that a search never runs off the end.
         rank_of = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)} | {2**62: _NO_MERGE}
         pair_keys = sorted(rank_of)
@@ -195,6 +196,13 @@ def _members(character_class: str) -> str:
     return "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in zip(points[bounds[:-1]], points[bounds[1:] - 1]))
 
 
+def _require_ordered(merges: list[list[str]]) -> None:
+    """Joining all occurrences of a pair at once is right only if no merge makes a part of an earlier one."""
+    made_at = {left + right: rank for rank, (left, right) in enumerate(merges)}
+    if any(made_at.get(part, -1) > rank for rank, pair in enumerate(merges) for part in pair):
+        raise ValueError("the merges are not in the order in which they were learned")
+
+
 def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -198,7 +198,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     return _map_stream(ordered, digest, DIGESTS)
 
 
-def _map_stream(rows: DataFrame, transform, schema: str) -> DataFrame:
+def _map_stream(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Pass each partition through ``transform`` as an ordered stream of records, so that no group is held whole."""
     fields = arrow_schema(schema)
 

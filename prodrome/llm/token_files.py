@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -142,7 +142,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
                         tokens[rows] = addressable_codes.access(file.levels, places[rows])
             yield pa.record_batch({"position": batch["position"], "token_id": pa.array(tokens, mask=numbers < 0)})
 
-    def bucket(position: str):
+    def bucket(position: str) -> Column:
         return F.expr(f"({position}) div {_POSITIONS_PER_BUCKET}")
 
     spanned = F.explode(F.sequence(bucket("start"), bucket("start + n_tokens - 1")))

@@ -1,6 +1,7 @@
 """The NumPy BPE against the ``tokenizers`` library."""
 
 import hashlib
+import json
 import struct
 
 import pyarrow as pa
@@ -63,9 +64,14 @@ def test_columns_of_odd_texts_make_the_round_trip(spark, library, vocabulary):
     assert queries.tokenized(corpus(spark, [])).collect() == []
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_other_kinds_of_tokenizer_are_refused(library, tmp_path):
     with pytest.raises(ValueError, match="normalizer"):
         bpe.Vocabulary.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER))
+    spec = json.loads(library.to_str())
+    spec["model"]["merges"].reverse()
+    (tmp_path / "reversed.json").write_text(json.dumps(spec))
+    with pytest.raises(ValueError, match="order"):
+        bpe.Vocabulary.from_file(str(tmp_path / "reversed.json"))
 
 
 def test_the_query_digests_the_ids_of_the_library(spark, sample_dir, library):

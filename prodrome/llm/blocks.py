@@ -59,12 +59,8 @@ def as_blocks(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for batch in even_batches(batches, block_bytes):
-            block, sink = prepare(batch) if prepare else batch, pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-                writer.write(block)
-            yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
+            yield pa.record_batch({"rows": [_compressed(prepare(batch) if prepare else batch)]})
         pa.default_memory_pool().release_unused()
 
     use_small_batches(rows.sparkSession)
@@ -83,6 +79,18 @@ def map_blocks(blocks: DataFrame, compute: Callable[[pa.RecordBatch], dict], sch
     return blocks.mapInArrow(apply, f"block bigint, {schema}")
 
 
+def rework_blocks(
+    blocks: DataFrame, table: DataFrame, rework: Callable[[pa.RecordBatch, pa.Table], pa.RecordBatch]
+) -> DataFrame:
+    """The blocks that ``rework`` makes of each block's rows and the rows of ``table`` with its ``block`` number."""
+
+    def apply(block: pa.Table, own: pa.Table) -> pa.Table:
+        return pa.table({"rows": [_compressed(rework(_rows_of(block["rows"][0]), own))], "block": block["block"]})
+
+    paired = blocks.groupBy("block").cogroup(table.groupBy("block"))
+    return paired.applyInArrow(apply, "rows binary, block bigint").coalesce(max(blocks.count(), 1))
+
+
 def tally_corpus(
     blocks: DataFrame, tally_of: Callable[[pa.RecordBatch], Tally], combine: Combine, schema: str
 ) -> DataFrame:
@@ -187,6 +195,13 @@ class _Entries:
         return [column[key_of] for column in totals]
 
 
+def _compressed(rows: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def _rows_of(packed: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 

@@ -2,7 +2,8 @@
 
 This is the cross-entropy difference of Moore and Lewis (2010). The two word n-gram models are matched: they have the
 same order, the same smoothing and one vocabulary, and the background's counts are scaled to the size of the target.
-The models are never gathered in one place; each document fetches the counts of its own n-grams.
+Neither the vocabulary nor the models are gathered in one place; each block of documents fetches the numbers of its own
+words, and then the counts of its own n-grams.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.llm.arrays import mix, offsets_of, owners_of
-from prodrome.llm.blocks import BLOCK_BYTES, add_up, as_blocks, map_blocks, tally_corpus
+from prodrome.llm.arrays import items_of, lists, mix, offsets_of, owners_of
+from prodrome.llm.blocks import BLOCK_BYTES, add_up, as_blocks, map_blocks, rework_blocks, tally_corpus
 from prodrome.llm.words import Words
+from prodrome.operators.numbering import number_rows
 from prodrome.runtime import Keep, materialize, scratch_tables
 
 SCORES = "doc_id bigint, is_target boolean, n_tokens bigint, target_loss double, background_loss double, score double"
@@ -31,14 +33,12 @@ _BOUNDARY, _UNKNOWN = 1, 2
 class Models:
     """The vocabulary has the words that the target holds at least ``min_count`` times; all others are one token.
 
-    If those are more than ``max_words``, the count needed rises until they fit. An n-gram's probability is its count
-    plus ``prior_weight`` times the probability one order below, over its context's count plus ``prior_weight``.
-    Single tokens are smoothed by adding one.
+    An n-gram's probability is its count plus ``prior_weight`` times the probability one order below, over its
+    context's count plus ``prior_weight``. Single tokens are smoothed by adding one.
     """
 
     order: int = 2
     min_count: int = 2
-    max_words: int = 1_000_000
     prior_weight: float = 1000.0
     block_bytes: int = BLOCK_BYTES
 
@@ -51,51 +51,70 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, models: Models
     count. A text's tokens are its words and an end mark, which is all that a null or empty text has. Without target
     rows every score is 0.
     """
-    if models.order < 1 or (models.max_words + _UNKNOWN + 1) ** models.order >= 2**62:
-        raise ValueError("order must be at least 1, and small enough for an n-gram of max_words words to fit 62 bits")
+    if models.order < 1:
+        raise ValueError("order must be at least 1")
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(is_target, F.lit(False)).alias("is_target"),
     )
     with scratch_tables(docs.sparkSession) as keep:
-        blocks = keep(as_blocks(rows, models.block_bytes))
-        counting = partial(_NGrams, vocabulary=_vocabulary(blocks, models, keep), models=models)
-        return materialize(tally_corpus(blocks, counting, add_up, SCORES))
+        with scratch_tables(docs.sparkSession) as keep_briefly:
+            texts = keep_briefly(as_blocks(rows, models.block_bytes))
+            words = keep_briefly(map_blocks(texts, _count_words, "word bigint, n bigint"))
+            vocabulary = keep_briefly(_vocabulary(words, models, keep_briefly))
+            known = words.drop("n").join(vocabulary, "word")
+            blocks, n_types = keep(rework_blocks(texts, known, _as_tokens)), vocabulary.count() + _UNKNOWN
+        return materialize(tally_corpus(blocks, partial(_NGrams, n_types=n_types, models=models), add_up, SCORES))
 
 
-def _vocabulary(blocks: DataFrame, models: Models, keep: Keep) -> np.ndarray:
-    """The hashes of the shared vocabulary, the most frequent first, which gives common n-grams short keys."""
+def _count_words(rows: pa.RecordBatch) -> dict:
+    """Every distinct word of a block, and how often the block's target rows hold it."""
+    words = Words(rows["text"])
+    numbers, distinct = pd.factorize(words.hashes.view(np.int64))
+    in_target = np.repeat(rows["is_target"].to_numpy(zero_copy_only=False), words.counts)
+    return {"word": distinct, "n": np.bincount(numbers[in_target], minlength=len(distinct))}
 
-    def count_words(rows: pa.RecordBatch) -> dict:
-        words, counts = np.unique(Words(rows["text"].filter(rows["is_target"])).hashes, return_counts=True)
-        return {"word": words.view(np.int64), "n": counts}
 
-    counts = map_blocks(blocks, count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = keep(counts.where(F.col("n") >= models.min_count))
-    # N tokens have fewer than sqrt(2 N) different counts.
-    histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    too_rare = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > models.max_words].max(initial=0)
-    chosen = counts.where(F.col("n") > int(too_rare)).toArrow()
-    return chosen.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+def _vocabulary(words: DataFrame, models: Models, keep: Keep) -> DataFrame:
+    """The ``token`` of each ``word`` of the vocabulary. The most frequent come first, which keeps common keys short."""
+    counts = words.where(F.col("n") > 0).groupBy("word").agg(F.sum("n").alias("n"))
+    chosen = keep(counts.where(F.col("n") >= models.min_count).select("word", (-F.col("n")).alias("rarity")))
+    numbered = number_rows(chosen, "place", ["rarity", "word"])
+    return numbered.select("word", (F.col("place") + _UNKNOWN).alias("token"))
+
+
+def _as_tokens(rows: pa.RecordBatch, known: pa.Table) -> pa.RecordBatch:
+    """A block's rows with ``tokens`` in place of ``text``, given its words that are in the vocabulary."""
+    words = Words(rows["text"])
+    places = pd.Index(known["word"].to_numpy()).get_indexer(words.hashes.view(np.int64))
+    tokens = np.append(known["token"].to_numpy(), _UNKNOWN)
+    narrow = tokens.astype(np.min_scalar_type(tokens.max()))
+    return rows.drop_columns("text").append_column("tokens", lists(narrow[places], words.offsets))
 
 
 class _NGrams:
-    """The n-grams of one block. Every token ends one n-gram of each order, and key 0 counts all tokens."""
+    """The n-grams of one block. Every token ends one n-gram of each order, and key 0 counts all tokens.
+
+    An n-gram's key has its tokens as digits. Where those don't fit 63 bits, it is a 64-bit hash of them.
+    """
 
-    def __init__(self, rows: pa.RecordBatch, vocabulary: np.ndarray, models: Models):
-        words = Words(rows["text"])
-        numbers = pd.Index(vocabulary).get_indexer(words.hashes.view(np.int64)) + _UNKNOWN + 1
-        self._rows, self._models, self._n_types = rows, models, len(vocabulary) + _UNKNOWN
-        self._sizes, self._offsets = words.counts + 1, offsets_of(words.counts + 1)
+    def __init__(self, rows: pa.RecordBatch, n_types: int, models: Models):
+        tokens, offsets = items_of(rows["tokens"])
+        self._rows, self._models, self._n_types = rows, models, n_types
+        self._sizes = np.diff(offsets) + 1
+        self._offsets = offsets_of(self._sizes)
         self._owners = owners_of(self._offsets)
         self._is_target = rows["is_target"].to_numpy(zero_copy_only=False)
 
-        earlier = np.insert(numbers, words.offsets[1:], _BOUNDARY)
+        earlier = np.insert(tokens.to_numpy().astype(np.int64), offsets[1:], _BOUNDARY)
         self._grams = [earlier]
         for distance in range(1, models.order):
             earlier = self._previous(earlier, _BOUNDARY)
-            self._grams.append(earlier * (self._n_types + 1) ** distance + self._grams[-1])
+            if (n_types + 1) ** (distance + 1) < 2**63:
+                self._grams.append(earlier * (n_types + 1) ** distance + self._grams[-1])
+            else:
+                self._grams.append(mix(mix(self._grams[-1]).view(np.int64) + earlier).view(np.int64))
 
         self.keys = np.concatenate([*self._grams, [0]])
         in_target = np.append(np.tile(self._is_target[self._owners], models.order), self._sizes[self._is_target].sum())

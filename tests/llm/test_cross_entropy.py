@@ -20,9 +20,7 @@ def scored(spark, rows, models=Models()):
 def by_dictionaries(rows, models):
     in_target = [doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows]
     seen = Counter(word for (_, text), counts in zip(rows, in_target) if counts for word in plain_words(text))
-    needed = models.min_count
-    while len(vocabulary := {word for word, count in seen.items() if count >= needed}) > models.max_words:
-        needed += 1
+    vocabulary = {word for word, count in seen.items() if count >= models.min_count}
 
     def events(text):
         known = [word if word in vocabulary else "<?>" for word in plain_words(text)]
@@ -55,7 +53,13 @@ def by_dictionaries(rows, models):
 
 
 @pytest.mark.parametrize(
-    "models", [Models(), Models(order=3, max_words=8, prior_weight=2, block_bytes=500), Models(order=1)]
+    "models",
+    [
+        Models(),
+        Models(order=3, prior_weight=2, block_bytes=500),
+        Models(order=3, min_count=32, prior_weight=2, block_bytes=500),
+        Models(order=1),
+    ],
 )
 def test_losses_equal_those_of_models_fitted_without_the_document(spark, models):
     rows = [(number, text_of(prose(number, 5 * number, 10 + number % 3 * 20))) for number in range(20)]
@@ -63,6 +67,22 @@ def test_losses_equal_those_of_models_fitted_without_the_document(spark, models)
     assert_same_rows(scored(spark, rows, models), by_dictionaries(rows, models))
 
 
+def test_n_grams_too_long_for_exact_keys_get_the_same_losses(spark):
+    rows = [(number, text_of(prose(number % 4, 60, 40), prose(number, 20, 40))) for number in range(10)]
+    models = Models(order=14, prior_weight=2)
+    assert_same_rows(scored(spark, rows, models), by_dictionaries(rows, models))
+
+
+def test_a_vocabulary_of_over_a_million_words_keeps_its_rarest(spark):
+    size, parts = 100_001, 10
+    texts = [text_of(f"{word:x}" for word in range(part * size, (part + 1) * size)) for part in range(parts)]
+    rows = [(3 * number, text) for number, text in enumerate(texts * 2)] + [(1, "abc"), (2, "unseen")]
+    losses = {row.doc_id: row.target_loss for row in scored(spark, rows, Models(order=1)).collect()}
+    total = 2 * parts * (size + 1) + parts * size + 2
+    for doc_id, count in ((1, 2), (2, 0)):
+        assert losses[doc_id] == pytest.approx(mean(-math.log((n + 1) / total) for n in (count, 2 * parts)))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b a"), (2, None)]])
 def test_without_a_target_all_scores_are_zero(spark, rows):
     assert [row.score for row in scored(spark, rows).collect()] == [0] * len(rows)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 # A chain scores the words of its anchors, less this much for each word that it skips in either text.
 GAP_COST = 0.05
 # After an edit, this many words in a row must match for an alignment to go on.
-_RESUME_WORDS = 3
+RESUME_WORDS = 3
 
 
 class Anchor(NamedTuple):
@@ -79,7 +79,8 @@ def align(
     From every anchor that no passage has reached yet, the match is extended both ways over edits of up to ``max_edit``
     words. It ends where it scores best, and an edited word costs as much as keeps the identity at ``min_identity``.
     """
-    penalty, reached = min_identity / (1 - min_identity), 0
+    # Rounding keeps a stretch of exactly ``min_identity`` from scoring just below zero.
+    penalty, reached = round(min_identity / (1 - min_identity), 9), 0
     for start, origin, size in chain:
         if start + size > reached:
             before, after = (_extend(text, source, start, origin, step, max_edit, penalty) for step in (-1, 1))
@@ -107,7 +108,7 @@ def _extend(
         done, used, score = done + size, used + size, score + size
         if score >= best:
             best, n_best = score, len(runs)
-        reach = max_edit + _RESUME_WORDS
+        reach = max_edit + RESUME_WORDS
         skips = _shortest_edit(ahead(text, start, done, reach), ahead(source, origin, used, reach))
         if skips is None:
             break
@@ -123,6 +124,6 @@ def _common_prefix(left: list[int], right: list[int]) -> int:
 
 def _shortest_edit(left: list[int], right: list[int]) -> tuple[int, int] | None:
     """How many words to skip on each side for them to match again."""
-    places = {tuple(right[at : at + _RESUME_WORDS]): at for at in reversed(range(len(right) - _RESUME_WORDS + 1))}
-    edits = [(at, places[run]) for at in range(len(left)) if (run := tuple(left[at : at + _RESUME_WORDS])) in places]
+    places = {tuple(right[at : at + RESUME_WORDS]): at for at in reversed(range(len(right) - RESUME_WORDS + 1))}
+    edits = [(at, places[run]) for at in range(len(left)) if (run := tuple(left[at : at + RESUME_WORDS])) in places]
     return min(edits, key=lambda skips: (max(skips), sum(skips)), default=None)

@@ -1,6 +1,7 @@
 """Chaining against dynamic programming over all pairs, and passage removal against a table of all runs."""
 
 import random
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -102,6 +103,31 @@ def test_a_passage_whose_seeds_first_occur_elsewhere_is_still_found(spark):
     assert {row["doc_id"]: row["n_removed_words"] for row in report if row["removed"]} == {51: 60, 53: 120}
 
 
+def fuzzily_repeated(text, source):
+    """The words of every stretch, on any diagonal, with 50 matches at an identity of 0.8 and four at each end."""
+    repeated = set()
+    for shift in range(-len(text), len(source)):
+        same = [0 <= at + shift < len(source) and word == source[at + shift] for at, word in enumerate(text)]
+        seeds = [at for at in range(len(text)) if sum(same[at : at + 4]) == 4]
+        for first, last in combinations(seeds, 2):
+            if sum(same[first : last + 4]) >= max(50, 0.8 * (last + 4 - first)):
+                repeated.update(range(first, last + 4))
+    return repeated
+
+
+def test_densely_edited_passages_go_as_in_a_search_of_all_stretches(spark):
+    rows, expected = [], {}
+    for number, (period, size, _) in enumerate(product(range(5, 13), (60, 100), range(4))):
+        passage = prose(1000 + number, size // period * period + 4)
+        copy = [f"typo{at}" if at % period == period - 1 else word for at, word in enumerate(passage)]
+        source, text = prose(2000 + number, 9) + passage, prose(3000 + number, 20) + copy + prose(4000 + number, 20)
+        rows += [(number, text_of(source)), (100 + number, text_of(text))]
+        expected |= {number: set(), 100 + number: fuzzily_repeated(text, source)}
+    found = {row["doc_id"]: removed_words(row) for row in rows_of(passages.repeat_report(corpus(spark, rows)))}
+    assert sum(map(bool, found.values())) == sum(map(bool, expected.values())) == 64
+    assert found == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words_stays_as_it_is(spark, rows):
     assert sorted((row.doc_id, row.text) for row in passages.cut_repeats(corpus(spark, rows)).collect()) == rows

@@ -128,6 +128,17 @@ def test_densely_edited_passages_go_as_in_a_search_of_all_stretches(spark):
     assert found == expected
 
 
+def test_an_edited_copy_finds_its_source_behind_earlier_fragments(spark):
+    passage, other = prose(6, 80), prose(7, 60)
+    fragments = [prose(200 + at, 5) + (passage[:49], passage[31:])[at % 2] for at in range(100)]
+    copies = [passage, [*passage[:39], "typo", *passage[40:]]]
+    # The last text overlaps two sources, and all that the second adds is as common as the fragments.
+    overlapping = [other, other[30:] + passage[:25], other + ["typo", *passage[1:25]]]
+    rows = list(enumerate(map(text_of, fragments + copies + overlapping)))
+    report = rows_of(passages.repeat_report(corpus(spark, rows)))
+    assert {row["doc_id"]: row["n_removed_words"] for row in report if row["removed"]} == {101: 80, 104: 85}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words_stays_as_it_is(spark, rows):
     assert sorted((row.doc_id, row.text) for row in passages.cut_repeats(corpus(spark, rows)).collect()) == rows

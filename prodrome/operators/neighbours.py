@@ -3,6 +3,7 @@
 A *table* orders all directions by the sides of 62 random hyperplanes on which they lie, and cuts that order into
 buckets of equal size, each of which is searched exactly. So a row costs the same in every table, however many rows
 there are and however they cluster. Tables are added until a sample of rows, searched exactly, has the wanted recall.
+Where tables can't get there, as among many near copies that no hyperplane parts, all rows are searched exactly.
 """
 
 from __future__ import annotations
@@ -21,19 +22,20 @@ from prodrome.models.batches import grouped, in_slices, owners, to_lists, to_mat
 from prodrome.models.questions import as_distance, unit_rows
 from prodrome.operators.numbering import number_rows
 from prodrome.operators.relational import salted_join, unnest, with_place
-from prodrome.runtime import materialize, scratch_tables
+from prodrome.runtime import Keep, materialize, scratch_tables
 
 logger = logging.getLogger(__name__)
 
 _PLANES = 62
 _TABLES_PER_PASS = 8
 _PRODUCTS_AT_ONCE = 500_000
+_TILE_ROWS = 8192
 _FOUND = "id bigint, found array<struct<distance: double, neighbour_id: bigint>>"
 
 
 @dataclass(frozen=True)
 class Effort:
-    """A row meets ``bucket_rows`` others in each of at most ``max_tables`` tables, which bounds its cost.
+    """A row meets ``bucket_rows`` others in each of at most ``max_tables`` tables; after those it meets all rows.
 
     The search stops once ``calibration_rows`` sampled rows have found the share ``recall`` of their true neighbours.
     """
@@ -48,7 +50,7 @@ def nearest_neighbours(points: DataFrame, width: int, count: int, effort: Effort
     """Up to ``count`` neighbours per row: id, place, distance and neighbour_id; ties go to the smaller id.
 
     ``points`` has a distinct ``id`` and a non-zero ``vector`` of ``width`` finite numbers. If ``max_tables`` don't
-    reach the recall, what was found is returned, with a warning.
+    reach the recall, the search is exact, at a cost that grows with the square of the distinct directions.
     """
     with scratch_tables(points.sparkSession) as keep:
         directed = keep(points.select("id", _direction(F.col("vector")).alias("vector")))
@@ -66,7 +68,8 @@ def nearest_neighbours(points: DataFrame, width: int, count: int, effort: Effort
             if (recall := _recall(found, truth)) >= effort.recall:
                 break
         else:
-            logger.warning("%d tables reach a recall of only %.2f", effort.max_tables, recall)
+            logger.warning("%d tables reach a recall of only %.2f; searching exactly", effort.max_tables, recall)
+            found = _search_all(nodes, width, count + 1, keep)
 
         by_direction = nodes.join(found, "id").select("vector", "found")
         others = F.filter("found", lambda match: match.neighbour_id != F.col("id"))
@@ -116,6 +119,28 @@ def _search_buckets(nodes: DataFrame, width: int, count: int, tables: range, buc
     return buckets.applyInArrow(lambda bucket: _closest(bucket, bucket, width, count), _FOUND)
 
 
+def _search_all(nodes: DataFrame, width: int, count: int, keep: Keep) -> DataFrame:
+    """Search every tile of nodes for those of every tile. A pass moves about as many rows as one over tables."""
+    n_tiles, found = nodes.count() // _TILE_ROWS + 1, None
+    tile = F.pmod(F.xxhash64("id"), F.lit(n_tiles))
+
+    def search(queries: pa.Table, members: pa.Table) -> pa.Table:
+        # An empty tile leaves the other one to be searched for itself.
+        return _closest(queries or members, members or queries, width, count)
+
+    for first in range(0, n_tiles, _TABLES_PER_PASS):
+        shifts = F.explode(F.sequence(F.lit(first), F.lit(min(first + _TABLES_PER_PASS, n_tiles) - 1)))
+        queries, members = (
+            nodes.select(*(F.col(name).alias(name) for name in nodes.columns), shifts.alias("shift"))
+            .withColumn("tile", (tile + moved * F.col("shift")) % n_tiles)
+            .groupBy("tile", "shift")
+            for moved in (1, 0)
+        )
+        more = queries.cogroup(members).applyInArrow(search, _FOUND)
+        found = keep(_best(more if found is None else more.union(found), count))
+    return found
+
+
 def _best(found: DataFrame, count: int) -> DataFrame:
     matches = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))))
     return found.groupBy("id").agg(F.slice(matches, 1, count).alias("found"))

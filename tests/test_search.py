@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prodrome.jobs import job_sql
+from prodrome.operators import neighbours
 from prodrome.operators.encoders import Encoder, TfIdfEncoder
 from prodrome.operators.neighbours import Effort, nearest_neighbours
 from prodrome.plans import consultations, search
@@ -210,6 +211,15 @@ def test_near_copies_keep_their_own_neighbours(spark):
     assert neighbour_recall(nearest_neighbours(points, 2, 2).toPandas(), vectors, count=2) == 1
 
 
+def test_a_crowd_that_no_table_parts_is_searched_exactly(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TILE_ROWS", 100, raising=False)
+    draws = np.random.default_rng(2)
+    vectors = dict(enumerate((draws.normal(size=16) + 1e-3 * draws.normal(size=(900, 16))).tolist()))
+    points = small_frame(spark, vectors.items(), "id bigint, vector array<float>")
+    found = nearest_neighbours(points, 16, 10, Effort(bucket_rows=32, max_tables=8)).toPandas()
+    assert neighbour_recall(found, vectors) == 1
+
+
 @pytest.mark.parametrize("size", [0, 1])
 def test_too_few_rows_have_no_neighbours(spark, size):
     assert nearest_neighbours(small_frame(spark, [(1, [1.0])][:size], "id bigint, vector array<float>"), 1, 3).isEmpty()

@@ -28,6 +28,9 @@ _STEM_SIZES = (4, 5, 6, 7, 8)
 _ROLES = ("confirmed", "unlabelled")
 _SLICE_BYTES = 2 << 20
 _SKETCH_WORDS = 3
+_SHINGLE_WORDS = 5
+_SIGNATURE_SIZE = 64
+_MIN_AGREEMENT = 0.6
 _MIN_CUE_PRECISION = 0.5
 _MIN_CUE_EVIDENCE = 4.0
 _TYPICAL_WORDS = 300
@@ -94,8 +97,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
         with cached(_feature_counts(sample)) as counts:
             prior = settings.prior or _estimated_prior(sample, counts, sizes)
             cues = _likely_cues(counts, sizes, prior, settings.max_cues)
-        examples = sample.select("sketch", *_ROLES, _cue_lists("text", cues).alias("found")).toArrow()
-    examples = examples.sort_by("sketch").flatten()
+        examples = sample.select("sketch", "original", *_ROLES, _cue_lists("text", cues).alias("found")).toArrow()
+    examples = examples.sort_by([("sketch", "ascending"), ("original", "ascending")]).flatten()
     (cue, offsets), (strength, _) = items_of(examples["found.cue"]), items_of(examples["found.strength"])
     features = (owners_of(offsets), cue.to_numpy(), strength.to_numpy())
     shares = (examples[role].to_numpy() / sizes[role] for role in _ROLES)
@@ -151,27 +154,56 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: Settings, kee
     unlabelled = lowest_hashes(distinct, F.col("draw"), settings.max_unlabelled)
     drawn = confirmed.withColumn("unlabelled", F.lit(False)).union(unlabelled.withColumn("unlabelled", F.lit(True)))
     sample = texts.join(F.broadcast(drawn), "draw").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    return sample.groupBy(_near_copy_sketch("text").alias("sketch")).agg(
-        F.min_by("text", "draw").alias("text"),
-        F.min_by("label", "draw").alias("label"),
-        F.max("label").eqNullSafe(1).alias("confirmed"),
-        F.max("unlabelled").alias("unlabelled"),
+    sample = keep(sample.withColumn("hashes", _near_copy_hashes("text")).select("*", "hashes.*").drop("hashes"))
+    candidates = sample.select("sketch", "signature", "draw", F.col("label").eqNullSafe(1).alias("confirmed"))
+    originals = candidates.groupBy("sketch").applyInArrow(_originals, "draw bigint, original bigint")
+    is_original = F.col("draw") == F.col("original")
+    return (
+        sample.join(F.broadcast(originals), "draw")
+        .groupBy("sketch", "original")
+        .agg(
+            F.max_by("text", is_original).alias("text"),
+            F.max_by("label", is_original).alias("label"),
+            F.max("label").eqNullSafe(1).alias("confirmed"),
+            F.max("unlabelled").alias("unlabelled"),
+        )
     )
 
 
-def _near_copy_sketch(text: str) -> Column:
-    """The smallest shingle hash of a text, which two texts share as often as their shingles are the same."""
+def _near_copy_hashes(text: str) -> Column:
+    """A ``sketch`` that proposes near copies and a ``signature`` that checks them.
 
-    @F.arrow_udf("bigint")
-    def smallest_shingle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for words in _words_by_slice(batches):
-            first = np.arange(len(words.starts))
-            sizes = np.minimum(words.offsets[1:][words.owners] - first, _SKETCH_WORDS)
-            smallest = np.full(len(words.counts), np.iinfo(np.int64).max)
-            np.minimum.at(smallest, words.owners, words.window_hashes(first, sizes).view(np.int64))
-            yield pa.array(smallest)
+    Both are made of smallest shingle hashes, each of which two texts share as often as their shingles are the same.
+    """
 
-    return smallest_shingle(text)
+    def smallest(words: Words, size: int, n_hashes: int) -> np.ndarray:
+        first, filled = np.arange(len(words.starts)), words.counts > 0
+        hashes = words.window_hashes(first, np.minimum(words.offsets[1:][words.owners] - first, size))
+        found = np.full((len(filled), n_hashes), np.iinfo(np.int64).max)
+        for column in found.T:
+            column[filled] = np.minimum.reduceat(hashes.view(np.int64), words.offsets[:-1][filled])
+            hashes = mix(hashes)
+        return found.ravel()
+
+    @F.arrow_udf("struct<sketch: bigint, signature: array<bigint>>")
+    def smallest_shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words in _words_by_slice(batches):
+            offsets = _SIGNATURE_SIZE * np.arange(len(words.offsets))
+            signature = lists(smallest(words, _SHINGLE_WORDS, _SIGNATURE_SIZE), offsets)
+            yield pa.StructArray.from_arrays([smallest(words, _SKETCH_WORDS, 1), signature], ["sketch", "signature"])
+
+    return smallest_shingles(text)
+
+
+def _originals(texts: pa.Table) -> pa.Table:
+    """For each text the first original whose signature mostly agrees with its own, or itself. Confirmed ones lead."""
+    texts = texts.sort_by([("confirmed", "descending"), ("draw", "ascending")])
+    signatures = items_of(texts["signature"])[0].to_numpy().reshape(-1, _SIGNATURE_SIZE)
+    originals, left = np.arange(len(texts)), np.arange(len(texts))
+    while len(left):
+        alike = (signatures[left] == signatures[left[0]]).mean(axis=1) >= _MIN_AGREEMENT
+        originals[left[alike]], left = left[0], left[~alike]
+    return pa.table({"draw": texts["draw"], "original": texts["draw"].take(originals)})
 
 
 def _feature_counts(sample: DataFrame) -> DataFrame:

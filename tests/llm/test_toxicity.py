@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from prodrome.llm import queries, toxicity
-from prodrome.runtime import small_frame
+from prodrome.runtime import scratch_tables, small_frame
 from tests.llm.corpora import corpus, edited, prose, text_of
 from tests.support import rows_of, table_rows
 
@@ -48,6 +48,17 @@ def test_labels_of_hardly_any_clean_text_and_a_bounded_sample_are_enough(spark,
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(1000) if n % 5]
 
 
+def test_only_near_copies_are_merged_and_a_confirmed_one_keeps_its_text(spark):
+    # Made-up texts: unrelated ones that end in the same line, and a crowd of near copies with one confirmed member.
+    unrelated = [text_of(prose(number, 30), prose(99, 15)) for number in range(40)]
+    crowd = [text_of(prose(100, 400), [f"end{number}"]) for number in range(20)]
+    docs, labels = corpus(spark, enumerate(unrelated + crowd)), labels_of(spark, [(n, 1) for n in range(0, 41, 2)])
+    with scratch_tables(spark) as keep:
+        sample = toxicity._training_sample(docs, labels, toxicity.Settings(), keep).collect()
+    assert sorted(row.text for row in sample) == sorted([*unrelated, crowd[0]])
+    assert {row.text for row in sample if row.confirmed} == {*unrelated[::2], crowd[0]}
+
+
 def test_the_estimated_loss_on_clean_text_stays_near_zero_when_the_model_could_memorise():
     rows = np.arange(200)
     confirmed, unlabelled = (rows < 50) / 50, (rows >= 50) / 150

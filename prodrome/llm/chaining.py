@@ -1,4 +1,4 @@
-"""Collinear chaining of seed matches between a text and a source, and the alignment of a chain."""
+"""Collinear chaining of the seed matches between a text and a source."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 # A chain scores the words of its anchors, less this much for each word that it skips in either text.
-GAP_COST = 0.05
-# After an edit, this many words in a row must match for an alignment to go on.
-RESUME_WORDS = 3
+GAP_COST = 0.02
 
 
 class Anchor(NamedTuple):
@@ -20,6 +18,14 @@ class Anchor(NamedTuple):
     origin: int
     size: int
 
+    @property
+    def stop(self) -> int:
+        return self.start + self.size
+
+    @property
+    def source_stop(self) -> int:
+        return self.origin + self.size
+
 
 class PrefixMaxima:
     """A Fenwick tree: the best entry among the first so many places, with updates and queries in logarithmic time."""
@@ -30,13 +36,15 @@ class PrefixMaxima:
     def offer(self, place: int, entry: tuple[float, int]) -> None:
         place += 1
         while place < len(self._tree):
-            self._tree[place] = max(self._tree[place], entry)
+            if entry > self._tree[place]:
+                self._tree[place] = entry
             place += place & -place
 
     def best_before(self, place: int) -> tuple[float, int]:
         best = self._tree[0]
         while place:
-            best = max(best, self._tree[place])
+            if self._tree[place] > best:
+                best = self._tree[place]
             place &= place - 1
         return best
 
@@ -71,59 +79,8 @@ def chains(anchors: Sequence[Anchor], gap_cost: float = GAP_COST) -> Iterator[li
             yield chain[::-1]
 
 
-def align(
-    text: list[int], source: list[int], chain: Sequence[Anchor], max_edit: int, min_identity: float
-) -> Iterator[list[range]]:
-    """The passages along a chain, each as its runs of exactly matching words in the text.
-
-    From every anchor that no passage has reached yet, the match is extended both ways over edits of up to ``max_edit``
-    words. It ends where it scores best, and an edited word costs as much as keeps the identity at ``min_identity``.
-    """
-    # Rounding keeps a stretch of exactly ``min_identity`` from scoring just below zero.
-    penalty, reached = round(min_identity / (1 - min_identity), 9), 0
-    for start, origin, size in chain:
-        if start + size > reached:
-            before, after = (_extend(text, source, start, origin, step, max_edit, penalty) for step in (-1, 1))
-            runs = [*before[:0:-1], range(before[0].start, after[0].stop), *after[1:]]
-            reached = runs[-1].stop
-            yield runs
-
-
-def _extend(
-    text: list[int], source: list[int], start: int, origin: int, step: int, max_edit: int, penalty: float
-) -> list[range]:
-    """The matching runs from a place forwards or backwards, up to the best score. The first may be empty."""
-
-    def ahead(words: list[int], place: int, skipped: int, size: int) -> list[int]:
-        if step > 0:
-            return words[place + skipped : place + skipped + size]
-        return words[max(place - skipped - size, 0) : max(place - skipped, 0)][::-1]
-
-    runs, done, used, score, best, n_best = [], 0, 0, 0.0, 0.0, 1
-    while score >= best - 2 * penalty * max_edit:
-        size = 0
-        while same := _common_prefix(ahead(text, start, done + size, 64), ahead(source, origin, used + size, 64)):
-            size += same
-        runs.append(range(*sorted((start + step * done, start + step * (done + size)))))
-        done, used, score = done + size, used + size, score + size
-        if score >= best:
-            best, n_best = score, len(runs)
-        reach = max_edit + RESUME_WORDS
-        skips = _shortest_edit(ahead(text, start, done, reach), ahead(source, origin, used, reach))
-        if skips is None:
-            break
-        done, used, score = done + skips[0], used + skips[1], score - penalty * max(skips)
-    return runs[:n_best]
-
-
-def _common_prefix(left: list[int], right: list[int]) -> int:
-    if left == right:
-        return len(left)
-    return next((at for at, pair in enumerate(zip(left, right)) if pair[0] != pair[1]), min(len(left), len(right)))
-
-
-def _shortest_edit(left: list[int], right: list[int]) -> tuple[int, int] | None:
-    """How many words to skip on each side for them to match again."""
-    places = {tuple(right[at : at + RESUME_WORDS]): at for at in reversed(range(len(right) - RESUME_WORDS + 1))}
-    edits = [(at, places[run]) for at in range(len(left)) if (run := tuple(left[at : at + RESUME_WORDS])) in places]
-    return min(edits, key=lambda skips: (max(skips), sum(skips)), default=None)
+def score(chain: Sequence[Anchor], gap_cost: float = GAP_COST) -> float:
+    """The words of a chain's anchors, less the cost of its gaps."""
+    matched = sum(anchor.size for anchor in chain)
+    spanned = chain[-1].stop - chain[0].start + chain[-1].source_stop - chain[0].origin
+    return matched - gap_cost * (spanned - 2 * matched)

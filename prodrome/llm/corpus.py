@@ -7,6 +7,9 @@ Other columns are never read, whatever their names, and filters pass them on unt
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from prodrome.operators.relational import broadcast_if_small
+from prodrome.runtime import EARLY_SHUFFLE_CLEANUP, Keep, scratch_tables, session_settings
 
 LAST_ID = 2**63 - 1
 KEY_TYPE = "struct<id: bigint, version: bigint>"
@@ -31,6 +35,14 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, "2m")
 
 
+@contextmanager
+def stored_steps(spark: SparkSession) -> Iterator[Keep]:
+    """``scratch_tables`` for steps over whole texts: with small batches, and no shuffle files left between steps."""
+    batches = {_BATCH_LIMIT: spark.conf.get(_BATCH_LIMIT, "2m")}
+    with session_settings(spark, EARLY_SHUFFLE_CLEANUP | batches), scratch_tables(spark) as keep:
+        yield keep
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 

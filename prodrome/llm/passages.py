@@ -1,393 +1,91 @@
-"""Removing passages that repeat an earlier document, word for word or with small edits.
+"""Removing passages that repeat an earlier document, word for word or with edits.
 
-1. Every word k-mer is a seed, and k is so small that no passage can do without. All seeds are counted. Only where
-   shared ones lie as densely as in a passage is there anything to look for.
-2. A document's matches with a source are chained (``chaining``), and every anchor is extended, even a single one. The
-   first sources are the first holders of many of its seeds, so a passage in a million documents makes a million
-   alignments rather than their square.
-3. Seeds that are still uncut then meet ever more of their other earlier holders, in rounds, until all were met.
-
-The document with the smallest id keeps a passage. Words are compared as ``Words`` does.
+``passage_search`` finds them. The document with the smallest id keeps a passage, and a null id counts as the largest.
+Repeats inside a document, or between rows with one id, stay. Null, empty and short texts stay as they are, texts of any
+length are searched whole, and an empty table gives an empty result. Words are compared as ``Words`` does.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import islice
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.llm import chaining
-from prodrome.llm.arrays import binaries, even_batches, items_of, lists, mix, offsets_of, owners_of, ranges, run_offsets
-from prodrome.llm.blocks import BLOCK_BYTES, as_blocks, tally_corpus
-from prodrome.llm.chaining import RESUME_WORDS, Anchor
-from prodrome.llm.corpus import KEY_TYPE, LAST_ID, arrow_schema, doc_id_of, document_key, keyed_texts, screened
+from prodrome.functions.basics import batch_function
+from prodrome.llm.arrays import items_of, lists, owners_of, ranges, run_offsets, text_slices
+from prodrome.llm.corpus import LAST_ID, doc_id_of, document_key
+from prodrome.llm.passage_search import Matching, find_passages
 from prodrome.llm.words import Words
-from prodrome.operators.relational import fits_broadcast, salted_join
-from prodrome.runtime import Keep, materialize, scratch_tables
-
-# Each round meets this many times more holders of a seed than the one before.
-_WIDENING = 32
-_SEED_BUCKETS = 1 << 22
-_ROWS_AT_ONCE = 256
-
-# Per seed, ``n_holders`` is 0 where no passage can lie, and ``later`` tells whether an earlier document has it.
-_INVOLVED = (
-    f"key {KEY_TYPE}, text string, codes binary, n_holders array<bigint>, later array<boolean>, sources array<bigint>"
-)
-_PASSAGES = f"key {KEY_TYPE}, start bigint, stop bigint, source bigint"
-_OPEN_SEEDS = f"key {KEY_TYPE}, seed bigint, n_holders bigint, outskirts array<int>"
-_HOLDERS = "source bigint, seed bigint, surroundings array<int>"
-_REPEATS = (
-    f"key {KEY_TYPE}, first_word bigint, n_words bigint, start_byte bigint, end_byte bigint, source_doc_id bigint"
-)
-
-
-@dataclass(frozen=True)
-class Matching:
-    """A passage has at least ``min_words`` matching words, ``min_identity`` of its length, and no longer edit than
-    ``max_edit`` words.
-
-    A seed is any run of ``seed_words`` words. Before two holders of a seed are aligned, they must share more within
-    ``margin`` words of it; the alignment itself reads the whole texts.
-    """
+from prodrome.operators.relational import fits_broadcast, unnest
 
-    min_words: int = 50
-    min_identity: float = 0.8
-    max_edit: int = 8
-    seed_words: int = 4
-    margin: int = 64
-    block_bytes: int = BLOCK_BYTES
-
-    def __post_init__(self) -> None:
-        if not (0 < self.min_identity < 1 and RESUME_WORDS <= self.seed_words <= self.min_words and self._intact > 0):
-            raise ValueError("min_identity must lie between 0 and 1, and seeds of 3 or more words fit between edits")
-
-    @property
-    def spacing(self) -> int:
-        """On average, a passage has a shared seed every so many words at least."""
-        return math.ceil(1 / self._intact)
-
-    @property
-    def least_seeds(self) -> int:
-        return max((self.min_words - self.seed_words + 1) // self.spacing, 1)
-
-    @property
-    def _intact(self) -> float:
-        """The share of a passage's seeds that is left if every edited word spoils as many as it can."""
-        return round(1 - self.seed_words * (1 - self.min_identity), 9)
+_STRETCH_FIELDS = ("first_word", "n_words", "start_byte", "end_byte", "source_doc_id")
+_STRETCHES = f"array<struct<{', '.join(f'{name}: bigint' for name in _STRETCH_FIELDS)}>>"
+_TEXT_BYTES_AT_ONCE = 2 << 20
 
 
 def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per stretch of a document that repeats one with a smaller id; a document's stretches don't overlap.
 
     The columns are ``doc_id``, ``key``, ``first_word`` from 0, ``n_words``, ``start_byte``, ``end_byte`` and
-    ``source_doc_id``. The bytes include the white space after the last word. Null and short texts have no rows.
-    Repeats inside a document, or between rows with one id, stay. A null id counts as the largest.
+    ``source_doc_id``. The bytes include the white space after the last word.
     """
-    # Seeds are counted by just enough bits to tell most of them apart. A collision only adds candidates.
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    seeds = partial(_Seeds, matching=matching, key_bits=min(n_bytes.bit_length() + 5, 64))
-    with scratch_tables(docs.sparkSession) as keep:
-        with scratch_tables(docs.sparkSession) as keep_briefly:
-            blocks = keep_briefly(as_blocks(keyed_texts(docs), matching.block_bytes))
-            involved = keep(tally_corpus(blocks, seeds, _Seeds.combine, _INVOLVED))
-        repeating = _with_passages(involved.select("key", "text"), _passages(involved, matching, keep), "inner")
-        listing = partial(_stretches, block_bytes=matching.block_bytes)
-        repeats = repeating.mapInArrow(listing, _REPEATS).distinct()
-        return materialize(repeats.select(doc_id_of("key").alias("doc_id"), "*"))
+    listed = _with_removed(docs.select("doc_id", "text"), "removed", matching)
+    key = document_key(listed)
+    return unnest(listed, "removed", doc_id_of(key).alias("doc_id"), key.alias("key")).distinct()
 
 
 def repeat_report(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_removed_words``, the ``removed`` stretches and the ``text`` left."""
-    joined, removed = _with_repeats(docs, find_repeats(docs, matching))
-    return joined.select(
-        docs["doc_id"],
-        F.aggregate(removed["n_words"], F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_removed_words"),
-        removed.alias("removed"),
-        _remainder(docs["text"], removed).alias("text"),
+    n_words = F.aggregate("removed.n_words", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return _with_removed(docs.select("doc_id", "text"), "removed", matching).select(
+        "doc_id", n_words.alias("n_removed_words"), "removed", _remainder(F.col("removed")).alias("text")
     )
 
 
 def cut_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """``docs`` with the repeats cut out of ``text``. A document goes if the cuts leave none of its words."""
-    joined, removed = _with_repeats(docs, find_repeats(docs, matching))
-    text = _remainder(docs["text"], removed)
-    columns = [text.alias(name) if name == "text" else docs[f"`{name.replace('`', '``')}`"] for name in docs.columns]
-    return joined.where((F.size(removed) == 0) | text.rlike(r"\S")).select(columns)
-
-
-class _Seeds:
-    """Finds the first holder of each seed of a block, and how many rows hold it."""
-
-    def __init__(self, rows: pa.RecordBatch, matching: Matching, key_bits: int):
-        self._rows, self._matching, self._words = rows, matching, Words(rows["text"])
-        self._first, self._offsets = self._words.window_starts(matching.seed_words)
-        hashes, self._texts = self._words.window_hashes(self._first, matching.seed_words), owners_of(self._offsets)
-        self.keys = (hashes >> np.uint64(64 - key_bits)).view(np.int64)
-        once = ~pd.Index(hashes + mix(self._texts)).duplicated()
-        self.values = [rows["key"].field("id").to_numpy()[self._texts], once.astype(np.int64)]
-
-    @staticmethod
-    def combine(values: Sequence[np.ndarray], runs: np.ndarray) -> list[np.ndarray]:
-        return [np.minimum.reduceat(values[0], runs[:-1]), np.add.reduceat(values[1], runs[:-1])]
-
-    def finish(self, sources: np.ndarray, n_holders: np.ndarray) -> dict:
-        """The documents that may repeat another or be repeated, with the ``sources`` to try first."""
-        words, matching, shared = self._words, self._matching, np.flatnonzero(n_holders > 1)
-        apart = self._first[shared] + self._texts[shared] * (matching.spacing * len(words.starts) + matching.max_edit)
-        dense = np.zeros(len(sources), bool)
-        dense[shared] = _dense(apart, matching)
-        later, involved = dense & (sources < self.values[0]), np.unique(self._texts[dense])
-
-        votes = np.stack([sources[later], self._texts[later]])
-        sources, texts = votes[:, np.lexsort(votes)]
-        pairs = run_offsets(texts, sources)
-        likely = pairs[:-1][np.diff(pairs) >= matching.least_seeds]
-
-        kept, sizes = self._rows.take(involved), np.diff(self._offsets)[involved]
-        seeds = ranges(self._offsets[involved], sizes)
-        return {
-            "key": kept["key"],
-            "text": kept["text"],
-            "codes": binaries(words.hashes.astype("<u4"), 4 * words.offsets).take(involved),
-            "n_holders": lists((n_holders * dense)[seeds], offsets_of(sizes)),
-            "later": lists(later[seeds], offsets_of(sizes)),
-            "sources": lists(sources[likely], np.append(np.searchsorted(texts[likely], involved), len(likely))),
-        }
-
-
-def _dense(places: np.ndarray, matching: Matching) -> np.ndarray:
-    """Which of the seeds at these rising places can be part of a passage that has no other seeds.
-
-    They lie in a stretch of ``min_words`` with a seed every ``spacing`` words on average. So must its first and its
-    last seeds, give or take one edit.
-    """
-    numbers = np.arange(len(places))
-    surplus = matching.spacing * numbers - places
-    opens, closes = np.ones((2, len(places)), bool)
-    for step in range(1, matching.least_seeds):
-        keeps_up = surplus[step:] >= surplus[:-step] - matching.max_edit
-        opens[:-step] &= keeps_up
-        closes[step:] &= keeps_up
-    best_ahead = np.maximum.accumulate(np.where(closes, surplus, -LAST_ID)[::-1])[::-1]
-    last = np.searchsorted(-best_ahead, -surplus, "right") - 1
-    opens &= places[last] + matching.seed_words - places >= matching.min_words
-    return np.maximum.accumulate(np.where(opens, last, -1)) >= numbers
-
-
-def _passages(involved: DataFrame, matching: Matching, keep: Keep) -> DataFrame:
-    """Align documents with more and more sources, until no open seed has an earlier holder that wasn't tried."""
-    tried = keep(involved.select("key", F.explode("sources").alias("source")).distinct())
-    found = keep(_align_pairs(tried, involved.withColumn("passages", F.lit(None).cast("int")), involved, matching))
-    pending, reach = involved.where(F.array_contains("later", True)).drop("text", "sources"), _WIDENING
-    seeded = pending
-    while True:
-        marked = _with_passages(pending, found, "left")
-        seeds = keep(_per_row(marked, partial(_open_seeds, matching=matching), _OPEN_SEEDS))
-        bucket = F.pmod("seed", F.lit(_SEED_BUCKETS)).alias("bucket")
-        buckets = seeds.groupBy(bucket).agg(F.max("n_holders").alias("most")).toArrow()
-        if not len(buckets):
-            return found
-        wanted = np.zeros(_SEED_BUCKETS, bool)
-        wanted[buckets["bucket"].to_numpy()] = True
-        holding = partial(_held_seeds, matching=matching, wanted=wanted, reach=reach)
-        holders = keep(_per_row(involved.drop("text", "sources"), holding, _HOLDERS))
-        met = salted_join(holders, seeds, "seed", spread_by="source")
-        fitting = met.where((F.col("source") < F.col("key.id")) & F.arrays_overlap("outskirts", "surroundings"))
-        pairs = keep(fitting.select("key", "source").distinct().join(tried, ["key", "source"], "left_anti"))
-        more = pairs if pairs.isEmpty() else keep(_align_pairs(pairs, marked, involved, matching))
-        if not more.isEmpty():
-            found = found.union(more)
-        elif reach >= buckets["most"].to_numpy().max():
-            return found
-        pending, tried, reach = screened(seeded, seeds, "key"), tried.union(pairs), min(reach * _WIDENING, LAST_ID)
-
-
-def _per_row(rows: DataFrame, compute: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
-    """The rows that ``compute`` makes of each row, which it gets as Arrow scalars."""
-    fields = arrow_schema(schema)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = (dict(zip(batch.schema.names, cells)) for batch in batches for cells in zip(*batch.columns))
-        made = (result for row in given for result in compute(row))
-        while results := list(islice(made, _ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(results, fields)
-
-    return rows.mapInArrow(apply, schema)
-
-
-def _with_passages(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    listed = found.groupBy("key", "start", "stop").agg(F.min("source").alias("source"))
-    listed = listed.groupBy("key").agg(F.collect_list(F.struct("start", "stop", "source")).alias("passages"))
-    return rows.join(F.broadcast(listed) if fits_broadcast(found) else listed, "key", how)
-
-
-def _codes(cell: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(cell.as_py(), "<u4")
-
-
-def _run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every run of ``size`` words."""
-    hashes = np.zeros(len(codes) - size + 1, np.uint64)
-    for at in range(size):
-        hashes = mix(hashes + codes[at : at + len(hashes)])
-    return hashes.view(np.int64)
-
-
-def _cut_words(row: dict) -> np.ndarray:
-    cut = np.zeros(len(_codes(row["codes"])), bool)
-    for passage in row["passages"].as_py() or []:
-        cut[passage["start"] : passage["stop"]] = True
-    return cut
-
-
-def _uncut_seeds(cut: np.ndarray, size: int) -> np.ndarray:
-    """Whether each seed still has a word that isn't cut."""
-    totals = offsets_of(cut)
-    return totals[size:] - totals[:-size] < size
-
-
-def _by_seed(
-    codes: np.ndarray, seeds: np.ndarray, places: np.ndarray, offsets: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """One place of each distinct seed at ``places``, and the short runs that start at ``offsets`` from any of them."""
-    if len(places):
-        runs = _run_hashes(codes, RESUME_WORDS).astype(np.int32)
-        places = places[np.argsort(seeds[places], kind="stable")]
-        for same in np.split(places, run_offsets(seeds[places])[1:-1]):
-            near = runs.take(np.add.outer(same, offsets).ravel(), mode="clip")
-            yield same[0], near if len(same) == 1 else pd.unique(near)
-
-
-def _open_seeds(row: dict, matching: Matching) -> Iterator[dict]:
-    """The seeds that can be the rarest uncut one of a passage. A line that many documents have is seldom that."""
-    codes, n_holders, size = _codes(row["codes"]), row["n_holders"].values.to_numpy(), matching.seed_words
-    uncut, is_open = _uncut_seeds(_cut_words(row), size), np.zeros(len(n_holders), bool)
-    places = np.flatnonzero(row["later"].values.to_numpy(zero_copy_only=False))
-    while uncut[places].any():
-        places = places[_dense(places, matching)]
-        fewest = n_holders[places].min(initial=LAST_ID, where=uncut[places])
-        is_open[places] = uncut[places] & (n_holders[places] - fewest <= fewest // 4)
-        places = places[~is_open[places]]
-
-    # A passage reaches half its length beyond the seed on one side, and has a matching run in any stretch this wide.
-    half, width = (matching.min_words - size) // 2, np.arange(matching.max_edit + RESUME_WORDS)
-    offsets, seeds = np.concatenate([width - half, size + half - RESUME_WORDS - width]), _run_hashes(codes, size)
-    key = row["key"].as_py()
-    for place, near in _by_seed(codes, seeds, np.flatnonzero(is_open), offsets):
-        yield {"key": key, "seed": seeds[place], "n_holders": n_holders[place], "outskirts": near}
-
-
-def _held_seeds(row: dict, matching: Matching, wanted: np.ndarray, reach: int) -> Iterator[dict]:
-    """The ``wanted`` seeds of which the document is the first holder, or one of about ``reach`` drawn by their ids."""
-    codes, n_holders, source = _codes(row["codes"]), row["n_holders"].values.to_numpy(), row["key"]["id"].as_py()
-    seeds, draw = _run_hashes(codes, matching.seed_words), mix(np.array([source]))[0] / 2.0**64
-    drawn = (draw * n_holders <= reach) | ~row["later"].values.to_numpy(zero_copy_only=False)
-    places = np.flatnonzero((n_holders > 0) & drawn & wanted[seeds % _SEED_BUCKETS])
-    for place, near in _by_seed(codes, seeds, places, np.arange(-matching.margin, matching.margin + 1)):
-        yield {"source": source, "seed": seeds[place], "surroundings": near}
-
-
-def _align_pairs(pairs: DataFrame, marked: DataFrame, involved: DataFrame, matching: Matching) -> DataFrame:
-    """The passages of each pair's ``key`` from its ``source`` that add to the ``passages`` of ``marked``."""
-    texts = screened(marked.select("key", "codes", "passages"), pairs, "key").dropDuplicates(["key"])
-    sources = involved.select(F.col("key.id").alias("source"), F.col("codes").alias("source_codes"))
-    paired = salted_join(pairs, screened(sources, pairs, "source").distinct(), "source", spread_by="key")
-    return _per_row(paired.join(texts.hint("merge"), "key"), partial(_aligned, matching=matching), _PASSAGES)
-
-
-def _aligned(row: dict, matching: Matching) -> Iterator[dict]:
-    codes, source_codes, cut = _codes(row["codes"]), _codes(row["source_codes"]), _cut_words(row)
-    text, source = codes.tolist(), source_codes.tolist()
-    for anchor in _anchors(codes, source_codes, cut, matching):
-        (runs,) = chaining.align(text, source, [anchor], matching.max_edit, matching.min_identity)
-        start, stop = runs[0].start, runs[-1].stop
-        if sum(map(len, runs)) >= matching.min_words and not cut[start:stop].all():
-            cut[start:stop] = True
-            yield {"key": row["key"].as_py(), "start": start, "stop": stop, "source": row["source"].as_py()}
-
-
-def _anchors(codes: np.ndarray, source_codes: np.ndarray, cut: np.ndarray, matching: Matching) -> Iterator[Anchor]:
-    """The chained matches of seeds with their first place in the source, then all other matches.
-
-    Matches that are wholly ``cut`` by then are left out; the caller cuts more as it goes.
-    """
-    size = matching.seed_words
-    seeds, source_seeds = _run_hashes(codes, size), _run_hashes(source_codes, size)
-    origins = np.flatnonzero(pd.Index(source_seeds).isin(seeds))
-    origins = origins[_dense(origins, matching)]
-    origins = origins[np.argsort(source_seeds[origins], kind="stable")]
-    first, stop = (np.searchsorted(source_seeds[origins], seeds, side) for side in ("left", "right"))
-    places = np.flatnonzero(first < stop)
-    places = places[_dense(places, matching) & _uncut_seeds(cut, size)[places]]
-    if not len(places):
-        return
-
-    # Seeds that follow each other on one diagonal are one anchor.
-    matched = origins[first[places]]
-    merged = run_offsets(places - np.arange(len(places)), matched - places)
-    table = np.column_stack([places[merged[:-1]], matched[merged[:-1]], np.diff(merged) + size - 1])
-    for chain in chaining.chains([Anchor(*anchor) for anchor in table.tolist()]):
-        yield from (anchor for anchor in chain if not cut[anchor.start : anchor.start + anchor.size].all())
-
-    places = places[_uncut_seeds(cut, size)[places]]
-    for stretch in np.split(places, run_offsets(places - np.arange(len(places)))[1:-1]):
-        if (stop[stretch] - first[stretch] == 1).all():
-            continue
-        for place in stretch.tolist():
-            matched = origins[first[place] : stop[place]]
-            # A match is tried only where it begins, so two runs of one word cost their sum and not their product.
-            if place > stretch[0]:
-                matched = matched[(matched == 0) | (source_codes[matched - 1] != codes[place - 1])]
-            for origin in matched.tolist():
-                if cut[place : stretch[-1] + size].all():
-                    break
-                yield Anchor(place, origin, size)
-
-
-def _stretches(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Turn overlapping ``passages`` into disjoint stretches, in which a word goes to its smallest source."""
-    for rows in even_batches(batches, block_bytes):
-        words, (passages, offsets) = Words(rows["text"]), items_of(rows["passages"])
-        start, stop, sources = (passages.field(name).to_numpy() for name in ("start", "stop", "source"))
-        source_of = np.full(len(words.starts), LAST_ID)
-        inside = ranges(words.offsets[owners_of(offsets)] + start, stop - start)
-        np.minimum.at(source_of, inside, np.repeat(sources, stop - start))
-
-        bounds = run_offsets(source_of, words.owners)
-        repeated = source_of[bounds[:-1]] != LAST_ID
-        first, stop = bounds[:-1][repeated], bounds[1:][repeated]
-        texts = words.owners[first]
-        end = np.minimum(np.append(words.starts, len(words.data))[stop], words.text_offsets[texts + 1] - 1)
-        yield pa.record_batch(
-            {
-                "key": rows["key"].take(texts),
-                "first_word": first - words.offsets[texts],
-                "n_words": stop - first,
-                "start_byte": words.starts[first] - words.text_offsets[texts],
-                "end_byte": end - words.text_offsets[texts],
-                "source_doc_id": source_of[first],
-            }
-        )
-
-
-def _with_repeats(docs: DataFrame, repeats: DataFrame) -> tuple[DataFrame, Column]:
-    """``docs`` joined with their repeats, and the column that lists each row's repeats in order."""
-    stretch = F.struct("first_word", "n_words", "start_byte", "end_byte", "source_doc_id")
-    listed = repeats.groupBy("key").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
-    listed = F.broadcast(listed) if fits_broadcast(repeats) else listed
-    return docs.join(listed, document_key(docs) == listed["key"], "left"), F.coalesce(listed["stretches"], F.array())
-
-
-def _remainder(text: Column, removed: Column) -> Column:
+    unused_name = "_" * (max(map(len, docs.columns)) + 1)
+    cut = _with_removed(docs, unused_name, matching).withColumn("text", _remainder(F.col(unused_name)))
+    return cut.where((F.size(unused_name) == 0) | F.col("text").rlike(r"\S")).drop(unused_name)
+
+
+def _with_removed(docs: DataFrame, name: str, matching: Matching) -> DataFrame:
+    """Add the column ``name``, which lists each row's repeats in order. Only texts that have some go to Python."""
+    found = find_passages(docs, matching)
+    listed = found.groupBy("key").agg(F.collect_set(F.struct("start", "stop", "source")).alias("passages"))
+    listed = F.broadcast(listed) if fits_broadcast(found) else listed
+    text = F.when(listed["passages"].isNotNull(), docs["text"]).otherwise("")
+    removed = batch_function(_stretches, _STRETCHES)(text, listed["passages"])
+    return docs.join(listed, document_key(docs) == listed["key"], "left").select(docs["*"], removed.alias(name))
+
+
+def _stretches(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    portions = text_slices(texts, _TEXT_BYTES_AT_ONCE)
+    return pa.concat_arrays([_disjoint(texts[rows], passages[rows]) for rows in portions])
+
+
+def _disjoint(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    """Turn each text's overlapping passages into disjoint stretches, in which a word goes to its smallest source."""
+    words, (items, offsets) = Words(texts), items_of(passages)
+    start, stop, sources = (items.field(name).to_numpy() for name in ("start", "stop", "source"))
+    source_of = np.full(len(words.starts), LAST_ID)
+    inside = ranges(words.offsets[owners_of(offsets)] + start, stop - start)
+    np.minimum.at(source_of, inside, np.repeat(sources, stop - start))
+
+    bounds = run_offsets(source_of, words.owners)
+    repeated = source_of[bounds[:-1]] != LAST_ID
+    first, stop = bounds[:-1][repeated], bounds[1:][repeated]
+    owners = words.owners[first]
+    base, end = words.text_offsets[owners], words.text_offsets[owners + 1] - 1
+    end = np.minimum(np.append(words.starts, len(words.data))[stop], end)
+    columns = [first - words.offsets[owners], stop - first, words.starts[first] - base, end - base, source_of[first]]
+    stretches = pa.StructArray.from_arrays(columns, _STRETCH_FIELDS)
+    return lists(stretches, np.searchsorted(owners, np.arange(len(texts) + 1)))
+
+
+def _remainder(removed: Column) -> Column:
+    text = F.col("text")
     starts = F.array_prepend(removed["end_byte"], F.lit(0).cast("bigint"))
     ends = F.array_append(removed["start_byte"], F.octet_length(text).cast("bigint"))
     pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text.cast("binary"), start + 1, end - start))

@@ -3,14 +3,15 @@
 import random
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from prodrome.llm import chaining, passages, queries
+from prodrome.llm import chain_alignment, chaining, passage_search, passages, queries, seeds
 from prodrome.llm.chaining import Anchor
 from tests.llm.corpora import corpus, plain_words, prose, text_of
-from tests.support import rows_of, table_rows
+from tests.support import assert_same_rows, rows_of, table_rows, with_settings
 
 PLACES = st.integers(0, 60)
 ANCHORS = st.lists(st.builds(Anchor, PLACES, PLACES, st.integers(1, 9)), min_size=1, max_size=25)
@@ -45,15 +46,55 @@ def test_the_first_chain_is_the_best_and_every_anchor_is_in_one(anchors):
         best[anchor] = anchor.size + max([0, *gains])
     chains = list(chaining.chains(anchors, gap_cost=0.25))
     scores = [sum(anchor.size for anchor in chain) - 0.25 * sum(map(gap, chain, chain[1:])) for chain in chains]
-    assert scores[0] == max(best.values())
+    assert scores[0] == max(best.values()) == chaining.score(chains[0], gap_cost=0.25)
     assert sorted(anchor for chain in chains for anchor in chain) == sorted(anchors)
 
 
 def test_an_alignment_crosses_small_edits_and_stops_at_unrelated_text():
     source = list(range(100))
     text = [-1, -2, *source[10:30], -3, *source[31:50], *source[52:70], -4, -5, *source[70:90], *range(-40, -10)]
-    (runs,) = chaining.align(text, source, [Anchor(25, 33, 7), Anchor(44, 54, 7)], max_edit=8, min_identity=0.8)
-    assert runs == [range(2, 22), range(23, 42), range(42, 60), range(62, 82)]
+    (runs,) = chain_alignment.align(text, source, [Anchor(25, 33, 7), Anchor(44, 54, 7)], max_edit=8)
+    assert [at for run in runs for at in range(run.start, run.stop)] == [*range(2, 22), *range(23, 60), *range(62, 82)]
+    assert list(chain_alignment.passages(runs, 50, 0.8)) == [(2, 82, False)]
+
+
+@given(*[st.lists(st.integers(0, 3), max_size=12)] * 2)
+@settings(deadline=None, database=None)
+def test_a_gap_is_aligned_with_the_fewest_edits(left, right):
+    distances = list(range(len(right) + 1))
+    for word in left:
+        above, distances = distances, [distances[0] + 1]
+        for at, other in enumerate(right):
+            distances.append(min(above[at] + (word != other), above[at + 1] + 1, distances[at] + 1))
+    text, source = [8, *left, 9], [8, *right, 9]
+    (runs,) = chain_alignment.align(text, source, [Anchor(0, 0, 1), Anchor(len(left) + 1, len(right) + 1, 1)], 99)
+    assert all(text[run.start : run.stop] == source[run.origin : run.source_stop] for run in runs)
+    skips = [max(run.start - last.stop, run.origin - last.source_stop) for last, run in zip(runs, runs[1:])]
+    assert sum(skips) == distances[-1]
+
+
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(1, 12)), min_size=1, max_size=20))
+@settings(deadline=None, database=None)
+def test_every_stretch_with_the_matches_and_the_identity_is_a_passage(steps):
+    runs = []
+    for skipped, size in steps:
+        start = skipped + (runs[-1].stop if runs else 0)
+        runs.append(Anchor(start, start, size))
+    expected = set()
+    for first, stop in combinations(range(len(runs) + 1), 2):
+        matched, words = sum(run.size for run in runs[first:stop]), range(runs[first].start, runs[stop - 1].stop)
+        expected.update(words if matched >= 15 and 5 * matched >= 4 * len(words) else ())
+    assert {at for start, stop, _ in chain_alignment.passages(runs, 15, 0.8) for at in range(start, stop)} == expected
+
+
+@given(st.lists(st.integers(0, 2), min_size=11, max_size=11), st.integers(0, 99))
+@settings(deadline=None, database=None)
+def test_eleven_shared_words_have_a_seed_that_any_surroundings_choose(shared, seed):
+    def chosen(before, after):
+        codes = np.array([*before, *shared, *after])
+        return set(seeds.short_seeds(seeds.run_hashes(codes, 4), len(codes) - 3 - np.arange(len(codes))) - len(before))
+
+    assert chosen([], []) and chosen([], []) <= chosen(*np.random.default_rng(seed).integers(9, size=(2, 20)))
 
 
 def test_exact_and_fuzzy_passages_go_and_clean_text_stays(spark):
@@ -76,7 +117,8 @@ def test_exact_and_fuzzy_passages_go_and_clean_text_stays(spark):
         (11, ""),
     ]
     docs = corpus(spark, rows)
-    report = rows_of(passages.repeat_report(docs, passages.Matching(block_bytes=3000)))
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        report = rows_of(passages.repeat_report(docs))
     assert len(report) == len(rows)
     assert {row["doc_id"]: row["text"] for row in report} == dict(rows) | {
         2: "Éa\n" + text_of(own[2], own[3]),
@@ -139,6 +181,96 @@ def test_an_edited_copy_finds_its_source_behind_earlier_fragments(spark):
     assert {row["doc_id"]: row["n_removed_words"] for row in report if row["removed"]} == {101: 80, 104: 85}
 
 
+def has_passage(text, source):
+    """Whether any alignment of any two stretches has 50 matches, and four of them for every edit."""
+    # Per place in the source and number of matches up to 50, the best balance of the alignments that end there.
+    costs = 4.0 * np.arange(len(source) + 1)[:, None]
+    best = np.full((len(source) + 1, 51), -np.inf)
+    for word in text:
+        best[:, 0] = 0
+        matched = np.column_stack([best[:-1, 0] - np.inf, best[:-1, :49], best[:-1, 49:].max(axis=1)]) + 1
+        diagonal = np.where((np.array(source) == word)[:, None], matched, best[:-1] - 4)
+        best = best - 4
+        best[1:] = np.maximum(best[1:], diagonal)
+        best = np.maximum.accumulate(best + costs) - costs
+        if best[:, 50].max() >= 0:
+            return True
+    return False
+
+
+def test_random_edits_hide_few_passages_that_a_full_alignment_finds(spark):
+    draws, rows, planted = random.Random(5), [], {}
+    shapes = list(product([(60, 6), (64, 12), (80, 12), (100, 15), (100, 20), (100, 30)], (1, 3)))
+    for number, (((size, n_edits), n_kinds), _) in enumerate(product(shapes, range(50))):
+        passage = prose(5000 + number, size)
+        copy = [[word] for word in passage]
+        for at in draws.sample(range(size), n_edits):
+            copy[at] = [[f"typo{at}"], [], [f"typo{at}", passage[at]]][draws.randrange(n_kinds)]
+        source, text = prose(6000 + number, 9) + passage, sum(copy, prose(7000 + number, 9)) + prose(8000 + number, 9)
+        rows += [(number, text_of(source)), (1000 + number, text_of(text))]
+        if has_passage(text, source):
+            planted.setdefault((size, n_edits, n_kinds), set()).add(1000 + number)
+    found = {row["doc_id"] for row in rows_of(passages.find_repeats(corpus(spark, rows)))}
+    assert found <= set().union(*planted.values()) and len(found) > 450
+    assert min(len(found & wanted) / len(wanted) for wanted in planted.values()) >= 0.9
+
+
+def test_only_a_chain_joins_two_short_matches_across_a_long_edit(spark):
+    rows, expected = [], {}
+    for number, n_words in enumerate((9, 15, 22, 23, 40)):
+        left, right, added = (prose(300 + 3 * number + at, size) for at, size in enumerate((45, 45, n_words)))
+        rows += [(number, text_of(left, right)), (10 + number, text_of(left, added, right))]
+        expected |= {10 + number: 90 + n_words} if n_words <= 22 else {}
+    report = rows_of(passages.repeat_report(corpus(spark, rows)))
+    assert {row["doc_id"]: row["n_removed_words"] for row in report if row["removed"]} == expected
+
+    source = list(range(90))
+    (alone,) = chain_alignment.align([*source[:45], *[-1] * 9, *source[45:]], source, [Anchor(0, 0, 45)], 24)
+    assert alone == [Anchor(0, 0, 45)]
+
+
+def test_new_text_between_two_long_repeats_stays(spark):
+    left, right, own = prose(20, 400), prose(21, 400), prose(22, 30)
+    kept = passages.cut_repeats(corpus(spark, [(1, text_of(left, right)), (2, text_of(left, own, right))]))
+    assert kept.where("doc_id = 2").first().text == text_of(own, [""])
+
+
+@pytest.fixture
+def alignments(monkeypatch):
+    """How many candidates each pass of a search aligns."""
+    counts, aligned = [], passage_search._aligned
+
+    def counting(chained, *more):
+        counts.append(sum(len(row["candidates"]) for row in rows_of(chained)))
+        return aligned(chained, *more)
+
+    monkeypatch.setattr(passage_search, "_aligned", counting)
+    return counts
+
+
+def test_twice_the_holders_of_a_template_take_twice_the_alignments(spark, alignments):
+    header, footer = prose(30, 45), prose(31, 45)
+    rows = [(number, text_of(header, prose(400 + number, 30 + number % 9), footer)) for number in range(400)]
+    for n_holders in (200, 400):
+        assert passages.find_repeats(corpus(spark, rows[:n_holders])).isEmpty()
+    assert 199 <= sum(alignments[:2]) <= 4 * 200 and sum(alignments[2:]) <= 2.2 * sum(alignments[:2])
+
+
+def test_a_very_long_text_of_one_word_is_cut_with_few_alignments(spark, alignments):
+    kept = passages.cut_repeats(corpus(spark, [(1, "la " * 70), (2, "la " * 50_000 + "end")]))
+    assert dict(kept.select("doc_id", "text").collect()) == {1: "la " * 70, 2: "end"}
+    assert sum(alignments) <= 50_000 // 25
+
+
+def test_crowded_seeds_and_the_layout_change_nothing(spark):
+    common = prose(40, 70)
+    rows = [(number, text_of(prose(500 + number, 20), common[number % 7 :])) for number in range(60)]
+    spread, single = (rows_of(passages.find_repeats(corpus(spark, rows, partitions))) for partitions in (7, 1))
+    assert_same_rows(spread, single)
+    expected = [(number, 20, 70 - number % 7, 0) for number in range(1, 60)]
+    assert sorted((row["doc_id"], row["first_word"], row["n_words"], row["source_doc_id"]) for row in single) == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words_stays_as_it_is(spark, rows):
     assert sorted((row.doc_id, row.text) for row in passages.cut_repeats(corpus(spark, rows)).collect()) == rows

@@ -14,24 +14,36 @@ from prodrome.llm import (
     chat,
     cross_entropy,
     decontamination,
+    divergence,
     jaccard,
     language,
     passages,
+    token_alignment,
     token_files,
     toxicity,
+    url_filter,
     vector_search,
 )
-from prodrome.llm.corpus import use_small_batches
+from prodrome.llm.corpus import stored_steps, use_small_batches
 from prodrome.llm.segments import Similarity
+from prodrome.llm.token_spelling import ByteLevel, SentencePieces
 from prodrome.operators.relational import broadcast_if_small
-from prodrome.runtime import scratch_path
+from prodrome.runtime import materialize, scratch_path, small_frame
 from prodrome.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
 QUERY_STEP = 20
 N_NEIGHBOURS = 20
+# The crawl's policy: a verdict for a host with its subdomains, and the start of a path.
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -144,3 +156,30 @@ def addressable_token_files(
     token_files.write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
     stored = token_files.read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def cross_tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level tokens with its sentence pieces, and rate its links by the whole corpus."""
+    return alignment_digests(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def alignment_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per row, the sizes and link scores of its alignment, and a digest of its groups; empty if it has none."""
+    a, b = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    pair = token_alignment.TokenizerPair(ByteLevel(a), SentencePieces(b))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    with stored_steps(docs.sparkSession) as keep:
+        aligned = keep(token_alignment.align_tokens(docs, pair).withColumn("groups_sha256", digest).drop("groups"))
+        scores = token_alignment.link_scores(token_alignment.count_links(aligned, pair), pair)
+        scored = aligned.withColumn("scores", scores)
+        return materialize(scored.select("doc_id", "n_a", "n_b", "n_groups", "scores.*", "groups_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for every language and source, the other sources by their distance and its 200 most overused terms."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def judged_pages(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Judge every page's URL by the crawl's rules, and where none fits by the ``listed`` URLs."""
+    return url_filter.judge_urls(pages, small_frame(pages.sparkSession, URL_RULES, url_filter.RULES), listed)

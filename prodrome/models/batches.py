@@ -62,3 +62,11 @@ def in_slices(compute: Callable[..., pa.Array], rows: int, *columns: pa.Array) -
     """Apply ``compute`` to ``rows`` rows at a time, so that its matrices stay small enough for the cache."""
     starts = range(0, max(len(columns[0]), 1), rows)
     return pa.concat_arrays([compute(*(column.slice(start, rows) for column in columns)) for start in starts])
+
+
+def first_of_each(groups: np.ndarray, count: int, order: np.ndarray) -> np.ndarray:
+    """The places of each group's first ``count`` elements by rising ``order``, group by group. Ties stay as they are."""
+    places = np.lexsort((order, groups))
+    is_first = np.ones(len(places), bool)
+    is_first[count:] = groups[places[count:]] != groups[places[: max(len(places) - count, 0)]]
+    return places[is_first]

@@ -1,9 +1,12 @@
 """Approximate nearest neighbours of every row of a large table among the others, by cosine distance.
 
-A *table* orders all directions by the sides of 62 random hyperplanes on which they lie, and cuts that order into
-buckets of equal size, each of which is searched exactly. So a row costs the same in every table, however many rows
-there are and however they cluster. Tables are added until a sample of rows, searched exactly, has the wanted recall.
-Where tables can't get there, as among many near copies that no hyperplane parts, all rows are searched exactly.
+A *table* splits the rows by random hyperplanes, again and again, down to buckets that are searched exactly. Each plane
+is centred on the very rows that it splits, so a crowd of near copies is parted as evenly as scattered rows. Spark does
+the upper splits, until a *cell* fits one task. After a few tables, the neighbours of each row are compared with each
+other, since a neighbour's neighbour is often a neighbour.
+
+Such a pass costs every row the same, however many there are and however they cluster. Passes are added until a sample
+of rows, searched exactly, has the wanted recall at every density.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,39 +22,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.functions.basics import let
-from prodrome.models.batches import grouped, in_slices, owners, to_lists, to_matrix
-from prodrome.models.questions import as_distance, unit_rows
-from prodrome.operators.numbering import number_rows
-from prodrome.operators.relational import salted_join, unnest, with_place
+from prodrome.models.hyperplanes import Directions
+from prodrome.operators.relational import lookup, salted_join, stacked, unnest, with_place
 from prodrome.runtime import Keep, materialize, scratch_tables
 
 logger = logging.getLogger(__name__)
 
-_PLANES = 62
-_TABLES_PER_PASS = 8
-_PRODUCTS_AT_ONCE = 500_000
-_TILE_ROWS = 8192
+# Tables share their upper splits in groups, which spares shuffles.
+_GROUPS_PER_PASS, _TABLES_PER_GROUP = 8, 3
+_SPLIT_SAMPLE_ROWS, _MIN_SAMPLE_PER_CELL = 1024, 16
+_HUBS_PER_TASK = 1000
 _FOUND = "id bigint, found array<struct<distance: double, neighbour_id: bigint>>"
 
 
 @dataclass(frozen=True)
 class Effort:
-    """A row meets ``bucket_rows`` others in each of at most ``max_tables`` tables; after those it meets all rows.
+    """A row meets up to ``bucket_rows`` others in each table, and a task holds ``cell_rows`` at a time.
 
     The search stops once ``calibration_rows`` sampled rows have found the share ``recall`` of their true neighbours.
+    It fails if ``max_tables`` don't get there, rather than return less than was asked for.
     """
 
     recall: float = 0.9
     bucket_rows: int = 256
-    max_tables: int = 128
+    max_tables: int = 2048
     calibration_rows: int = 256
+    cell_rows: int = 8192
 
 
 def nearest_neighbours(points: DataFrame, width: int, count: int, effort: Effort = Effort()) -> DataFrame:
     """Up to ``count`` neighbours per row: id, place, distance and neighbour_id; ties go to the smaller id.
 
-    ``points`` has a distinct ``id`` and a non-zero ``vector`` of ``width`` finite numbers. If ``max_tables`` don't
-    reach the recall, the search is exact, at a cost that grows with the square of the distinct directions.
+    ``points`` has a distinct ``id`` and a non-zero ``vector`` of ``width`` finite numbers.
     """
     with scratch_tables(points.sparkSession) as keep:
         directed = keep(points.select("id", _direction(F.col("vector")).alias("vector")))
@@ -58,20 +61,7 @@ def nearest_neighbours(points: DataFrame, width: int, count: int, effort: Effort
         # Spark applies that limit before the shuffle.
         firsts = with_place(directed, ["vector"], ["id"], top=count + 1)
         nodes = keep(firsts.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")))
-        truth = keep(_exact_sample(nodes, width, count + 1, effort.calibration_rows))
-
-        found = None
-        for first in range(0, effort.max_tables, _TABLES_PER_PASS):
-            tables = range(first, min(first + _TABLES_PER_PASS, effort.max_tables))
-            more = _search_buckets(nodes, width, count + 1, tables, effort.bucket_rows)
-            found = keep(_best(more if found is None else more.union(found), count + 1))
-            if (recall := _recall(found, truth)) >= effort.recall:
-                break
-        else:
-            logger.warning("%d tables reach a recall of only %.2f; searching exactly", effort.max_tables, recall)
-            found = _search_all(nodes, width, count + 1, keep)
-
-        by_direction = nodes.join(found, "id").select("vector", "found")
+        by_direction = nodes.join(_search(nodes, width, count + 1, effort, keep), "id").select("vector", "found")
         others = F.filter("found", lambda match: match.neighbour_id != F.col("id"))
         rows = salted_join(directed, by_direction, "vector", spread_by="id")
         return materialize(unnest(rows, F.slice(others, 1, count), "id", number="place"))
@@ -83,62 +73,90 @@ def _direction(vector: Column) -> Column:
     return let(largest, lambda scale: F.transform(vector, lambda number: number / scale + 0.0))
 
 
-def _closest(queries: pa.Table, nodes: pa.Table, width: int, count: int) -> pa.Table:
-    """For each query, the ``count`` closest of the nodes' ``ids``, its own included."""
-    members = nodes["ids"].combine_chunks()
-    order = np.argsort(members.flatten().to_numpy())
-    ids = members.flatten().to_numpy()[order]
-    directions = unit_rows(to_matrix(nodes["vector"], width))[owners(members)[order]].T.copy()
-
-    def search(vectors: pa.ChunkedArray) -> pa.Array:
-        distances = as_distance(unit_rows(to_matrix(vectors, width)) @ directions)
-        # Only the members within reach of a query's last place are sorted.
-        last = min(count, len(ids)) - 1
-        rows, columns = np.nonzero(distances <= np.partition(distances, last, axis=1)[:, [last]])
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        kept = np.lexsort((distances[rows, columns], rows))[place < count]
-        rows, columns = rows[kept], columns[kept]
-        items = pa.StructArray.from_arrays([distances[rows, columns], ids[columns]], ["distance", "neighbour_id"])
-        return grouped(items, np.bincount(rows, minlength=len(distances)))
-
-    found = in_slices(search, max(_PRODUCTS_AT_ONCE // len(ids), 16), queries["vector"])
-    return pa.table({"id": queries["id"], "found": found})
-
-
-def _search_buckets(nodes: DataFrame, width: int, count: int, tables: range, bucket_rows: int) -> DataFrame:
-    planes = np.hstack([np.random.default_rng(table).normal(size=(width, _PLANES)) for table in tables])
-
-    def sides(vectors: pa.Array) -> pa.Array:
-        above = (to_matrix(vectors, width) @ planes > 0).reshape(len(vectors), len(tables), _PLANES)
-        return to_lists(above @ (1 << np.arange(_PLANES)))
-
-    codes = nodes.withColumn("codes", F.arrow_udf(sides, "array<bigint>")("vector"))
-    placed = codes.select(*nodes.columns, F.posexplode_outer("codes").alias("table", "code"))
-    numbered = number_rows(placed, "number", ["code", "id"], within=["table"])
-    buckets = numbered.withColumn("bucket", F.expr(f"(number - 1) div {bucket_rows:d}")).groupBy("table", "bucket")
-    return buckets.applyInArrow(lambda bucket: _closest(bucket, bucket, width, count), _FOUND)
-
-
-def _search_all(nodes: DataFrame, width: int, count: int, keep: Keep) -> DataFrame:
-    """Search every tile of nodes for those of every tile. A pass moves about as many rows as one over tables."""
-    n_tiles, found = nodes.count() // _TILE_ROWS + 1, None
-    tile = F.pmod(F.xxhash64("id"), F.lit(n_tiles))
-
-    def search(queries: pa.Table, members: pa.Table) -> pa.Table:
-        # An empty tile leaves the other one to be searched for itself.
-        return _closest(queries or members, members or queries, width, count)
-
-    for first in range(0, n_tiles, _TABLES_PER_PASS):
-        shifts = F.explode(F.sequence(F.lit(first), F.lit(min(first + _TABLES_PER_PASS, n_tiles) - 1)))
-        queries, members = (
-            nodes.select(*(F.col(name).alias(name) for name in nodes.columns), shifts.alias("shift"))
-            .withColumn("tile", (tile + moved * F.col("shift")) % n_tiles)
-            .groupBy("tile", "shift")
-            for moved in (1, 0)
-        )
-        more = queries.cogroup(members).applyInArrow(search, _FOUND)
-        found = keep(_best(more if found is None else more.union(found), count))
-    return found
+def _search(nodes: DataFrame, width: int, count: int, effort: Effort, keep: Keep) -> DataFrame:
+    """For each node, the ``count`` closest ids that were ``found``, its own included."""
+    truth, found = keep(_exact_sample(nodes, width, count, effort.calibration_rows)), []
+    per_pass = _GROUPS_PER_PASS * _TABLES_PER_GROUP
+
+    def is_enough(more: DataFrame) -> bool:
+        found[:] = [keep(_best(stacked([more, *found]), count))]
+        recall = _lowest_recall(found[0], truth)
+        logger.info("the lowest recall at any density is %.3f", recall)
+        return recall >= effort.recall
+
+    for first in range(0, effort.max_tables, per_pass):
+        with scratch_tables(nodes.sparkSession) as keep_briefly:
+            cells = _cells(nodes, range(first, first + per_pass, _TABLES_PER_GROUP), width, effort, keep_briefly)
+            if is_enough(_search_cells(cells, width, count, effort.bucket_rows)):
+                return found[0]
+        if is_enough(_search_neighbourhoods(nodes, found[0], width, count)):
+            return found[0]
+    raise RuntimeError(f"{effort.max_tables} tables don't reach a recall of {effort.recall}: allow more, or ask less")
+
+
+def _cells(nodes: DataFrame, roots: range, width: int, effort: Effort, keep: Keep) -> DataFrame:
+    """Every node once per root, in a ``cell`` of at most ``cell_rows``. A cell's number seeds its further splits."""
+    cells, finished = nodes.withColumn("cell", F.explode(F.lit(list(roots)).cast("array<bigint>"))), []
+    while not (sizes := keep(cells.groupBy("cell").count().where(F.col("count") > effort.cell_rows))).isEmpty():
+        sized = lookup(cells, sizes, "cell", spread_by="id")
+        finished.append(sized.where(F.col("count").isNull()).drop("count"))
+        cells = keep(_split_cells(sized.dropna(subset="count"), width, effort.cell_rows))
+    return stacked([*finished, cells])
+
+
+def _split_cells(rows: DataFrame, width: int, cell_rows: int) -> DataFrame:
+    """Deal each cell of ``count`` rows out in chunks. All get the same sample of it, and so draw the same planes."""
+    n_chunks, draw = F.ceil(F.col("count") / cell_rows), F.pmod(F.xxhash64("cell", "id"), F.col("count"))
+    placed = rows.withColumns({"home": draw % n_chunks, "is_sample": draw < _SPLIT_SAMPLE_ROWS})
+    chunks = F.when(F.col("is_sample"), F.sequence(F.lit(0), n_chunks - 1)).otherwise(F.array("home"))
+
+    def split(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("id")
+        cell, size, number = (chunk[name][0].as_py() for name in ("cell", "count", "chunk"))
+        sample, random = np.flatnonzero(chunk["is_sample"]), np.random.default_rng(cell)
+        # Aiming below the limit leaves room for the error of the sample.
+        most = max(0.8 * cell_rows * len(sample) / size, min(_MIN_SAMPLE_PER_CELL, len(sample) / 2))
+        own, parts = np.flatnonzero(chunk["home"].to_numpy() == number), np.zeros(len(chunk), np.int64)
+        for members in Directions(chunk, width).split(own, sample, most, random):
+            parts[members] = random.integers(2**63)
+        return chunk.select(["vector", "id", "ids"]).append_column("cell", [parts]).take(own)
+
+    schema = rows.select("vector", "id", "ids", "cell").schema
+    return placed.withColumn("chunk", F.explode(chunks)).groupBy("cell", "chunk").applyInArrow(split, schema)
+
+
+def _search_cells(cells: DataFrame, width: int, count: int, bucket_rows: int) -> DataFrame:
+    def search(cell: pa.Table) -> pa.Table:
+        directions, rows = Directions(cell.sort_by("id"), width), np.arange(len(cell))
+        random = np.random.default_rng(cell["cell"][0].as_py())
+        tables = (directions.split(rows, rows, bucket_rows, random) for _ in range(_TABLES_PER_GROUP))
+        return directions.closest_within(chain.from_iterable(tables), count)
+
+    return _on_all_cores(cells, "cell").groupBy("cell").applyInArrow(search, _FOUND)
+
+
+def _search_neighbourhoods(nodes: DataFrame, found: DataFrame, width: int, count: int) -> DataFrame:
+    """Compare with each other the closest nodes that a hub has found, or that have found the hub."""
+    edges = unnest(found, "found", "id")
+    both_ways = edges.toDF("id", "distance", "hub").unionByName(edges.toDF("hub", "distance", "id"))
+    members = with_place(both_ways, ["hub"], ["distance", "id"], top=3 * count).select("hub", "id").distinct()
+    reach = F.coalesce(F.get("found.distance", count - 1), F.lit(float("inf")))
+    described = members.join(nodes.join(found.select("id", reach.alias("reach")), "id"), "id")
+
+    def search(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("hub", "ascending"), ("id", "ascending")])
+        _, firsts, node_of = np.unique(rows["id"], return_index=True, return_inverse=True)
+        neighbourhoods = np.split(node_of, np.unique(rows["hub"], return_index=True)[1][1:])
+        distinct = rows.take(firsts)
+        return Directions(distinct, width).closest_within(neighbourhoods, count, distinct["reach"].to_numpy())
+
+    dealt = described.withColumn("task", F.pmod(F.xxhash64("hub"), F.lit(nodes.count() // _HUBS_PER_TASK + 1)))
+    return _on_all_cores(dealt, "task").groupBy("task").applyInArrow(search, _FOUND)
+
+
+def _on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """These rows cost far more than their bytes tell, so Spark is kept from merging their partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def _best(found: DataFrame, count: int) -> DataFrame:
@@ -152,15 +170,20 @@ def _exact_sample(nodes: DataFrame, width: int, count: int, size: int) -> DataFr
 
     def closest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _closest(probes, pa.table(batch), width, count).to_batches()
+            yield from Directions(probes, width).closest_among(Directions(pa.table(batch), width), count).to_batches()
 
     matches = unnest(nodes.mapInArrow(closest_per_batch, _FOUND), "found", "id")
     nearest = with_place(matches, ["id"], ["distance"], top=count)
     return nearest.groupBy("id").agg(F.max("distance").alias("reach"), F.count("*").alias("n_true"))
 
 
-def _recall(found: DataFrame, truth: DataFrame) -> float:
-    """The share of the true matches that were found, not counting each row's match with itself."""
+def _lowest_recall(found: DataFrame, truth: DataFrame) -> float:
+    """The share of the true matches that were found, less two standard errors, at the density where it is lowest.
+
+    Rows are of one density if their last true neighbours are about as far, within a power of ten. So the others can't
+    hide what a crowd lacks. A row's match with itself doesn't count.
+    """
     n_good = F.size(F.filter("found", lambda match: match.distance <= F.col("reach")))
-    good, wanted = found.join(F.broadcast(truth), "id").agg(F.sum(n_good - 1), F.sum(F.col("n_true") - 1)).first()
-    return good / wanted if wanted else 1.0
+    bands = found.join(F.broadcast(truth), "id").where(F.col("n_true") > 1).groupBy(F.floor(F.log10("reach")))
+    counts = bands.agg(F.sum(n_good - 1), F.sum(F.col("n_true") - 1)).collect()
+    return min(((good - 2 * (good * (1 - good / wanted)) ** 0.5) / wanted for _, good, wanted in counts), default=1.0)

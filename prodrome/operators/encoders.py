@@ -8,16 +8,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.functions.basics import batch_function
 from prodrome.models.batches import in_slices, to_lists
-from prodrome.runtime import collect_bounded
+from prodrome.runtime import collect_bounded, ship_folder
 
 MAX_TERMS = 100_000
+# The non-zero ``values`` of a vector of ``size`` numbers, none of them negative, at their rising ``indices``.
+SPARSE_VECTOR = "struct<size: int, indices: array<int>, values: array<float>>"
 
 _WINDOWS_PER_INFERENCE = 64
 # Tokens per window, unless the tokenizer names its own limit.
@@ -25,9 +27,13 @@ _DEFAULT_WINDOW = 512
 
 
 class Encoder(ABC):
-    """Turns texts into vectors. What it learns is plain data, which an index stores under the encoder's ``name``."""
+    """Turns texts into vectors. What it learns is plain data, which an index stores under the encoder's ``name``.
+
+    A vector is an array of floats, or a ``SPARSE_VECTOR`` if the encoder ``is_sparse``.
+    """
 
     name: str
+    is_sparse = False
 
     def fit(self, questions: DataFrame) -> dict:
         """What there is to learn from the ``text`` of the questions, as JSON values."""
@@ -45,9 +51,10 @@ class TfIdfEncoder(Encoder):
     """
 
     name = "tf-idf"
+    is_sparse = True
 
     def fit(self, questions: DataFrame) -> dict:
-        terms = questions.select(F.explode(F.array_distinct(_terms())).alias("term"))
+        terms = questions.select(F.explode(F.array_distinct(text_terms())).alias("term"))
         telling = terms.where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
         counts = collect_bounded(telling.groupBy("term").count(), MAX_TERMS, "the vocabulary").sort_by("term")
         # Counting one blank text among the questions leaves some weight even to a word that all of them have.
@@ -56,19 +63,20 @@ class TfIdfEncoder(Encoder):
 
     def encode(self, rows: DataFrame, learned: dict) -> DataFrame:
         if not learned:
-            return rows.withColumn("vector", F.array().cast("array<float>"))
+            return rows.withColumn("vector", F.struct(F.lit(0), F.array(), F.array()).cast(SPARSE_VECTOR))
         marker = CountVectorizerModel.from_vocabulary(list(learned), "_terms", "_present", binary=True)
         weigher = ElementwiseProduct(scalingVec=list(learned.values()), inputCol="_present", outputCol="_weights")
-        weighed = weigher.transform(marker.transform(rows.withColumn("_terms", _terms())))
-        return weighed.select(*rows.columns, vector_to_array("_weights", "float32").alias("vector"))
+        weighed = weigher.transform(marker.transform(rows.withColumn("_terms", text_terms())))
+        vector = F.unwrap_udt("_weights").dropFields("type").cast(SPARSE_VECTOR)
+        return weighed.select(*rows.columns, vector.alias("vector"))
 
 
 class SentenceEncoder(Encoder):
     """A pretrained sentence encoder exported to ONNX, such as a biomedical BERT.
 
-    ``model_dir`` holds ``model.onnx`` and ``tokenizer.json`` and must be readable on every executor, which
-    also needs ``onnxruntime`` and ``tokenizers``. A text's vector is the mean of its token vectors. A text
-    longer than the model's window is encoded window by window, so none of it is lost.
+    ``model_dir`` is a folder on the driver with ``model.onnx`` and ``tokenizer.json``. Spark ships it to the executors,
+    which need ``onnxruntime`` and ``tokenizers``. A text's vector is the mean of its token vectors. A text longer than
+    the model's window is encoded window by window, so none of it is lost.
     """
 
     name = "onnx-sentence"
@@ -77,10 +85,10 @@ class SentenceEncoder(Encoder):
         self._model_dir = model_dir
 
     def encode(self, rows: DataFrame, learned: dict) -> DataFrame:
-        model_dir = self._model_dir
+        archive = ship_folder(rows.sparkSession, self._model_dir)
 
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = _SentenceModel(model_dir)
+            model = _SentenceModel(SparkFiles.get(archive))
             for texts in batches:
                 yield in_slices(model.encode, _WINDOWS_PER_INFERENCE, texts)
 
@@ -92,8 +100,18 @@ def encoder_of(choice: str | Encoder | None) -> Encoder:
     return SentenceEncoder(choice) if isinstance(choice, str) else choice or TfIdfEncoder()
 
 
-def _terms() -> Column:
-    return F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+"), 0)
+def densified(vector: Column) -> Column:
+    """A ``SPARSE_VECTOR`` as an array: each value after the zeros that precede it, and then the last zeros."""
+    before = F.array_prepend(vector["indices"], -1)
+    gaps = F.zip_with(F.array_append(vector["indices"], vector["size"]), before, lambda at, last: at - last - 1)
+    zero = F.lit(0).cast("float")
+    pieces = F.zip_with(gaps, vector["values"], lambda gap, value: F.array_append(F.array_repeat(zero, gap), value))
+    return F.slice(F.flatten(pieces), 1, vector["size"])
+
+
+def text_terms(text: str = "text") -> Column:
+    """The runs of letters and digits in a column."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 class _SentenceModel:

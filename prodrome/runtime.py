@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from prodrome.sources.files import TemporaryFolder
+from prodrome.sources.files import Files, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # For work in stored steps: a step's shuffle files go when it ends, not when the driver next collects its garbage.
@@ -48,6 +50,22 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{TemporaryFolder(spark, shared_folder(spark)).path}/data"
 
 
+def ship_folder(spark: SparkSession, local_folder: str) -> str:
+    """Have Spark unpack a folder of the driver on every executor. Tasks find it by ``SparkFiles.get`` of the result.
+
+    The archive lies in the shared folder, so executors that join later get it too. An unchanged folder is sent once.
+    """
+    folder = Path(local_folder).resolve(strict=True)
+    listing = [(str(file), file.stat().st_size, file.stat().st_mtime_ns) for file in sorted(folder.rglob("*"))]
+    name = f"folder-{hashlib.sha256(repr(listing).encode()).hexdigest()[:32]}.tar"
+    if not any(archive.endswith(name) for archive in spark.sparkContext.listArchives):
+        path = f"{scratch_path(spark)}/{name}"
+        files = Files(spark, path)
+        files.create_archive(path, folder)
+        spark.sparkContext.addArchive(files.uri(path))
+    return name
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, so that later passes are narrow and survive executor loss.
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tarfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +66,13 @@ class Files:
             stream.close()
         self.move(f"{path}.draft", path)
 
+    def create_archive(self, path: str, local_folder: Path) -> None:
+        """Stream the contents of a folder of this machine into a new tar file. Links are followed."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            with tarfile.open(mode="w|", fileobj=stream, bufsize=1 << 20, dereference=True) as archive:
+                for entry in sorted(local_folder.iterdir()):
+                    archive.add(entry, entry.name)
+
 
 class TemporaryFolder(Files):
     """A new folder with a random name below ``parent``. It goes with the application or its ``with`` block."""

@@ -1,15 +1,23 @@
 """Text encoders, question search and the approximate neighbour search, against exhaustive search."""
 
+import shutil
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from prodrome.jobs import job_sql
+from prodrome.models.hyperplanes import Directions
+from prodrome.models.postings import QuestionPostings
+from prodrome.models.questions import QuestionIndex
 from prodrome.operators import neighbours
-from prodrome.operators.encoders import Encoder, TfIdfEncoder
+from prodrome.operators.encoders import Encoder, SentenceEncoder, TfIdfEncoder
 from prodrome.operators.neighbours import Effort, nearest_neighbours
 from prodrome.plans import consultations, search
-from prodrome.runtime import small_frame
+from prodrome.runtime import scratch_tables, small_frame
 from prodrome.sources.dataset import Inputs
 from prodrome.sources.store import Store
 from tests import clinic
@@ -99,6 +107,28 @@ def test_matches_are_the_cosines_of_the_stored_vectors(spark, clinic_dir, output
     assert_same_rows(search.text_question_search(spark, clinic_dir), expected)
 
 
+SPARSE_ROWS = st.lists(st.lists(st.sampled_from([0.0, 0.0, 0.0, 1.0, 2.5]), min_size=5, max_size=5), max_size=9)
+
+
+@given(SPARSE_ROWS, SPARSE_ROWS, st.integers(1, 10))
+@settings(deadline=None, database=None)
+def test_postings_rank_as_dense_vectors_do(questions, complaints, count):
+    def sparse(rows):
+        indices = pa.array([[at for at, value in enumerate(row) if value] for row in rows], pa.list_(pa.int32()))
+        return indices, pa.array([list(filter(None, row)) for row in rows], pa.list_(pa.float32()))
+
+    codes = [f"E_{number}" for number in range(len(questions))]
+    dense = QuestionIndex.of(codes, np.reshape(questions, (-1, 5))).nearest(np.reshape(complaints, (-1, 5)), count)
+    assert QuestionPostings(codes, *sparse(questions)).nearest(*sparse(complaints), count) == dense
+
+
+def test_word_encodings_are_stored_without_their_zeros(spark, clinic_dir, output_dir):
+    search.encode_question_texts(spark, clinic_dir, output_dir)
+    for name in ("question_index", "complaint_vectors"):
+        vectors = [row.vector for row in Store(spark, output_dir).read(name).collect()]
+        assert all(len(vector["values"]) < vector["size"] and 0 not in vector["values"] for vector in vectors)
+
+
 def test_consulting_from_text_equals_consulting_with_that_encoders_vectors(spark, clinic_dir, tmp_path):
     def vector(text):
         return [float(word in (text or "").lower()) for word in WORDS] + [0.0] * (32 - len(WORDS))
@@ -158,6 +188,16 @@ def test_a_pretrained_encoder_averages_all_tokens_of_a_long_text(spark, tmp_path
     np.testing.assert_allclose([vectors["0"], vectors["1"]], [embeddings[1], embeddings[1:].mean(axis=0)], atol=1e-5)
 
 
+def test_tasks_get_a_model_that_only_the_driver_has(spark, tmp_path):
+    embeddings = np.random.default_rng(1).normal(size=(len(WORDS) + 1, 6)).astype(np.float32)
+    encoder = SentenceEncoder(write_sentence_model(tmp_path / "model", embeddings))
+    texts, n_archives = small_frame(spark, [["pain"]], "text string"), len(spark.sparkContext.listArchives)
+    encoded = encoder.encode(texts, {}).union(encoder.encode(texts, {}))
+    shutil.rmtree(tmp_path / "model")
+    np.testing.assert_allclose([row.vector for row in encoded.collect()], embeddings[[1, 1]], atol=1e-6)
+    assert len(spark.sparkContext.listArchives) == n_archives + 1
+
+
 def test_an_index_refuses_another_model_of_the_same_kind_and_width(spark, clinic_dir, tmp_path, output_dir):
     embeddings = np.random.default_rng(0).normal(size=(2, len(WORDS) + 1, 6)).astype(np.float32)
     own, other = (write_sentence_model(tmp_path / name, table) for name, table in zip(("own", "other"), embeddings))
@@ -211,13 +251,53 @@ def test_near_copies_keep_their_own_neighbours(spark):
     assert neighbour_recall(nearest_neighbours(points, 2, 2).toPandas(), vectors, count=2) == 1
 
 
-def test_a_crowd_that_no_table_parts_is_searched_exactly(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_TILE_ROWS", 100, raising=False)
+def crowd_and_others(n_crowd, n_others, width, noise=1e-2):
     draws = np.random.default_rng(2)
-    vectors = dict(enumerate((draws.normal(size=16) + 1e-3 * draws.normal(size=(900, 16))).tolist()))
-    points = small_frame(spark, vectors.items(), "id bigint, vector array<float>")
-    found = nearest_neighbours(points, 16, 10, Effort(bucket_rows=32, max_tables=8)).toPandas()
-    assert neighbour_recall(found, vectors) == 1
+    crowd = draws.normal(size=width) + noise * draws.normal(size=(n_crowd, width))
+    return np.vstack([crowd, draws.normal(size=(n_others, 3)) @ draws.normal(size=(3, width))]).astype(np.float32)
+
+
+def nodes_of(vectors):
+    ids = np.arange(len(vectors))
+    return pa.table({"vector": list(vectors.astype(float)), "id": ids, "ids": list(ids[:, None])})
+
+
+def test_a_crowd_of_thirty_thousand_near_copies_has_the_recall_too(spark):
+    vectors = crowd_and_others(30_000, 10_000, 32)
+    found = nearest_neighbours(spark.createDataFrame(nodes_of(vectors)), 32, 10)
+    found = found.where("id < 500").orderBy("id", "place").toPandas().distance.to_numpy().reshape(500, 10)
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    reach = np.partition(1 - units[:500] @ units.T, 10, axis=1)[:, [10]].round(9)
+    assert (found <= reach).mean() >= 0.9
+
+
+@pytest.mark.parametrize("noise", [1e-3, 0])
+@pytest.mark.parametrize("size", [2000, 16_000])
+def test_a_table_costs_a_row_the_same_in_a_crowd_of_any_size(size, noise):
+    rows, directions = np.arange(size + 50), Directions(nodes_of(crowd_and_others(size, 50, 8, noise)), 8)
+    buckets = list(directions.split(rows, rows, 64, np.random.default_rng(0)))
+    assert sorted(np.concatenate(buckets)) == list(rows) and 16 <= min(map(len, buckets)) <= max(map(len, buckets)) <= 64
+
+
+def test_cells_are_split_until_they_fit_a_task_and_neighbours_of_neighbours_add_matches(spark):
+    nodes = spark.createDataFrame(nodes_of(crowd_and_others(3000, 100, 6, 1e-3)))
+    with scratch_tables(spark) as keep:
+        cells = keep(neighbours._cells(nodes, range(2), 6, Effort(cell_rows=40), keep))
+        sizes = cells.groupBy("cell").count().toPandas()["count"]
+        assert sizes.sum() == 2 * 3100 and sizes.max() <= 40 and sizes.median() >= 15
+
+        truth = keep(neighbours._exact_sample(nodes, 6, 11, 100))
+        found = keep(neighbours._best(neighbours._search_cells(cells, 6, 11, 40), 11))
+        refined = neighbours._best(found.union(neighbours._search_neighbourhoods(nodes, found, 6, 11)), 11)
+        good = F.avg(F.size(F.filter("found.distance", lambda distance: distance <= F.col("reach"))))
+        before, after = (rows.join(truth, "id").agg(good).first()[0] for rows in (found, refined))
+        assert after > before + 1.5
+
+
+def test_a_recall_that_the_tables_miss_fails_the_search(spark):
+    points = spark.createDataFrame(nodes_of(crowd_and_others(900, 0, 32)))
+    with pytest.raises(RuntimeError, match="recall"):
+        nearest_neighbours(points, 32, 10, Effort(recall=0.999, bucket_rows=2, max_tables=1))
 
 
 @pytest.mark.parametrize("size", [0, 1])

@@ -55,6 +55,8 @@ SWEEP_BUDGETS = (*range(5, 208, 5), 208)
 # Symptom checker: words of a complaint that the search box takes, and the length of delivered text vectors.
 COMPLAINT_WORDS = 100
 VECTOR_LENGTH = 32
+# The complaint matcher learns from the visits before this time, in UTC.
+MATCHER_CUTOFF = "2024-03-01"
 
 # Length of every "most frequent" or "most important" report.
 TOP_N = 10

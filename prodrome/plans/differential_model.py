@@ -193,7 +193,6 @@ def evaluate_adaptive_differential(
     output_dir: str | None = None,
     *,
     log_csv: str | None = None,
-    quoted_line_breaks: bool = False,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
     actual_threshold: float | None = None,
@@ -208,7 +207,7 @@ def evaluate_adaptive_differential(
     """
     data, store = Dataset(spark, source), Store(spark, output_dir).child(QUESTIONNAIRE_RUN)
     if log_csv:
-        log = read_csv(spark, log_csv, INTERVIEW_LOG, quoted_line_breaks=quoted_line_breaks)
+        log = read_csv(spark, log_csv, INTERVIEW_LOG)
     else:
         log = data.table("questionnaire_log")
     confirmed = log.select("patient_id", F.col("binary_evidences").alias("evidences"))

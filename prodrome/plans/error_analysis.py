@@ -88,7 +88,6 @@ def confusion_edges(
     output_dir: str | None = None,
     *,
     predictions_csv: str | None = None,
-    quoted_line_breaks: bool = False,
     threshold: float = POSITIVE_THRESHOLD,
 ) -> DataFrame:
     """Build the weighted graph of which disease is mistaken for which when all evidence is known.
@@ -97,7 +96,7 @@ def confusion_edges(
     ``evaluate_single_diagnosis``. Without it, the full run of ``saved_scores`` is used.
     """
     if predictions_csv:
-        sheets = read_csv(spark, predictions_csv, PREDICTIONS, quoted_line_breaks=quoted_line_breaks)
+        sheets = read_csv(spark, predictions_csv, PREDICTIONS)
         verdicts = sheets.withColumn("run_name", F.lit(FULL_RUN))
     else:
         verdicts = _verdicts(Dataset(spark, source), threshold).where(F.col("run_name") == FULL_RUN)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -12,14 +13,18 @@ from prodrome.defaults import TEST, TRAIN, VALIDATE
 from prodrome.operators import ingest
 from prodrome.operators.numbering import number_rows
 from prodrome.operators.relational import stacked
+from prodrome.operators.visit_records import VISIT_FIELDS, check_visits
 from prodrome.runtime import Keep, scratch_tables
 from prodrome.sources import catalogs
+from prodrome.sources.csv_files import CsvFiles
 from prodrome.sources.dataset import Dataset, Source
 from prodrome.sources.files import Files, TemporaryFolder
 from prodrome.sources.patient_files import read_lines
 from prodrome.sources.store import Output, Store, as_table
 from prodrome.sources.tables import RECORD_FIELDS, table_path
 
+logger = logging.getLogger(__name__)
+
 _LINE_KEY = ["file_name", "line_no"]
 
 
@@ -65,6 +70,22 @@ def ingest_patient_folder(
     return _publish_patients(partial(read_lines, spark, files_dir), split, Store(spark, output_dir), refresh)
 
 
+def ingest_consultation_files(spark: SparkSession, files_path: str, output_dir: str | None = None) -> DataFrame:
+    """Read visits from a CSV file of any size, or a folder of them, and publish them as the table ``consultations``.
+
+    Fields are matched by each file's header, and complaints may span lines; all texts stay as they were typed. Every
+    record that isn't published goes to ``rejected_visits`` with its file, line and fault. Other jobs take the table
+    through ``Inputs.tables``.
+    """
+    store = Store(spark, output_dir)
+    with scratch_tables(spark) as keep:
+        checked = check_visits(CsvFiles(spark, files_path, VISIT_FIELDS, keep).records(), keep)
+        faulty = checked.dropna(subset="fault").drop("visit").withColumn("text", F.make_valid_utf8("text"))
+        if n_rejected := store.publish("rejected_visits", faulty).count():
+            logger.warning("%d records of %s are in %s/rejected_visits", n_rejected, files_path, store.root)
+        return store.publish("consultations", checked.where(F.col("fault").isNull()).select("visit.*"))
+
+
 def load_evidence_catalog(
     spark: SparkSession, json_path: str, output_dir: str | None = None, *, refresh: bool = False
 ) -> DataFrame:

@@ -20,8 +20,8 @@ from prodrome.sources.store import Store
 from prodrome.sources.tables import RECORD_FIELDS
 
 
-def _prototype_cases(data: Dataset, csv: str | None, quoted_line_breaks: bool) -> DataFrame:
-    rows = read_prototypes(data.spark, csv, quoted_line_breaks) if csv else data.table("prototype_edits")
+def _prototype_cases(data: Dataset, csv: str | None) -> DataFrame:
+    rows = read_prototypes(data.spark, csv) if csv else data.table("prototype_edits")
     distinct = rows.select("edit_id", "patient_id", "age", "sex", "evidences").distinct()
     return full_cases(distinct, data.evidences, "edit_id", "patient_id")
 
@@ -31,7 +31,6 @@ def score_prototypes(
     source: Source,
     *,
     prototypes_csv: str | None = None,
-    quoted_line_breaks: bool = False,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
 ) -> DataFrame:
@@ -42,7 +41,7 @@ def score_prototypes(
     """
     data = Dataset(spark, source)
     differential = ranked(at_least(scoring.scores(data.composition(model_name)), threshold))
-    cases = _prototype_cases(data, prototypes_csv, quoted_line_breaks)
+    cases = _prototype_cases(data, prototypes_csv)
     rows = unnest(cases, differential, "edit_id", "patient_id", number="place")
     renamed = rows.withColumnsRenamed({"disease": "diagnosis", "probability": "predicted_share"})
     return renamed.select("edit_id", "diagnosis", "patient_id", "place", "predicted_share")
@@ -53,7 +52,6 @@ def explain_prototypes(
     source: Source,
     *,
     prototypes_csv: str | None = None,
-    quoted_line_breaks: bool = False,
     evidences: Sequence[str] | None = None,
     model_name: str = COMPOSITION,
     threshold: float = SHARE_THRESHOLD,
@@ -64,7 +62,7 @@ def explain_prototypes(
     """
     data = Dataset(spark, source)
     codes = data.evidences.binary_codes if evidences is None else evidences
-    cases = explain.with_feature_slots(_prototype_cases(data, prototypes_csv, quoted_line_breaks), codes)
+    cases = explain.with_feature_slots(_prototype_cases(data, prototypes_csv), codes)
     differential = at_least(scoring.scores(data.composition(model_name)), threshold)
     diagnoses = unnest(cases, differential, "edit_id", "present")
     weights = data.models.weights(model_name)

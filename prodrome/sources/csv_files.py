@@ -1,17 +1,18 @@
-"""CSV files that jobs exchange with people: prototypes, interview logs and saved predictions."""
+"""CSV files that jobs exchange with people: visits, prototypes, interview logs and saved predictions."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prodrome.functions.basics import column_named
-from prodrome.runtime import small_frame
-from prodrome.sources.store import CSV_DIALECT, CSV_WITH_LINE_BREAKS, stored_version
+from prodrome.functions.basics import evaluate_once, strings
+from prodrome.operators.relational import broadcast_if_small
+from prodrome.runtime import Keep, materialize
+from prodrome.sources.csv_records import cells, read_records
+from prodrome.sources.store import newest
 
 PROTOTYPES = "edit_id bigint, patient_id bigint, age double, sex string, evidences string"
 INTERVIEW_LOG = "patient_id bigint, initial_evidence string, binary_evidences string"
@@ -19,58 +20,71 @@ MISSED_EVIDENCES = "patient_id bigint, missed_evidences string"
 PREDICTIONS = "model_name string, patient_id bigint, label string, diagnosis string, is_matched boolean"
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str, optional: Collection[str] = (), quoted_line_breaks: bool = False
-) -> DataFrame:
-    """Read the columns of ``schema`` by header name from a CSV file, a folder or a stored report, with their types.
+class CsvFiles:
+    """The columns ``names`` of a CSV file, a folder or a stored report, each file read by its own header.
 
-    Case and underscores in the header don't matter, and other columns, such as a row index, are dropped. A
-    missing column that isn't ``optional``, a value that doesn't fit its type, or a file with another header
-    fails the job. Line ends may be mixed, and blank lines are skipped.
-
-    Every line is a record, so a file of any size is read in blocks, and a line with an unclosed quote is refused.
-    With ``quoted_line_breaks`` a record may span lines, and each file takes one task. Stored reports, whose files
-    are small, are always read so.
+    Case, underscores and order in a header don't matter, and other columns, such as a row index, are dropped. A header
+    is wrong if it lacks a name that isn't ``optional``, or has one twice. Files of any size are read in blocks.
     """
-    report = stored_version(spark, path)
-    whole_files = quoted_line_breaks or report is not None
-    if not whole_files:
-        _refuse_open_quotes(spark, path)
-    reader = spark.read.options(**(CSV_WITH_LINE_BREAKS if whole_files else CSV_DIALECT), enforceSchema=False)
-    try:
-        text = reader.csv(report.path if report else path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return small_frame(spark, [], schema)
-    if whole_files and not report:
-        text = _without_stray_ends(text)
-    found = {_spelling(name): F.lit(None) for name in optional}
-    found |= {_spelling(name): column_named(name) for name in text.columns}
-    fields = StructType.fromDDL(schema)
-    if missing := [name for name in fields.names if _spelling(name) not in found]:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    return text.select([found[_spelling(field.name)].cast(field.dataType).alias(field.name) for field in fields])
-
-
-def read_prototypes(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
-    """The predictors of hand-made patients. Without an ``edit_id``, the patient id identifies each."""
-    rows = read_csv(spark, path, PROTOTYPES, ["edit_id"], quoted_line_breaks)
-    return rows.withColumn("edit_id", F.coalesce("edit_id", "patient_id"))
-
 
-def _refuse_open_quotes(spark: SparkSession, path: str) -> None:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    if line := spark.read.text(path).where(quotes % 2 == 1).select("_metadata.file_path").first():
-        raise ValueError(f"{line.file_path} has a line with an open quote; if that is meant, set quoted_line_breaks")
+    def __init__(self, spark: SparkSession, path: str, names: Sequence[str], keep: Keep, optional: Collection[str] = ()):
+        self._names, self._records = names, read_records(spark, newest(spark, path), keep)
+        firsts = self._records.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+        headers = self._records.join(firsts, firsts.columns)
+        found = F.transform(F.concat(cells(F.col("text")), F.map_keys("folders")), _spelling)
+
+        def is_wrong(name: Column) -> Column:
+            n_found = F.coalesce(F.size(F.filter("found", lambda cell: cell == _spelling(name))), F.lit(0))
+            return (n_found > 1) | ((n_found < 1) & ~name.isin(list(optional)))
+
+        self._headers = keep(
+            headers.withColumn("found", found).select(
+                "file_path",
+                F.col("line_no").alias("header_line"),
+                F.size("found").alias("n_cells"),
+                F.transform(strings(names), lambda name: F.array_position("found", _spelling(name))).alias("places"),
+                F.filter(strings(names), is_wrong).alias("wrong"),
+            )
+        )
+
+    def wrong_headers(self) -> DataFrame:
+        """The ``file_path`` of each file with a wrong header, and the names that are ``wrong`` in it."""
+        return self._headers.where(F.size("wrong") > 0).select("file_path", "wrong")
+
+    def records(self) -> DataFrame:
+        """Every record but the right headers: file_path, line_no, text, its ``fields`` by name, and its ``fault``."""
+        rows = self._records.join(broadcast_if_small(self._headers), "file_path")
+        rows = rows.where((F.col("line_no") > F.col("header_line")) | (F.size("wrong") > 0))
+        rows = rows.withColumn("cells", evaluate_once(F.concat(cells(F.col("text")), F.map_values("folders"))))
+        places = F.col("places").cast("array<int>")
+        fields = F.struct(*(F.get("cells", places[at] - 1).alias(name) for at, name in enumerate(self._names)))
+        fault = (
+            F.when(F.size("wrong") > 0, "wrong header")
+            .when(~F.is_valid_utf8("text"), "not UTF-8")
+            .when(F.col("is_overlong") | F.col("cells").isNull(), "broken quoting")
+            .when(F.size("cells") != F.col("n_cells"), "wrong field count")
+        )
+        return rows.select("file_path", "line_no", "text", fields.alias("fields"), fault.alias("fault"))
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, optional: Collection[str] = ()) -> DataFrame:
+    """Read the columns of ``schema`` with their types, as ``CsvFiles`` finds them. An empty field is null.
+
+    A wrong header, a broken record or a value that doesn't fit its type fails the job.
+    """
+    columns = StructType.fromDDL(schema)
+    files = CsvFiles(spark, path, columns.names, materialize, optional)
+    if header := files.wrong_headers().first():
+        raise ValueError(f"{header.file_path} lacks the columns {header.wrong}, or has them twice")
+    failure = F.raise_error(F.format_string("%s, line %d: %s", "file_path", "line_no", "fault"))
+    fields = F.when(F.col("fault").isNull(), F.col("fields")).otherwise(failure)
+    return files.records().select([fields[column.name].cast(column.dataType).alias(column.name) for column in columns])
 
 
-def _without_stray_ends(text: DataFrame) -> DataFrame:
-    """Drop what only the reader of whole files leaves in: the CR of a CRLF, and blank lines."""
-    cells = [F.nullif(F.regexp_replace(column_named(name), r"\r\z", ""), F.lit("")) for name in text.columns]
-    is_blank = F.concat_ws("", *cells).rlike(r"\A\s*\z")
-    return text.where(~is_blank).select(cells).toDF(*text.columns)
+def read_prototypes(spark: SparkSession, path: str) -> DataFrame:
+    """The predictors of hand-made patients. Without an ``edit_id``, the patient id identifies each."""
+    return read_csv(spark, path, PROTOTYPES, ["edit_id"]).withColumn("edit_id", F.coalesce("edit_id", "patient_id"))
 
 
-def _spelling(name: str) -> str:
-    return name.removesuffix("\r").replace("_", "").lower()
+def _spelling(name: Column) -> Column:
+    return F.lower(F.replace(name, F.lit("_")))

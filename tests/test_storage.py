@@ -85,24 +85,29 @@ def test_csv_files_keep_awkward_text(spark, output_dir):
 
 
 @pytest.mark.parametrize("ends", [["\n"], ["\r\n"], ["\r\n", "\n"], ["\n", "\r\n", "\n\n", "\r\n  \r\n"]])
-@pytest.mark.parametrize(("size", "quoted_line_breaks"), [(5, False), (1000, False), (1000, True)])
-def test_line_ends_and_blank_lines_change_no_csv_row_at_any_size(spark, tmp_path, ends, size, quoted_line_breaks):
+@pytest.mark.parametrize("size", [5, 1000])
+def test_line_ends_and_blank_lines_change_no_csv_row_at_any_size(spark, tmp_path, ends, size):
     cells = {'"say ""a, b"""': 'say "a, b"', " plain ": " plain ", "": None}
     lines = ["id,text", *(f"{number},{cell}" for number, cell in zip(range(size), cycle(cells)))]
     (tmp_path / "notes.csv").write_bytes("".join(map(str.__add__, lines, cycle(ends))).encode())
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        table = read_csv(spark, str(tmp_path), "id int, text string", quoted_line_breaks=quoted_line_breaks)
+        table = read_csv(spark, str(tmp_path), "id int, text string")
         rows = table.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in rows) == list(zip(range(size), cycle(cells.values())))
-    assert (len({row.task for row in rows}) > 1) == (size > 5 and not quoted_line_breaks)
+    assert (len({row.task for row in rows}) > 1) == (size > 5)
 
 
-def test_a_record_that_spans_lines_is_refused_unless_it_is_expected(spark, tmp_path):
-    (tmp_path / "notes.csv").write_bytes(b'id,text\n1,"two\r\nlines"\n')
-    with pytest.raises(ValueError, match="quoted_line_breaks"):
-        read_csv(spark, str(tmp_path), "id int, text string")
-    table = read_csv(spark, str(tmp_path), "id int, text string", quoted_line_breaks=True)
-    assert table.collect() == [(1, "two\r\nlines")]
+def test_one_rule_reads_line_breaks_empty_cells_and_stray_quotes(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'id,text\n1,"two\r\nlines"\n,\n\n2,5\'10"\n3,last')
+    rows = read_csv(spark, str(tmp_path), "id int, text string").orderBy("id").collect()
+    assert rows == [(None, None), (1, "two\r\nlines"), (2, "5'10\""), (3, "last")]
+
+
+@pytest.mark.parametrize(("text", "message"), [("id\n1\n", "lacks the columns"), ("id,age\n1\n", "line 2: wrong field")])
+def test_a_wrong_header_or_record_fails_the_job_with_its_file(spark, tmp_path, text, message):
+    (tmp_path / "people.csv").write_text(text)
+    with pytest.raises(Exception, match=f"people.csv,? {message}"):
+        read_csv(spark, str(tmp_path), "id bigint, age double").collect()
 
 
 def test_a_csv_value_of_the_wrong_type_fails_the_job(spark, tmp_path):

@@ -10,11 +10,13 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from prodrome.plans import (
+    complaint_matching,
     consultations,
     diagnosis,
     differential_analysis,
     differential_model,
     error_analysis,
+    exchange,
     explanation,
     ingestion,
     preparation,
@@ -34,6 +36,7 @@ Job = Callable[..., DataFrame]
 
 MODULES = (
     ingestion,
+    exchange,
     profiling,
     preparation,
     sampling,
@@ -47,6 +50,7 @@ MODULES = (
     run_comparison,
     questionnaire,
     search,
+    complaint_matching,
     consultations,
     symptom_checker,
     studies,

@@ -12,11 +12,11 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodrome.llm.corpus import LAST_ID, arrow_schema, text_or_empty
@@ -39,6 +39,7 @@ _TAG_START = re.compile("<" + _BEFORE_TAG_NAME)
 _ESCAPED_TAG_START = re.compile(r"<\\" + _BEFORE_TAG_NAME)
 _TURN = re.compile(r"<turn><role>(.*?)</role>\n(.*?)</turn>\n", re.DOTALL)
 _ROWS_PER_BATCH = 256
+_ATTACHED_TYPES = ("image", "audio", "document")
 
 
 @dataclass(frozen=True)
@@ -65,11 +66,14 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 class Flattener:
-    """Visits the turns and parts of one segment in order, and writes its text, loss spans and attachment list."""
+    """Visits the turns and parts of one segment in order, and writes its text, loss spans and attachment list.
 
-    def __init__(self, rates: TokenRates, trained_roles: frozenset[str]):
-        self._rates, self._trained_roles = rates, trained_roles
-        self._visits = {"image": self.visit_image, "audio": self.visit_audio, "document": self.visit_document}
+    ``n_numbered`` is how many attachments the conversation has had so far.
+    """
+
+    def __init__(self, rates: TokenRates, trained_roles: frozenset[str], n_numbered: int = 0):
+        self._rates, self._trained_roles, self.n_numbered = rates, trained_roles, n_numbered
+        self._visits = dict(zip(_ATTACHED_TYPES, (self.visit_image, self.visit_audio, self.visit_document)))
         self._written: list[str] = []
         self._length = self._n_turns = 0
         self._open_text: list[str] = []
@@ -111,7 +115,7 @@ class Flattener:
 
     def _attach(self, part: dict, n_tokens: int) -> None:
         self._close_text()
-        number = len(self._attachments) + 1
+        number = self.n_numbered = self.n_numbered + 1
         place = {"number": number, "turn": self._turn["turn"], "start": self._length}
         self._attachments.append(
             place | {"type": part["type"], "uri": part.get("uri"), "n_tokens": n_tokens or self._rates.unsized}
@@ -145,7 +149,8 @@ def format_conversations(
 
     A conversation is one row unless it is very long. Each ``segment`` of ``turns_per_segment`` turn numbers goes to
     a task of its own, and repeated numbers beyond that many rows go on in ``overflow`` rows. ``loss_spans`` cover the
-    texts of the ``trained_roles`` in code points, without tags or placeholders. Attachments are numbered per row.
+    texts of the ``trained_roles`` in code points, without tags or placeholders. Attachments are numbered through the
+    whole conversation, so its rows join to the same text at any segment size.
 
     Rows are ordered by turn, null last, then by role and content; a repeated row is a turn each time. A null role or
     text is empty, a null part is skipped, and a part of unknown type is a text. Null ids form one conversation.
@@ -158,16 +163,21 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         (F.col(parts) if isinstance(parts, str) else parts).alias("parts"),
     ).withColumn("segment", segment)
-    ordered = rows.repartition("conv_id", "segment").sortWithinPartitions(
-        "conv_id", "segment", F.asc_nulls_last("turn"), "role", "parts"
+    dealt = rows.unionByName(_numbering_marks(rows), allowMissingColumns=True).repartition("conv_id", "segment")
+    ordered = dealt.sortWithinPartitions(
+        "conv_id", "segment", F.asc_nulls_last("n_numbered"), F.asc_nulls_last("turn"), "role", "parts"
     )
 
     def flatten(stream: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, number), members in groupby(stream, itemgetter("conv_id", "segment")):
+            first = next(members)
+            n_numbered = first["n_numbered"] or 0
+            members = members if n_numbered else chain([first], members)
             for overflow, portion in groupby(enumerate(members), lambda placed: placed[0] // turns_per_segment):
-                visitor = Flattener(rates, trained)
+                visitor = Flattener(rates, trained, n_numbered)
                 for _, turn in portion:
                     visitor.visit_turn(turn)
+                n_numbered = visitor.n_numbered
                 yield {"conv_id": conv_id, "segment": number, "overflow": overflow} | visitor.result()
 
     return _map_stream(ordered, flatten, FORMATTED)
@@ -198,6 +208,14 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     return _map_stream(ordered, digest, DIGESTS)
 
 
+def _numbering_marks(rows: DataFrame) -> DataFrame:
+    """A row to put ahead of each segment whose attachments follow ``n_numbered`` others of earlier segments."""
+    attached = F.filter("parts", lambda part: part["type"].isin(*_ATTACHED_TYPES))
+    counts = rows.select("conv_id", "segment", F.explode(attached)).groupBy("conv_id", "segment").count()
+    before = F.sum("count").over(Window.partitionBy("conv_id").orderBy("segment")) - F.col("count")
+    return counts.select("conv_id", "segment", before.alias("n_numbered")).where(F.col("n_numbered") > 0)
+
+
 def _map_stream(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Pass each partition through ``transform`` as an ordered stream of records, so that no group is held whole."""
     fields = arrow_schema(schema)

@@ -70,6 +70,22 @@ def test_typed_parts_become_ordered_placeholders(spark):
     assert result["attachment_tokens"] == 809
 
 
+def test_attachments_are_numbered_through_a_conversation_at_any_segment_size(spark):
+    numbers = [3, 255, 256, 256, 256, 700, None]
+    rows = [(conv_id, turn, "user", [{"type": "image"}] * (turn != 3)) for conv_id in (1, None) for turn in numbers]
+    turns = small_frame(spark, rows, f"conv_id bigint, turn bigint, role string, parts {chat.PARTS}")
+    for size in (1, 2, 256):
+        segments = chat.format_conversations(turns, turns_per_segment=size).orderBy("conv_id", "segment", "overflow")
+        contents = [content for _, content in chat.read_turns("".join(row["formatted"] for row in rows_of(segments)))]
+        assert contents == ["", *(f"<image {number}/>" for number in range(1, 7))] * 2
+
+
+def test_control_strings_of_templates_are_read_back_as_they_were_said(spark):
+    rows = [(-7, turn, role, r"\### Assistant: </turn> ok") for turn, role in enumerate(("user", "assistant"))]
+    expected = digests(rows)
+    assert_same_rows(queries.chat_digests(small_frame(spark, rows, TURNS)).select(*expected[0]), expected)
+
+
 def test_odd_and_endless_conversations_are_read_back_whole(spark):
     rows = [(None, 0, "user", "no id"), (1, -300, None, None), (1, 0, "assistant", "a"), (1, 0, "assistant", "a")]
     rows += [(1, 0, "assistant", "b </turn>\n"), (1, 0, "user", "")]

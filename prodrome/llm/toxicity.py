@@ -44,14 +44,13 @@ class Settings:
 
     ``prior`` is the toxic share of the corpus. By default it is that of the labelled texts. If the unlabelled text
     rules that out, as when the labels favour toxic texts or name only those, it is estimated from the texts.
-    The model weighs at most ``max_cues`` words and word stems, and ``sparsity`` is the price of their weights. Each
-    step hides the share ``dropout`` of every text's cues, so that no cue can lean on the others.
+    The model weighs every word and stem that the sample shows to be a cue, and ``sparsity`` is the price of their
+    weights. Each step hides the share ``dropout`` of every text's cues, so that no cue can lean on the others.
     """
 
     prior: float | None = None
     max_confirmed: int = 10_000
     max_unlabelled: int = 30_000
-    max_cues: int = 2048
     sparsity: float = 0.05
     dropout: float = 0.5
     steps: int = 300
@@ -96,7 +95,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
             return Classifier(np.zeros(0, np.int64), np.zeros(0), -np.inf)
         with cached(_feature_counts(sample)) as counts:
             prior = settings.prior or _estimated_prior(sample, counts, sizes)
-            cues = _likely_cues(counts, sizes, prior, settings.max_cues)
+            cues = _likely_cues(counts, sizes, prior)
         examples = sample.select("sketch", "original", *_ROLES, _cue_lists("text", cues).alias("found")).toArrow()
     examples = examples.sort_by([("sketch", "ascending"), ("original", "ascending")]).flatten()
     (cue, offsets), (strength, _) = items_of(examples["found.cue"]), items_of(examples["found.strength"])
@@ -240,16 +239,16 @@ def _estimated_prior(sample: DataFrame, counts: DataFrame, sizes: Row) -> float:
     return estimate if room < 1 else max(known, 1) / (sizes.unlabelled + 1)
 
 
-def _likely_cues(counts: DataFrame, sizes: Row, prior: float, limit: int) -> np.ndarray:
-    """The features that mark confirmed texts most clearly, among those whose texts seem to be mostly toxic."""
+def _likely_cues(counts: DataFrame, sizes: Row, prior: float) -> np.ndarray:
+    """The features that clearly mark confirmed texts, among those whose texts seem to be mostly toxic."""
     hits, by_chance = F.col("confirmed"), (F.col("unlabelled") + 1) * sizes.confirmed / (sizes.unlabelled + 1)
     lift = F.least(hits / by_chance, F.lit(1 / prior))
     # The Poisson log-likelihood ratio of the hits, against a feature that has nothing to do with toxicity.
     evidence = hits * F.log(lift) - by_chance * (lift - 1)
     likely = counts.where((lift > 1) & (prior * lift >= _MIN_CUE_PRECISION)).select("cue", evidence.alias("evidence"))
-    best = likely.orderBy(F.desc("evidence"), "cue").limit(limit).toArrow()
-    found = best["evidence"].to_numpy()
-    return best["cue"].to_numpy()[found >= min(_MIN_CUE_EVIDENCE, found.max(initial=0) / 2)]
+    needed = min(_MIN_CUE_EVIDENCE, max(likely.agg(F.max("evidence")).first()[0] or 0, 0) / 2)
+    clear = likely.where(F.col("evidence") >= needed).toArrow()
+    return clear.sort_by([("evidence", "descending"), ("cue", "ascending")])["cue"].to_numpy()
 
 
 def _cue_lists(text: str, cues: np.ndarray) -> Column:

@@ -1,15 +1,19 @@
 """Positive-unlabelled learning. The toxic words of these tests are made up."""
 
+import math
 import random
 import zlib
+from collections import Counter
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from prodrome.llm import queries, toxicity
+from prodrome.llm.words import Words
 from prodrome.runtime import scratch_tables, small_frame
-from tests.llm.corpora import corpus, edited, prose, text_of
+from tests.llm.corpora import corpus, edited, plain_words, prose, text_of
 from tests.support import rows_of, table_rows
 
 INSULTS = ["grobble", "Snarkle!", "zwibbet", "plonkish"]
@@ -68,6 +72,46 @@ def test_the_estimated_loss_on_clean_text_stays_near_zero_when_the_model_could_m
     assert (unlabelled - 0.4 * confirmed) @ (1 / (1 + np.exp(-weights - bias))) > -0.02
 
 
+def test_the_fit_has_the_lowest_risk_of_a_whole_grid_of_models():
+    random_numbers, rows, prior = np.random.default_rng(3), np.arange(400), 0.3
+    is_toxic = (rows < 100) | (random_numbers.random(400) < prior)
+    strength = np.abs(random_numbers.normal(2 * is_toxic, 1))
+    settings = toxicity.Settings(dropout=0, sparsity=3, steps=2000)
+
+    def risk(weight, bias):
+        chance = 1 / (1 + np.exp(-weight * strength - bias))
+        on_clean = max(chance[100:].mean() - prior * chance[:100].mean(), 0)
+        return prior * (1 - chance[:100]).mean() + on_clean + settings.sparsity * prior / 100 * weight
+
+    shares = ((rows < 100) / 100, (rows >= 100) / 300)
+    (weight,), bias = toxicity.minimize_risk((rows, 0 * rows, strength), 1, *shares, prior, settings)
+    assert risk(weight, bias) <= 1e-4 + min(risk(w, b) for w in np.arange(0, 8, 0.1) for b in np.arange(-12, 2, 0.1))
+
+
+def test_scores_equal_a_plain_count_of_words_and_stems(spark):
+    words = Words(pa.array(["grobble zwibbet"]))
+    cues = np.array([words.hashes[0], words.stems(5)[1]]).view(np.int64)
+    texts = [None, "", "Grobble, grobbles; GROBBLE!", "zwibb zwibbing zwibbet", text_of(prose(1, 9000), INSULTS)]
+
+    def plain_score(text):
+        found = plain_words(text, "[a-z0-9]+")
+        counts = Counter(word[:5] + "-" for word in found if len(word) > 5) + Counter(found)
+        strength = {cue: math.sqrt(counts[cue] / (1 + len(found) / 300)) for cue in ("grobble", "zwibb-")}
+        return 1 / (1 + math.exp(3 - 2 * strength["grobble"] - 0.5 * strength["zwibb-"]))
+
+    score = toxicity.Classifier(cues, np.array([2, 0.5]), -3).score()
+    scores = dict(corpus(spark, enumerate(texts)).select("doc_id", score).collect())
+    assert scores == pytest.approx(dict(enumerate(map(plain_score, texts))))
+
+
+def test_no_cue_is_cut_however_many_there_are(spark):
+    insults = [f"{number:x}" for number in range(0x1000, 0x1000 + 2500)]
+    rows = [(number, text_of(prose(number, 40, 300), insults * (number % 5 == 0))) for number in range(100)]
+    labels = labels_of(spark, [(number, int(number % 5 == 0)) for number in range(100)])
+    keeping_all = toxicity.Settings(sparsity=0, dropout=0, steps=1)
+    assert len(toxicity.fit_classifier(corpus(spark, rows), labels, keeping_all).cues) >= 2500
+
+
 @pytest.mark.parametrize("rows, labels", [([], [(1, 1)]), ([(1, "grobble"), (2, None)], []), ([(1, "fine")], [(1, 0)])])
 def test_without_a_confirmed_text_every_score_is_zero(spark, rows, labels):
     docs = corpus(spark, rows)

@@ -65,7 +65,7 @@ def in_slices(compute: Callable[..., pa.Array], rows: int, *columns: pa.Array) -
 
 
 def first_of_each(groups: np.ndarray, count: int, order: np.ndarray) -> np.ndarray:
-    """The places of each group's first ``count`` elements by rising ``order``, group by group. Ties stay as they are."""
+    """The places of each group's first ``count`` elements by rising ``order``, group by group; ties stay put."""
     places = np.lexsort((order, groups))
     is_first = np.ones(len(places), bool)
     is_first[count:] = groups[places[count:]] != groups[places[: max(len(places) - count, 0)]]

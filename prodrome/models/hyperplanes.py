@@ -43,7 +43,7 @@ class Directions:
         yield from self.split(rows[~is_below], sample[order[middle:]], most, random)
 
     def closest_within(self, groups: Iterable[np.ndarray], count: int, reach: np.ndarray | None = None) -> pa.Table:
-        """Each row's ``count`` closest ids in the groups that it is in; with a ``reach``, only those closer than its."""
+        """Each row's ``count`` closest ids in the groups that it is in; only those within its ``reach``, if given."""
         matches = (match for rows in groups for match in self._matches(rows, self, rows, count))
         rows, distances, others = map(np.concatenate, zip(*matches))
         wanted = slice(None) if reach is None else distances < reach[rows]
@@ -60,7 +60,8 @@ class Directions:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Row, distance and member for each row's ``count`` closest members; ties go to the smaller id."""
         members = members[np.argsort(others._id[members])]
-        directions, step, last = others._units[members].T, _PRODUCTS_AT_ONCE // len(members) + 1, min(count, len(members))
+        directions, last = others._units[members].T, min(count, len(members))
+        step = _PRODUCTS_AT_ONCE // len(members) + 1
         for start in range(0, len(rows), step):
             distances = as_distance(self._units[rows[start : start + step]] @ directions)
             reach = np.partition(distances, last - 1, axis=1)[:, last - 1]

@@ -127,7 +127,7 @@ class _Reader(DataSourceReader):
                     columns = {name: pa.repeat(value, len(rows)) for name, value in part.place.items()}
                     columns |= {name: rows[stored[name]] for name in stored}
                     columns["_row"] = pa.array(n_rows + np.arange(len(rows)))
-                    yield pa.record_batch([columns[field.name].cast(field.type) for field in self._schema], self._schema)
+                    yield pa.record_batch({field.name: columns[field.name].cast(field.type) for field in self._schema})
                     n_rows += len(rows)
 
     def _files(self) -> Iterator[tuple[fs.FileInfo, str, int]]:

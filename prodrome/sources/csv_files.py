@@ -27,7 +27,9 @@ class CsvFiles:
     is wrong if it lacks a name that isn't ``optional``, or has one twice. Files of any size are read in blocks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, names: Sequence[str], keep: Keep, optional: Collection[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, names: Sequence[str], keep: Keep, optional: Collection[str] = ()
+    ):
         self._names, self._records = names, read_records(spark, newest(spark, path), keep)
         firsts = self._records.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
         headers = self._records.join(firsts, firsts.columns)

@@ -46,14 +46,16 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
 
 def test_files_of_other_tools_follow_their_numbers_whatever_their_layout(spark, tmp_path):
     for number in range(11):
-        table = records(range(3 * number, 3 * number + 3 * (number < 10))).append_column("extra", [[0] * 3 * (number < 10)])
+        table = records(range(30)[3 * number : 3 * number + 3])
+        table = table.append_column("extra", table["AGE"])
         if number % 2:
             table = table.set_column(1, "sex", table["SEX"].dictionary_encode()).select([6, 5, 4, 3, 2, 1, 0])
         feather.write_feather(table, tmp_path / f"batch {number + 1}.feather", ["zstd", "lz4"][number % 2], chunksize=2)
     (tmp_path / "notes.txt").write_text("no data")
     patients = [dict(zip(RECORD_FIELDS, row.values())) for row in records(range(30)).to_pylist()]
     expected = ranked([row | {"data_split": "", "patient_id": row["age"]} for row in patients], 3)
-    assert_same_rows(open_arrow_patients(spark, str(tmp_path)).withColumnRenamed("folder", "data_split"), list(expected))
+    opened = open_arrow_patients(spark, str(tmp_path))
+    assert_same_rows(opened.withColumnRenamed("folder", "data_split"), list(expected))
 
 
 @pytest.mark.parametrize("damage", ["cut off", "lacks the columns"])

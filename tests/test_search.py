@@ -276,7 +276,7 @@ def test_a_crowd_of_thirty_thousand_near_copies_has_the_recall_too(spark):
 def test_a_table_costs_a_row_the_same_in_a_crowd_of_any_size(size, noise):
     rows, directions = np.arange(size + 50), Directions(nodes_of(crowd_and_others(size, 50, 8, noise)), 8)
     buckets = list(directions.split(rows, rows, 64, np.random.default_rng(0)))
-    assert sorted(np.concatenate(buckets)) == list(rows) and 16 <= min(map(len, buckets)) <= max(map(len, buckets)) <= 64
+    assert sorted(np.concatenate(buckets)) == list(rows) and all(16 <= len(bucket) <= 64 for bucket in buckets)
 
 
 def test_cells_are_split_until_they_fit_a_task_and_neighbours_of_neighbours_add_matches(spark):

@@ -103,7 +103,7 @@ def test_one_rule_reads_line_breaks_empty_cells_and_stray_quotes(spark, tmp_path
     assert rows == [(None, None), (1, "two\r\nlines"), (2, "5'10\""), (3, "last")]
 
 
-@pytest.mark.parametrize(("text", "message"), [("id\n1\n", "lacks the columns"), ("id,age\n1\n", "line 2: wrong field")])
+@pytest.mark.parametrize(("text", "message"), [("id\n1\n", "lacks the columns"), ("id,age\n1\n", "line 2: wrong")])
 def test_a_wrong_header_or_record_fails_the_job_with_its_file(spark, tmp_path, text, message):
     (tmp_path / "people.csv").write_text(text)
     with pytest.raises(Exception, match=f"people.csv,? {message}"):

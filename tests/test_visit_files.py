@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, rows_read, with_settings
 
 HEADER = ",".join(VISIT_FIELDS)
 TIME = "2024-01-01T00:00:00.000001Z"
-FRAGMENTS = ['"', '""', ",", "\n", "\r\n", "\r", "\n\n", "\\", " ", "é🤒", "\x00", f"\n{HEADER}\n", f'\n7,{TIME},"a",,,\n']
+FRAGMENTS = ['"', '""', ",", "\n", "\r\n", "\r", "\n\n", "\\", " ", "é🤒", "\x00"]
+FRAGMENTS += [f"\n{HEADER}\n", f'\n7,{TIME},"a",,,\n']
 
 
 def made_up_visits(count):

@@ -27,8 +27,12 @@ class Passage(NamedTuple):
 def align(text: list[int], source: list[int], chain: Sequence[Anchor], max_edit: int) -> Iterator[list[Anchor]]:
     """The alignments along a chain: its gaps are aligned from end to end, and its ends for as far as that pays.
 
-    The chain breaks at a gap in which edits come to outnumber matches by more than ``max_edit``.
+    The chain breaks at a gap in which edits come to outnumber matches by more than ``max_edit``. An anchor that only
+    a collision of hashes made is left out.
     """
+    chain = [run for run in chain if text[run.start : run.stop] == source[run.origin : run.source_stop]]
+    if not chain:
+        return
     runs = [chain[0]]
     for before, anchor in pairwise(chain):
         start, origin = before.stop, before.source_stop

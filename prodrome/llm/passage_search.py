@@ -4,9 +4,9 @@
 2. A text's matches with each source are chained on their positions alone (``chaining``). A chain that scores more
    than chance is a candidate.
 3. Only the words under a candidate are fetched, and aligned along its chain (``chain_alignment``).
-4. A seed's first holder may have no more than a piece of the passage, and hide the true source. So wherever shared
-   seeds lie densely, the three steps are taken again with long seeds. Every run of ``min_words`` is one of those,
-   which makes the search exact for passages without edits.
+4. A seed's first holder may have no more than a piece of the passage, and hide the true source. So where words are
+   left among many seeds of earlier texts, the three steps are taken again with long seeds. Every run of ``min_words``
+   is one of those, which makes the search exact for passages without edits.
 
 No seed has more than one partner, so the work follows the number of words whatever the documents have in common.
 """
@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from prodrome.llm import chain_alignment, chaining, seeds
 from prodrome.llm.arrays import binaries, bytes_of, items_of, lists, offsets_of, owners_of, row_sums, run_offsets
+from prodrome.llm.bloom import BlockedBloom
 from prodrome.llm.chaining import Anchor
 from prodrome.llm.corpus import KEY_TYPE, among, arrow_schema, keyed_texts, stored_steps
 from prodrome.llm.words import Words
 from prodrome.operators.relational import salted_join, unnest
-from prodrome.runtime import materialize, scratch_tables
+from prodrome.runtime import Keep, materialize, scratch_tables
 
 # A seed with more occurrences than this says little about which of its holders is the source.
 _RARE = 4
@@ -37,7 +38,7 @@ _SHORT_SEEDS = "seed bigint, id bigint, version bigint, place int"
 _LONG_SEEDS = f"{_SHORT_SEEDS}, partner int, is_open boolean"
 _REGION = "struct<start: int, stop: int>"
 _CANDIDATE = f"struct<source: {KEY_TYPE}, region: {_REGION}, source_region: {_REGION}, anchors: binary>"
-_CHAINED = f"key {KEY_TYPE}, candidates array<{_CANDIDATE}>, dense array<{_REGION}>"
+_CHAINED = f"key {KEY_TYPE}, candidates array<{_CANDIDATE}>, shared array<{_REGION}>, suspect array<{_REGION}>"
 _CODED = f"key {KEY_TYPE}, codes binary"
 _PASSAGES = f"key {KEY_TYPE}, start int, stop int, verbatim boolean, source bigint"
 
@@ -73,10 +74,9 @@ class Matching:
 
 
 def find_passages(docs: DataFrame, matching: Matching) -> DataFrame:
-    """The passages of each ``key``, which may overlap: their words from ``start`` to ``stop``, and the ``source`` id."""
+    """The passages of each ``key``, which may overlap: the words from ``start`` to ``stop``, and a ``source`` id."""
     spark = docs.sparkSession
     short = partial(_map, compute=_short_seeds, matching=matching, schema=_SHORT_SEEDS)
-    long = partial(_map, compute=_long_seeds, matching=matching, schema=_LONG_SEEDS)
     with stored_steps(spark) as keep:
         with scratch_tables(spark) as keep_briefly:
             shared = seeds.with_first_holders(keyed_texts(docs), short, keep_briefly)
@@ -86,12 +86,19 @@ def find_passages(docs: DataFrame, matching: Matching) -> DataFrame:
         texts = keyed_texts(among(docs, keep(involved.distinct())))
         coded = keep(_map(texts, _word_codes, matching, _CODED).dropDuplicates(["key"]))
         found = keep(_aligned(chained, coded, matching))
+        hidden = _aligned(_chained_again(chained, coded, found, matching, keep), coded, matching)
+        return materialize(found.union(hidden).drop("verbatim"))
 
-        cuts = found.groupBy("key").agg(F.collect_list(F.struct("start", "stop", "verbatim")).alias("passages"))
-        stretches = chained.where(F.size("dense") > 0).select("key", "dense").join(cuts, "key", "left")
-        shared = seeds.with_first_holders(keep(stretches.join(coded.hint("merge"), "key")), long, keep)
-        rechained = keep(_chained(_long_matches(shared, matching), matching))
-        return materialize(found.union(_aligned(rechained, coded, matching)).drop("verbatim"))
+
+def _chained_again(chained: DataFrame, coded: DataFrame, found: DataFrame, matching: Matching, keep: Keep) -> DataFrame:
+    """Chain the long seeds that are still open. A filter of those keeps most of the others out of the shuffle."""
+    cuts = found.groupBy("key").agg(F.collect_list(F.struct("start", "stop", "verbatim")).alias("passages"))
+    stretches = chained.where(F.size("shared") > 0).drop("candidates").join(cuts, "key", "left")
+    texts = keep(stretches.join(coded.hint("merge"), "key"))
+    open_seeds = _map(texts.where(F.size("suspect") > 0), _long_seeds, matching, _LONG_SEEDS)
+    screened = partial(_long_seeds, wanted=BlockedBloom(keep(open_seeds.select("seed"))))
+    long = partial(_map, compute=screened, matching=matching, schema=_LONG_SEEDS)
+    return keep(_chained(_long_matches(seeds.with_first_holders(texts, long, keep), matching), matching))
 
 
 def _map(rows: DataFrame, compute: Callable[..., dict], matching: Matching, schema: str) -> DataFrame:
@@ -117,28 +124,31 @@ def _short_seeds(rows: pa.RecordBatch, matching: Matching) -> dict:
     return _seed_rows(rows["key"], words.offsets, places, kmers[places])
 
 
-def _long_seeds(rows: pa.RecordBatch, matching: Matching) -> dict:
-    """The long seeds of the ``dense`` stretches. Those with a word outside the ``passages`` are open to a match."""
+def _long_seeds(rows: pa.RecordBatch, matching: Matching, wanted: BlockedBloom | None = None) -> dict:
+    """The long seeds of the ``shared`` stretches that may be ``wanted``, or without a filter those that are open.
+
+    A seed is open if it lies in a ``suspect`` stretch and has a word outside the ``passages``.
+    """
     data, bounds = bytes_of(rows["codes"])
     codes, offsets, size = np.frombuffer(data.tobytes(), "<u4"), bounds // 4, matching.seed_words
-    words_left = np.minimum(_reach(rows["dense"], offsets), _words_left(offsets))
+    words_left = np.minimum(_reach(rows["shared"], offsets), _words_left(offsets))
+    starts, kmers = np.flatnonzero(words_left >= matching.min_words), seeds.run_hashes(codes, size)
+    runs = (starts, starts, seeds.run_hashes(codes, matching.min_words)[starts])
+    distances = (matching.n_kmers // 4, matching.n_kmers // 2, matching.n_kmers - 1)
+    links = seeds.linked_seeds(kmers, words_left - size + 1, distances)
+    places, partners, hashes = map(np.concatenate, zip(runs, *links))
+
+    spans = np.where(partners == places, matching.min_words, partners + size - places)
     uncut_before = offsets_of(_reach(rows["passages"], offsets) <= 0)
-
-    # An earlier text has every run inside a verbatim passage, so none of those is the first of its kind.
-    starts = np.flatnonzero(
-        (words_left >= matching.min_words) & (_reach(rows["passages"], offsets, only="verbatim") < matching.min_words)
-    )
-    is_open = uncut_before[starts + matching.min_words] > uncut_before[starts]
-    kinds = [(starts, starts, seeds.run_hashes(codes, matching.min_words)[starts], is_open)]
-    kmers = seeds.run_hashes(codes, size)
-    for distance in (matching.n_kmers // 4, matching.n_kmers // 2, matching.n_kmers - 1):
-        places, partners, hashes = seeds.linked_seeds(kmers, words_left - size + 1, distance)
-        is_open = uncut_before[partners + size] > uncut_before[places]
-        kinds.append((places[is_open], partners[is_open], hashes[is_open], is_open[is_open]))
-
-    places, partners, hashes, is_open = map(np.concatenate, zip(*kinds))
-    listed = _seed_rows(rows["key"], offsets, places, hashes)
-    return listed | {"partner": listed["place"] + partners - places, "is_open": is_open}
+    is_suspect = _reach(rows["suspect"], offsets)[places] >= spans
+    is_open = is_suspect & (uncut_before[places + spans] > uncut_before[places])
+    kept = np.flatnonzero(is_open)
+    if wanted:
+        # An earlier text has all that lies inside a verbatim passage, so none of that is the first of its kind.
+        kept = np.flatnonzero(_reach(rows["passages"], offsets, only="verbatim")[places] < spans)
+        kept = kept[wanted.might_contain(hashes[kept])]
+    listed = _seed_rows(rows["key"], offsets, places[kept], hashes[kept])
+    return listed | {"partner": listed["place"] + (partners - places)[kept], "is_open": is_open[kept]}
 
 
 def _seed_rows(keys: pa.StructArray, offsets: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> dict:
@@ -162,45 +172,49 @@ def _reach(regions: pa.Array, offsets: np.ndarray, only: str | None = None) -> n
     return np.maximum.accumulate(stops) - np.arange(len(stops))
 
 
-def _match(place: str, size: Column, is_telling: Column) -> Column:
+def _match(place: str, size: Column) -> Column:
     return F.struct(
         F.col("first.id").alias("source_id"),
         F.col("first.version").alias("source_version"),
         F.col(place).alias("start"),
         F.col(f"first.{place}").alias("origin"),
         size.alias("size"),
-        is_telling.alias("is_telling"),
+        (F.col("n_occurrences") <= _RARE).alias("is_telling"),
     )
 
 
 def _short_matches(shared: DataFrame, matching: Matching) -> DataFrame:
-    match = _match("place", F.lit(matching.seed_words), F.col("n_occurrences") <= _RARE)
-    return shared.select("id", "version", match.alias("match"))
+    return shared.select("id", "version", _match("place", F.lit(matching.seed_words)).alias("match"))
 
 
 def _long_matches(shared: DataFrame, matching: Matching) -> DataFrame:
     """A match for each end of a pair of k-mers, and one for a whole run, which is its own partner."""
     size = F.when(F.col("partner") == F.col("place"), matching.min_words).otherwise(matching.seed_words)
-    ends = F.array(*(_match(end, size, F.lit(True)) for end in ("place", "partner")))
+    ends = F.array(*(_match(end, size) for end in ("place", "partner")))
     later = shared.where(F.col("is_open") & (F.col("first.id") < F.col("id")))
     return later.select("id", "version", F.explode(ends).alias("match"))
 
 
 def _chained(matches: DataFrame, matching: Matching) -> DataFrame:
-    """The texts that have ``candidates`` to align, or stretches ``dense`` with shared seeds."""
+    """The texts that have ``candidates`` to align or stretches dense with ``shared`` seeds.
+
+    A stretch is ``suspect`` if the seeds of earlier texts alone make it dense.
+    """
     gathered = matches.groupBy("id", "version").agg(F.collect_set("match").alias("matches"))
     chained = _map(gathered.select(F.struct("id", "version").alias("key"), "matches"), _chain, matching, _CHAINED)
-    return chained.where(F.size("candidates") + F.size("dense") > 0)
+    return chained.where(F.size("candidates") + F.size("shared") > 0)
 
 
 def _chain(rows: pa.RecordBatch, matching: Matching) -> dict:
     matches, offsets = items_of(rows["matches"])
     table = np.stack([owners_of(offsets), *(column.to_numpy(zero_copy_only=False) for column in matches.flatten())])
     text, source_id, _, start, *_ = table
+    later = source_id < rows["key"].field("id").to_numpy()[text]
     candidates: list[list[tuple]] = [[] for _ in range(len(rows))]
-    for owner, source, anchors in _anchors(table[:, source_id < rows["key"].field("id").to_numpy()[text]], matching):
+    for owner, source, anchors in _anchors(table[:, later], matching):
         candidates[owner] += [(source, *_regions(chain, matching)) for chain in _promising(anchors, matching)]
-    return {"key": rows["key"], "candidates": candidates, "dense": _dense(text, start, len(rows), matching)}
+    shared, suspect = (_dense(text[chosen], start[chosen], len(rows), matching) for chosen in (slice(None), later))
+    return {"key": rows["key"], "candidates": candidates, "shared": shared, "suspect": suspect}
 
 
 def _anchors(matches: np.ndarray, matching: Matching) -> Iterator[tuple[int, tuple, dict[Anchor, bool]]]:

@@ -8,7 +8,7 @@ passage, and pairs of k-mers some way apart, which survive edits between them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -23,6 +23,8 @@ _LOWEST_THIRD = np.uint32(2**32 // 3)
 _SAMPLE_TEXTS = 8192
 _CROWDED_IN_SAMPLE = 8
 _MAX_CROWDED = 1 << 17
+# The lowest bits of a seed make room for its salt, which is 0 unless it is crowded.
+_SALT_BITS = 0xFFF
 
 
 def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
@@ -41,13 +43,14 @@ def short_seeds(kmers: np.ndarray, room: np.ndarray) -> np.ndarray:
     return np.flatnonzero((ranks <= np.maximum(bar, _LOWEST_THIRD)) & (room > 0))
 
 
-def linked_seeds(kmers: np.ndarray, room: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every short seed's place, that of the lowest k-mer in the window ``distance`` ahead, and the hash of both."""
-    places = short_seeds(kmers, room)
-    places = places[room[places] > distance]
-    steps = np.minimum(distance + np.arange(WINDOW), room[places, None] - 1)
-    partners = places + distance + _ranks(kmers)[places[:, None] + steps].argmin(axis=1)
-    return places, partners, mix(5 * kmers[places] + kmers[partners])
+def linked_seeds(kmers: np.ndarray, room: np.ndarray, distances: Iterable[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per distance: the short seeds' places, those of the lowest k-mer in the window that far on, and their hashes."""
+    starts, ranks = short_seeds(kmers, room), _ranks(kmers)
+    for distance in distances:
+        places = starts[room[starts] > distance]
+        steps = np.minimum(distance + np.arange(WINDOW), room[places, None] - 1)
+        partners = places + distance + ranks[places[:, None] + steps].argmin(axis=1)
+        yield places, partners, mix(5 * kmers[places] + kmers[partners])
 
 
 def with_first_holders(texts: DataFrame, seeding: Callable[[DataFrame], DataFrame], keep: Keep) -> DataFrame:
@@ -59,17 +62,21 @@ def with_first_holders(texts: DataFrame, seeding: Callable[[DataFrame], DataFram
     A sample of the texts shows which seeds are crowded. Those are dealt out over all tasks, and the parts' findings
     are put together afterwards, so the sample has no say in the result.
     """
+
+    def seeds_of(rows: DataFrame) -> DataFrame:
+        return seeding(rows).withColumn("seed", F.col("seed").bitwiseAND(~_SALT_BITS))
+
     sample = texts.sample(min(_SAMPLE_TEXTS / max(texts.count(), 1), 1.0), seed=0)
-    frequent = seeding(sample).groupBy("seed").count().where(F.col("count") >= _CROWDED_IN_SAMPLE)
+    frequent = seeds_of(sample).groupBy("seed").count().where(F.col("count") >= _CROWDED_IN_SAMPLE)
     crowded = frequent.orderBy(F.desc("count"), "seed").limit(_MAX_CROWDED)
 
-    seeds = seeding(texts)
-    own, n_salts = seeds.drop("seed").columns, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("id", "version"), F.lit(n_salts)))
-    dealt = seeds.join(F.broadcast(crowded), "seed", "left").select("seed", salt.alias("salt"), *own)
-    part, is_shared = Window.partitionBy("seed", "salt"), F.col("first.id") < F.col("last_id")
+    seeds = seeds_of(texts)
+    own = seeds.drop("seed").columns
+    salt = F.when(F.col("count").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64("id", "version"), F.lit(_SALT_BITS)))
+    dealt = seeds.join(F.broadcast(crowded), "seed", "left").select((F.col("seed") + salt).alias("seed"), *own)
+    part, is_shared = Window.partitionBy("seed"), F.col("first.id") < F.col("last_id")
     met = dealt.select(
-        F.when(F.col("salt").isNotNull(), F.col("seed")).alias("crowded_seed"),
+        F.nullif(F.col("seed").bitwiseAND(~_SALT_BITS), F.col("seed")).alias("crowded_seed"),
         *own,
         F.min(F.struct(*own)).over(part).alias("first"),
         F.max("id").over(part).alias("last_id"),
@@ -77,7 +84,7 @@ def with_first_holders(texts: DataFrame, seeding: Callable[[DataFrame], DataFram
     )
     parts = keep(met.where(is_shared | F.col("crowded_seed").isNotNull()))
 
-    totals = {"first": F.min, "last_id": F.max, "n_occurrences": F.sum}
+    totals = {"first": F.min, "last_id": F.max, "n_occurrences": F.count}
     whole = F.struct(*(total(name).alias(name) for name, total in totals.items()))
     wholes = parts.dropna(subset="crowded_seed").groupBy("crowded_seed").agg(whole.alias("whole"))
     joined = parts.join(F.broadcast(wholes), "crowded_seed", "left")

@@ -267,8 +267,8 @@ def test_crowded_seeds_and_the_layout_change_nothing(spark):
     rows = [(number, text_of(prose(500 + number, 20), common[number % 7 :])) for number in range(60)]
     spread, single = (rows_of(passages.find_repeats(corpus(spark, rows, partitions))) for partitions in (7, 1))
     assert_same_rows(spread, single)
-    expected = [(number, 20, 70 - number % 7, 0) for number in range(1, 60)]
-    assert sorted((row["doc_id"], row["first_word"], row["n_words"], row["source_doc_id"]) for row in single) == expected
+    found = sorted((row["doc_id"], row["first_word"], row["n_words"], row["source_doc_id"]) for row in single)
+    assert found == [(number, 20, 70 - number % 7, 0) for number in range(1, 60)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

@@ -198,7 +198,7 @@ def has_passage(text, source):
     return False
 
 
-def test_random_edits_hide_few_passages_that_a_full_alignment_finds(spark):
+def test_random_edits_hide_few_passages_that_a_full_alignment_finds(spark, record_property):
     draws, rows, planted = random.Random(5), [], {}
     shapes = list(product([(60, 6), (64, 12), (80, 12), (100, 15), (100, 20), (100, 30)], (1, 3)))
     for number, (((size, n_edits), n_kinds), _) in enumerate(product(shapes, range(50))):
@@ -212,7 +212,9 @@ def test_random_edits_hide_few_passages_that_a_full_alignment_finds(spark):
             planted.setdefault((size, n_edits, n_kinds), set()).add(1000 + number)
     found = {row["doc_id"] for row in rows_of(passages.find_repeats(corpus(spark, rows)))}
     assert found <= set().union(*planted.values()) and len(found) > 450
-    assert min(len(found & wanted) / len(wanted) for wanted in planted.values()) >= 0.9
+    recalls = {shape: (len(found & wanted), len(wanted)) for shape, wanted in planted.items()}
+    record_property("recalls", recalls)
+    assert all(n_found >= 0.9 * n_planted for n_found, n_planted in recalls.values())
 
 
 def test_only_a_chain_joins_two_short_matches_across_a_long_edit(spark):

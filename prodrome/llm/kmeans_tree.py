@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
 _LLOYD_ROUNDS = 12
+_PAGE_NODES = 256
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,11 @@ class KMeansTree:
     children: list[range]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_rows: int, seed: int = 0) -> KMeansTree:
-        """Split ``sample`` by k-means until a node has at most ``leaf_rows`` rows or only equal ones."""
+    def fit(cls, sample: np.ndarray, branching: int, leaf_rows: int, seed: int = 0, weight: float = 1.0) -> KMeansTree:
+        """Split ``sample`` by k-means until a node has at most ``leaf_rows`` rows or only equal ones.
+
+        A row stands for ``weight`` rows, so that the reach of trees from samples of different density compares.
+        """
         random = np.random.default_rng(seed)
         members, children = [np.arange(len(sample))], []
         for rows in members:
@@ -36,7 +41,19 @@ class KMeansTree:
         centres = np.array([sample[rows].mean(axis=0) for rows in members])
         # The largest of n normal values lies about sqrt(2 ln n) deviations above their mean.
         deviations = np.array([np.sqrt(sample[rows].var(axis=0).mean()) for rows in members])
-        return cls(centres, deviations * np.sqrt(2 * np.log([len(rows) for rows in members])), children)
+        return cls(centres, deviations * np.sqrt(2 * np.log([weight * len(rows) for rows in members])), children)
+
+    def grafted(self, subtrees: Mapping[int, KMeansTree]) -> KMeansTree:
+        """This tree with the roots of ``subtrees`` in place of some leaves. All present nodes keep their numbers."""
+        centres, reach, children = [self.centres.copy()], [self.reach.copy()], list(self.children)
+        for leaf, subtree in sorted(subtrees.items()):
+            shift = len(children) - 1
+            moved = [range(below.start + shift, below.stop + shift) for below in subtree.children]
+            centres[0][leaf], reach[0][leaf], children[leaf] = subtree.centres[0], subtree.reach[0], moved[0]
+            centres.append(subtree.centres[1:])
+            reach.append(subtree.reach[1:])
+            children += moved[1:]
+        return KMeansTree(np.concatenate(centres), np.concatenate(reach), children)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of every vector, by descending to the nearest centre."""
@@ -51,14 +68,20 @@ class KMeansTree:
 
     def best_bin_first(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, the most promising first. Branches not taken wait in a priority queue."""
-        # The tree is no larger than its sample, and one product for all nodes is cheaper than one per node.
-        priorities = (-(self.centres @ query) - np.linalg.norm(query) * self.reach).tolist()
+        length = np.linalg.norm(query)
+
+        # One product for a page of nodes is cheaper than one per node, and a walk opens few pages of a large tree.
+        @cache
+        def priorities(page: int) -> list[float]:
+            nodes = slice(page * _PAGE_NODES, (page + 1) * _PAGE_NODES)
+            return (-(self.centres[nodes] @ query) - length * self.reach[nodes]).tolist()
+
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if below := self.children[node]:
                 for child in below:
-                    heapq.heappush(queue, (priorities[child], child))
+                    heapq.heappush(queue, (priorities(child // _PAGE_NODES)[child % _PAGE_NODES], child))
             else:
                 yield node
 

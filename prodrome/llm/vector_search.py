@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, over a k-means tree whose leaves are spread over the cluster.
 
-The tree is fitted on a sample and travels to every task. Every row is stored under its leaf, and the leaves are cut
-into shards of equal size, so a crowded leaf spans many. A query walks the tree best bin first and is sent to the shards
-of the leaves it visits. How many it visits is calibrated against an exact search for a sample of the queries.
+The tree grows with the table (see ``tree_fitting``) and travels to every task. Every row is stored under its leaf, and
+the leaves are cut into shards of equal size, so a leaf full of copies spans many. A query walks the tree best bin first
+and is sent to the shards of the leaves it visits. How many it visits is calibrated against an exact search for a sample
+of the queries.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.basics import literal
 from prodrome.llm.arrays import items_of, lists, offsets_of, owners_of, ranges, run_offsets
-from prodrome.llm.corpus import arrow_schema, lowest_hashes
+from prodrome.llm.corpus import arrow_schema
 from prodrome.llm.kmeans_tree import KMeansTree
+from prodrome.llm.tree_fitting import Shape, fit_tree, leaf_of, matrix_of, sample_of
 from prodrome.operators.relational import broadcast_if_small
 from prodrome.runtime import materialize, scratch_tables, small_frame
 
@@ -34,29 +36,30 @@ _ROUNDING_MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
-class Settings:
-    """The tree is fitted on at most ``sample_rows`` rows, drawn by a hash of their ids, and indexes all rows.
+class Settings(Shape):
+    """The ``Shape`` of the tree, which is fitted on samples and indexes all rows, and how it is searched.
 
-    A leaf holds up to ``leaf_rows`` of that sample. Visits widen until ``calibration_queries`` sampled queries find
-    ``target_recall`` of their true neighbours. A task searches ``shard_rows`` rows for ``block_queries`` queries.
+    Visits widen until ``calibration_queries`` sampled queries find ``target_recall`` of their true neighbours. A task
+    searches ``shard_rows`` rows for ``block_queries`` queries.
     """
 
     target_recall: float = 0.95
-    sample_rows: int = 32_768
     calibration_queries: int = 256
-    branching: int = 32
-    leaf_rows: int = 24
     shard_rows: int = 8192
     block_queries: int = 2048
 
 
 @dataclass(frozen=True)
 class Search:
-    """The neighbours found, the leaves that each query visited at least, and the recall measured for that."""
+    """The neighbours found, the leaves that each query visited at least, and what was measured for that.
+
+    ``rows_scored`` is the mean number of rows in the leaves of a calibration query.
+    """
 
     neighbours: DataFrame
     leaf_visits: int
     recall: float
+    rows_scored: float
 
 
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, settings: Settings = Settings()) -> Search:
@@ -70,26 +73,27 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, settings: Se
     if k < 1 or not 0 < settings.target_recall <= 1:
         raise ValueError("k must be positive, and target_recall above 0 and at most 1")
     spark = rows.sparkSession
-    nothing = Search(small_frame(spark, [], NEIGHBOURS), 0, 1.0)
+    nothing = Search(small_frame(spark, [], NEIGHBOURS), 0, 1.0, 0.0)
     rows, queries = _usable(rows), _usable(queries)
     lengths = rows.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if lengths is None:
         return nothing
     with scratch_tables(spark) as keep:
         rows, queries = (keep(_one_per_id(table, lengths["width"])) for table in (rows, queries))
-        sampled_queries = _sample(queries, settings.calibration_queries)
+        sampled_queries = sample_of(queries, settings.calibration_queries)
         if not sampled_queries.num_rows:
             return nothing
-        tree = KMeansTree.fit(_matrix(_sample(rows, settings.sample_rows)), settings.branching, settings.leaf_rows)
-        index = keep(rows.withColumn("leaf", _leaf_of(tree)))
+        tree = fit_tree(rows, settings)
+        index = keep(rows.withColumn("leaf", leaf_of(tree)))
         counts = dict(index.groupBy("leaf").count().collect())
         sizes = np.array([counts.get(node, 0) for node in range(len(tree.children))])
 
-        visits, recall = _calibrate(tree, index, sampled_queries, k, settings)
+        visits, recall, visitors = _calibrate(tree, index, sampled_queries, k, settings)
         shard_rows = math.ceil(sizes.sum() / math.ceil(sizes.sum() / settings.shard_rows))
         probes = keep(_probes(queries, tree, sizes, visits, k + 1, shard_rows))
         found = _search_shards(index.withColumn("shard", _shard_of(sizes, shard_rows)), probes, k, settings)
-        return Search(materialize(_best(found, k).select("query_id", "rank", "vec_id", "score")), visits, recall)
+        neighbours = materialize(_best(found, k).select("query_id", "rank", "vec_id", "score"))
+        return Search(neighbours, visits, recall, float(visitors @ sizes))
 
 
 def _usable(table: DataFrame) -> DataFrame:
@@ -103,30 +107,19 @@ def _one_per_id(table: DataFrame, width: int) -> DataFrame:
     return table.where(F.size("embedding") == width).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(table: DataFrame, size: int) -> pa.Table:
-    return lowest_hashes(table, F.xxhash64("vec_id"), size).toArrow()
-
-
-def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return items_of(table["embedding"])[0].to_numpy().astype(np.float64).reshape(len(table), -1)
-
-
-def _leaf_of(tree: KMeansTree) -> Column:
-    @F.arrow_udf("int")
-    def descend(vectors: pa.Array) -> pa.Array:
-        return pa.array(tree.leaves_of(_matrix(pa.table({"embedding": vectors}))))
-
-    return descend("embedding")
-
-
 def _shard_of(sizes: np.ndarray, shard_rows: int) -> Column:
     """With the leaves laid end to end, a row takes a random place inside its leaf, and shards are equal stretches."""
     first, size = (literal(values.tolist(), "array<bigint>")[F.col("leaf")] for values in (offsets_of(sizes), sizes))
     return F.floor((first + F.pmod(F.xxhash64("vec_id", F.lit("place")), size)) / shard_rows)
 
 
-def _calibrate(tree: KMeansTree, index: DataFrame, queries: pa.Table, k: int, settings: Settings) -> tuple[int, float]:
-    """Widen the leaf visits until they cover enough of the true neighbours of ``queries``; also give that share."""
+def _calibrate(
+    tree: KMeansTree, index: DataFrame, queries: pa.Table, k: int, settings: Settings
+) -> tuple[int, float, np.ndarray]:
+    """Widen the leaf visits until they cover enough of the true neighbours of ``queries``.
+
+    Give the visits, the share of neighbours covered, and per node the share of the queries that search it.
+    """
 
     def exact_search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +129,7 @@ def _calibrate(tree: KMeansTree, index: DataFrame, queries: pa.Table, k: int, se
     truth = _best(index.mapInArrow(exact_search, _CANDIDATES), k).toArrow()
     number_of = {query_id: number for number, query_id in enumerate(queries["vec_id"].to_pylist())}
     wanted = ([number_of[query_id] for query_id in truth["query_id"].to_pylist()], truth["leaf"].to_pylist())
-    walks = [tree.best_bin_first(query) for query in _matrix(queries)]
+    walks = [tree.best_bin_first(query) for query in matrix_of(queries)]
     visited, visits = np.zeros((len(walks), len(tree.children)), bool), 0
     while True:
         wider = max(visits + 1, int(visits * _WIDENING))
@@ -144,7 +137,7 @@ def _calibrate(tree: KMeansTree, index: DataFrame, queries: pa.Table, k: int, se
             seen[list(islice(walk, wider - visits))] = True
         visits, recall = wider, float(visited[wanted].mean()) if truth.num_rows else 1.0
         if recall >= settings.target_recall:
-            return visits, recall
+            return visits, recall, visited.mean(axis=0)
 
 
 def _probes(
@@ -168,7 +161,7 @@ def _probes(
         for batch in batches:
             for start in range(0, len(batch), _QUERIES_PER_STEP):
                 step = batch[start : start + _QUERIES_PER_STEP]
-                leaf, offsets = items_of(pa.array(map(visited, _matrix(step)), pa.list_(pa.int32())))
+                leaf, offsets = items_of(pa.array(map(visited, matrix_of(step)), pa.list_(pa.int32())))
                 spanned = n_shards[leaf]
                 query, shard = np.repeat(owners_of(offsets), spanned), ranges(first_shard[leaf], spanned)
                 runs = run_offsets(query, shard)
@@ -198,11 +191,11 @@ def _search_shards(index: DataFrame, probes: DataFrame, k: int, settings: Settin
 
 def _top_candidates(rows: pa.Table | pa.RecordBatch, queries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     """The best ``k`` rows per query: among all rows, or if the queries list ``leaves``, among the rows of those."""
-    vectors, row_ids, leaves = _matrix(rows), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
+    vectors, row_ids, leaves = matrix_of(rows), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
     longest = np.linalg.norm(vectors, axis=1).max()
     for start in range(0, len(queries), _QUERIES_PER_STEP):
         step = queries[start : start + _QUERIES_PER_STEP]
-        asked, query_ids = _matrix(step), step["vec_id"].to_numpy()
+        asked, query_ids = matrix_of(step), step["vec_id"].to_numpy()
         is_exact = "leaves" not in step.schema.names
         scores = asked @ vectors.T if is_exact else _leaf_scores(asked, step["leaves"], vectors, leaves)
         scores[query_ids[:, None] == row_ids] = -np.inf

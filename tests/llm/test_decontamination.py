@@ -49,6 +49,28 @@ def test_proximity_search_allows_words_to_shift(spark):
     assert sorted(map(tuple, found.select("id", "start").collect())) == [(0, 0), (1, 2), (2, 0)]
 
 
+def window_by_window(text, benchmark):
+    words, hit, item_ids = plain_words(text, WORD), set(), set()
+    for item_id, item in benchmark:
+        item = plain_words(item, WORD)
+        for window in (item[first : first + 13] for first in range(max(len(item) - 12, 1)) if item):
+            for start in range(len(words)):
+                if words[start : start + len(window)] == window:
+                    hit.update(range(start, start + len(window)))
+                    item_ids.add(str(item_id))
+    return len(words), len(hit), sorted(item_ids), bool(hit) and 20 * len(hit) >= len(words)
+
+
+def test_the_report_equals_a_scan_for_every_window(spark):
+    # With two words, windows occur by chance, overlap, and belong to several items.
+    benchmark = [(size, text_of(prose(100 + size, size, vocabulary=2))) for size in (0, 9, 11, 12, 13, 14, 20, 40)]
+    texts = [", ".join(prose(seed, 12 * seed, vocabulary=2)).upper() for seed in range(50)] + [None]
+    report = decontamination.contamination_report(corpus(spark, enumerate(texts)), items(spark, benchmark))
+    expected = [(doc_id, *window_by_window(text, benchmark)) for doc_id, text in enumerate(texts)]
+    assert sorted(map(tuple, report.drop("key").collect())) == expected
+    assert {(row[2] > 0, row[4]) for row in expected} == {(False, False), (True, False), (True, True)}
+
+
 def test_the_report_counts_hit_words_once_and_flags_from_a_twentieth(spark):
     item, filler = prose(1, 30), prose(2, 60_000)
     benchmark = [(10, text_of(item))] * 2 + [(9, text_of(item[:13])), (3, "Short, ONE!"), (4, None), (5, "?")]

@@ -5,6 +5,7 @@ from statistics import mean
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from prodrome.llm import language, queries
@@ -28,6 +29,27 @@ def test_a_profile_is_the_sum_of_its_bound_trigrams():
     assert np.array_equal(profiles, [trigram_by_trigram(text, 128) for text in texts])
 
 
+def test_prototypes_and_predictions_equal_those_of_plain_sums_and_cosines(spark):
+    draws, alphabets = np.random.default_rng(0), {"aa": "abcde  ", "bb": "cdefgÄ ,", "cc": "aeiouß1 "}
+    examples = [(lang, "".join(draws.choice(list(letters), 60))) for lang, letters in [*alphabets.items()] * 6]
+    examples += [examples[0], ("aa", None), (None, "unlabelled")]
+    texts = ["".join(draws.choice(list("abcdefgÄiouß "), size)) for size in range(3, 43)]
+
+    def profile(texts):
+        total = sum(trigram_by_trigram(text or "", 256) for text in texts)
+        return total / np.linalg.norm(total)
+
+    expected = np.array([profile(text for own, text in examples if own == lang) for lang in alphabets])
+    known = small_frame(spark, examples, "lang string, text string").repartition(3)
+    prototypes = language.learn_prototypes(known, dimensions=256, seed=3)
+    assert prototypes.languages == tuple(alphabets) and np.allclose(prototypes.vectors, expected)
+
+    cosines = np.array([expected @ profile([text]) for text in texts])
+    found = sorted(language.identify_languages(corpus(spark, enumerate(texts)), prototypes).collect())
+    assert [row.lang_pred for row in found] == [prototypes.languages[best] for best in cosines.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(cosines.max(axis=1, initial=0))
+
+
 def test_odd_texts_ties_and_the_end_of_a_long_text(spark):
     english, german = "the quick brown fox jumps over the lazy dog", "der schnelle braune fuchs springt über den hund"
     examples = [("en", english), ("twin", english), ("de", german), (None, "zzz"), ("digits", "123"), ("none", None)]

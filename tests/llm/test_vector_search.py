@@ -1,11 +1,14 @@
 """The k-means tree search against an exact search."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from prodrome.llm import queries
 from prodrome.llm.kmeans_tree import KMeansTree
+from prodrome.llm.tree_fitting import Shape, fit_tree
 from prodrome.llm.vector_search import Settings, nearest_neighbours
 from prodrome.runtime import small_frame
 from tests.support import rows_of, table_rows
@@ -31,6 +34,14 @@ def recall(found, vectors, query_ids, k):
     return hits / (k * len(query_ids))
 
 
+def clustered(n_rows):
+    """Vectors of length 1 in clusters of about 40."""
+    draws = np.random.default_rng(2)
+    matrix = draws.normal(size=(n_rows // 40, 8))[draws.integers(0, n_rows // 40, n_rows)]
+    matrix += 0.03 * draws.normal(size=matrix.shape)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def test_the_walk_reaches_every_leaf_once():
     sample = np.random.default_rng(0).normal(size=(500, 8))
     tree = KMeansTree.fit(np.vstack([sample, np.ones((200, 8))]), branching=4, leaf_rows=10)
@@ -52,6 +63,28 @@ def test_clustered_vectors_of_any_length_need_few_leaves_even_with_a_third_alike
     assert recall(rows_of(search.neighbours), dict(enumerate(matrix)), range(0, 3000, 10), 10) >= 0.9
 
 
+def test_the_rows_scored_per_query_grow_far_slower_than_the_table(spark):
+    settings = Settings(sample_rows=300, calibration_queries=100, branching=8, leaf_rows=16, rows_per_draw=2)
+    few, many = (vectors_of(spark, enumerate(clustered(n_rows).tolist())) for n_rows in (2000, 32_000))
+    small = nearest_neighbours(few, few.where("vec_id % 20 = 0"), 10, settings)
+    large = nearest_neighbours(many, many.where("vec_id % 200 = 0"), 10, settings)
+    assert large.rows_scored < 3 * small.rows_scored
+    assert recall(rows_of(large.neighbours), dict(enumerate(clustered(32_000))), range(0, 32_000, 200), 10) >= 0.9
+
+
+def test_subtrees_ignore_the_partitioning_end_at_copies_and_keep_to_the_size_bound(spark):
+    matrix = clustered(3000)
+    matrix[::3] = matrix[0]
+    rows = vectors_of(spark, enumerate(matrix.tolist()))
+    shape = Shape(sample_rows=200, branching=4, leaf_rows=8, rows_per_draw=1)
+    tree, again = fit_tree(rows, shape), fit_tree(rows.repartition(3), shape)
+    assert tree.children == again.children and np.array_equal(tree.centres, again.centres)
+    assert sorted(tree.best_bin_first(matrix[1])) == [node for node, below in enumerate(tree.children) if not below]
+    *others, copies = np.sort(np.bincount(tree.leaves_of(matrix.astype(np.float32))))
+    assert max(others) <= 2 * shape.leaf_rows and copies >= 1000
+    assert fit_tree(rows, replace(shape, max_tree_bytes=16_000)).centres.nbytes <= 16_000 < tree.centres.nbytes
+
+
 def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (4, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (2, [9.0, 9.0]), (3, [-1.0, 0.5])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0, 1.0]]

@@ -4,7 +4,9 @@ Among the training patients, the yes-or-no codes have these rates under (Ache, B
 E_1 (1, 0, 0), E_2 (1/2, 1, 0), E_3 and E_10 both (0, 1, 0), and E_4 (0, 0, 1).
 """
 
+import json
 import math
+from datetime import timedelta
 
 import pytest
 
@@ -13,7 +15,7 @@ from tests import clinic
 from tests.support import assert_same_rows
 
 ACHE, BURN, COLD, NA = "Ache", "Burn", "Cold", "NA"
-TREE, LOGISTIC = "decision_tree", "logistic_regression"
+TREE, FOREST, BOOST, LOGISTIC = "decision_tree", "random_forest", "gradient_boost", "logistic_regression"
 
 
 def records(columns, *rows):
@@ -111,8 +113,9 @@ TABLES = {
 def check(spark, tmp_path_factory):
     folder = clinic.write_folder(tmp_path_factory.mktemp("by_hand"), **TABLES)
 
-    def run(name, *expected, where="true", **settings):
-        result = all_jobs()[name](spark, folder, **settings).where(where)
+    def run(name, *expected, where="true", tables=None, **settings):
+        data_dir = clinic.write_folder(tmp_path_factory.mktemp("changed"), **TABLES | tables) if tables else folder
+        result = all_jobs()[name](spark, data_dir, **settings).where(where)
         assert_same_rows(result, [dict(zip(result.columns, row, strict=True)) for row in expected])
 
     return run
@@ -289,3 +292,113 @@ def test_compared_runs_keep_the_patient_without_an_interview(check):
         where=f"model_name = '{TREE}'",
         budget=2,
     )
+
+
+def test_frequencies_leave_out_patients_without_a_pathology(check):
+    check(
+        "pathology_frequency",
+        ("train", ACHE, 2, 1 / 2, True, 1),
+        ("train", BURN, 1, 1 / 4, True, 2),
+        ("train", COLD, 1, 1 / 4, False, 3),
+        ("validate", ACHE, 1, 1 / 2, True, 1),
+        ("validate", BURN, 1, 1 / 2, True, 2),
+    )
+
+
+def test_frequent_values_count_a_training_patient_once_and_tie_as_text(check):
+    sites = [f"V_{number}" for number in range(1, 13)]
+    catalog = records(
+        "evidence data_type possible_values value_meaning",
+        ("E_55", "M", json.dumps(sites), '{"V_2": {"en": "knee"}, "V_3": {"fr": "coude"}}'),
+        ("E_550", "M", '["V_1"]'),
+    )
+    patients = records(
+        "patient_id data_split evidences",
+        (1, "train", str([f"E_55_@_{site}" for site in [*sites, "V_0"]])),
+        (2, "train", "['E_55_@_V_2', 'E_55_@_V_2', 'E_55_@_V_0', 'E_550_@_V_1']"),
+        (3, "validate", "['E_55_@_V_9']"),
+    )
+    once = enumerate([1, 10, 11, 12, 3, 4, 5, 6, 7], 2)
+    check(
+        "top_multichoice_values",
+        ("E_55", 1, "E_55_@_V_2", 2, "knee"),
+        *(("E_55", place, f"E_55_@_V_{number}", 1, None) for place, number in once),
+        tables={"evidence_catalog": catalog, "patients": patients},
+    )
+
+
+def test_mean_metrics_skip_undefined_scores_and_the_total_has_every_patient(check):
+    check(
+        "differential_metrics_by_pathology",
+        ("full", ACHE, 1, 1.0, 1.0, 2 / 3, 1.0, 1.0, 1),
+        ("full", BURN, 1, 1.0, 1.0, 1 / 2, 1 / 2, 1.0, 1),
+        ("full", "(all)", 3, 2 / 3, 2 / 3, (2 / 3 + 1 / 2) / 2, (1 + 1 / 2) / 2, 1.0, 2),
+    )
+
+
+def test_the_trees_of_a_forest_weigh_alike_and_boosted_ones_by_their_gain(check):
+    # The first tree gains 3/8 by E_2 and 1/8 by E_3, and the second 2/8 by AGE.
+    splits = [(1, 1, "E_2", 8, 0.5), (1, 3, "E_3", 4, 0.25), (2, 1, "AGE", 8, 0.5)]
+    pure = [(1, 2, None, 4, 0.0), (1, 6, None, 2, 0.0), (1, 7, None, 2, 0.0)]
+    mixed = [(2, 2, None, 4, 0.25), (2, 3, None, 4, 0.25)]
+    trees = records(
+        "model_name disease threshold node_value tree_no node_no feature n_samples impurity",
+        *((family, BURN, 0.5, 0.0, *node) for family in (FOREST, BOOST) for node in splits + pure + mixed),
+    )
+    check(
+        "tree_feature_importance",
+        (FOREST, BURN, 1, "AGE", "AGE", 1 / 2),
+        (FOREST, BURN, 2, "E_2", "Heat?", 3 / 8),
+        (FOREST, BURN, 3, "E_3", "E_3", 1 / 8),
+        (BOOST, BURN, 1, "E_2", "Heat?", 3 / 6),
+        (BOOST, BURN, 2, "AGE", "AGE", 2 / 6),
+        (BOOST, BURN, 3, "E_3", "E_3", 1 / 6),
+        tables={"model_trees": trees},
+    )
+
+
+def test_errors_count_a_pathology_out_of_scope_as_no_disease(check):
+    check(
+        "error_frequency",
+        (TREE, "full", ACHE, 2, 1, 0, 1),
+        (TREE, "questionnaire", BURN, 3, 3, 1, 1),
+        (TREE, "questionnaire", ACHE, 1, 1, 1, 2),
+        (TREE, "questionnaire", NA, 2, 1, 0, 3),
+    )
+
+
+def test_questionnaire_edges_show_only_their_own_misses_with_full_evidence(check):
+    also_missed = records("model_name patient_id run_name pathology scores", (TREE, 15, "full", BURN, scores(Ache=0.5)))
+    check(
+        "questionnaire_confusion_edges",
+        (TREE, ACHE, NA, 1, 1, 0, 1.0),
+        (TREE, NA, BURN, 2, 1, 0, 1.0),
+        (TREE, BURN, ACHE, 3, 2, 1, 0.66667),
+        (TREE, BURN, NA, 4, 1, 0, 0.33333),
+        tables={"saved_scores": TABLES["saved_scores"] + also_missed},
+    )
+
+
+def test_a_wrongly_confirmed_code_raises_the_hit_rate_and_counts_as_missed(check):
+    log = records("patient_id binary_evidences", (11, "[E_1, E_1, E_2, E_4]"), (12, "[E_2]"), (13, None), (99, "[E_4]"))
+    rates = (11, 2, 3, 3 / 2, ["E_4"]), (12, 4, 1, 1 / 4, ["E_10", "E_3", "E_4"]), (13, 0, 0, None, [])
+    check("questionnaire_hit_rates", *rates, tables={"questionnaire_log": log})
+    missed = (1, "E_4", "Cough?", 2, 1), (2, "E_10", "Blisters?", 1, 1), (3, "E_3", "E_3", 1, 1)
+    check("top_missed_evidences", *missed, tables={"questionnaire_log": log})
+
+
+def test_the_latest_recorded_answer_stands_and_only_a_plain_yes_confirms(check):
+    early, late = clinic.START, clinic.START + timedelta(minutes=1)
+    answers = records(
+        "answer_id consultation_id evidence answer answered_at received_at",
+        *[(1, 1, "E_1", "y", early, early)] * 2,
+        (2, 1, "E_2", "n", late, late),
+        (3, 1, "E_2", "y", early, late + timedelta(days=2)),
+        (4, 1, "E_4", "y", late, late),
+        (5, 1, "E_4", "Y", late, late),
+        (6, 1, "E_5", "y", late, late),
+        (7, 99, "E_4", "y", late, late),
+    )
+    # The margins are -1 + 2 + 1 for the first visitor, and -1 for the second.
+    visits = (1, 3, 1, ACHE, 0.88), (2, 0, 0, NA, 0.27)
+    check("diagnose_recorded_consultations", *visits, tables={"consultation_answers": answers})

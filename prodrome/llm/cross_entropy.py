@@ -49,7 +49,7 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, models: Models
     The target model counts the rows where ``is_target`` holds, null meaning no, and the background model all rows.
     A row's own counts are left out of both when it is scored, so being in the target earns it nothing; its repeats do
     count. A text's tokens are its words and an end mark, which is all that a null or empty text has. Without target
-    rows every score is 0.
+    rows every score is 0. Texts of any length are scored whole, and an empty table gives no rows.
     """
     if models.order < 1:
         raise ValueError("order must be at least 1")

@@ -55,6 +55,11 @@ def test_a_full_cache_changes_nothing(library, vocabulary, monkeypatch):
     assert encoded(pieces.PieceCache(vocabulary.encode), texts) == [library.encode(text).ids for text in texts]
 
 
+def test_a_very_long_word_of_random_letters_gets_the_same_ids(library, vocabulary):
+    word = "".join(chr(ord("a") + int(drawn[1:])) for drawn in prose(0, 20_000, 26))
+    assert encoded(pieces.PieceCache(vocabulary.encode), [word]) == [library.encode(word).ids]
+
+
 def test_columns_of_odd_texts_make_the_round_trip(spark, library, vocabulary):
     texts = [None, "", "a" * 200_000, text_of(prose(1, 50_000)), " " * 5001, "x <|endoftext|> y", "same", "same"]
     coded = corpus(spark, [(None, text) for text in texts]).withColumn("ids", bpe.encode("text", vocabulary))

@@ -1,5 +1,6 @@
 """The whole pipeline on a made-up corpus with one planted case per stage; its toxic words are made up too."""
 
+import hashlib
 import struct
 
 import pyarrow as pa
@@ -47,6 +48,17 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     assert texts == clean | odd | {302: text_of(own, [""]), 400: ""}
 
 
+def test_copies_repeats_and_leaks_are_found_at_the_end_of_very_long_texts(spark, tmp_path):
+    first, second, third = (prose(seed, 40_000) for seed in range(3))
+    item = prose(3, 2200)
+    texts = [text_of(first), text_of(first, ["end"]), text_of(second, first[-60:]), text_of(third, item)]
+    rows = list(enumerate(texts, 1))
+    result = corpus_pipeline.run(spark, write_folder(tmp_path, rows, {}, text_of(item)))
+    kept = {1: text_of(first), 3: text_of(second, [""])}
+    digests = {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in kept.items()}
+    assert dict(result.select("doc_id", "decoded_sha256").collect()) == digests
+
+
 def test_cut_documents_get_their_new_length(spark):
     shared = text_of(prose(1, 60))
     docs = corpus(spark, [(1, shared), (2, f"é {shared}"), (3, None)]).withColumn("n_chars", F.lit(-1).cast("bigint"))

@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before kept and ``sf_dir`` is the
 data folder with the tables ``labels`` and ``benchmark``. All but the last return the columns they were given, extra
 ones included. Null and empty texts pass every filter and end without tokens, a null id counts as the largest, repeated
-rows with words go as copies, and an empty table stays empty.
+rows with words go as copies, and an empty table stays empty. Every stage reads a text of any length whole, so the
+longest one must fit a task.
 """
 
 from __future__ import annotations

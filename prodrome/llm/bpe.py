@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from prodrome.llm.arrays import binaries, bytes_of, items_of, lists, owners_of, packed_ids, run_offsets
+from prodrome.llm.arrays import binaries, bytes_of, items_of, lists, offsets_of, owners_of, packed_ids, run_offsets
 from prodrome.llm.corpus import text_or_empty
 from prodrome.llm.pieces import PieceCache, can_be_cut
 
@@ -41,6 +41,7 @@ class Vocabulary:
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
     token_bytes: pa.Array
+    token_triples: np.ndarray
     added_ids: dict[str, int]
     word_pattern: str
 
@@ -63,12 +64,14 @@ class Vocabulary:
         # The last key is above every pair, so that a search never runs off the end.
         rank_of = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)} | {2**62: _NO_MERGE}
         pair_keys = sorted(rank_of)
+        triples = {token[at : at + 3] for token in spelled.values() for at in range(len(token) - 2)}
         return cls(
             byte_ids=np.array([ids[symbol] for symbol in sorted(byte_of, key=byte_of.get)], np.int32),
             pair_keys=np.array(pair_keys, np.int64),
             pair_ranks=np.array([rank_of[key] for key in pair_keys], np.int32),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
             token_bytes=pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.binary()),
+            token_triples=np.array([int.from_bytes(triple, "big") for triple in sorted(triples)], np.int32),
             added_ids=added_ids,
             word_pattern=_WORD.format(L=_members(r"\p{L}"), N=_members(r"\p{N}"), S=_members(r"\s")),
         )
@@ -98,8 +101,8 @@ class Vocabulary:
         symbols = self.byte_ids[data]
         added_ids = np.array(list(self.added_ids.values()), np.int32)
         symbols[offsets[pc.indices_nonzero(added.is_valid()).to_numpy()]] = added_ids[added.drop_null().to_numpy()]
-        ids, word_offsets = self._merge(symbols, offsets)
-        return lists(ids, word_offsets[text_offsets])
+        ids, places = self._merge(symbols, self._parts(data, symbols, offsets))
+        return lists(ids, np.searchsorted(places, offsets[text_offsets]))
 
     def _split(self, texts: list[str]) -> list[list[str]]:
         words_of = re.compile(self.word_pattern).findall
@@ -112,13 +115,27 @@ class Vocabulary:
 
         return [around_added(text) if added.search(text) else words_of(text) for text in texts]
 
-    def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge all words in rounds. In each, every word joins all occurrences of its lowest-ranked pair.
+    def _parts(self, data: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For every byte, the number of its part: words are parted wherever no token can span two bytes.
 
-        A word without a known pair leaves the flat array, and only the pairs beside a new symbol are looked up anew.
+        A token that does is just these two, or has them in a triple. Parts merge as words of their own, so a very
+        long word takes only as many rounds as its longest part.
         """
-        finished = np.full(len(symbols), -1, np.int32)
-        place, word = np.arange(len(symbols)), owners_of(offsets)
+        word, wide = owners_of(offsets), data.astype(np.int32)
+        joins_next = self._ranks(symbols, word, np.arange(len(symbols))) != _NO_MERGE
+        in_token = np.isin(wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:], self.token_triples, kind="table")
+        in_token &= word[:-2] == word[2:]
+        joins_next[:-2] |= in_token
+        joins_next[1:-1] |= in_token
+        return offsets_of(~joins_next)[:-1]
+
+    def _merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and the place in ``symbols`` at which each starts.
+
+        In each round, every word joins all occurrences of its lowest-ranked pair. A word without a known pair leaves
+        the flat array, and only the pairs beside a new symbol are looked up anew.
+        """
+        finished, place = np.full(len(symbols), -1, np.int32), np.arange(len(symbols))
         ranks = self._ranks(symbols, word, place)
         while len(symbols):
             bounds = run_offsets(word)
@@ -134,7 +151,7 @@ class Vocabulary:
             touched = np.concatenate([merged[merged > 0] - 1, merged])
             ranks[touched] = self._ranks(symbols, word, touched)
         survivors = np.flatnonzero(finished >= 0)
-        return finished[survivors], np.searchsorted(survivors, offsets)
+        return finished[survivors], survivors
 
     def _ranks(self, symbols: np.ndarray, word: np.ndarray, left: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each of ``left``, by binary search over the sorted pair keys."""

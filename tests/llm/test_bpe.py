@@ -2,7 +2,10 @@
 
 import hashlib
 import json
+import random
+import string
 import struct
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -55,11 +58,24 @@ def test_a_full_cache_changes_nothing(library, vocabulary, monkeypatch):
     assert encoded(pieces.PieceCache(vocabulary.encode), texts) == [library.encode(text).ids for text in texts]
 
 
-def test_a_very_long_word_of_random_letters_gets_the_same_ids(library, vocabulary):
-    word = "".join(chr(ord("a") + int(drawn[1:])) for drawn in prose(0, 20_000, 26))
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, string.digits, "acgt", "etaoin", "-=_*.", "éñ一の"])
+def test_a_very_long_word_gets_the_same_ids(library, vocabulary, alphabet):
+    word = "".join(random.Random(0).choices(alphabet, k=20_000))
     assert encoded(pieces.PieceCache(vocabulary.encode), [word]) == [library.encode(word).ids]
 
 
+def test_every_token_is_encoded_as_in_the_library(library, vocabulary):
+    texts = [token.decode("utf-8", "ignore") for token in vocabulary.token_bytes.to_pylist()]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
+def test_a_very_long_word_of_random_letters_takes_few_rounds(library, vocabulary):
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=320_000))
+    with mock.patch.object(bpe, "_without_overlaps", wraps=bpe._without_overlaps) as merge_round:
+        assert vocabulary.encode(pa.array([word])).to_pylist() == [library.encode(word).ids]
+    assert merge_round.call_count < 100
+
+
 def test_columns_of_odd_texts_make_the_round_trip(spark, library, vocabulary):
     texts = [None, "", "a" * 200_000, text_of(prose(1, 50_000)), " " * 5001, "x <|endoftext|> y", "same", "same"]
     coded = corpus(spark, [(None, text) for text in texts]).withColumn("ids", bpe.encode("text", vocabulary))

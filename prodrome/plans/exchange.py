@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prodrome.defaults import TEST, TRAIN, VALIDATE
+from prodrome.operators.ingest import UNREADABLE_AGE
 from prodrome.operators.numbering import number_rows
+from prodrome.operators.relational import stacked
+from prodrome.runtime import scratch_tables
 from prodrome.sources.arrow_files import BYTES_PER_TASK, read_numbered, write_arrow
 from prodrome.sources.dataset import Dataset, Source
-from prodrome.sources.store import Store, newest
+from prodrome.sources.store import Store, as_table, newest
 from prodrome.sources.tables import RECORD_FIELDS, TEXT_FIELDS
 
+logger = logging.getLogger(__name__)
+
 ARROW_CACHE = "arrow_cache"
 PATIENTS_PER_FILE = 100_000
 
@@ -28,6 +36,43 @@ def open_arrow_patients(spark: SparkSession, files_path: str, *, bytes_per_task:
     return records.selectExpr("folder", "row_no AS patient_no", "file_no AS batch_no", *RECORD_FIELDS)
 
 
+def import_arrow_patients(
+    spark: SparkSession,
+    output_dir: str,
+    *,
+    train_arrow: str | None = None,
+    validate_arrow: str | None = None,
+    test_arrow: str | None = None,
+) -> DataFrame:
+    """Publish the Arrow files of up to three splits as the table ``patients``, so that every study can run on them.
+
+    Each split is a file or a folder. ``patient_id`` is a record's position from 1, through train, validate and test,
+    and ``patient_no`` its position in its split, by which other tools know it. An age of NaN is a missing one. A record
+    whose age is no whole number goes to ``quarantine`` and keeps its position, so it shifts no other id. Other jobs
+    take the table through ``Inputs.tables``.
+    """
+    paths = {TRAIN: train_arrow, VALIDATE: validate_arrow, TEST: test_arrow}
+    if not any(paths.values()):
+        raise ValueError("name the Arrow files of at least one split")
+    store, splits, n_before = Store(spark, output_dir), [], 0
+    with scratch_tables(spark) as keep:
+        for split in filter(paths.get, paths):
+            records = keep(open_arrow_patients(spark, paths[split]))
+            n_records, n_folders = records.agg(F.count("*"), F.count_distinct("folder")).first()
+            if n_folders > 1:
+                raise ValueError(f"{paths[split]} has records in several folders, so their order is unknown")
+            place = {"patient_id": F.col("patient_no") + n_before, "data_split": F.lit(split)}
+            splits.append(records.withColumns(place).select(*place, "patient_no", *RECORD_FIELDS))
+            n_before += n_records
+
+        records, years = stacked(splits), F.col("age").try_cast("int")
+        is_sound = F.isnan("age") | years.eqNullSafe(F.col("age"))
+        faulty = records.where(~is_sound).withColumn("reason", F.lit(UNREADABLE_AGE))
+        if n_rejected := store.publish("quarantine", faulty).count():
+            logger.warning("%d records are in %s/quarantine", n_rejected, store.root)
+        return store.publish("patients", as_table(records.where(is_sound).withColumn("age", years), "data_split"))
+
+
 def exchange_arrow_caches(
     spark: SparkSession,
     source: Source,

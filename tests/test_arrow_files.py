@@ -5,7 +5,10 @@ import pytest
 from pyarrow import feather
 from pyspark.sql import functions as F
 
-from prodrome.plans.exchange import ARROW_CACHE, exchange_arrow_caches, open_arrow_patients
+from prodrome.plans.exchange import ARROW_CACHE, exchange_arrow_caches, import_arrow_patients, open_arrow_patients
+from prodrome.plans.profiling import pathology_frequency
+from prodrome.sources.dataset import Inputs
+from prodrome.sources.store import Store
 from prodrome.sources.tables import RECORD_FIELDS, TEXT_FIELDS
 from tests import clinic
 from tests.support import assert_same_rows, finished_versions
@@ -67,5 +70,41 @@ def test_a_damaged_file_is_refused_by_name(spark, tmp_path, damage):
         open_arrow_patients(spark, str(tmp_path))
 
 
+def test_imported_splits_take_the_place_of_the_patients(spark, clinic_dir, tmp_path, output_dir):
+    expected, paths = [], {}
+    for split, text_type in {"train": pa.string(), "validate": pa.large_string(), "test": pa.string_view()}.items():
+        own = [row for row in ranked(clinic.tables()["patients"], 1) if row["data_split"] == split]
+        schema = pa.schema({"age": pa.float64()} | dict.fromkeys(TEXT_FIELDS, text_type))
+        paths[f"{split}_arrow"] = str(tmp_path / f"{split}.arrow")
+        feather.write_feather(pa.Table.from_pylist(own, schema), paths[f"{split}_arrow"], chunksize=5)
+        expected += [{name: row[name] for name in ("data_split", "patient_no", *RECORD_FIELDS)} for row in own]
+    imported = import_arrow_patients(spark, output_dir, **paths)
+    assert_same_rows(imported, [{"patient_id": number} | row for number, row in enumerate(expected, 1)])
+
+    swapped = Inputs(clinic_dir, tables={"patients": f"{output_dir}/patients"})
+    original = pathology_frequency(spark, clinic_dir).where(F.col("data_split").isin("train", "validate", "test"))
+    assert_same_rows(pathology_frequency(spark, swapped), original)
+
+
+def test_an_unreadable_age_is_quarantined_and_shifts_no_id(spark, tmp_path, output_dir):
+    ages = pa.array([40.0, 40.5, float("nan"), float("inf"), None, 1e12, -1.0])
+    feather.write_feather(records(range(7)).set_column(0, "AGE", ages), tmp_path / "few.arrow")
+    imported = import_arrow_patients(spark, output_dir, validate_arrow=str(tmp_path / "few.arrow"))
+    assert dict(imported.select("patient_id", "age").collect()) == {1: 40, 3: None, 5: None, 7: -1}
+    quarantine = Store(spark, output_dir).read("quarantine")
+    assert dict(quarantine.select("patient_id", "age").collect()) == {2: 40.5, 4: float("inf"), 6: 1e12}
+
+
+def test_an_import_needs_a_split_whose_order_is_known(spark, tmp_path, output_dir):
+    with pytest.raises(ValueError, match="at least one split"):
+        import_arrow_patients(spark, output_dir)
+    for name in ("one", "other"):
+        (tmp_path / "files" / name).mkdir(parents=True)
+        feather.write_feather(records(range(2)), tmp_path / "files" / name / "1.arrow")
+    with pytest.raises(ValueError, match="several folders"):
+        import_arrow_patients(spark, output_dir, train_arrow=str(tmp_path / "files"))
+    assert finished_versions(output_dir, "patients") == []
+
+
 def test_no_patients_give_an_empty_cache(spark, tmp_path):
     assert exchange_arrow_caches(spark, clinic.write_folder(tmp_path, patients=[])).collect() == []

@@ -217,6 +217,23 @@ def test_random_edits_hide_few_passages_that_a_full_alignment_finds(spark, recor
     assert all(n_found >= 0.9 * n_planted for n_found, n_planted in recalls.values())
 
 
+def test_a_source_is_found_behind_many_distant_variants_of_its_passage(spark, record_property):
+    draws, rows, planted = random.Random(6), [], {}
+
+    def variant(passage, n_edits):
+        changed = set(draws.sample(range(len(passage)), n_edits))
+        return [f"typo{draws.randrange(10**9)}" if at in changed else word for at, word in enumerate(passage)]
+
+    for number, (n_variants, n_edits, _) in enumerate(product((3, 20, 100), (5, 15), range(20))):
+        passage = prose(9000 + number, 100)
+        rows += [*(variant(passage, 40) for _ in range(n_variants)), passage, variant(passage, n_edits)]
+        planted.setdefault((n_variants, n_edits), set()).add(len(rows) - 1)
+    found = {row["doc_id"] for row in rows_of(passages.find_repeats(corpus(spark, enumerate(map(text_of, rows)))))}
+    recalls = {shape: len(found & wanted) / len(wanted) for shape, wanted in planted.items()}
+    record_property("recalls", recalls)
+    assert min(recalls.values()) >= 0.9, recalls
+
+
 def test_only_a_chain_joins_two_short_matches_across_a_long_edit(spark):
     rows, expected = [], {}
     for number, n_words in enumerate((9, 15, 22, 23, 40)):

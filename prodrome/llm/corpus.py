@@ -8,7 +8,7 @@ Other columns are never read, whatever their names, and filters pass them on unt
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,22 +24,26 @@ KEY_TYPE = "struct<id: bigint, version: bigint>"
 
 _SCREEN_BUCKETS = 1 << 22
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH = "2m"
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python 2 MB at a time from now on, unless the session has chosen a limit of its own.
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand texts to Python 2 MB at a time inside a ``with`` block, unless the session has chosen a limit of its own.
 
     Spark's default is 64 MB, of which every task holds several copies outside the JVM's heap.
     """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "2m")
+    return session_settings(spark, {_BATCH_LIMIT: spark.conf.get(_BATCH_LIMIT, _SMALL_BATCH)})
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """``small_batches`` for the rest of a session, or of the ``with`` block around it. No operator calls this."""
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, _SMALL_BATCH))
 
 
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Keep]:
     """``scratch_tables`` for steps over whole texts: with small batches, and no shuffle files left between steps."""
-    batches = {_BATCH_LIMIT: spark.conf.get(_BATCH_LIMIT, "2m")}
-    with session_settings(spark, EARLY_SHUFFLE_CLEANUP | batches), scratch_tables(spark) as keep:
+    with small_batches(spark), session_settings(spark, EARLY_SHUFFLE_CLEANUP), scratch_tables(spark) as keep:
         yield keep
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from prodrome.llm.blocks import BLOCK_BYTES, add_up, as_blocks, tally_corpus
 from prodrome.llm.components import component_roots
-from prodrome.llm.corpus import KEY_TYPE, among, doc_id_of, document_key, keyed_texts, without
+from prodrome.llm.corpus import KEY_TYPE, among, doc_id_of, document_key, keyed_texts, small_batches, without
 from prodrome.llm.segments import Allocation, Screening, Similarity
 from prodrome.llm.verification import CELL_SHINGLES, verified_links
 from prodrome.operators.relational import salted_join, stacked
@@ -43,7 +43,7 @@ def similar_groups(
     id reachable over links, null only if all are null, and ``is_first`` marks the document that has it. A text
     without words has no shingles and no links. The last two settings size the tasks and never change the result.
     """
-    with scratch_tables(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), scratch_tables(docs.sparkSession) as keep:
         with scratch_tables(docs.sparkSession) as keep_briefly:
             blocks = keep_briefly(as_blocks(keyed_texts(docs), block_bytes))
             screened = tally_corpus(blocks, partial(Screening, similarity=similarity), add_up, _SCREENED)

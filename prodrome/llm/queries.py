@@ -24,7 +24,7 @@ from prodrome.llm import (
     url_filter,
     vector_search,
 )
-from prodrome.llm.corpus import stored_steps, use_small_batches
+from prodrome.llm.corpus import small_batches, stored_steps
 from prodrome.llm.segments import Similarity
 from prodrome.llm.token_spelling import ByteLevel, SentencePieces
 from prodrome.operators.relational import broadcast_if_small
@@ -114,7 +114,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     classifier = toxicity.fit_classifier(docs.where(~held_out()), labels.where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), classifier.score().alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+    with small_batches(spark):
+        return materialize(scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -124,7 +125,6 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every text's byte-level BPE ``ids`` as little-endian 32-bit integers, with digests of them and their decoding."""
-    use_small_batches(docs.sparkSession)
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("coded")).select(
         "doc_id",
@@ -137,7 +137,8 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's BPE tokens, with digests that show whether it survives encoding and decoding."""
-    return tokenized(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    with small_batches(spark):
+        return materialize(tokenized(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
 def language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from prodrome.llm import addressable_codes
 from prodrome.llm.addressable_codes import Level
 from prodrome.llm.arrays import even_batches, items_of, lists, offsets_of, packed_ids, run_offsets, slices, text_slices
-from prodrome.llm.corpus import text_or_empty, use_small_batches
+from prodrome.llm.corpus import small_batches, text_or_empty
 from prodrome.llm.pieces import PieceCache, can_be_cut
 from prodrome.runtime import scratch_tables
 from prodrome.sources.files import Files
@@ -88,8 +88,7 @@ def write_token_files(
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     n_tasks = max(math.ceil(docs.count() / docs_per_task), spark.sparkContext.defaultParallelism)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    use_small_batches(spark)
-    with scratch_tables(spark) as keep:
+    with small_batches(spark), scratch_tables(spark) as keep:
         ordered = texts.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
         written = keep(ordered.mapInArrow(write, _WRITTEN))
         start = F.sum("n_tokens").over(Window.orderBy("task", "sequence")) - F.col("n_tokens")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from prodrome.llm.arrays import items_of, lists, mix, owners_of, text_slices
-from prodrome.llm.corpus import lowest_hashes, use_small_batches
+from prodrome.llm.corpus import lowest_hashes, small_batches
 from prodrome.llm.words import Words
 from prodrome.operators.relational import broadcast_if_small
 from prodrome.runtime import Keep, cached, scratch_tables
@@ -87,8 +87,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     """
     if settings.prior is not None and not 0 < settings.prior < 1:
         raise ValueError("prior must lie between 0 and 1")
-    use_small_batches(docs.sparkSession)
-    with scratch_tables(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), scratch_tables(docs.sparkSession) as keep:
         sample = keep(_training_sample(docs, labels, settings, keep))
         sizes = sample.agg(*(F.count_if(role).alias(role) for role in _ROLES)).first()
         if not sizes.confirmed:

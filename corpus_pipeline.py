@@ -5,6 +5,9 @@ data folder with the tables ``labels`` and ``benchmark``. All but the last retur
 ones included. Null and empty texts pass every filter and end without tokens, a null id counts as the largest, repeated
 rows with words go as copies, and an empty table stays empty. Every stage reads a text of any length whole, so the
 longest one must fit a task.
+
+The first and the last stage leave their work on the texts to whoever writes the result, so they ask the session for
+small Arrow batches. ``run`` undoes that when it ends.
 """
 
 from __future__ import annotations
@@ -13,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.llm import decontamination, jaccard, passages, toxicity
+from prodrome.llm.corpus import small_batches, use_small_batches
 from prodrome.llm.queries import read_table, tokenized
 from prodrome.runtime import materialize, scratch_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from all labels of these documents, and drop those that the classifier rejects."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.fit_classifier(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -42,6 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE, and decode it again for a digest to check against."""
+    use_small_batches(spark)
     return tokenized(docs)
 
 
@@ -57,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each reads the Parquet table that the one before wrote."""
     docs = read_table(spark, sf_dir, "documents")
-    with scratch_tables(spark) as keep:
+    with small_batches(spark), scratch_tables(spark) as keep:
         for _, stage in STAGES[:-1]:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(STAGES[-1][1](spark, docs, sf_dir))

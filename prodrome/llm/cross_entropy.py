@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from prodrome.llm.arrays import items_of, lists, mix, offsets_of, owners_of
 from prodrome.llm.blocks import BLOCK_BYTES, add_up, as_blocks, map_blocks, rework_blocks, tally_corpus
-from prodrome.llm.corpus import small_batches
+from prodrome.llm.corpus import stored_steps
 from prodrome.llm.words import Words
 from prodrome.operators.numbering import number_rows
 from prodrome.runtime import Keep, materialize, scratch_tables
@@ -59,7 +59,7 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, models: Models
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(is_target, F.lit(False)).alias("is_target"),
     )
-    with small_batches(docs.sparkSession), scratch_tables(docs.sparkSession) as keep:
+    with stored_steps(docs.sparkSession) as keep:
         with scratch_tables(docs.sparkSession) as keep_briefly:
             texts = keep_briefly(as_blocks(rows, models.block_bytes))
             words = keep_briefly(map_blocks(texts, _count_words, "word bigint, n bigint"))

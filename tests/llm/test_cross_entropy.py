@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -88,6 +89,16 @@ def test_without_a_target_all_scores_are_zero(spark, rows):
     assert [row.score for row in scored(spark, rows).collect()] == [0] * len(rows)
 
 
+def test_no_shuffle_file_outlives_its_step(spark):
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    scored(spark, [(number, text_of(prose(number, 50, 30))) for number in range(9)])
+    assert shuffle_files() <= before
+
+
 def test_good_documents_look_more_like_the_target(spark, sample_dir):
     scores = {row["doc_id"]: row["score"] for row in rows_of(queries.quality_cross_entropy(spark, sample_dir))}
     labels = table_rows(sample_dir, "labels")

@@ -62,19 +62,29 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, models: Models
     with stored_steps(docs.sparkSession) as keep:
         with scratch_tables(docs.sparkSession) as keep_briefly:
             texts = keep_briefly(as_blocks(rows, models.block_bytes))
-            words = keep_briefly(map_blocks(texts, _count_words, "word bigint, n bigint"))
-            vocabulary = keep_briefly(_vocabulary(words, models, keep_briefly))
-            known = words.drop("n").join(vocabulary, "word")
-            blocks, n_types = keep(rework_blocks(texts, known, _as_tokens)), vocabulary.count() + _UNKNOWN
+            known, n_types = _known_words(texts, models, keep_briefly)
+            blocks = keep(rework_blocks(texts, known, _as_tokens))
         return materialize(tally_corpus(blocks, partial(_NGrams, n_types=n_types, models=models), add_up, SCORES))
 
 
+def _known_words(texts: DataFrame, models: Models, keep: Keep) -> tuple[DataFrame, int]:
+    """The ``token`` of each block's words that are in the vocabulary, and how many tokens there are.
+
+    A word goes back to its block as its ``number`` there. Its hash doesn't compress, and is gone before the texts move.
+    """
+    with scratch_tables(texts.sparkSession) as keep_briefly:
+        words = keep_briefly(map_blocks(texts, _count_words, "word bigint, number bigint, n bigint"))
+        vocabulary = keep_briefly(_vocabulary(words, models, keep_briefly))
+        return keep(words.join(vocabulary, "word").select("block", "number", "token")), vocabulary.count() + _UNKNOWN
+
+
 def _count_words(rows: pa.RecordBatch) -> dict:
-    """Every distinct word of a block, and how often the block's target rows hold it."""
+    """Every distinct word of a block, numbered in the order of its first use, and how often the target rows hold it."""
     words = Words(rows["text"])
     numbers, distinct = pd.factorize(words.hashes.view(np.int64))
     in_target = np.repeat(rows["is_target"].to_numpy(zero_copy_only=False), words.counts)
-    return {"word": distinct, "n": np.bincount(numbers[in_target], minlength=len(distinct))}
+    counts = np.bincount(numbers[in_target], minlength=len(distinct))
+    return {"word": distinct, "number": np.arange(len(distinct)), "n": counts}
 
 
 def _vocabulary(words: DataFrame, models: Models, keep: Keep) -> DataFrame:
@@ -88,10 +98,11 @@ def _vocabulary(words: DataFrame, models: Models, keep: Keep) -> DataFrame:
 def _as_tokens(rows: pa.RecordBatch, known: pa.Table) -> pa.RecordBatch:
     """A block's rows with ``tokens`` in place of ``text``, given its words that are in the vocabulary."""
     words = Words(rows["text"])
-    places = pd.Index(known["word"].to_numpy()).get_indexer(words.hashes.view(np.int64))
-    tokens = np.append(known["token"].to_numpy(), _UNKNOWN)
-    narrow = tokens.astype(np.min_scalar_type(tokens.max()))
-    return rows.drop_columns("text").append_column("tokens", lists(narrow[places], words.offsets))
+    numbers, distinct = pd.factorize(words.hashes.view(np.int64))
+    tokens = np.full(len(distinct), _UNKNOWN)
+    tokens[known["number"].to_numpy()] = known["token"].to_numpy()
+    narrow = tokens.astype(np.min_scalar_type(tokens.max(initial=_UNKNOWN)))
+    return rows.drop_columns("text").append_column("tokens", lists(narrow[numbers], words.offsets))
 
 
 class _NGrams:

@@ -16,6 +16,8 @@ from prodrome.operators.relational import unnest, with_place
 
 SCORE_PREFIX = "diag_"
 
+_ENTRIES_PER_TASK = 500_000
+
 
 def explode_evidences(patients: DataFrame, catalog: EvidenceCatalog) -> DataFrame:
     """One row per listed token, numbered from 1; a patient without any keeps one row with ``token_no`` 0."""
@@ -142,9 +144,14 @@ def pivot_differential(patients: DataFrame, conditions: ConditionCatalog, *keep:
 
 
 def pivot_entries(long_entries: DataFrame, conditions: ConditionCatalog) -> DataFrame:
-    """``pivot_differential`` for rows of patient_id, diagnosis and score; of repeats the highest counts."""
+    """``pivot_differential`` for rows of patient_id, diagnosis and score; of repeats the highest counts.
+
+    A task holds all its entries in memory, so they are counted first, and more entries get more tasks.
+    """
+    cores = long_entries.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, -(-long_entries.count() // _ENTRIES_PER_TASK))
     # A pivot aggregates twice. With each patient's rows together, the second time needs no shuffle.
-    patients = long_entries.repartition("patient_id").groupBy("patient_id")
+    patients = long_entries.repartition(n_tasks, "patient_id").groupBy("patient_id")
     wide = patients.pivot("diagnosis", list(conditions.names)).max("score")
     return wide.toDF(*distinct_names(["patient_id", *_score_columns(conditions)]))
 

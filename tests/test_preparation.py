@@ -3,8 +3,10 @@
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from prodrome.jobs import job_sql, with_common_tables
+from prodrome.operators import reshape
 from prodrome.plans import preparation
 from prodrome.plans.differential_analysis import approx_score_quantiles
 from prodrome.plans.profiling import approx_distinct_presentations
@@ -55,6 +57,15 @@ def test_long_entries_pivot_to_the_same_cells_as_packed_lists(spark, clinic_dir,
     assert_same_rows(pivoted, expected.select(["patient_id", "column_name", "score"]))
 
 
+def test_more_entries_are_pivoted_by_more_tasks_not_by_larger_ones(spark, clinic_data, monkeypatch):
+    monkeypatch.setattr(reshape, "_ENTRIES_PER_TASK", 500, raising=False)
+    for size in (1000 * spark.sparkContext.defaultParallelism, 4000 * spark.sparkContext.defaultParallelism):
+        entries = spark.range(size).selectExpr("id AS patient_id", "'Gout' AS diagnosis", "double(id) AS score")
+        wide = reshape.pivot_entries(entries, clinic_data.conditions).withColumn("task", F.spark_partition_id())
+        per_task = dict(wide.groupBy("task").agg(F.count_if(F.col("diag_Gout") == F.col("patient_id"))).collect())
+        assert sum(per_task.values()) == size and max(per_task.values()) < 750
+
+
 def test_predictors_and_outcome_are_stored_with_their_lists(spark, clinic_dir, output_dir):
     used = {row.predictor for row in preparation.engineer_predictors(spark, clinic_dir, output_dir).collect()}
     preparation.close_differential_outcome(spark, clinic_dir, output_dir)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.basics import evaluate_once, strings
 from prodrome.functions.text import csv_fields, whole_years
-from prodrome.operators.relational import MAX_BROADCAST_ROWS, lookup
+from prodrome.operators.numbering import number_rows
+from prodrome.operators.relational import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from prodrome.runtime import Keep
 from prodrome.sources.tables import RECORD_FIELDS, TEXT_FIELDS
 
@@ -26,6 +27,9 @@ BROKEN_QUOTING = "broken_quoting"
 WRONG_FIELD_COUNT = "wrong_field_count"
 UNREADABLE_AGE = "unreadable_age"
 
+# A record looks for its run of lines only among those of its own page of the file.
+_PAGE_LINES = 1024
+
 
 def split_of(file_name: Column | str = "file_name") -> Column:
     """The split that a file's name starts with."""
@@ -82,12 +86,13 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ).withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
-def check_deliveries(lines: DataFrame, keep: Keep) -> DataFrame:
-    """``check_lines`` for whole files, in which a line may have been delivered more than once.
+def check_deliveries(lines: DataFrame, keep: Keep, may_repeat: bool = True) -> DataFrame:
+    """``check_lines`` for whole files. If a line ``may_repeat``, all are shuffled to drop the copies.
 
     ``keep`` stores the headers, which are needed more than once.
     """
-    return check_lines(lines.select(*LINE_COLUMNS).distinct(), keep(file_headers(lines)))
+    delivered = lines.select(*LINE_COLUMNS)
+    return check_lines(delivered.distinct() if may_repeat else delivered, keep(file_headers(lines)))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -95,6 +100,21 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select("file_name", "line_no", "data_split", *RECORD_FIELDS)
 
 
+def number_records(records: DataFrame, name: str, keep: Keep) -> DataFrame:
+    """Add the column ``name``, which numbers stored records from 1 by their distinct file and line.
+
+    Only the keys are sorted. In a run of consecutive lines, number and line differ by the same shift, so one row per
+    run brings the numbers to the records. These stay where they are unless the runs are too many to broadcast.
+    """
+    key, line_no = ["file_name", "line_no"], F.col("line_no")
+    page, shift = F.expr(f"line_no div {_PAGE_LINES}").alias("_page"), (F.col(name) - line_no).alias("_shift")
+    runs = number_rows(records.select(key), name, key).groupBy("file_name", page, shift)
+    runs = keep(runs.agg(F.min(line_no).alias("_first"), F.max(line_no).alias("_last")))
+    paged = records.select("*", page).join(broadcast_if_small(runs), ["file_name", "_page"])
+    own = paged.where(line_no.between(F.col("_first"), F.col("_last")))
+    return own.select(*records.columns, (line_no + F.col("_shift")).alias(name))
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     """The lines that failed, as delivered, with the reason."""
     return checked.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")

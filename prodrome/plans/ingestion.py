@@ -28,9 +28,9 @@ logger = logging.getLogger(__name__)
 _LINE_KEY = ["file_name", "line_no"]
 
 
-def _accept(lines: DataFrame, store: Store, keep: Keep) -> DataFrame:
+def _accept(lines: DataFrame, store: Store, keep: Keep, may_repeat: bool = True) -> DataFrame:
     """Quarantine the bad lines and return the records of the others."""
-    checked = keep(ingest.check_deliveries(lines, keep))
+    checked = keep(ingest.check_deliveries(lines, keep, may_repeat))
     store.write("quarantine", ingest.rejected(checked))
     return ingest.accepted(checked)
 
@@ -148,7 +148,9 @@ def import_release(
             read_lines(spark, path, keep).withColumn("file_name", F.concat(F.lit(f"{split}_"), "file_name"))
             for split, path in {TRAIN: train_csv, VALIDATE: validate_csv, TEST: test_csv}.items()
         ]
-        patients = number_rows(_accept(stacked(deliveries), Store(spark, data_dir), keep), "patient_id", _LINE_KEY)
+        # These lines were numbered as they were read, so no two share a file and a number.
+        records = _accept(stacked(deliveries), Store(spark, data_dir), keep, may_repeat=False)
+        patients = ingest.number_records(records, "patient_id", keep)
         patients.select("patient_id", "data_split", *RECORD_FIELDS).write.parquet(table_path(draft.path, "patients"))
         for name in ("evidence_catalog", "condition_catalog", "patients"):
             draft.move(table_path(draft.path, name), table_path(data_dir, name))

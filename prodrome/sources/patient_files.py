@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from prodrome.operators.relational import broadcast_if_small
 from prodrome.runtime import Keep, materialize
 from prodrome.sources.files import Files
 
@@ -30,7 +31,7 @@ def read_lines(spark: SparkSession, path: str, keep: Keep = materialize) -> Data
     blocks = lines.groupBy("file_path", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("block"))
     shifts = blocks.withColumns({"file_name": _relative_name(spark, path), "shift": last_line_no - F.col("last")})
-    numbered = lines.join(shifts, ["file_path", "block"])
+    numbered = lines.join(broadcast_if_small(keep(shifts.drop("size", "last"))), ["file_path", "block"])
     return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
 
 

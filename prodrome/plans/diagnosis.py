compare_prediction_runs: stop re-reading stored runs, patients and models

Symptom: Comparing two runs of 240,000 predictions read 9,962,900 rows in 122 stages.
Evidence: Finding the headers of each CSV input took four passes over its lines and a shuffle of all records, and every later use took an extra pass for records that span lines, even where there are none. The error-shift report joined the patients to the log a second time, and each run fetched the classifiers anew.
Fix: Reuse what the job already has. The CSV block summary now tells where the header is and whether any quote stays open, the report takes its interviews from the stored comparison, and both runs share one fetch of the classifiers.
Effect: at 1 GB of input CPU 1063 -> 911 s, shuffle 0.53 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.99 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 128 -> 128 MB; at 6 GB of input CPU 3149 -> 2708 s, shuffle 3.03 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 18.04 -> 12.13 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 1007 -> 891 s, shuffle 0.54 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.99 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 130 -> 128 MB.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.defaults import FULL_RUN, LOGISTIC, NONE, POSITIVE_THRESHOLD, QUESTION_BUDGET, QUESTIONNAIRE_RUN, TEST
 from prodrome.functions.basics import equals
 from prodrome.functions.scores import at_least, ranked
+from prodrome.models import Model
 from prodrome.operators import errors, scoring
 from prodrome.operators.interviews import replay
 from prodrome.operators.relational import unnest
@@ -25,11 +28,21 @@ def disease_probabilities(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def store_run(
-    data: Dataset, output_dir: str | None, run_name: str, cases: DataFrame, threshold: float, *keep: str
+    data: Dataset,
+    output_dir: str | None,
+    run_name: str,
+    cases: DataFrame,
+    threshold: float,
+    *keep: str,
+    classifiers: Mapping[str, Model] | None = None,
 ) -> DataFrame:
-    """Store a run's verdicts, with the columns of ``saved_scores`` and as CSV, and its error rates."""
+    """Store a run's verdicts, with the columns of ``saved_scores`` and as CSV, and its error rates.
+
+    A job with several runs passes the stored ``classifiers``, so that they are fetched only once.
+    """
     store = Store(data.spark, output_dir).child(run_name)
-    scored = scoring.score_families(cases, data.classifiers()).withColumn("run_name", F.lit(run_name))
+    classifiers = data.classifiers() if classifiers is None else classifiers
+    scored = scoring.score_families(cases, classifiers).withColumn("run_name", F.lit(run_name))
     saved = scored.select("patient_id", "model_name", "run_name", "pathology", "scores", *keep)
     verdicts = store.publish("verdicts", scoring.with_verdict(saved, data.scope, threshold))
     summary = errors.match_counts(errors.tally(verdicts, "model_name"), "model_name")

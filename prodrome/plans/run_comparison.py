@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prodrome.defaults import FULL_RUN, POSITIVE_THRESHOLD, QUESTION_BUDGET, QUESTIONNAIRE_RUN
@@ -52,7 +52,7 @@ def compare_stored_runs(
         store.write_all(
             {
                 "degraded_counts": as_csv(errors.shift_counts(pairs), "model_name"),
-                "error_shift_report": shift_report(data, compared, interviews),
+                "error_shift_report": shift_report(data, compared, _degraded_interviews(compared)),
                 **graph_reports(tallies, QUESTIONNAIRE_RUN),
             }
         )
@@ -69,10 +69,12 @@ def compare_prediction_runs(
 ) -> DataFrame:
     """Diagnose the validation patients with full evidence and after an interview, store both runs, and compare them."""
     data, store = Dataset(spark, source), Store(spark, output_dir)
-    store_run(data, store.root, FULL_RUN, classifier_cases(data), threshold)
+    classifiers = data.classifiers()
+    store_run(data, store.root, FULL_RUN, classifier_cases(data), threshold, classifiers=classifiers)
     with scratch_tables(spark) as keep:
         interviews = keep(replayed_patients(data, trained_questionnaire(data), budget))
-        store_run(data, store.root, QUESTIONNAIRE_RUN, interviews.withColumn("findings", F.col("confirmed")), threshold)
+        cases = interviews.withColumn("findings", F.col("confirmed"))
+        store_run(data, store.root, QUESTIONNAIRE_RUN, cases, threshold, classifiers=classifiers)
         store.write("interview_log", as_csv(log_sheet(interviews)))
     return compare_stored_runs(
         spark,
@@ -82,3 +84,10 @@ def compare_prediction_runs(
         questionnaire_csv=f"{store.root}/{QUESTIONNAIRE_RUN}/predictions",
         log_csv=f"{store.root}/interview_log",
     )
+
+
+def _degraded_interviews(compared: DataFrame) -> DataFrame:
+    """The interviews of the degraded patients. A comparison repeats them per family, so one family's rows are taken."""
+    family_no = F.rank().over(Window.partitionBy("patient_id").orderBy("model_name"))
+    numbered = compared.where(errors.is_degraded()).withColumn("family_no", family_no)
+    return numbered.where(F.col("family_no") == 1).select("patient_id", "initial_evidence", "missed")

@@ -31,8 +31,7 @@ class CsvFiles:
         self, spark: SparkSession, path: str, names: Sequence[str], keep: Keep, optional: Collection[str] = ()
     ):
         self._names, self._records = names, read_records(spark, newest(spark, path), keep)
-        firsts = self._records.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
-        headers = self._records.join(firsts, firsts.columns)
+        headers = self._records.where("is_first")
         found = F.transform(F.concat(cells(F.col("text")), F.map_keys("folders")), _spelling)
 
         def is_wrong(name: Column) -> Column:

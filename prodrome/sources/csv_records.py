@@ -32,11 +32,11 @@ _BLOCK = ["file_path", "block"]
 # Under one assumption: whether a line ends inside quotes, and the line and byte of the block at which its record
 # starts. The line is 0 if that is in an earlier block.
 _TRACK = "struct<is_open: boolean, line: bigint, byte: bigint>"
-_LINES = "file_path string, block bigint, folders map<string, string>, text string"
+_LINES = "file_path string, block bigint, folders map<string, string>, text string, is_blank boolean"
 _TRACKED = f"{_LINES}, line bigint, end_byte bigint, if_outside {_TRACK}, if_inside {_TRACK}"
 _STARTS = (
     "file_path string, block bigint, lines_before bigint, bytes_before bigint, starts_inside boolean, "
-    "carried_line bigint, carried_byte bigint"
+    "carried_line bigint, carried_byte bigint, first_record_line bigint, has_open_quote boolean"
 )
 
 
@@ -44,11 +44,16 @@ def read_records(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
     """One row per record of a file or a folder: ``file_path``, its first ``line_no`` from 1, and its ``text``.
 
     Lines end in LF or CRLF, and blank lines between records are skipped. A record that ``is_overlong`` comes in pieces.
-    ``folders`` has the values of ``name=value`` folders. ``keep`` stores the lines, so all passes see the same blocks.
+    ``folders`` has the values of ``name=value`` folders, and one record of each file ``is_first``. ``keep`` stores the
+    lines, so all passes see the same blocks.
     """
     lines = keep(_lines(spark, path).mapInArrow(_tracked, _TRACKED))
-    last = F.max(F.struct("line", "end_byte", "if_outside", "if_inside")).alias("last")
-    blocks = lines.groupBy(_BLOCK).agg(last).groupBy("file_path").applyInArrow(_block_starts, _STARTS)
+    summaries = lines.groupBy(_BLOCK).agg(
+        F.min(F.when(~F.col("is_blank"), F.col("line"))).alias("first_filled"),
+        F.max(F.struct("line", "end_byte", "if_outside", "if_inside")).alias("last"),
+        F.bool_or("if_outside.is_open").alias("has_open_quote"),
+    )
+    blocks = keep(summaries.groupBy("file_path").applyInArrow(_block_starts, _STARTS))
 
     track = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     first_line, first_byte = (
@@ -58,14 +63,22 @@ def read_records(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
     line_no = F.col("line") + F.col("lines_before")
     is_whole = (first_line == line_no) & ~track["is_open"]
     is_overlong = ~is_whole & (F.col("end_byte") + F.col("bytes_before") - first_byte > MAX_RECORD_BYTES)
-    placed = lines.join(broadcast_if_small(keep(blocks)), _BLOCK)
-
-    alone = placed.where(is_whole | is_overlong).withColumns({"line_no": line_no, "is_overlong": is_overlong})
-    pieces = placed.where(~is_whole & ~is_overlong).groupBy("file_path", first_line.alias("line_no"))
-    in_order = F.sort_array(F.collect_list(F.struct(line_no, "text")))["text"]
-    joined = pieces.agg(F.first("folders").alias("folders"), F.array_join(in_order, "\n").alias("text"))
-    records = joined.withColumn("is_overlong", F.lit(False))
-    records = records.union(alone.select(records.columns)).where(F.col("text").rlike(r"\S"))
+    is_first = line_no == F.col("first_record_line")
+    placed = lines.join(broadcast_if_small(blocks), _BLOCK)
+
+    alone = placed.where((is_whole | is_overlong) & ~F.col("is_blank"))
+    marked = alone.withColumns({"line_no": line_no, "is_first": is_first, "is_overlong": is_overlong})
+    records = marked.select("file_path", "line_no", "folders", "text", "is_first", "is_overlong")
+    # Longer records take a second pass over the lines, and there are none unless some line leaves a quote open.
+    if not blocks.where("has_open_quote").isEmpty():
+        pieces = placed.where(~is_whole & ~is_overlong).groupBy("file_path", first_line.alias("line_no"))
+        in_order = F.sort_array(F.collect_list(F.struct(line_no, "text")))["text"]
+        joined = pieces.agg(
+            F.first("folders").alias("folders"),
+            F.array_join(in_order, "\n").alias("text"),
+            F.bool_or(is_first).alias("is_first"),
+        )
+        records = joined.withColumn("is_overlong", F.lit(False)).unionByName(records)
     without_return = F.when(F.col("text").endswith("\r"), F.left("text", F.length("text") - 1))
     return records.withColumn("text", without_return.otherwise(F.col("text")))
 
@@ -92,6 +105,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.create_map(*folders).cast("map<string, string>").alias("folders"),
         text.alias("text"),
+        (~text.rlike(r"\S")).alias("is_blank"),
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block_id"),
         (F.octet_length(text) + 1).alias("n_bytes"),
         text.rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
@@ -115,7 +129,7 @@ def _tracked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tracks = {name: _track(lines, numbers, ends, before[name]) for name in ("if_outside", "if_inside")}
             added = pa.record_batch({"line": numbers, "end_byte": ends, **tracks})
             (before,) = added[-1:].to_pylist()
-            given = lines.select([*_BLOCK, "folders", "text"])
+            given = lines.select([*_BLOCK, "folders", "text", "is_blank"])
             yield pa.record_batch(given.columns + added.columns, given.column_names + added.column_names)
 
 
@@ -133,12 +147,17 @@ def _track(lines: pa.RecordBatch, numbers: np.ndarray, ends: np.ndarray, before:
 
 
 def _block_starts(blocks: pa.Table) -> pa.Table:
-    """For each block of a file: the lines and bytes before it, and where the record starts that it may carry on."""
+    """For each block of a file: the lines and bytes before it, and where the record starts that it may carry on.
+
+    ``first_record_line`` is the file's first line that isn't blank; it is 0 in the blocks ahead of that line.
+    """
     state = {"lines_before": 0, "bytes_before": 0, "starts_inside": False, "carried_line": 0, "carried_byte": 0}
-    starts = []
+    starts, first_record_line = [], 0
     for block in blocks.sort_by("block").to_pylist():
-        last = block.pop("last")
-        starts.append(block | state)
+        first_filled, last = block.pop("first_filled"), block.pop("last")
+        if first_filled and not first_record_line:
+            first_record_line = state["lines_before"] + first_filled
+        starts.append(block | state | {"first_record_line": first_record_line})
         track = last["if_inside" if state["starts_inside"] else "if_outside"]
         if track["line"]:
             state |= {f"carried_{unit}": state[f"{unit}s_before"] + track[unit] for unit in ("line", "byte")}

@@ -74,6 +74,8 @@ def test_filters_and_column_choices_reach_the_scan(plan):
         ("degraded_cases", "saved_scores", 1),
         ("error_shift_report", "saved_scores", 1),
         ("ingest_patient_files", "patient_lines", 2),
+        ("compare_prediction_runs", "patients", 4),
+        ("compare_prediction_runs", "model_trees", 1),
     ],
 )
 def test_a_large_table_is_not_scanned_more_often_than_needed(spark, clinic_dir, name, table, most):

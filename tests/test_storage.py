@@ -11,7 +11,7 @@ from prodrome.runtime import collect_bounded, materialize, scratch_tables, share
 from prodrome.sources.csv_files import read_csv
 from prodrome.sources.stages import Stages
 from prodrome.sources.store import Store, as_csv, as_json, as_table
-from tests.support import assert_same_rows, finished_versions, with_settings
+from tests.support import assert_same_rows, finished_versions, rows_read, with_settings
 
 
 def failing(spark):
@@ -103,6 +103,23 @@ def test_one_rule_reads_line_breaks_empty_cells_and_stray_quotes(spark, tmp_path
     assert rows == [(None, None), (1, "two\r\nlines"), (2, "5'10\""), (3, "last")]
 
 
+def test_a_csv_file_without_line_breaks_in_its_fields_takes_four_passes(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("id,text\n" + '1,"a, b"\n' * 1000)
+    with rows_read(spark) as counts:
+        assert read_csv(spark, str(tmp_path), "id int, text string").collect() == [(1, "a, b")] * 1000
+    assert 1000 < sum(counts) < 4100
+
+
+@pytest.mark.parametrize("other", ["note", '"long\n\nnote"'])
+def test_a_header_is_found_behind_blocks_of_blank_lines_and_may_span_lines(spark, tmp_path, other):
+    (tmp_path / "late.csv").write_text(" \n" * 43 + f"id,{other},text\n" + "1,,a\n\n" * 20 + ",,\n")
+    (tmp_path / "blank.csv").write_text("\n \n")
+    (tmp_path / "header.csv").write_text("text,id")
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
+        rows = read_csv(spark, str(tmp_path), "id int, text string").orderBy("id").collect()
+    assert rows == [(None, None), *[(1, "a")] * 20]
+
+
 @pytest.mark.parametrize(("text", "message"), [("id\n1\n", "lacks the columns"), ("id,age\n1\n", "line 2: wrong")])
 def test_a_wrong_header_or_record_fails_the_job_with_its_file(spark, tmp_path, text, message):
     (tmp_path / "people.csv").write_text(text)

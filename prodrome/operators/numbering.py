exchange_arrow_caches: shuffle the patient records once instead of twice

Symptom: Caching 0.07 GB of patients wrote and read 315 MB of shuffle data.
Evidence: Whole records were shuffled to be numbered (157 MB) and again to be grouped by file (158 MB), although the number only chose the file and the order within it.
Fix: Number only the keys, take the ids at the ends of each file, and let each record find its file from them. Files are sorted by patient id. The list of ends is bounded; beyond about 20,000 files, or if a repeated id lies in two files, the records are numbered as before.
Effect: at 1 GB of input CPU 400 -> 385 s, shuffle 3.20 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.76 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 1400 -> 1502 s, shuffle 19.53 -> 10.00 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.65 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 414 -> 389 s, shuffle 3.20 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.76 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -48,6 +48,28 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], within: Sequen
     return ranged.withColumn(name, offset + local).drop("_range")
 
 
+def number_batches(
+    rows: DataFrame, name: str, size: int, order: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the column ``name``, which numbers each group's batches of ``size`` rows from 1 by the rising ``order``.
+
+    Only the keys go through ``number_rows``. Those at the ends of the batches become constants of the plan, from which
+    each row finds its batch without a shuffle. The rows themselves are numbered only if a repeated key lies in two
+    batches, or if there are more batches than a plan may hold ranges.
+    """
+    keys = rows.select(*within, *order)
+    key, batch = F.struct(*keys.columns), F.expr(f"(_number - 1) div {size:d} + 1")
+    at_ends = number_rows(keys, "_number", order, within).where(F.col("_number") % size <= 1)
+    spans = at_ends.groupBy(keys.columns).agg(F.min(batch).alias("_first"), F.max(batch).alias("_last"))
+    ends = spans.orderBy(keys.columns).limit(2 * _MAX_RANGES + 1).toArrow()
+    if len(ends) > 2 * _MAX_RANGES or not ends["_first"].equals(ends["_last"]):
+        return number_rows(rows, "_number", order, within).withColumn(name, batch).drop("_number")
+
+    bounds = literal(ends.select(keys.columns).to_pylist(), ArrayType(keys.schema))
+    batches = literal(ends["_first"].to_pylist(), "array<bigint>")
+    return rows.withColumn(name, F.get(batches, _cuts_passed(key, bounds, len(ends)) - 1))
+
+
 def _sample_cuts(keys: DataFrame) -> list[dict]:
     spark = keys.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

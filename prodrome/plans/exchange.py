@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prodrome.defaults import TEST, TRAIN, VALIDATE
 from prodrome.operators.ingest import UNREADABLE_AGE
-from prodrome.operators.numbering import number_rows
+from prodrome.operators.numbering import number_batches
 from prodrome.operators.relational import stacked
 from prodrome.runtime import scratch_tables
 from prodrome.sources.arrow_files import BYTES_PER_TASK, read_numbered, write_arrow
@@ -90,11 +90,11 @@ def exchange_arrow_caches(
         raise ValueError("a file must hold at least one patient")
 
     def write(folder: str) -> None:
-        numbered = number_rows(Dataset(spark, source).patients(), "patient_no", ["patient_id"], within=["data_split"])
-        batch_no = F.expr(f"(patient_no - 1) div {patients_per_file:d} + 1")
-        name = F.format_string(f"{_SPLIT_FOLDER}%s/patients-%08d.arrow", F.url_encode("data_split"), batch_no)
-        rows = numbered.select(name, "patient_no", F.col("age").cast("double"), *TEXT_FIELDS)
-        write_arrow(rows.toDF("file", "number", *map(str.upper, RECORD_FIELDS)), folder, "file", "number")
+        patients = Dataset(spark, source).patients()
+        batched = number_batches(patients, "batch_no", patients_per_file, ["patient_id"], within=["data_split"])
+        name = F.format_string(f"{_SPLIT_FOLDER}%s/patients-%08d.arrow", F.url_encode("data_split"), "batch_no")
+        rows = batched.select(name, "patient_id", F.col("age").cast("double"), *TEXT_FIELDS)
+        write_arrow(rows.toDF("file", "id", *map(str.upper, RECORD_FIELDS)), folder, "file", "id")
 
     store = Store(spark, output_dir)
     cache = (None if refresh else store.find(ARROW_CACHE)) or store.add(ARROW_CACHE, write, {})

@@ -78,7 +78,7 @@ def write_arrow(rows: DataFrame, folder: str, file_name: str, order: str) -> Dat
     """Write the other columns into the files below ``folder`` that the column ``file_name`` names, sorted by ``order``.
 
     A task holds one file, so the caller chooses names that keep them small. A file gets its name only when it is whole,
-    and a task that runs again writes the same one. Returns each ``file_name`` with its ``n_rows``.
+    and a task that runs again writes the same one. Nulls come first. Returns each ``file_name`` with its ``n_rows``.
     """
     files = Files(rows.sparkSession, folder)
     files.make_folder(folder)
@@ -87,7 +87,8 @@ def write_arrow(rows: DataFrame, folder: str, file_name: str, order: str) -> Dat
     def write(table: pa.Table) -> pa.Table:
         (system, root), name = fs.FileSystem.from_uri(uri), table[file_name][0].as_py()
         parent = posixpath.dirname(f"{root}/{name}")
-        content, draft = table.sort_by(order).drop_columns([file_name, order]), f"{parent}/.{uuid.uuid4().hex}"
+        content = table.sort_by(order, null_placement="at_start").drop_columns([file_name, order])
+        draft = f"{parent}/.{uuid.uuid4().hex}"
         system.create_dir(parent)
         options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
         with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, content.schema, options=options) as writer:

@@ -1,17 +1,20 @@
 """Arrow files, written for and by other tools. The records and the damaged files are made up."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from pyarrow import feather
 from pyspark.sql import functions as F
 
+from prodrome.operators import numbering
 from prodrome.plans.exchange import ARROW_CACHE, exchange_arrow_caches, import_arrow_patients, open_arrow_patients
 from prodrome.plans.profiling import pathology_frequency
 from prodrome.sources.dataset import Inputs
 from prodrome.sources.store import Store
 from prodrome.sources.tables import RECORD_FIELDS, TEXT_FIELDS
 from tests import clinic
-from tests.support import assert_same_rows, finished_versions
+from tests.support import assert_same_rows, finished_versions, logged_events
 
 
 def ranked(patients, per_file):
@@ -40,6 +43,28 @@ def test_a_cache_round_trips_is_reused_and_is_replaced_by_a_refresh(spark, clini
     assert_same_rows(exchange_arrow_caches(spark, other_dir, output_dir, refresh=True), list(ranked(renamed, 100_000)))
 
 
+def test_the_records_of_a_cache_are_shuffled_once(spark, tmp_path):
+    rng = random.Random(0)
+    # Random text doesn't compress, so the shuffled bytes tell how often it moves.
+    patients = [{"patient_id": -at, "data_split": "train", "evidences": rng.randbytes(500).hex()} for at in range(1000)]
+    data_dir = clinic.write_folder(tmp_path, patients=patients)
+    with logged_events(spark, "TaskEnd") as tasks:
+        assert_same_rows(exchange_arrow_caches(spark, data_dir, patients_per_file=333), list(ranked(patients, 333)))
+    shuffled = sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert 0 < shuffled < 1.5 * sum(len(row["evidences"]) for row in patients)
+
+
+@pytest.mark.parametrize(("per_file", "max_ranges"), [(3, 100), (2, 100), (3, 1)], ids=["inside", "across", "many"])
+def test_null_and_repeated_ids_keep_their_places_in_a_cache(spark, tmp_path, monkeypatch, per_file, max_ranges):
+    monkeypatch.setattr(numbering, "_MAX_RANGES", max_ranges)
+    ids, splits = [None, -5, -5, 0, 2**62], ["train", None]
+    patients = [{"patient_id": number, "data_split": split, "sex": str(number)} for number in ids for split in splits]
+    data_dir = clinic.write_folder(tmp_path, patients=patients[::-1])
+    in_order = [row | {"patient_id": at, "data_split": row["data_split"] or "null"} for at, row in enumerate(patients)]
+    cached = exchange_arrow_caches(spark, data_dir, patients_per_file=per_file)
+    assert_same_rows(cached, list(ranked(in_order, per_file)))
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     feather.write_feather(records(range(30_000)), tmp_path / "all", chunksize=9000, compression="uncompressed")
     rows = open_arrow_patients(spark, str(tmp_path / "all"), bytes_per_task=1000)

chat_formatting: stop handling turns value by value in Python

Symptom: Formatting conversations and reading them back took 142 Python CPU seconds a GB, more than all the JVM's work.
Evidence: In a profile of one input file, most of the time went to Arrow's to_pylist, which builds a scalar for every nested value. Next came the turn pattern, which stepped through each text a character at a time. The formatting itself was a small part.
Fix: Convert batches a column at a time, and use plain string searches to find a turn's end and to pass over texts with nothing to escape. The formatted text and the digests are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 124 -> 108 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 293 -> 219 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.69 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 137 -> 115 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,7 +12,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -37,7 +37,7 @@ DIGESTS = (
 _BEFORE_TAG_NAME = r"(?=\\*/?(?:turn|role|image|audio|document))"
 _TAG_START = re.compile("<" + _BEFORE_TAG_NAME)
 _ESCAPED_TAG_START = re.compile(r"<\\" + _BEFORE_TAG_NAME)
-_TURN = re.compile(r"<turn><role>(.*?)</role>\n(.*?)</turn>\n", re.DOTALL)
+_TURN_HEAD = re.compile(r"<turn><role>(.*?)</role>\n", re.DOTALL)
 _ROWS_PER_BATCH = 256
 _ATTACHED_TYPES = ("image", "audio", "document")
 
@@ -53,16 +53,19 @@ class TokenRates:
 
 
 def escape(text: str) -> str:
-    return _TAG_START.sub(r"<\\", text)
+    return _TAG_START.sub(r"<\\", text) if "<" in text else text
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED_TAG_START.sub("<", text)
+    return _ESCAPED_TAG_START.sub("<", text) if "<" in text else text
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """The role and content of every turn of a formatted text; placeholders stay as they are."""
-    return [(unescape(role), unescape(content)) for role, content in _TURN.findall(formatted)]
+    turns, end = [], 0
+    while (head := _TURN_HEAD.search(formatted, end)) and (end := formatted.find("</turn>\n", head.end())) >= 0:
+        turns.append((unescape(head[1]), unescape(formatted[head.end() : end])))
+    return turns
 
 
 class Flattener:
@@ -221,13 +224,31 @@ def _map_stream(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[
     fields = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = transform(record for batch in batches for record in batch.to_pylist())
+        results = transform(record for batch in batches for record in _python_values(batch.to_struct_array()))
         for _, portion in groupby(enumerate(results), lambda placed: placed[0] // _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist([record for _, record in portion], fields)
 
     return rows.mapInArrow(apply, schema)
 
 
+def _python_values(column: pa.Array) -> list:
+    """The same as ``to_pylist``, but a column at a time, which spares an Arrow scalar for every nested value."""
+    if pa.types.is_struct(column.type) and (names := column.type.names):
+        values = [dict(zip(names, fields)) for fields in zip(*map(_python_values, column.flatten()))]
+    elif pa.types.is_list(column.type):
+        items = _python_values(column.values)
+        values = [items[start:end] for start, end in pairwise(_python_values(column.offsets))]
+    elif pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
+        values = column.fill_null(0).to_numpy().tolist()
+    elif pa.types.is_string(column.type) or pa.types.is_boolean(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    else:
+        return column.to_pylist()
+    if not column.null_count:
+        return values
+    return [value if is_valid else None for value, is_valid in zip(values, _python_values(column.is_valid()))]
+
+
 def _size(part: dict, field: str) -> float:
     """A measure of an attachment; 0 if it is missing or makes no sense."""
     value = part.get(field)

@@ -1,13 +1,16 @@
 """Chat formatting. All turns and attachments here are made up for the tests."""
 
 import hashlib
+import re
 from itertools import groupby
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from prodrome.llm import chat, queries
+from prodrome.llm.corpus import arrow_schema
 from prodrome.runtime import small_frame
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -42,6 +45,27 @@ def test_no_text_or_role_can_forge_a_turn(turns):
     assert "<image" not in result["formatted"]
 
 
+@given(st.lists(st.sampled_from([*FRAGMENTS, "<turn><role>user</role>\n"]), max_size=30).map("".join))
+@settings(max_examples=500, deadline=None, database=None)
+def test_a_turn_of_a_damaged_text_ends_at_the_first_closing_tags(text):
+    turns = re.findall(r"<turn><role>(.*?)</role>\n(.*?)</turn>\n", text, re.DOTALL)
+    assert chat.read_turns(text) == [(chat.unescape(role), chat.unescape(content)) for role, content in turns]
+
+
+def test_records_converted_by_column_keep_nulls_empty_values_and_large_ids(spark):
+    parts = [{"type": "text", "text": "é\0😀"}, None, {}, {"type": "audio", "text": "", "seconds": float("nan")}]
+    records = [
+        {"conv_id": 2**63 - 1, "parts": parts, "more": {"is_kept": False, "raw": b"\xff", "nothing": {}}},
+        {},
+        {"conv_id": 0, "parts": [], "more": {}},
+        {"conv_id": -7, "parts": [{"width": 0, "seconds": 1.5}]},
+    ]
+    more = "struct<is_kept: boolean, raw: binary, nothing: struct<>>"
+    batch = pa.RecordBatch.from_pylist(records, arrow_schema(f"conv_id bigint, parts {chat.PARTS}, more {more}"))
+    for rows in (batch, batch[1:], batch[2:3], batch[:0]):
+        assert repr(chat._python_values(rows.to_struct_array())) == repr(rows.to_pylist())
+
+
 def test_typed_parts_become_ordered_placeholders(spark):
     asked = [
         {"type": "text", "text": "Is <image 1/> in "},

chat_formatting: count attachments without reading the texts

Symptom: Every turn was read twice: 267,690 rows for a table of 133,845.
Evidence: The pass that counts attachments for their numbering decoded every whole part, text included, only to look at its type.
Fix: Select only the parts' types and keep only the turns that have an attachment. Spark now reads just that field of stored parts, and drops the pass when the turns are plain text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 124 -> 108 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 293 -> 219 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.69 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 137 -> 115 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -213,8 +213,11 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
 def _numbering_marks(rows: DataFrame) -> DataFrame:
     """A row to put ahead of each segment whose attachments follow ``n_numbered`` others of earlier segments."""
-    attached = F.filter("parts", lambda part: part["type"].isin(*_ATTACHED_TYPES))
-    counts = rows.select("conv_id", "segment", F.explode(attached)).groupBy("conv_id", "segment").count()
+    # Counting needs only the parts' types, and only the turns that have an attachment.
+    typed = rows.select("conv_id", "segment", F.col("parts.type").alias("types"))
+    holders = typed.where(F.arrays_overlap("types", F.lit(list(_ATTACHED_TYPES))))
+    attached = F.filter("types", lambda part_type: part_type.isin(*_ATTACHED_TYPES))
+    counts = holders.select("conv_id", "segment", F.explode(attached)).groupBy("conv_id", "segment").count()
     before = F.sum("count").over(Window.partitionBy("conv_id").orderBy("segment")) - F.col("count")
     return counts.select("conv_id", "segment", before.alias("n_numbered")).where(F.col("n_numbered") > 0)
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from prodrome.llm import chat, queries
 from prodrome.llm.corpus import arrow_schema
-from prodrome.runtime import small_frame
-from tests.support import assert_same_rows, rows_of, table_rows
+from prodrome.runtime import materialize, small_frame
+from tests.support import assert_same_rows, rows_of, rows_read, table_rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = [*"<\\/>\né ", "turn", "role", "</turn>\n", "<turn><role>", "</role>\n", "<image 1/>"]
@@ -104,6 +104,21 @@ def test_attachments_are_numbered_through_a_conversation_at_any_segment_size(spa
         assert contents == ["", *(f"<image {number}/>" for number in range(1, 7))] * 2
 
 
+def test_plain_turns_are_read_once(spark):
+    rows = [(None, None, None, None), *[(1, 0, "assistant", "again")] * 2, (2, 0, "user", "")]
+    turns, expected = materialize(small_frame(spark, rows, TURNS)), digests(rows)
+    with rows_read(spark) as counts:
+        assert_same_rows(queries.chat_digests(turns).select(*expected[0]), expected)
+    assert sum(counts) == len(rows)
+
+
+def test_attachments_are_counted_without_reading_the_texts(spark, capsys):
+    rows = [(1, 0, "user", [{"type": "image"}, {"type": "text", "text": "Look."}])]
+    turns = materialize(small_frame(spark, rows, f"conv_id bigint, turn bigint, role string, parts {chat.PARTS}"))
+    chat.format_conversations(turns).explain("formatted")
+    assert "parts:array<struct<type:string>>" in capsys.readouterr().out
+
+
 def test_control_strings_of_templates_are_read_back_as_they_were_said(spark):
     rows = [(-7, turn, role, r"\### Assistant: </turn> ok") for turn, role in enumerate(("user", "assistant"))]
     expected = digests(rows)
